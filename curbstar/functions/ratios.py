@@ -9,6 +9,11 @@ def or_zero(count: Column | str) -> Column:
     return F.coalesce(count, F.lit(0))
 
 
+def sum_where(count: str, condition: Column) -> Column:
+    """The aggregate sum of a count over the rows that meet ``condition``; zero if none does."""
+    return or_zero(F.sum(F.when(condition, F.col(count))))
+
+
 def fraction(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, a null part counting as zero; null if the whole is null or zero."""
     return F.try_divide(or_zero(part), whole)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbstar.concurrency import run_together
 from curbstar.functions.dates import weekday_name
-from curbstar.functions.ratios import or_zero
+from curbstar.functions.ratios import sum_where
 from curbstar.models.calendar import with_calendar
 from curbstar.models.classes import MATERIALS, STATUSES
 from curbstar.models.dashboard import DIMENSIONS, YEAR_PARTITION, DashboardModel, build_model
@@ -111,8 +111,8 @@ def audit_relationships(model: DashboardModel) -> DataFrame:
             F.sum(facts).alias("fact_rows"),
             F.sum(rows).alias("row_count"),
             F.count_if(rows > 1).alias("repeated_keys"),
-            or_zero(F.sum(F.when(facts > 0, rows))).alias("members_used"),
-            or_zero(F.sum(F.when(rows == 0, facts))).alias("unmatched_facts"),
+            sum_where("rows", facts > 0).alias("members_used"),
+            sum_where("facts", rows == 0).alias("unmatched_facts"),
         )
     )
 

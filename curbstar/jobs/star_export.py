@@ -24,6 +24,7 @@ from curbstar.quality.gates import GateResults, check_star
 from curbstar.quality.profile import data_quality_report
 from curbstar.schema import CLEANED_COLUMNS, SOURCE_HEADERS
 from curbstar.sources.csv_exports import ParsedExports, read_exports
+from curbstar.sources.quoted_csv import read_multiline_export
 from curbstar.sources.releases import Release, ReleaseFolder
 from curbstar.sources.scratch import checkpoint, stage
 from curbstar.sources.tables import small_frame
@@ -68,22 +69,23 @@ def build_star_export(
     Refused files, rejected lines and the profile are logged, and are published beside the star.
     """
     exports = read_exports(spark, input_path, headers)
-    order = ("file_name", "record_no")
-    columns = dict.fromkeys([*order, *CLEANED_COLUMNS, *STAR_COLUMNS])
-    staged = run_together(
-        spark,
-        {
-            "keyed": partial(stage, with_keys(clean_reports(exports.records)).select(*columns)),
-            "quarantine": partial(stage, exports.quarantine),
-        },
-    )
-    exports = replace(exports, quarantine=staged["quarantine"])
+    exports = replace(exports, quarantine=checkpoint(exports.quarantine))
     log_rejections(exports)
-    profile = checkpoint(data_quality_report(staged["keyed"].select(*CLEANED_COLUMNS)))
-    for row in profile.collect():
-        log.info("profile: %s", row.asDict())
-    findings = {"files": exports.files, "quarantine": exports.quarantine, "profile": profile}
-    return export_star(build_star(staged["keyed"], order), export_dir, file_format, strict, findings)
+    findings = {"files": exports.files, "quarantine": exports.quarantine}
+    return _export_records(exports.records, export_dir, file_format, strict, findings)
+
+
+def export_multiline(
+    spark: SparkSession,
+    input_path: str,
+    export_dir: str = DEFAULT_EXPORT_DIR,
+    headers: Mapping[str, str] = SOURCE_HEADERS,
+    file_format: str = "csv",
+    strict: bool = True,
+) -> ExportOutcome:
+    """As :func:`build_star_export`, for well-formed files whose fields contain line breaks."""
+    records = read_multiline_export(spark, input_path, headers)
+    return _export_records(records, export_dir, file_format, strict, {})
 
 
 def ingest_exports(
@@ -174,6 +176,23 @@ def publish_with_quarantine(
     )
 
 
+def _export_records(
+    records: DataFrame,
+    export_dir: str,
+    file_format: str,
+    strict: bool,
+    findings: Mapping[str, DataFrame],
+) -> ExportOutcome:
+    order = ("file_name", "record_no")
+    columns = dict.fromkeys([*order, *CLEANED_COLUMNS, *STAR_COLUMNS])
+    keyed = stage(with_keys(clean_reports(records)).select(*columns))
+    profile = checkpoint(data_quality_report(keyed.select(*CLEANED_COLUMNS)))
+    for row in profile.collect():
+        log.info("profile: %s", row.asDict())
+    findings = {**findings, "profile": profile}
+    return export_star(build_star(keyed, order), export_dir, file_format, strict, findings)
+
+
 def _with_outcome(keyed: DataFrame) -> DataFrame:
     """Only ids that do repeat are joined back, so the reports themselves are rarely shuffled."""
     repeated_ids = (

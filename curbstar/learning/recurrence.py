@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.functions.dates import month_start
-from curbstar.functions.ratios import or_zero
+from curbstar.functions.ratios import sum_where
 from curbstar.learning.logistic import LogisticModel
 from curbstar.models.measures import REQUESTS
 from curbstar.reports.places import dated_at_places
@@ -44,7 +44,7 @@ def _histories(facts: DataFrame, years: range) -> DataFrame:
         .where(reported <= as_of)
         .groupBy("location_key", "as_of")
         .agg(
-            or_zero(F.sum(F.when(reported < as_of, F.col("requests")))).alias("past_requests"),
+            sum_where("requests", reported < as_of).alias("past_requests"),
             F.count_if(reported < as_of).alias("active_months"),
             F.count_if(reported == as_of - 1).alias("recent_months"),
             F.bool_or(reported == as_of).alias("recurred"),

@@ -9,6 +9,7 @@ from curbstar.functions.ratios import change_ratio
 from curbstar.models.calendar import calendar_attributes, calendar_dimension, in_calendar
 from curbstar.models.measures import REQUESTS
 from curbstar.models.slicers import Slicers, passes, split_slicers
+from curbstar.operators.filtering import derived_once, filter_derived
 from curbstar.settings import Calendar
 
 PERIODS = ("month", "quarter", "year")
@@ -17,7 +18,8 @@ PERIODS = ("month", "quarter", "year")
 def daily_requests(facts: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """The calendar dimension with each day's ``requests``, null on a day without any."""
     days = calendar_dimension(facts.sparkSession, calendar)
-    return days.join(facts.groupBy("calendar_date").agg(REQUESTS.total()), "calendar_date", "left")
+    totals = facts.groupBy("calendar_date").agg(REQUESTS.total())
+    return days.join(derived_once(totals, "calendar_date"), "calendar_date", "left")
 
 
 def daily_year_to_date(
@@ -31,17 +33,13 @@ def daily_year_to_date(
     """
     day = F.col("calendar_date")
     in_order = Window.partitionBy(*by).orderBy(day)
-    spans = (
-        facts.groupBy(*by, day)
-        .agg(REQUESTS.total())
-        .withColumns(
-            {
-                "_from": F.when(F.row_number().over(in_order) == 1, calendar.first_day).otherwise(
-                    day
-                ),
-                "_to": F.coalesce(F.lead(day).over(in_order) - 1, F.lit(calendar.last_day)),
-            }
-        )
+    opens_calendar = F.row_number().over(in_order) == 1
+    spans = facts.groupBy(*by, day).agg(REQUESTS.total())
+    spans = spans.withColumns(
+        {
+            "_from": F.when(opens_calendar, calendar.first_day).otherwise(day),
+            "_to": F.coalesce(F.lead(day).over(in_order) - 1, F.lit(calendar.last_day)),
+        }
     )
     filled = (
         spans.where("_from <= _to")
@@ -97,7 +95,7 @@ def same_period_last_year(
     return (
         totals.withColumn("_months", F.explode(F.lit([0, 12])))
         .withColumn(start, F.add_months(start, shift))
-        .where(in_calendar(F.col(start), calendar))
+        .transform(filter_derived, in_calendar(F.col(start), calendar))
         .groupBy(*by, start)
         .agg(
             F.sum(F.when(shift == 0, requests)).alias("requests"),

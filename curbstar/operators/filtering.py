@@ -1,14 +1,20 @@
-"""Filtering on columns that are costly to derive."""
+"""Filtering and joining on columns that are costly to derive.
+
+Catalyst moves a predicate below projections by pasting each column's definition into it. For a
+value parsed from text that gains nothing, because no scan can use the predicate, and the parsing
+is then repeated for every mention. Predicates do not move through a generator, so these helpers
+put a one-row generator in their way.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def filter_derived(frame: DataFrame, condition: Column) -> DataFrame:
-    """Keep the rows that meet ``condition``, deriving the columns it reads only once.
-
-    Catalyst moves a ``where`` below projections by pasting each column's definition into it. For
-    a value parsed from text that gains nothing, because no scan can use the predicate, and the
-    parsing is then repeated for every mention. A generator stays where it is written.
-    """
+    """Keep the rows that meet ``condition``, deriving the columns it reads only once."""
     return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")
+
+
+def derived_once(frame: DataFrame, column: str) -> DataFrame:
+    """The same rows; later predicates on ``column``, a join's null test too, stay above it."""
+    return frame.withColumn(column, F.explode(F.array(column)))

@@ -15,6 +15,7 @@ from curbstar.operators.lookup import BROADCAST_LIMIT_BYTES, lookup
 from curbstar.sources.scratch import stage
 
 _CELL = ["_cell_row", "_cell_column"]
+_EDGES_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,15 @@ class ZoneIndex:
         """
         edges = _sloped_edges(polygons)
         rise = F.abs(F.col("edge.y2") - F.col("edge.y1"))
-        height, width = edges.select(
-            F.avg(rise), F.try_divide(F.sum(rise * (F.col("east") - F.col("west"))), F.sum(rise))
+        span = F.col("east") - F.col("west")
+        count, height, width = edges.select(
+            F.count("*"),
+            F.avg(rise),
+            F.greatest(F.avg(span), F.try_divide(F.sum(rise * span), F.sum(rise))),
         ).first()
         height, width = height or 1.0, (width or 1.0) / 2
-        return cls(stage(_fill_cells(edges, height, width)), height, width)
+        cells = _fill_cells(edges, height, width, tasks=1 + count // _EDGES_PER_TASK)
+        return cls(stage(cells), height, width)
 
     def locate(
         self,
@@ -106,12 +111,12 @@ def _edge(start: Column, end: Column) -> Column:
     )
 
 
-def _fill_cells(edges: DataFrame, height: float, width: float) -> DataFrame:
+def _fill_cells(edges: DataFrame, height: float, width: float, tasks: int) -> DataFrame:
     """One row per cell, with ``_polygons``: each zone that reaches it and its rings in that row."""
     ring = F.struct((F.col("ring_no") == 0).alias("is_outline"), "edges")
     return (
         edges.withColumn("_cell_row", _cells_between(F.col("edge.y1"), F.col("edge.y2"), height))
-        .repartition("_cell_row")
+        .repartition(tasks, "_cell_row")
         .groupBy("_cell_row", "boundary_id", "zone_id", "ring_no")
         .agg(
             F.collect_list("edge").alias("edges"),

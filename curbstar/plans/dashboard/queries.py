@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbstar.jobs.dashboard import publish_model, publish_pages
+from curbstar.jobs.dashboard import load_model, publish_model, publish_pages
 from curbstar.models import dashboard
-from curbstar.models.classes import CHANNELS, MATERIALS, SITES, STATUSES
+from curbstar.models.classes import CHANNELS, MATERIALS, STATUSES
 from curbstar.models.slicers import Slicers, slice_facts
 from curbstar.models.time_intelligence import daily_requests
 from curbstar.plans import inputs
-from curbstar.reports.executive import slicer_cube
+from curbstar.reports.executive import measure_attributes, measure_table, slicer_cube
 from curbstar.sources.releases import publish_table
 from curbstar.sources.scratch import scratch_folder
 
@@ -100,6 +100,16 @@ def build_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_model(reports, boundaries, classes, scratch_folder(spark))
 
 
+def stored_model_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the model, then answer a visual from it alone: right-of-way reports month by month."""
+    reports, boundaries = inputs.reports(spark, data_dir), inputs.boundaries(spark, data_dir)
+    folder = scratch_folder(spark)
+    publish_model(reports, boundaries, inputs.class_tables(spark, data_dir), folder)
+    by, slicers = ["region", "month"], {"year": 2025}
+    model = load_model(spark, folder).slice({"location_category": "ROW", "year": [2022, 2025]})
+    return measure_table(model.flatten(measure_attributes(by, slicers)), by, slicers)
+
+
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables of all four pages, and show the totals on which the pages must agree."""
     reports, boundaries = inputs.reports(spark, data_dir), inputs.boundaries(spark, data_dir)

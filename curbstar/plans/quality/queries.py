@@ -6,7 +6,7 @@ from curbstar.plans import inputs
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.imputation import impute_geography
 from curbstar.preparation.keying import with_keys
-from curbstar.quality import audits, profile
+from curbstar.quality import audits, diagnostics, profile
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +52,18 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = with_keys(clean_reports(inputs.updates(spark, data_dir)))
     names = ("dumping_reports", "report_updates")
     return audits.orphan_keys(inputs.keyed(spark, data_dir), incoming, names)
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each field were missing, padded or had to be discarded."""
+    return diagnostics.cleaning_audit(inputs.reports(spark, data_dir))
+
+
+def repeated_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids behind a failed grain gate, and whether each was copied, revised or reused."""
+    return diagnostics.repeated_request_ids(inputs.keyed(spark, data_dir))
+
+
+def category_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings behind a failed category gate, each with the usual one to correct it to."""
+    return diagnostics.category_spelling_conflicts(inputs.cleaned(spark, data_dir))

@@ -1,10 +1,12 @@
-"""Queries that store a table, apply the change feed to it in batches and return it."""
+"""Queries that apply the change feed to stored tables in batches, or read life cycles from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstar.jobs import refresh
+from curbstar.models.classes import STATUSES
 from curbstar.models.dashboard import GEOGRAPHY
+from curbstar.models.facts import report_facts
 from curbstar.plans import inputs
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.reports import lifecycle
@@ -54,5 +56,12 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(history, scratch_folder(spark), "status_history")
 
 
+def resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each region takes to close the feed's requests, and how many it reopens."""
+    facts = report_facts(clean_reports(inputs.updates(spark, data_dir)))
+    classed = STATUSES.attach(facts, read_table(spark, data_dir, STATUSES.table))
+    return lifecycle.resolution_times(classed, ["region"])
+
+
 def _run(job: refresh.Refresh, spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(inputs.reports(spark, data_dir), inputs.updates(spark, data_dir))

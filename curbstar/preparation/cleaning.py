@@ -67,6 +67,11 @@ def clean_reports(raw: DataFrame, fill_labels: Mapping[str, str] | None = None)
     )
 
 
+def cleaned_name(field: str) -> str:
+    """The column that holds a source field after cleaning."""
+    return "created_ts" if field == "created_date" else field
+
+
 @cache
 def _typed_fields() -> dict[str, Column]:
     return {

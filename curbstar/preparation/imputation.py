@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbstar.concurrency import run_together
 from curbstar.functions.keys import is_place
 from curbstar.functions.ratios import fraction
-from curbstar.operators.filtering import filter_derived
+from curbstar.operators.filtering import derived_once, filter_derived
 from curbstar.operators.lookup import broadcast_if_small, lookup
 from curbstar.operators.ranking import most_frequent
 from curbstar.operators.spatial import ZoneIndex
@@ -86,6 +86,7 @@ def geocode_by_address(keyed: DataFrame) -> DataFrame:
     sought = unplaced.select("address_key").where(is_place(F.col("address_key"))).distinct()
     suggestions = (
         filter_derived(keyed, located)
+        .transform(derived_once, "address_key")
         .groupBy("address_key", "geo_key")
         .count()
         .join(broadcast_if_small(sought), "address_key", "left_semi")

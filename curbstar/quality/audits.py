@@ -1,9 +1,9 @@
 """Audits of the assumptions behind the model: its years, its map, its hierarchy and its keys."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbstar.functions.ratios import fraction, or_zero
+from curbstar.functions.ratios import fraction, or_zero, sum_where
 from curbstar.models.calendar import in_calendar
 from curbstar.models.measures import REQUESTS
 from curbstar.operators.filtering import filter_derived
@@ -124,7 +124,9 @@ def orphan_keys(
     by one grouping of both tables' keys, which a hot key cannot skew, instead of twelve joins.
     """
     day = F.col("created_date")
-    geography = F.to_json(F.struct("police_precinct", "council_district", "zip_code"))
+    # Neither a district nor a ZIP can contain a slash, so different triples give different text.
+    slash = F.lit("/")
+    geography = F.concat_ws("", "council_district", slash, "zip_code", slash, "police_precinct")
     keys = {
         "calendar": day.cast("string"),
         "location": F.col("location_key"),
@@ -139,10 +141,8 @@ def orphan_keys(
         return facts.select(
             F.lit(from_model).alias("is_modelled"),
             in_calendar(day, calendar).alias("in_calendar"),
-            F.explode(F.map_from_arrays(F.lit(list(keys)), F.array(*keys.values()))).alias(
-                "relationship", "key"
-            ),
-        )
+            *(key.alias(name) for name, key in keys.items()),
+        ).unpivot(["is_modelled", "in_calendar"], list(keys), "relationship", "key")
 
     listed = F.when(F.col("relationship") == "calendar", F.col("in_calendar")).otherwise(is_modelled)
     usage = (
@@ -164,13 +164,9 @@ def orphan_keys(
         .unpivot(["relationship", "key", "listed"], list(source_names), "fact_source", "rows")
         .groupBy("fact_source", "relationship")
         .agg(
-            _rows_where(F.lit(True)).alias("fact_rows"),
-            _rows_where(F.isnull("key")).alias("null_keys"),
-            _rows_where(orphaned).alias("orphan_rows"),
+            or_zero(F.sum("rows")).alias("fact_rows"),
+            sum_where("rows", F.isnull("key")).alias("null_keys"),
+            sum_where("rows", orphaned).alias("orphan_rows"),
             F.count_if(orphaned).alias("orphan_values"),
         )
     )
-
-
-def _rows_where(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("rows"))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbstar.functions.ratios import fraction, or_zero, rounded_percent
 from curbstar.functions.text import standardize_text, without_null_tokens
 from curbstar.operators.ranking import top_rows
-from curbstar.preparation.cleaning import SPARSE_FIELDS, clean_reports
+from curbstar.preparation.cleaning import SPARSE_FIELDS, clean_reports, cleaned_name
 from curbstar.preparation.imputation import impute_geography
 from curbstar.schema import CLEANED_COLUMNS, SOURCE_FIELDS, UNKNOWN
 from curbstar.settings import ServiceArea
@@ -75,7 +75,7 @@ def completeness_change(raw: DataFrame, boundaries: DataFrame) -> DataFrame:
 
     Every row carries flags for the earlier steps along, so all three are measured in one pass.
     """
-    kept = {field: _cleaned_name(field) for field in SOURCE_FIELDS if field not in SPARSE_FIELDS}
+    kept = {field: cleaned_name(field) for field in SOURCE_FIELDS if field not in SPARSE_FIELDS}
     imputed = (
         raw.withColumns(_raw_null_flags())
         .transform(clean_reports)
@@ -125,10 +125,6 @@ def quality_scorecard(cleaned: DataFrame, area: ServiceArea = ServiceArea()) ->
     )
 
 
-def _cleaned_name(field: str) -> str:
-    return "created_ts" if field == "created_date" else field
-
-
 @cache
 def _missing_values(field: str) -> Column:
     return F.count_if(standardize_text(F.col(field)).isNull())

@@ -23,6 +23,7 @@ from curbstar.models.measures import (
 )
 from curbstar.models.slicers import Slicers
 from curbstar.models.time_intelligence import year_to_date
+from curbstar.operators.filtering import derived_once
 from curbstar.settings import Calendar, Comparison
 from curbstar.sources.scratch import checkpoint
 
@@ -47,7 +48,7 @@ def monthly_trend(facts: DataFrame, comparison: Comparison = Comparison()) -> Da
         month_name(F.make_date(F.lit(2000), month, F.lit(15))).alias("month_name"),
     )
     totals = facts.groupBy("month").agg(*change_between_years(comparison))
-    return months.join(totals, "month", "left")
+    return months.join(derived_once(totals, "month"), "month", "left")
 
 
 def closure_and_backlog(facts: DataFrame, by: Sequence[str]) -> DataFrame:

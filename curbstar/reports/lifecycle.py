@@ -1,8 +1,11 @@
 """Each request's life cycle, rebuilt from the portal's change feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbstar.functions.dates import DAY_SECONDS, wall_clock_seconds
 from curbstar.functions.ratios import or_zero
 from curbstar.operators.filtering import filter_derived
 from curbstar.operators.numbering import BLOCK, in_sorted_blocks
@@ -40,6 +43,35 @@ def status_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def resolution_times(update_facts: DataFrame, by: Sequence[str], target_days: int = 10) -> DataFrame:
+    """How fast requests are closed, for each group of ``by`` that they are in now.
+
+    A request's time runs from its filing to its first closed state. It is ``reopened`` if a later
+    state is not closed. Requests without a filing time before that closure are not timed.
+    """
+    version, closed = F.struct(*CHANGE_ORDER), F.col("is_closed")
+    requests = (
+        filter_derived(update_facts, F.isnotnull("request_id"))
+        .groupBy("request_id")
+        .agg(
+            F.max_by(F.struct(*by, "created_ts"), version).alias("now"),
+            F.min(F.when(closed, version)).alias("first_closed"),
+            F.max(F.when(~closed, version)).alias("last_unclosed"),
+        )
+        .select("*", "now.*")
+    )
+    closed_at = wall_clock_seconds(F.col("first_closed.updated_at"))
+    seconds = closed_at - wall_clock_seconds(F.col("created_ts"))
+    timed = F.when(seconds >= 0, seconds)
+    return requests.groupBy(*by).agg(
+        F.count("*").alias("requests"),
+        F.count("first_closed").alias("closed_requests"),
+        F.count_if(F.col("last_unclosed") > F.col("first_closed")).alias("reopened_requests"),
+        (F.avg(timed) / DAY_SECONDS).alias("mean_days_to_close"),
+        F.avg((timed <= target_days * DAY_SECONDS).cast("int")).alias("on_time_share"),
+    )
+
+
 def _runs_in_blocks(blocked: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("request_id", BLOCK).orderBy(*CHANGE_ORDER)
     changed = ~F.col("status").eqNullSafe(F.lag("status").over(in_order))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbstar.functions.dates import DAY_SECONDS, HOUR_SECONDS, wall_clock_seconds
 from curbstar.functions.keys import is_place
+from curbstar.functions.ratios import sum_where
 from curbstar.models.measures import REQUESTS
 from curbstar.operators.filtering import filter_derived
 from curbstar.operators.ranking import most_frequent, top_rows
@@ -133,9 +134,7 @@ def repeat_report_intervals(facts: DataFrame, quick_days: int = 30) -> DataFrame
             (F.sum(times) + 1).alias("requests"),
             F.percentile(gap, 0.5, times).alias("median_gap_seconds"),
             F.max(gap).alias("longest_gap_seconds"),
-            F.sum(F.when(gap <= quick_days * DAY_SECONDS, times).otherwise(0)).alias(
-                "quick_repeats"
-            ),
+            sum_where("times", gap <= quick_days * DAY_SECONDS).alias("quick_repeats"),
         )
     )
 

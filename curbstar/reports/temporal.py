@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstar.functions.dates import day_of_week, week_start, weekday_name
-from curbstar.functions.ratios import fraction, or_zero
+from curbstar.functions.ratios import fraction, or_zero, sum_where
 from curbstar.models.measures import REQUESTS
 from curbstar.operators.filtering import filter_derived
 from curbstar.settings import PatrolWindow
@@ -91,11 +91,11 @@ def time_window_requests(
     facts: DataFrame, by: Sequence[str] = (), window: PatrolWindow = PatrolWindow()
 ) -> DataFrame:
     """How many of each group's dated reports fall inside the patrol window."""
-    inside = F.when(in_patrol_window(window), F.col("request_count")).otherwise(0)
+    inside = sum_where("request_count", in_patrol_window(window))
     return (
         filter_derived(facts, F.col("created_date").isNotNull())
         .groupBy(*by)
-        .agg(F.sum("request_count").alias("dated_requests"), F.sum(inside).alias("window_requests"))
+        .agg(F.sum("request_count").alias("dated_requests"), inside.alias("window_requests"))
         .withColumn("window_share", fraction("window_requests", "dated_requests"))
     )
 

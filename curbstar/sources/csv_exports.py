@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from curbstar.functions.codegen import compiled_apart
 from curbstar.functions.ratios import or_zero
 from curbstar.functions.text import without_null_tokens
+from curbstar.operators.filtering import derived_once
 from curbstar.operators.lookup import lookup
 from curbstar.schema import OPTIONAL_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS, SOURCE_HEADERS
 from curbstar.sources.scratch import stage
@@ -98,7 +99,8 @@ def parse_exports(lines: DataFrame, headers: Mapping[str, str] = SOURCE_HEADERS)
         lookup(counted, layouts, _CHUNK)
         .withColumn("record_no", F.col("counter") - F.col("counter_base"))
         .where("record_no > 0")
-        .withColumn("fields", F.explode(F.array(_split_fields(text))))
+        .withColumn("fields", _split_fields(text))
+        .transform(derived_once, "fields")
         .withColumn("reason", reason)
     )
     return ParsedExports(

@@ -1,30 +1,13 @@
 """Comparing a query's result with its plain SQL statement."""
 
-import importlib
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from curbstar import plans
 from curbstar.sources.tables import TABLE_SCHEMAS, table_path
 
 
-def all_queries() -> list[Callable]:
-    """Every public function of the ready-made query modules."""
-    areas = [area.name for area in pkgutil.iter_modules(plans.__path__) if area.ispkg]
-    modules = [importlib.import_module(f"{plans.__name__}.{area}.queries") for area in areas]
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a data folder."""
     connection = duckdb.connect()
