@@ -9,7 +9,7 @@ from curbstar.functions.text import strip
 _DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
 # Nearly all values have one of these shapes, which need no stripping and no range test.
-_PLAIN_NUMBER = r"\A-?+\d{1,18}+\.?+\d*+\z"
+_PLAIN_NUMBER = r"\A-?+\d{1,18}+\.\d*+\z"
 _PLAIN_INTEGER = r"\A\d{1,18}+\z"
 
 

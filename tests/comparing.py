@@ -1,5 +1,7 @@
 """Comparing a query's result with its plain SQL statement."""
 
+import contextlib
+import io
 import math
 
 import duckdb
@@ -40,3 +42,21 @@ def _same_value(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-15)
     return type(a) is type(b) and a == b
+
+
+def column(frame: DataFrame, name: str, order: str = "row_no") -> list:
+    """One column's values, sorted by another."""
+    return [row[0] for row in frame.orderBy(order).select(name).collect()]
+
+
+def rows(frame: DataFrame, *names: str) -> list[tuple]:
+    """The frame's rows, or some of their columns, as tuples in ascending order."""
+    names = names or frame.columns
+    return [tuple(row) for row in frame.select(*names).orderBy(*names).collect()]
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode=mode)
+    return text.getvalue()
