@@ -1,3 +1 @@
 """Spark jobs that turn residents' reports of dumped waste into a warehouse and its reports."""
-
-__version__ = "0.1.0"

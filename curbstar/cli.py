@@ -124,6 +124,12 @@ def _query(options: Options) -> None:
     log.info("stored in %s", draft.path)
 
 
+def _expired(options: Options) -> None:
+    """Print the old releases of a job that no current table uses."""
+    for path in ReleaseFolder(build_session(options.master), options.output).expired():
+        print(path)
+
+
 def _list(options: Options) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
@@ -147,7 +153,7 @@ def _field_and_header(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="curbstar", description="Warehouse jobs for waste reports.")
+    parser = argparse.ArgumentParser(prog="curbstar", description="Jobs for waste reports.")
     parser.add_argument("--master", help="Spark master; by default the one spark-submit was given")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -185,7 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--batches", type=int, default=1, help="steps in which to catch up")
 
     stream = command("stream", _stream)
-    stream.add_argument("table", choices=["exports", "updates", "backlog", "daily-counts", "episodes"])
+    live_tables = ["exports", "updates", "backlog", "daily-counts", "episodes"]
+    stream.add_argument("table", choices=live_tables)
     stream.add_argument("--inbox", required=True, help="the folder in which files land")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
@@ -193,11 +200,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--output", help="store the whole result in this folder")
 
+    expired = command("expired", _expired)
     command("list", _list)
 
     for each in (publish, model, pages, update, stream, query):
         each.add_argument("--data-dir", default=".", help="the folder of the Parquet input tables")
-    for each in (publish, model, pages, update, stream):
+    for each in (publish, model, pages, update, stream, expired):
         each.add_argument("--output", required=True, help="the folder of this job's releases")
     for each in (export, publish, query):
         each.add_argument("--format", choices=FORMAT_OPTIONS, default="csv")

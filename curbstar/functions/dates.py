@@ -8,10 +8,12 @@ from curbstar.functions.text import strip
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
+_WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 _YEAR = r"(?!0000)\d{4}"
-_US_DATE = rf"(\d\d?+)/(\d\d?+)/({_YEAR})"
-_US_24_HOUR = rf"\A{_US_DATE} (\d\d?+:\d\d)\z"
-_US_12_HOUR = rf"\A{_US_DATE} ((?:0?[1-9]|1[012]):\d\d:\d\d) [AP]M\z"
+_US_DATE = rf"\d\d?+/\d\d?+/{_YEAR}"
+_US_24_HOUR = rf"\A{_US_DATE} \d\d?+:\d\d\z"
+_US_12_HOUR = rf"\A{_US_DATE} (?:0?[1-9]|1[012]):\d\d:\d\d [AP]M\z"
 _ISO = rf"\A{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
@@ -21,24 +23,21 @@ def parse_wall_clock(text: Column) -> Column:
     The text is rearranged and cast to a zoneless timestamp. Parsing it with a datetime pattern
     would go through the session's zone and move the times that fall in a daylight-saving gap.
     """
-
-    def rearranged(value: Column, pattern: str) -> Column:
-        return F.regexp_replace(value, pattern, "$3-$1-$2 $4").try_cast("timestamp_ntz")
-
     stripped = strip(text)
     half_days = text.contains("PM").cast("int") - text.contains(" 12:").cast("int")
-    past_the_dial = F.make_dt_interval(hours=half_days * 12)
+    past_the_dial = half_days * F.expr("INTERVAL '12' HOUR")
+    # The first case is the last one without the cost of stripping, and takes nearly every row.
     return (
-        F.when(text.rlike(_US_24_HOUR), rearranged(text, _US_24_HOUR))
-        .when(stripped.rlike(_US_12_HOUR), rearranged(stripped, _US_12_HOUR) + past_the_dial)
+        F.when(text.rlike(_US_24_HOUR), _from_us_order(text))
+        .when(stripped.rlike(_US_12_HOUR), _from_us_order(stripped) + past_the_dial)
         .when(stripped.rlike(_ISO), stripped.try_cast("timestamp_ntz"))
-        .when(stripped.rlike(_US_24_HOUR), rearranged(stripped, _US_24_HOUR))
+        .when(stripped.rlike(_US_24_HOUR), _from_us_order(stripped))
     )
 
 
 def wall_clock_seconds(timestamp: Column) -> Column:
     """Whole seconds since 1970 on a clock that ignores daylight saving."""
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), timestamp)
+    return (timestamp - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
 
 
 def day_of_week(day: Column) -> Column:
@@ -48,7 +47,7 @@ def day_of_week(day: Column) -> Column:
 
 def weekday_name(day: Column) -> Column:
     """The full English name of the weekday."""
-    return F.date_format(day.cast("date"), "EEEE")
+    return F.get(F.lit(_WEEKDAYS), F.weekday(day))
 
 
 def month_name(day: Column) -> Column:
@@ -64,3 +63,11 @@ def week_start(day: Column) -> Column:
 def month_start(day: Column) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")
+
+
+def _from_us_order(text: Column) -> Column:
+    """Cast well-formed ``M/d/yyyy`` text and its clock time, leaving out any AM or PM."""
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    rest = F.substring_index(text, "/", -1)
+    year, clock = F.substring(rest, 1, 4), F.substring(rest, 5, len(" hh:mm:ss"))
+    return F.concat(year, F.lit("-"), month_and_day, clock).try_cast("timestamp_ntz")

@@ -1,6 +1,6 @@
 """Jobs that store what the dashboard reads: its model, its pages and its pre-computed totals."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +84,7 @@ def load_model(spark: SparkSession, folder: str) -> DashboardModel:
 
 
 def audit_relationships(model: DashboardModel) -> DataFrame:
-    """One row per dimension with how its keys and the fact's keys match, from one pass over each."""
+    """One row per dimension with how its keys match the fact's, from one pass over the fact."""
     fact_keys = {CALENDAR_TABLE: F.unix_date("created_date")}
     members = {CALENDAR_TABLE: model.calendar.select(F.unix_date("calendar_date"))}
     for dimension in DIMENSIONS:
@@ -92,10 +92,10 @@ def audit_relationships(model: DashboardModel) -> DataFrame:
         members[dimension.name] = model.dimensions[dimension.name].select(dimension.key)
 
     names = F.lit(list(members))
-    references = F.explode(F.map_from_arrays(names, F.array(*fact_keys.values())))
+    used_keys = F.explode(F.map_from_arrays(names, F.array(*fact_keys.values())))
     sides = [
         model.fact.sparkSession.range(1).select(F.explode(names).alias("table_name")),
-        model.fact.select(references.alias("table_name", "key"), F.lit(1).alias("facts")),
+        model.fact.select(used_keys.alias("table_name", "key"), F.lit(1).alias("facts")),
         *(
             keys.toDF("key").withColumns({"table_name": F.lit(name), "rows": F.lit(1)})
             for name, keys in members.items()
@@ -103,7 +103,7 @@ def audit_relationships(model: DashboardModel) -> DataFrame:
     ]
     facts, rows = F.col("facts"), F.col("rows")
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+        _union(sides)
         .groupBy("table_name", "key")
         .agg(F.count(facts).alias("facts"), F.count(rows).alias("rows"))
         .groupBy("table_name")
@@ -166,29 +166,34 @@ def control_totals(pages: Mapping[str, DataFrame], comparison: Comparison) -> Da
         "temporal": weekday_name(F.col("created_date")),
     }
     labelled = [
-        pages[page].select(F.lit(page).alias("page"), member.alias("member"), "year", "request_count")
+        pages[page]
+        .withColumns({"page": F.lit(page), "member": member})
+        .select("page", "member", "year", "request_count")
         for page, member in members.items()
     ]
-    return (
-        reduce(lambda a, b: a.unionByName(b), labelled)
-        .groupBy("page", "member")
-        .agg(REQUESTS.total(), *change_between_years(comparison))
-    )
+    totals = [REQUESTS.total(), *change_between_years(comparison)]
+    return _union(labelled).groupBy("page", "member").agg(*totals)
 
 
 def _page_totals(facts: DataFrame) -> dict[str, DataFrame]:
     """The facts summed to each page's grain, all in one pass."""
     attributes = sorted({name for grain in _PAGE_GRAINS.values() for name in grain})
-    grain = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in attributes))
+    grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in attributes))
     totals = checkpoint(
         facts.groupingSets(list(_PAGE_GRAINS.values()), *attributes).agg(
-            F.sum("request_count").alias("request_count"), grain.alias("grain")
+            F.sum("request_count").alias("request_count"), grouped_by.alias("grouped_by")
         )
     )
-    return {
-        page: totals.where(F.col("grain") == ",".join(sorted(names))).select(*names, "request_count")
-        for page, names in _PAGE_GRAINS.items()
-    }
+
+    def at_grain(grain: Sequence[str]) -> DataFrame:
+        own = totals.where(F.col("grouped_by") == ",".join(sorted(grain)))
+        return own.select(*grain, "request_count")
+
+    return {page: at_grain(grain) for page, grain in _PAGE_GRAINS.items()}
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def _read_model(release: Release) -> DashboardModel:

@@ -22,7 +22,7 @@ def publish_zip_codes(raw: DataFrame, boundaries: DataFrame, folder: str) -> Rel
 
 
 def publish_without_sparse_columns(raw: DataFrame, folder: str, threshold: float = 0.75) -> Release:
-    """Store every field's ``sparsity``, and the ``reports`` without the fields that are too empty."""
+    """Store every field's ``sparsity``, and the ``reports`` without the too empty fields."""
     with ReleaseFolder(raw.sparkSession, folder).publish() as draft:
         draft.write("sparsity", column_sparsity(raw, threshold=threshold))
         draft.write("reports", drop_sparse_columns(raw, draft.read("sparsity")))

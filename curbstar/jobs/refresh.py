@@ -19,9 +19,14 @@ from curbstar.models.facts import MODEL_NAMES
 from curbstar.models.measures import OPEN_BACKLOG
 from curbstar.models.slicers import passes
 from curbstar.models.star import FACT_COLUMNS, LOCATION_COLUMNS, location_dimension
-from curbstar.operators.changes import REPLACES, adjust_totals, newer_states, signed_rows
+from curbstar.operators.changes import (
+    REPLACES,
+    adjust_totals,
+    newer_states,
+    signed_rows,
+    unseen_rows,
+)
 from curbstar.operators.filtering import filter_derived
-from curbstar.operators.lookup import broadcast_if_small, join_null_safe
 from curbstar.operators.ranking import first_per_key, last_per_key
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.keying import with_keys
@@ -30,7 +35,7 @@ from curbstar.schema import CHANGE_ORDER
 from curbstar.settings import ServiceArea
 from curbstar.sources.keyed_tables import KeyedTable
 from curbstar.sources.releases import Draft, ReleaseFolder
-from curbstar.sources.scratch import stage
+from curbstar.sources.scratch import scratch_scope, stage
 
 
 def pending_batches(
@@ -67,12 +72,12 @@ class Refresh(ABC):
     def start(self, reports: DataFrame) -> None:
         """Store the starting table from raw reports, unless an earlier run has."""
         if self.folder.latest() is None:
-            with self.folder.publish() as draft:
+            with scratch_scope(), self.folder.publish() as draft:
                 self._write_start(draft, reports)
 
     def apply(self, updates: DataFrame, days: Mapping[str, int] | None = None) -> None:
         """Merge one batch of raw updates, entirely or not at all."""
-        with self.folder.amend(days or {}) as draft:
+        with scratch_scope(), self.folder.amend(days or {}) as draft:
             self._merge(draft, updates)
 
     @abstractmethod
@@ -190,7 +195,7 @@ class Locations(Refresh):
         offered = first_per_key(sightings, ["location_key"], order).select(
             *LOCATION_COLUMNS, F.col("update_id").alias("added_by_update")
         )
-        draft.append(self.name, _unseen(offered, draft.read(self.name), ("location_key",)))
+        draft.append(self.name, unseen_rows(offered, draft.read(self.name), ("location_key",)))
 
 
 class Geography(Refresh):
@@ -209,7 +214,7 @@ class Geography(Refresh):
 
     def _merge(self, draft: Draft, updates: DataFrame) -> None:
         stored = draft.read(GEOGRAPHY.name)
-        unseen = _unseen(self._members(updates).distinct(), stored, GEOGRAPHY.natural_key)
+        unseen = unseen_rows(self._members(updates).distinct(), stored, GEOGRAPHY.natural_key)
         added = build_dimension(GEOGRAPHY, unseen, area=self.area).withColumns(
             {
                 GEOGRAPHY.key: F.col(GEOGRAPHY.key) + stored.count(),
@@ -230,11 +235,3 @@ def _identified(raw: DataFrame, *order: str) -> DataFrame:
 
 def _unidentified(raw: DataFrame) -> DataFrame:
     return raw.where(standardize_text(F.col("request_id")).isNull())
-
-
-def _unseen(offered: DataFrame, stored: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The offered rows with a new key. A small batch probes the stored keys without moving them."""
-    offered = stage(offered)
-    probe = broadcast_if_small(offered.select(*keys))
-    known = join_null_safe(stored.select(*keys), probe, keys, "left_semi")
-    return join_null_safe(offered, known, keys, "left_anti")

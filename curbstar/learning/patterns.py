@@ -61,7 +61,7 @@ def _combination_counts(facts: DataFrame, max_attributes: int, min_reports: int)
         subset for size in range(max_attributes + 1) for subset in combinations(ATTRIBUTES, size)
     ]
     items = [
-        F.when(F.grouping(name) == 0, F.concat_ws("", F.lit(f"{name}="), F.col(name).cast("string")))
+        F.when(F.grouping(name) == 0, F.concat_ws("", F.lit(f"{name}="), name))
         for name in ATTRIBUTES
     ]
     return (

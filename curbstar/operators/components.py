@@ -19,6 +19,8 @@ from curbstar.sources.scratch import checkpoint, stage
 # Bounds a task's memory; a larger partition is collapsed in pieces of this many edges.
 EDGES_PER_PIECE = 2_000_000
 
+_STAR_SCHEMA = "node long, centre long, priority long"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -26,9 +28,9 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
     """Label every ``node`` of the bigint edges ``a``-``b`` with one node of its ``component``."""
     levels = []
     while True:
-        stars = edges.select("a", "b").mapInArrow(
-            _collapse(edges_per_piece), "node long, centre long, priority long"
-        )
+        # Sorted, so that a task that is run again after a loss cuts the same pieces.
+        pieces = edges.select("a", "b").sortWithinPartitions("a", "b")
+        stars = pieces.mapInArrow(_collapse(edges_per_piece), _STAR_SCHEMA)
         chosen = F.min_by("centre", "priority").over(Window.partitionBy("node"))
         stars = checkpoint(stars.select("node", "centre", chosen.alias("component")))
         levels.append(stars.select("node", "component").distinct())
@@ -60,7 +62,8 @@ def _collapse(edges_per_piece: int) -> Callable[[Batches], Batches]:
         a, b = np.split(index, 2)
         centre = np.arange(len(priority))
         while (centre[a] != centre[b]).any():
-            np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
+            pair = centre[a], centre[b]
+            np.minimum.at(centre, np.maximum(*pair), np.minimum(*pair))
             while (centre != centre[centre]).any():
                 centre = centre[centre]
         nodes = ends[first_seen]

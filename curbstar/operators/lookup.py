@@ -11,7 +11,7 @@ from curbstar.sources.filesystem import Location
 from curbstar.sources.scratch import stage
 
 # Measured on compressed files; the table built in memory is several times larger.
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 # No key outside the busiest this many can hold more than a ten-thousandth of the rows.
 HOT_KEYS = 10_000
@@ -47,12 +47,15 @@ def lookup(
 
     ``table`` is measured by the files it is read from, so stage a derived one first. A small
     table is broadcast. Otherwise only the rows of the busiest keys are, and the remaining facts,
-    among which no key is heavy, go through a shuffle join. Null keys match each other.
+    among which no key is heavy, go through a shuffle join. A stream, whose keys cannot be counted
+    beforehand, shuffles each micro-batch whole. Null keys match each other.
     """
     if not table.inputFiles():
         table = stage(table)
     if is_stored_within(table, broadcast_limit):
         return join_null_safe(facts, F.broadcast(table), keys, "left")
+    if facts.isStreaming:
+        return join_null_safe(facts, table, keys, "left")
 
     facts = stage(facts)
     busiest = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(hot_keys)

@@ -9,7 +9,9 @@ WITH gates (gate_order, gate_name, violations) AS (
     FROM (SELECT DISTINCT location_key FROM keyed_reports)
     UNION ALL
     SELECT 5, 'dim_category_unique', count(*) - count(DISTINCT [category_key])
-    FROM (SELECT DISTINCT violation_located_at, dumping_description, category_key FROM keyed_reports)
+    FROM (
+        SELECT DISTINCT violation_located_at, dumping_description, category_key FROM keyed_reports
+    )
 )
 SELECT
     *,

@@ -1,6 +1,7 @@
 SELECT
-    CASE grouping(region, council_district) WHEN 0 THEN 'district' WHEN 1 THEN 'region' ELSE 'all' END
-        AS level,
+    CASE grouping(region, council_district)
+        WHEN 0 THEN 'district' WHEN 1 THEN 'region' ELSE 'all'
+    END AS level,
     region,
     council_district,
     count(DISTINCT [zip_code]) AS distinct_zips,

@@ -47,7 +47,7 @@ def geography_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether bulk items grow against a falling trend in each ZIP, with ZIPs filled from the map."""
+    """Whether bulk items grow against a falling trend in each reported or imputed ZIP."""
     return geographic.bulk_service_gaps(inputs.facts_with_filled_zips(spark, data_dir, MATERIALS))
 
 

@@ -4,9 +4,7 @@ WITH years (year) AS (
     SELECT year(calendar_date)::INT FROM calendar_days
 ),
 every_day (year, created_date) AS (
-    SELECT
-        year,
-        unnest(generate_series(make_date(year, 1, 1), make_date(year, 12, 31), INTERVAL 1 DAY))::DATE
+    SELECT year, make_date(year, 1, 1) + unnest(range(dayofyear(make_date(year, 12, 31))))::INT
     FROM years
 ),
 days AS (

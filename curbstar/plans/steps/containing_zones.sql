@@ -1,6 +1,6 @@
 -- Every zone that contains a reported point: inside a polygon's first ring and in no other.
 WITH rings AS (
-    SELECT boundary_id, layer, zone_id, generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS ring
+    SELECT * EXCLUDE (rings), generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS ring
     FROM boundaries
 ),
 edges AS MATERIALIZED (

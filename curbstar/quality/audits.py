@@ -144,7 +144,8 @@ def orphan_keys(
             *(key.alias(name) for name, key in keys.items()),
         ).unpivot(["is_modelled", "in_calendar"], list(keys), "relationship", "key")
 
-    listed = F.when(F.col("relationship") == "calendar", F.col("in_calendar")).otherwise(is_modelled)
+    is_date = F.col("relationship") == "calendar"
+    listed = F.when(is_date, F.col("in_calendar")).otherwise(is_modelled)
     usage = (
         key_rows(modelled, True)
         .unionByName(key_rows(incoming, False))

@@ -138,7 +138,8 @@ def _raw_null_flags() -> dict[str, Column]:
 
 
 def _by_name(aggregates: Mapping[str, Column]) -> Column:
-    return F.map_from_arrays(F.lit(list(aggregates)), F.array(*aggregates.values())).alias("by_name")
+    names, values = F.lit(list(aggregates)), F.array(*aggregates.values())
+    return F.map_from_arrays(names, values).alias("by_name")
 
 
 def _one_row_per_name(figures: DataFrame, value: str) -> DataFrame:

@@ -46,12 +46,16 @@ def approx_frequent_locations(facts: DataFrame, share: float = 0.001) -> DataFra
     """
     counters = math.ceil(8 * 3.5 / share)
     most = math.ceil(2 / share)
+    # Sketches skip nulls. The blank row gives them something to merge when there are no reports.
+    blank = facts.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
     return (
         at_places(facts)
+        .select("location_key")
+        .union(blank)
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(location_key, {counters})").alias("sketch"),
-            F.count("*").alias("reports"),
+            F.count("location_key").alias("reports"),
         )
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),

@@ -43,15 +43,16 @@ def status_history(updates: DataFrame) -> DataFrame:
     )
 
 
-def resolution_times(update_facts: DataFrame, by: Sequence[str], target_days: int = 10) -> DataFrame:
+def resolution_times(states: DataFrame, by: Sequence[str], target_days: int = 10) -> DataFrame:
     """How fast requests are closed, for each group of ``by`` that they are in now.
 
-    A request's time runs from its filing to its first closed state. It is ``reopened`` if a later
-    state is not closed. Requests without a filing time before that closure are not timed.
+    ``states`` are the feed's updates as facts with status classes. A request's time runs from its
+    filing to its first closed state, and it is reopened if a later state is not closed. Requests
+    without a filing time before that closure are not timed.
     """
     version, closed = F.struct(*CHANGE_ORDER), F.col("is_closed")
     requests = (
-        filter_derived(update_facts, F.isnotnull("request_id"))
+        filter_derived(states, F.isnotnull("request_id"))
         .groupBy("request_id")
         .agg(
             F.max_by(F.struct(*by, "created_ts"), version).alias("now"),

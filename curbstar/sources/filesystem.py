@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,19 +48,20 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        unfinished.move_to(self)
+        if self.exists() or not self._fs.rename(unfinished._path, self._path):
+            raise FileExistsError(str(self))
 
-    def move_to(self, target: "Location") -> None:
-        """Rename to a path that is still free."""
-        if target.exists() or not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
 
-    def create_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+class TemporaryFolder(Location):
+    """A new, uniquely named folder, removed when the Spark application ends if not before."""
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the Spark application ends."""
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/curbstar-{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(str(self))
-        self.create_folder()
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,6 +1,7 @@
 """Stored tables whose rows are replaced by key, at a cost that follows the size of the change."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -26,16 +27,14 @@ class KeyedTable:
 
     def read(self, release: Release) -> DataFrame:
         """The table's current rows."""
-        settled = release.read(self.name)
-        if self.recent not in release.tables:
-            return settled
-        return self._overrule(settled, release.read(self.recent))
+        return reduce(self._overrule, self._parts(release))
 
     def rows_matching(self, release: Release, staged: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``staged``; none before the first write."""
         if self.name not in release.tables:
             return staged.limit(0)
-        return self._filter(self.read(release), staged, "left_semi")
+        parts = [self._filter(part, staged, "left_semi") for part in self._parts(release)]
+        return reduce(self._overrule, parts)
 
     def replace(self, draft: Draft, staged: DataFrame) -> DataFrame:
         """Make ``staged`` the only rows of its keys, and return the part that was rewritten."""
@@ -51,6 +50,10 @@ class KeyedTable:
         draft.write(target, rows)
         return draft.read(target)
 
+    def _parts(self, release: Release) -> list[DataFrame]:
+        recent = [release.read(self.recent)] if self.recent in release.tables else []
+        return [release.read(self.name), *recent]
+
     def _overrule(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return self._filter(older, newer, "left_anti").unionByName(newer)
 

@@ -26,6 +26,9 @@ from curbstar.sources.filesystem import Location
 MANIFEST = "_manifest.json"
 _RELEASE_NAME = re.compile(r"release-(\d+)")
 
+# Keeps a table that is appended to for years cheap to open.
+MAX_FOLDERS = 32
+
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -113,11 +116,21 @@ class Draft(Release):
 
     def append(self, name: str, frame: DataFrame) -> DataFrame:
         """Add rows to a Parquet table without rewriting it, and return them as stored."""
-        earlier = self.tables[name].folders if name in self.tables else []
+        earlier = self._merge_small_folders(name) if name in self.tables else []
         added = self._save(name, frame, "parquet", None)
         self.tables[name] = replace(added, folders=earlier + added.folders)
         return self._load(added)
 
+    def _merge_small_folders(self, name: str) -> list[str]:
+        """A table's folders, after rewriting the smaller half as one if there are too many."""
+        table = self.tables[name]
+        if len(table.folders) < MAX_FOLDERS:
+            return table.folders
+        by_size = sorted(table.folders, key=lambda folder: (self.root / folder).size())
+        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+        rows = self._load(replace(table, folders=small)).hint("rebalance")
+        return large + self._save(f"{name}-merged", rows, "parquet", None).folders
+
     def _save(
         self, name: str, frame: DataFrame, file_format: str, partition_by: Sequence[str] | None
     ) -> StoredTable:

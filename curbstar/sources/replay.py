@@ -44,4 +44,5 @@ def replay_table(
         table.repartitionByRange(files, arrival).write.parquet(path)
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     per_batch = max(1, math.ceil(files / batches))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(path)

@@ -1,14 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbstar.sources.filesystem import Location
+from curbstar.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -27,12 +31,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one that lasts as long as the application."""
-    folder = Location(spark, f"{shared_folder(spark)}/curbstar-{uuid.uuid4().hex}")
-    folder.create_temporary_folder()
+    """A new folder in the shared one, kept until its :func:`scratch_scope` or application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so long runs do not pile up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage. Suits narrow results that are reused whole."""
     shared_folder(frame.sparkSession)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from curbstar.sources.releases import Draft, ReleaseFolder
+from curbstar.sources.scratch import scratch_scope
 
 _LAST_BATCH = "micro_batch"
 
@@ -50,7 +51,7 @@ class StreamJob(ABC):
             # The stream's state only advances when its output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.folder.amend({_LAST_BATCH: batch_id}) as draft:
+        with scratch_scope(), self.folder.amend({_LAST_BATCH: batch_id}) as draft:
             self._merge(draft, batch)
 
     @abstractmethod

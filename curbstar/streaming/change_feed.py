@@ -8,7 +8,13 @@ from curbstar.models.classes import STATUSES
 from curbstar.models.measures import CLOSED_REQUESTS, OPEN_BACKLOG
 from curbstar.models.slicers import passes
 from curbstar.models.star import FACT_COLUMNS
-from curbstar.operators.changes import REPLACES, adjust_totals, newer_states, signed_rows
+from curbstar.operators.changes import (
+    REPLACES,
+    adjust_totals,
+    newer_states,
+    signed_rows,
+    unseen_rows,
+)
 from curbstar.operators.filtering import filter_derived
 from curbstar.operators.ranking import last_per_key
 from curbstar.preparation.cleaning import clean_reports
@@ -24,7 +30,8 @@ from curbstar.streaming.base import StreamJob
 class CleanUpdates(StreamJob):
     """Appends every change once: cleaned, keyed and with its ZIP filled from the map.
 
-    A copy may come any time later, so there is no watermark. The state is one id per change.
+    A copy may come any time later, so stream state could never forget an id. The stored table
+    remembers them instead, and copies within a batch are combined before they are shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, boundaries: DataFrame):
@@ -35,11 +42,14 @@ class CleanUpdates(StreamJob):
         return self.folder.current().read("updates")
 
     def _prepare(self, source: DataFrame) -> DataFrame:
-        return source.dropDuplicates(["update_id"])
+        keyed = with_keys(clean_reports(source))
+        return keyed.select("update_id", "updated_at", *FACT_COLUMNS, "latitude", "longitude")
 
     def _merge(self, draft: Draft, batch: DataFrame) -> None:
-        keyed = with_keys(impute_zip(clean_reports(batch), self.zips))
-        draft.append("updates", keyed.select("update_id", "updated_at", *FACT_COLUMNS, "zip_source"))
+        fresh = batch.dropDuplicates(["update_id"])
+        if "updates" in draft.tables:
+            fresh = unseen_rows(fresh, draft.read("updates"), ["update_id"])
+        draft.append("updates", impute_zip(fresh, self.zips))
 
 
 class OpenBacklog(StreamJob):

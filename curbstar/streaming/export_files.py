@@ -10,8 +10,15 @@ from curbstar.preparation.cleaning import clean_reports
 from curbstar.schema import SOURCE_HEADERS
 from curbstar.sources.csv_exports import TEXT_OPTIONS, locate_lines, parse_exports
 from curbstar.sources.releases import Draft
+from curbstar.sources.tables import small_frame
 from curbstar.streaming.base import StreamJob
 
+_LOG_SCHEMA = (
+    "file_name string, accepted boolean, loaded_records bigint, rejected_lines bigint,"
+    " undated_records bigint, first_created timestamp_ntz, last_created timestamp_ntz,"
+    " missing_required string"
+)
+
 
 def watch_exports(spark: SparkSession, inbox: str) -> DataFrame:
     """The lines of the files in ``inbox`` as a stream. Exports must be moved in whole."""
@@ -28,7 +35,8 @@ class ExportLoader(StreamJob):
         self.headers = headers
 
     def read(self) -> DataFrame:
-        return self.folder.current().read("load_log")
+        release = self.folder.latest()
+        return release.read("load_log") if release else small_frame(self.spark, [], _LOG_SCHEMA)
 
     def _prepare(self, source: DataFrame) -> DataFrame:
         return locate_lines(source)

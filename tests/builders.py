@@ -162,7 +162,7 @@ def messy_changes(chance: random.Random) -> dict:
             [("0", "0E-8"), ("0", "5"), (None, "0"), ("40,5", "-131.5"), ("-.00001", "1e-4")]
         )
     for field in chance.sample(SOURCE_FIELDS, 2):
-        padded = f"　{changes.get(field) or 'x'}\xa0\t"
+        padded = f"\u3000{changes.get(field) or 'x'}\xa0\t"
         changes[field] = chance.choice([None, "", "N/A", " nan ", " NULL ", "junk", padded, padded])
     return changes
 
@@ -186,7 +186,7 @@ def write_messy_tables(folder: Path) -> str:
         for n in range(90)
     ]
     files = {
-        "plain.csv": "﻿" + csv_text(records[:30]) + 'short,,,,x\n"open\n' + "," * 16,
+        "plain.csv": "\ufeff" + csv_text(records[:30]) + 'short,,,,x\n"open\n' + "," * 16,
         "a b+c%20=é.csv": "\n\n"
         + csv_text(records[30:60], ("Extra", *SOURCE_FIELDS[::-1]), quoting=csv.QUOTE_ALL),
         "refused.csv": csv_text(records[60:], SOURCE_FIELDS[2:]),
@@ -195,7 +195,8 @@ def write_messy_tables(folder: Path) -> str:
     }
     lines = [(name, line) for name, text in files.items() for line in text.split("\n")]
 
-    south, north = box(-131.501, 40.497, -131.499, 40.50055), box(-131.501, 40.49995, -131, 40.50205)
+    south = box(-131.501, 40.497, -131.499, 40.50055)
+    north = box(-131.501, 40.49995, -131, 40.50205)
     lake = box(-131.50055, 40.49805, -131.49955, 40.49905)
     boundaries = [
         polygon(1, "00402", south, lake),

@@ -24,9 +24,9 @@ def either_mode(request, configure):
 def test_text_loses_padding_and_markers_but_keeps_case(spark):
     expected = {
         "\ta  b\n": "a  b",
-        "　\xa0é \x85": "é",
+        "\u3000\xa0é \x85": "é",
         "~x ": "~x",
-        "​x": "​x",
+        "\u200bx": "\u200bx",
         " nan ": None,
         " None": None,
         "   ": None,
@@ -61,7 +61,7 @@ def test_zip_is_the_first_five_digits(spark):
 
 
 def test_numbers_must_be_finite_decimals(spark, either_mode):
-    expected = {"-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "　1E3 ": 1000.0, "0E-8": 0.0}
+    expected = {"-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "\u30001E3 ": 1000.0, "0E-8": 0.0}
     junk = ["1d", "1f", "Infinity", " NaN", "0x1p3", "1e999", "9" * 400, "40,5", ".", "1 2"]
     assert_cleans(spark, "x_value", {**expected, **dict.fromkeys(junk)})
 

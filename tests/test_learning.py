@@ -99,16 +99,19 @@ def test_score_quality_counts_ties_as_half(spark):
 
 
 def test_a_planted_pattern_is_found_and_an_even_mix_has_none(spark):
+    hours = range(0, 2_000, 25)
     even = [
         at(hours=hour, zip_code=f"0000{code}", dumping_description=material)
-        for hour in range(0, 2_000, 25)
+        for hour in hours
         for code in range(5)
         for material in ("Garbage", "Tires", "Litter")
     ]
-    planted = [at(hours=h, zip_code="00003", dumping_description="Paint") for h in range(0, 2000, 25)]
+    planted = [at(hours=h, zip_code="00003", dumping_description="Paint") for h in hours]
     assert unusual_patterns(facts(spark, even)).where("dump_type IS NOT NULL").isEmpty()
     top = unusual_patterns(facts(spark, even + planted), k=1)
-    assert rows(top, "pattern", "requests", "lift") == [("zip_code=00003, dump_type=Paint", 80, 4.0)]
+    assert rows(top, "pattern", "requests", "lift") == [
+        ("zip_code=00003, dump_type=Paint", 80, 4.0)
+    ]
 
 
 def check_centres(reports):

@@ -35,7 +35,8 @@ def test_the_calendar_has_every_day_with_its_attributes(spark):
 
 
 def test_small_baselines_are_not_ranked_and_a_zip_slicer_keeps_ranks(spark):
-    volumes = {"00001": (4, 9), "00002": (60, 50), "00003": (120, 100), "00004": (50, 0), "": (0, 7)}
+    volumes = {"00001": (4, 9), "00002": (60, 50), "00003": (120, 100), "00004": (50, 0)}
+    volumes[None] = (0, 7)
     reports = facts(
         spark,
         [
@@ -58,7 +59,8 @@ def test_small_baselines_are_not_ranked_and_a_zip_slicer_keeps_ranks(spark):
 
 def test_a_measure_overrides_only_the_slicer_on_its_own_attribute(spark):
     sofa = {"dumping_description": "Furniture"}
-    changes = [on("2022-06-01"), on("2022-01-01"), on("2023-06-01", **sofa), on("2022-06-01", **sofa)]
+    changes = [on("2022-06-01"), on("2022-01-01")]
+    changes += [on("2023-06-01", **sofa), on("2022-06-01", **sofa)]
     measures = [TOTAL_REQUESTS, year_measures()[0], BULK_REQUESTS]
     slicers = {"year": 2023, "month": 6, "violation_type": "General"}
     assert rows(evaluate(facts(spark, changes, MATERIALS), measures, [], slicers)) == [(None, 1, 1)]

@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from curbstar.operators.components import connected_components
 from curbstar.operators.lookup import is_stored_within, lookup
@@ -59,7 +58,7 @@ def test_equal_volumes_share_a_rank_and_none_is_skipped(spark):
 
 def test_gaps_carry_across_blocks_and_empty_blocks(spark):
     chance = random.Random(3)
-    times = {key: sorted(chance.sample(range(-200, 200), size)) for key, size in enumerate((1, 8, 90))}
+    times = {size: sorted(chance.sample(range(-200, 200), size)) for size in (1, 8, 90)}
     moments = [(key, time) for key in times for time in times[key]]
     expected = [
         (key, time, None if before is None else time - before)

@@ -12,7 +12,7 @@ from curbstar.plans.measures.queries import approx_backlog_age
 from curbstar.plans.places.queries import approx_distinct_locations, approx_frequent_locations
 from curbstar.plans.plain_sql import with_steps
 from curbstar.reports.clusters import hotspot_clusters, incident_groups
-from curbstar.reports.places import merge_episodes, report_spans
+from curbstar.reports.places import merge_episodes, repeat_report_intervals, report_spans
 from tests.brute_force import components
 from tests.builders import at, facts, messy_changes
 from tests.comparing import column, rows, run_sql
@@ -71,6 +71,12 @@ def test_a_pause_of_exactly_72_hours_continues_an_episode(spark):
     assert column(episodes, "requests", "episode_start") == [3, 1]
 
 
+def test_gaps_are_measured_on_the_wall_clock_across_daylight_saving(spark):
+    times = ["3/13/2022 1:30", "3/13/2022 2:30", "3/13/2022 3:30", "3/13/2022 3:30"]
+    intervals = repeat_report_intervals(facts(spark, [{"created_date": time} for time in times]))
+    assert rows(intervals) == [("40.5,-131.5", 4, 3600.0, 3600, 3)]
+
+
 def exact(statement, folder):
     return run_sql(with_steps(statement), folder)[1]
 

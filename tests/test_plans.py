@@ -43,7 +43,8 @@ def test_reports_are_scanned_once_for_just_the_needed_fields(spark, data_dir, na
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_reports", "fact_requests", "impute_district_precinct", "slice_fact", "star_join"]
+    "name",
+    ["clean_reports", "fact_requests", "impute_district_precinct", "slice_fact", "star_join"],
 )
 def test_row_by_row_queries_never_shuffle_the_reports(spark, data_dir, configure, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -23,7 +23,8 @@ def test_the_profile_rounds_halves_to_even_and_treats_nulls_as_equal(spark):
 
 def test_only_columns_over_the_threshold_are_dropped(spark, tmp_path):
     blank = {"status": " ", "x_value": "N/A"}
-    release = publish_without_sparse_columns(raw(spark, *[blank] * 3, {"status": None}), str(tmp_path))
+    reports = raw(spark, blank, blank, blank, {"status": None})
+    release = publish_without_sparse_columns(reports, str(tmp_path))
     dropped = rows(release.read("sparsity").where("dropped"), "column_name")
     assert dropped == [("community_area",), ("status",)]
     kept = release.read("reports")
@@ -42,7 +43,7 @@ def test_coverage_finds_gaps_at_both_ends_of_a_year(spark):
 
 def test_repeated_ids_are_told_apart_by_cause(spark):
     second_uses = {"a": {}, "b": {"status": "Closed"}, "c": at(9)}
-    changes = [{**change, "request_id": id} for id, use in second_uses.items() for change in ({}, use)]
+    changes = [{**use, "request_id": key} for key in second_uses for use in ({}, second_uses[key])]
     repeats = repeated_request_ids(with_keys(clean_reports(raw(spark, *changes, {}))))
     causes = rows(repeats, "request_id", "cause")
     assert causes == [("a", "copied"), ("b", "revised"), ("c", "reused")]

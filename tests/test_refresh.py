@@ -17,9 +17,10 @@ def feed(spark, *updates):
 
 def test_late_and_replayed_batches_never_undo_a_newer_state(spark, tmp_path):
     job = CurrentRequests(spark, str(tmp_path))
-    job.start(raw(spark, *({"request_id": id, "status": f"{n}"} for n, id in enumerate("aab "))))
+    job.start(raw(spark, *({"request_id": key, "status": f"{n}"} for n, key in enumerate("aab "))))
     newer = [update(2, 5, request_id="b", status="new"), update(3, 5, request_id=None)]
-    older = [update(9, 1, request_id="b"), update(1, 5, request_id="b"), update(4, 1, request_id="c")]
+    older = [update(9, 1, request_id="b"), update(1, 5, request_id="b")]
+    older.append(update(4, 1, request_id="c"))
     for batch in (newer, older, newer):
         job.apply(feed(spark, *batch))
 

@@ -21,7 +21,8 @@ def zones_of(spark, polygons, points, **options):
         [(number, *point) for number, point in enumerate(points)],
         "row_no int, longitude double, latitude double",
     )
-    located = ZoneIndex.build(frame(spark, "boundaries", polygons)).locate(table, "zones", **options)
+    index = ZoneIndex.build(frame(spark, "boundaries", polygons))
+    located = index.locate(table, "zones", **options)
     return [sorted(zones) for zones in column(located, "zones")]
 
 
@@ -108,7 +109,8 @@ def test_geojson_features_become_one_row_per_polygon(spark, tmp_path, line_delim
     path.write_text(lines if line_delimited else json.dumps({"features": features}, indent=1))
 
     read = read_boundaries(spark, str(path), "zip", "code", line_delimited)
-    expected = [polygon(1, "00401", outline, hole), polygon(2, "00401", island), polygon(3, "7", hole)]
+    expected = [polygon(1, "00401", outline, hole), polygon(2, "00401", island)]
+    expected.append(polygon(3, "7", hole))
     names = ("layer", "zone_id", "rings")
     assert rows(read, *names) == rows(frame(spark, "boundaries", expected), *names)
     assert read.select("boundary_id").distinct().count() == 3

@@ -4,9 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from curbstar.concurrency import run_together
+from curbstar.sources.filesystem import Location
 from curbstar.sources.keyed_tables import KeyedTable
 from curbstar.sources.releases import IncompleteRelease, ReleaseFolder, publish_table
-from curbstar.sources.scratch import scratch_folder, shared_folder
+from curbstar.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from curbstar.sources.tables import small_frame
 from tests.comparing import assert_same_rows, rows
 
@@ -39,6 +41,16 @@ def test_amending_keeps_other_tables_and_records_progress(spark, tmp_path):
     assert folder.expired() == []
 
 
+def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("curbstar.sources.releases.MAX_FOLDERS", 4)
+    folder = ReleaseFolder(spark, str(tmp_path))
+    for number in range(7):
+        with folder.amend({}) as draft:
+            assert rows(draft.append("log", spark.range(number, number + 1))) == [(number,)]
+    assert len(folder.current().tables["log"].folders) <= 4
+    assert rows(folder.current().read("log")) == rows(spark.range(7))
+
+
 def test_publishing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for _ in range(2):
@@ -64,6 +76,14 @@ def test_scratch_folders_lie_in_the_folder_the_session_names(spark):
     assert shared_folder(spark).removeprefix("file:") in scratch_folder(spark)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = run_together(spark, {"made in a thread": lambda: scratch_folder(spark)})
+    folders = [before, *inside.values(), scratch_folder(spark)]
+    assert [Location(spark, folder).exists() for folder in folders] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(
