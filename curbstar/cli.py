@@ -43,13 +43,13 @@ def _export(options: Options) -> None:
     spark = build_session(options.master)
     headers = {**SOURCE_HEADERS, **dict(options.header)}
     job = star_export.export_multiline if options.multiline else star_export.build_star_export
-    _show(job(spark, options.input, options.export_dir, headers, options.format).to_frame(spark))
+    _show(job(spark, options.input, options.export_dir, headers, _style(options)).to_frame(spark))
 
 
 def _publish(options: Options) -> None:
     """Publish a star from the reports table, quarantining rows that would fail a gate."""
     reports = inputs.reports(build_session(options.master), options.data_dir)
-    outcomes = star_export.publish_with_quarantine(reports, options.output, options.format)
+    outcomes = star_export.publish_with_quarantine(reports, options.output, _style(options))
     _show(outcomes.groupBy("outcome").count())
 
 
@@ -141,6 +141,10 @@ def _dashboard_inputs(options: Options) -> tuple[DataFrame, DataFrame, dict[str,
     return inputs.reports(*source), inputs.boundaries(*source), inputs.class_tables(*source)
 
 
+def _style(options: Options) -> star_export.ExportStyle:
+    return star_export.ExportStyle(options.format, options.display_names)
+
+
 def _show(frame: DataFrame) -> None:
     frame.show(50, truncate=60)
 
@@ -209,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--output", required=True, help="the folder of this job's releases")
     for each in (export, publish, query):
         each.add_argument("--format", choices=FORMAT_OPTIONS, default="csv")
+    for each in (export, publish):
+        each.add_argument("--display-names", action="store_true", help="ZIPCode, not zip_code")
     for each in (model, pages):
         years = (Calendar.first_year, Calendar.last_year)
         each.add_argument("--calendar", nargs=2, type=int, default=years, metavar=("FIRST", "LAST"))

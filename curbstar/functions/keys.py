@@ -48,9 +48,9 @@ def coordinate_tick(degrees: Column) -> Column:
     return F.rint(bounded * TICKS_PER_DEGREE).cast("long")
 
 
-def geo_key(lat_tick: Column, lon_tick: Column) -> Column:
+def geo_key(lat_tick: Column, lon_tick: Column, separator: str = ",") -> Column:
     """``latitude,longitude`` in plain decimals, such as ``40.6,-131.0``."""
-    return F.concat(_degrees_text(lat_tick), F.lit(","), _degrees_text(lon_tick))
+    return F.concat(_degrees_text(lat_tick), F.lit(separator), _degrees_text(lon_tick))
 
 
 def is_place(location_key: Column) -> Column:

@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 
 from curbstar.concurrency import run_together
 from curbstar.functions.dates import weekday_name
-from curbstar.functions.ratios import sum_where
 from curbstar.models.calendar import with_calendar
 from curbstar.models.classes import MATERIALS, STATUSES
-from curbstar.models.dashboard import DIMENSIONS, YEAR_PARTITION, DashboardModel, build_model
+from curbstar.models.dashboard import (
+    CALENDAR_TABLE,
+    DIMENSIONS,
+    FACT_TABLE,
+    MODEL_INPUTS,
+    YEAR_PARTITION,
+    DashboardModel,
+    build_model,
+)
 from curbstar.models.facts import report_facts
 from curbstar.models.measures import REQUESTS, change_between_years
 from curbstar.models.time_intelligence import daily_requests
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.imputation import impute_geography, impute_zip, index_layer
 from curbstar.quality.gates import GateResults
+from curbstar.quality.relationships import audit_model
 from curbstar.reports import category, executive, geographic, temporal
 from curbstar.settings import Calendar, Comparison, ServiceArea
 from curbstar.sources.releases import Release, ReleaseFolder
 from curbstar.sources.scratch import checkpoint, stage
 from curbstar.sources.tables import small_frame
 
-FACT_TABLE = "fact_keyed"
-CALENDAR_TABLE = "dim_calendar"
-
 # The attributes that each page's tables need. Pages are computed from totals at this grain.
 _PAGE_GRAINS = {
     "executive": ("year", "month", "status"),
@@ -50,11 +55,8 @@ def publish_model(
     find its row in each dimension but the calendar. Returns one row of figures per table.
     """
     spark = raw.sparkSession
-    labels = [name for dimension in DIMENSIONS for name in dimension.natural_key]
-    facts = report_facts(impute_geography(clean_reports(raw), boundaries), calendar)
-    facts = stage(
-        facts.select("row_no", "request_id", "created_date", "hour", "request_count", *labels)
-    )
+    filled = impute_geography(clean_reports(raw), boundaries)
+    facts = stage(report_facts(filled, calendar).select(*MODEL_INPUTS))
     model = build_model(facts, class_tables, calendar, area)
     days = daily_requests(with_calendar(facts, calendar), calendar)
 
@@ -62,7 +64,7 @@ def publish_model(
         draft.write_all({CALENDAR_TABLE: days, **model.dimensions})
         by_year = model.fact.withColumn(YEAR_PARTITION, F.year("created_date"))
         draft.write(FACT_TABLE, by_year, partition_by=[YEAR_PARTITION])
-        links = audit_relationships(_read_model(draft)).collect()
+        links = audit_model(_read_model(draft)).collect()
         keyed = [link for link in links if link.table_name != CALENDAR_TABLE]
         GateResults(
             {f"{link.table_name}_unique": link.repeated_keys for link in links}
@@ -83,40 +85,6 @@ def load_model(spark: SparkSession, folder: str) -> DashboardModel:
     return _read_model(ReleaseFolder(spark, folder).current())
 
 
-def audit_relationships(model: DashboardModel) -> DataFrame:
-    """One row per dimension with how its keys match the fact's, from one pass over the fact."""
-    fact_keys = {CALENDAR_TABLE: F.unix_date("created_date")}
-    members = {CALENDAR_TABLE: model.calendar.select(F.unix_date("calendar_date"))}
-    for dimension in DIMENSIONS:
-        fact_keys[dimension.name] = F.col(dimension.key)
-        members[dimension.name] = model.dimensions[dimension.name].select(dimension.key)
-
-    names = F.lit(list(members))
-    used_keys = F.explode(F.map_from_arrays(names, F.array(*fact_keys.values())))
-    sides = [
-        model.fact.sparkSession.range(1).select(F.explode(names).alias("table_name")),
-        model.fact.select(used_keys.alias("table_name", "key"), F.lit(1).alias("facts")),
-        *(
-            keys.toDF("key").withColumns({"table_name": F.lit(name), "rows": F.lit(1)})
-            for name, keys in members.items()
-        ),
-    ]
-    facts, rows = F.col("facts"), F.col("rows")
-    return (
-        _union(sides)
-        .groupBy("table_name", "key")
-        .agg(F.count(facts).alias("facts"), F.count(rows).alias("rows"))
-        .groupBy("table_name")
-        .agg(
-            F.sum(facts).alias("fact_rows"),
-            F.sum(rows).alias("row_count"),
-            F.count_if(rows > 1).alias("repeated_keys"),
-            sum_where("rows", facts > 0).alias("members_used"),
-            sum_where("facts", rows == 0).alias("unmatched_facts"),
-        )
-    )
-
-
 def publish_pages(
     raw: DataFrame,
     boundaries: DataFrame,
@@ -172,7 +140,7 @@ def control_totals(pages: Mapping[str, DataFrame], comparison: Comparison) -> Da
         for page, member in members.items()
     ]
     totals = [REQUESTS.total(), *change_between_years(comparison)]
-    return _union(labelled).groupBy("page", "member").agg(*totals)
+    return reduce(lambda a, b: a.union(b), labelled).groupBy("page", "member").agg(*totals)
 
 
 def _page_totals(facts: DataFrame) -> dict[str, DataFrame]:
@@ -192,10 +160,6 @@ def _page_totals(facts: DataFrame) -> dict[str, DataFrame]:
     return {page: at_grain(grain) for page, grain in _PAGE_GRAINS.items()}
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def _read_model(release: Release) -> DashboardModel:
     dimensions = {dimension.name: release.read(dimension.name) for dimension in DIMENSIONS}
     return DashboardModel(release.read(FACT_TABLE), release.read(CALENDAR_TABLE), dimensions)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curbstar.concurrency import run_together
 from curbstar.models.star import (
     CATEGORY_LABELS,
+    DIMENSION_KEYS,
     STAR_COLUMNS,
     STAR_TABLES,
     Star,
@@ -33,8 +34,16 @@ log = logging.getLogger(__name__)
 
 DEFAULT_EXPORT_DIR = "exports"
 
-# The small dimensions that people read as lists are exported in this order.
-_SORTED_BY = {"dim_date": "created_date", "dim_intake": "method_received", "dim_status": "status"}
+# The small dimensions that people read as lists are exported in key order.
+_SORTED_TABLES = ("dim_date", "dim_intake", "dim_status")
+
+
+@dataclass(frozen=True)
+class ExportStyle:
+    """How the six tables are written: as ``csv`` or ``parquet``, and under which column names."""
+
+    file_format: str = "csv"
+    display_names: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,7 +70,7 @@ def build_star_export(
     input_path: str,
     export_dir: str = DEFAULT_EXPORT_DIR,
     headers: Mapping[str, str] = SOURCE_HEADERS,
-    file_format: str = "csv",
+    style: ExportStyle = ExportStyle(),
     strict: bool = True,
 ) -> ExportOutcome:
     """Read, clean, profile, model, check and export the CSV files at ``input_path``.
@@ -72,7 +81,7 @@ def build_star_export(
     exports = replace(exports, quarantine=checkpoint(exports.quarantine))
     log_rejections(exports)
     findings = {"files": exports.files, "quarantine": exports.quarantine}
-    return _export_records(exports.records, export_dir, file_format, strict, findings)
+    return _export_records(exports.records, export_dir, style, strict, findings)
 
 
 def export_multiline(
@@ -80,12 +89,12 @@ def export_multiline(
     input_path: str,
     export_dir: str = DEFAULT_EXPORT_DIR,
     headers: Mapping[str, str] = SOURCE_HEADERS,
-    file_format: str = "csv",
+    style: ExportStyle = ExportStyle(),
     strict: bool = True,
 ) -> ExportOutcome:
     """As :func:`build_star_export`, for well-formed files whose fields contain line breaks."""
     records = read_multiline_export(spark, input_path, headers)
-    return _export_records(records, export_dir, file_format, strict, {})
+    return _export_records(records, export_dir, style, strict, {})
 
 
 def ingest_exports(
@@ -111,7 +120,7 @@ def log_rejections(exports: ParsedExports) -> None:
 def export_star(
     star: Star,
     export_dir: str = DEFAULT_EXPORT_DIR,
-    file_format: str = "csv",
+    style: ExportStyle = ExportStyle(),
     strict: bool = True,
     findings: Mapping[str, DataFrame] | None = None,
 ) -> ExportOutcome:
@@ -134,10 +143,12 @@ def export_star(
         log.error("export refused: gate %s has %d violation(s)", failed, gates.violations[failed])
         return ExportOutcome(star, gates, row_counts, None)
 
-    tables = star.tables()
-    tables.update({name: tables[name].orderBy(column) for name, column in _SORTED_BY.items()})
+    lists = {name: star.tables()[name].orderBy(DIMENSION_KEYS[name]) for name in _SORTED_TABLES}
+    written = replace(star, **lists)
+    if style.display_names:
+        written = written.with_display_names()
     with ReleaseFolder(spark, export_dir).publish() as draft:
-        draft.write_all(tables, file_format)
+        draft.write_all(written.tables(), style.file_format)
         draft.write_all(findings or {})
     log.info("exported to %s", draft.path)
     return ExportOutcome(star, gates, row_counts, draft)
@@ -146,11 +157,11 @@ def export_star(
 def load_star(spark: SparkSession, export_dir: str = DEFAULT_EXPORT_DIR) -> Star:
     """The current export as typed tables. Refuses one with a missing or unfinished table."""
     release = ReleaseFolder(spark, export_dir).current()
-    return Star(**{name: release.read(name) for name in STAR_TABLES})
+    return Star(**{name: release.read(name) for name in STAR_TABLES}).with_model_names()
 
 
 def publish_with_quarantine(
-    raw: DataFrame, export_dir: str = DEFAULT_EXPORT_DIR, file_format: str = "csv"
+    raw: DataFrame, export_dir: str = DEFAULT_EXPORT_DIR, style: ExportStyle = ExportStyle()
 ) -> DataFrame:
     """Publish a valid star from reports that would fail the gates, and say what became of each.
 
@@ -166,7 +177,7 @@ def publish_with_quarantine(
     export_star(
         replace(build_star(published), dim_category=spellings),
         export_dir,
-        file_format,
+        style,
         findings={"quarantine": raw.join(broadcast_if_small(reasons), "row_no")},
     )
 
@@ -179,7 +190,7 @@ def publish_with_quarantine(
 def _export_records(
     records: DataFrame,
     export_dir: str,
-    file_format: str,
+    style: ExportStyle,
     strict: bool,
     findings: Mapping[str, DataFrame],
 ) -> ExportOutcome:
@@ -190,7 +201,7 @@ def _export_records(
     for row in profile.collect():
         log.info("profile: %s", row.asDict())
     findings = {**findings, "profile": profile}
-    return export_star(build_star(keyed, order), export_dir, file_format, strict, findings)
+    return export_star(build_star(keyed, order), export_dir, style, strict, findings)
 
 
 def _with_outcome(keyed: DataFrame) -> DataFrame:

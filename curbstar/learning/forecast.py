@@ -66,7 +66,7 @@ def forecast_weekly_requests(
             "region",
             "week_start",
             or_zero("requests").alias("actual_requests"),
-            or_zero(level * index).alias("forecast_requests"),
+            F.round(or_zero(level * index), 3).alias("forecast_requests"),
             (or_zero("year_requests") / _WEEKS_PER_YEAR).alias("naive_requests"),
         )
     )

@@ -39,6 +39,18 @@ REQUEST_SOURCE = _classified("dim_request_source", "intake_key", CHANNELS)
 
 DIMENSIONS = (GEOGRAPHY, DUMP_TYPE, DUMP_LOCATION, STATUS, REQUEST_SOURCE)
 
+_FACT_ATTRIBUTES = ("row_no", "request_id", "created_date", "hour")
+
+# All that the model needs of a report's fact.
+MODEL_INPUTS = (
+    *_FACT_ATTRIBUTES,
+    *(name for dimension in DIMENSIONS for name in dimension.natural_key),
+    "request_count",
+)
+
+FACT_TABLE = "fact_keyed"
+CALENDAR_TABLE = "dim_calendar"
+
 # The stored fact is partitioned by this column.
 YEAR_PARTITION = "created_year"
 
@@ -125,11 +137,9 @@ def build_model(
 
     dimensions = run_together(spark, {each.name: partial(staged, each) for each in DIMENSIONS})
 
-    own = ["row_no", "request_id", "created_date", "hour"]
-    labels = [name for dimension in DIMENSIONS for name in dimension.natural_key]
-    fact = facts.select(*own, *labels, "request_count")
+    fact = facts.select(*MODEL_INPUTS)
     for dimension in DIMENSIONS:
         keys = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
         fact = lookup(fact, keys, dimension.natural_key)
-    fact = fact.select(*own, *(dimension.key for dimension in DIMENSIONS), "request_count")
+    fact = fact.select(*_FACT_ATTRIBUTES, *(each.key for each in DIMENSIONS), "request_count")
     return DashboardModel(fact, calendar_dimension(spark, calendar), dimensions)

@@ -1,7 +1,7 @@
 """The natural-key star: one fact row per report and five dimensions joined on readable keys."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from curbstar.operators.filtering import filter_derived
 from curbstar.operators.lookup import lookup
 from curbstar.operators.numbering import number_in_order
 from curbstar.operators.ranking import first_per_key
+from curbstar.schema import DISPLAY_NAMES
 from curbstar.sources.scratch import stage
 
 FACT_COLUMNS = (
@@ -39,6 +40,15 @@ LOCATION_COLUMNS = (
 )
 CATEGORY_LABELS = ("violation_located_at", "dumping_description")
 
+# The column on which each dimension joins the fact.
+DIMENSION_KEYS = {
+    "dim_date": "created_date",
+    "dim_location": "location_key",
+    "dim_category": "category_key",
+    "dim_intake": "method_received",
+    "dim_status": "status",
+}
+
 # All that a star needs of a keyed report, apart from its place in the input.
 STAR_COLUMNS = tuple(dict.fromkeys(FACT_COLUMNS + LOCATION_COLUMNS))
 
@@ -57,8 +67,19 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STAR_TABLES}
 
-    def without_rows(self) -> "Star":
-        return Star(**{name: table.limit(0) for name, table in self.tables().items()})
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Star":
+        """The star with ``change`` applied to each table."""
+        return Star(**{name: change(table) for name, table in self.tables().items()})
+
+    def with_display_names(self) -> "Star":
+        """The star with the column names that dashboard files import."""
+        dated = replace(self, dim_date=self.dim_date.withColumnRenamed("created_date", "Date"))
+        return dated.transform(lambda table: table.withColumnsRenamed(DISPLAY_NAMES))
+
+    def with_model_names(self) -> "Star":
+        """Undo :meth:`with_display_names`; a star without display names stays as it is."""
+        names = {"Date": "created_date", **{shown: name for name, shown in DISPLAY_NAMES.items()}}
+        return self.transform(lambda table: table.withColumnsRenamed(names))
 
     def create_views(self, prefix: str = "") -> None:
         """Make the tables queryable by name in this session's SQL."""

@@ -1,7 +1,7 @@
 """Gap-free numbering of rows without a global window.
 
-Rows are numbered inside blocks, and each block is shifted by the size of the blocks before it.
-Only the table of block sizes passes through one task.
+Rows are numbered inside sorted blocks, and each block is shifted by the size of the blocks before
+it. Only the table of block sizes passes through one task.
 """
 
 from collections.abc import Sequence
@@ -12,26 +12,32 @@ from pyspark.sql import functions as F
 from curbstar.sources.scratch import checkpoint
 
 BLOCK = "_block"
+POSITION = "_position"
 
 
 def in_sorted_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows into blocks of similar size that follow each other in ``order``, nulls last.
 
-    The cuts come from a sample, so the result is checkpointed: every later read, and every retry
-    after a lost executor, must see the same blocks.
+    Adds each row's block and a position that rises by one within it. The cuts come from a sample,
+    so the result is checkpointed: every later read, and every retry after a lost executor, must
+    see the same blocks.
     """
-    ranges = frame.repartitionByRange(*map(F.asc_nulls_last, order))
-    return checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id()))
+    ascending = [F.asc_nulls_last(name) for name in order]
+    return checkpoint(
+        frame.repartitionByRange(*ascending)
+        .sortWithinPartitions(*ascending)
+        .withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+    )
 
 
 def number_in_order(members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Number rows with distinct ``keys`` from 1 in ascending order, nulls last."""
     blocked = in_sorted_blocks(members, keys)
-    rows_before = F.sum("count").over(Window.orderBy(BLOCK)) - F.col("count")
-    offsets = blocked.groupBy(BLOCK).count().select(BLOCK, rows_before.alias("_offset"))
-    position = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*map(F.asc_nulls_last, keys)))
-    return (
-        blocked.join(F.broadcast(offsets), BLOCK)
-        .select((F.col("_offset") + position).alias(name), "*")
-        .drop(BLOCK, "_offset")
+    rows_before = F.sum("rows").over(Window.orderBy(BLOCK)) - F.col("rows")
+    shifts = (
+        blocked.groupBy(BLOCK)
+        .agg(F.count("*").alias("rows"), F.min(POSITION).alias("first"))
+        .select(BLOCK, (rows_before + 1 - F.col("first")).alias("_shift"))
     )
+    number = (F.col(POSITION) + F.col("_shift")).alias(name)
+    return blocked.join(F.broadcast(shifts), BLOCK).select(number, *members.columns)

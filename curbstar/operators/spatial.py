@@ -113,6 +113,15 @@ def _edge(start: Column, end: Column) -> Column:
 
 def _fill_cells(edges: DataFrame, height: float, width: float, tasks: int) -> DataFrame:
     """One row per cell, with ``_polygons``: each zone that reaches it and its rings in that row."""
+
+    def within_reach(ring: Column) -> Column:
+        """The ring without its edges west of the cell, which no ray from there can cross."""
+        reachable = F.filter(
+            ring["edges"],
+            lambda edge: _cell(F.greatest(edge["x1"], edge["x2"]), width) >= F.col("_cell_column"),
+        )
+        return ring.withField("edges", reachable)
+
     ring = F.struct((F.col("ring_no") == 0).alias("is_outline"), "edges")
     return (
         edges.withColumn("_cell_row", _cells_between(F.col("edge.y1"), F.col("edge.y2"), height))
@@ -130,6 +139,7 @@ def _fill_cells(edges: DataFrame, height: float, width: float, tasks: int) -> Da
             F.max(F.when(F.col("ring_no") == 0, F.col("east"))).alias("east"),
         )
         .withColumn("_cell_column", _cells_between(F.col("west"), F.col("east"), width))
+        .withColumn("rings", F.transform("rings", within_reach))
         .groupBy(_CELL)
         .agg(F.collect_list(F.struct("zone_id", "rings")).alias("_polygons"))
     )

@@ -38,7 +38,7 @@ def load_exported_star(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, export_dir = inputs.export_folder(spark, data_dir), scratch_folder(spark)
     outcome = star_export.build_star_export(spark, exports, export_dir, strict=False)
     if outcome.release is None:
-        return describe_requests(outcome.star.without_rows())
+        return describe_requests(outcome.star.transform(lambda table: table.limit(0)))
     star = star_export.load_star(spark, export_dir)
     star.create_views()
     return describe_requests(star)

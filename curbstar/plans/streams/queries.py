@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstar.plans import inputs
-from curbstar.sources.replay import export_waves, replay_table, restore_exports
+from curbstar.sources.replay import land_exports, replay_table
 from curbstar.sources.scratch import scratch_folder
 from curbstar.sources.tables import read_table
 from curbstar.streaming.change_feed import CleanUpdates, OpenBacklog
@@ -14,8 +14,7 @@ from curbstar.streaming.live_reports import DailyZipCounts, LocationEpisodes
 def stream_export_files(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """The load log after the exports have landed in waves, the loader restarting for each."""
     inbox, loader = scratch_folder(spark), ExportLoader(spark, scratch_folder(spark))
-    for number, wave in enumerate(export_waves(read_table(spark, data_dir, "export_lines"), waves)):
-        restore_exports(wave, f"{inbox}/wave-{number}")
+    for _ in land_exports(read_table(spark, data_dir, "export_lines"), inbox, waves):
         loader.catch_up(watch_exports(spark, inbox))
     return loader.read().drop("missing_required")
 

@@ -3,6 +3,8 @@
 Labels are free text, so nothing here assumes that there are few of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,13 +51,17 @@ def top_site_per_region(facts: DataFrame) -> DataFrame:
     return sites.join(leaders, ["region", "requests"]).select(*sites.columns, "share")
 
 
-def channel_shift(facts: DataFrame) -> DataFrame:
-    """Each intake class's share of a calendar year, beside its share of the year before."""
-    year_total = F.sum("requests").over(Window.partitionBy("year"))
-    year_before = Window.partitionBy("source_category").orderBy("year").rangeBetween(-1, -1)
+def channel_shift(facts: DataFrame, within_year: Sequence[str] = ()) -> DataFrame:
+    """Each intake class's share of a calendar year, beside its share a year earlier.
+
+    ``within_year`` names finer periods to compare, such as ``["quarter"]``.
+    """
+    year_total = F.sum("requests").over(Window.partitionBy("year", *within_year))
+    same_period = Window.partitionBy("source_category", *within_year)
+    year_before = same_period.orderBy("year").rangeBetween(-1, -1)
     return (
         filter_derived(facts, F.col("year").isNotNull())
-        .groupBy("year", "source_category")
+        .groupBy("year", *within_year, "source_category")
         .agg(REQUESTS.total())
         .withColumn("share", fraction("requests", year_total))
         .withColumn("prior_year_share", F.max("share").over(year_before))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbstar.functions.dates import DAY_SECONDS, wall_clock_seconds
 from curbstar.functions.ratios import or_zero
 from curbstar.operators.filtering import filter_derived
-from curbstar.operators.numbering import BLOCK, in_sorted_blocks
+from curbstar.operators.numbering import BLOCK, POSITION, in_sorted_blocks
 from curbstar.schema import CHANGE_ORDER
 
 
@@ -74,7 +74,7 @@ def resolution_times(states: DataFrame, by: Sequence[str], target_days: int = 10
 
 
 def _runs_in_blocks(blocked: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("request_id", BLOCK).orderBy(*CHANGE_ORDER)
+    in_order = Window.partitionBy("request_id", BLOCK).orderBy(POSITION)
     changed = ~F.col("status").eqNullSafe(F.lag("status").over(in_order))
     return (
         blocked.withColumn("changed", changed)

@@ -100,3 +100,28 @@ CLEANED_COLUMNS = (
 
 # The order in which a request's states follow each other, whenever they were published.
 CHANGE_ORDER = ("updated_at", "update_id")
+
+# The star's column names as existing dashboard files import them.
+DISPLAY_NAMES = {
+    "request_id": "ServiceRequestNumber",
+    "created_ts": "CreatedDateTime",
+    "created_date": "CreatedDate",
+    "method_received": "MethodReceived",
+    "status": "Status",
+    "police_precinct": "PolicePrecinct",
+    "council_district": "CouncilDistrict",
+    "zip_code": "ZIPCode",
+    "violation_located_at": "ViolationLocatedAt",
+    "dumping_description": "DumpingDescription",
+    "location_key": "LocationKey",
+    "category_key": "CategoryKey",
+    "year": "Year",
+    "month_number": "MonthNumber",
+    "month_name": "MonthName",
+    "day_of_week_number": "DayOfWeekNumber",
+    "day_of_week_name": "DayOfWeekName",
+    "week_of_year": "WeekOfYear",
+    "location": "Location",
+    "latitude": "Latitude",
+    "longitude": "Longitude",
+}

@@ -1,32 +1,40 @@
 """Replaying archived input in the form in which it first arrived, for backfills and rehearsals."""
 
 import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbstar.sources.filesystem import Location
 from curbstar.sources.scratch import scratch_folder
 from curbstar.sources.tables import read_table, table_path
 
 
-def restore_exports(export_lines: DataFrame, folder: str) -> None:
+def restore_exports(export_lines: DataFrame, folder: str, within: Sequence[str] = ()) -> None:
     """Write archived lines back as CSV exports into ``folder``, which must not exist yet.
 
     Each export becomes a folder of ordered parts, so a very large one is written by many tasks.
+    The columns ``within`` sort whole exports into subfolders.
     """
     (
         export_lines.repartitionByRange("file_name", "line_no")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_text")
-        .write.partitionBy("file_name")
+        .sortWithinPartitions(*within, "file_name", "line_no")
+        .select(*within, "file_name", "line_text")
+        .write.partitionBy(*within, "file_name")
         .text(folder, lineSep="\r\n")
     )
 
 
-def export_waves(export_lines: DataFrame, waves: int) -> list[DataFrame]:
-    """Deal all archived files, each one whole, into ``waves`` deliveries."""
-    wave = F.pmod(F.xxhash64("file_name"), waves)
-    return [export_lines.where(wave == number) for number in range(waves)]
+def land_exports(export_lines: DataFrame, inbox: str, waves: int) -> Iterator[str]:
+    """Move all archived exports into ``inbox`` in up to ``waves`` deliveries, yielding each."""
+    spark = export_lines.sparkSession
+    waiting = Location(spark, f"{scratch_folder(spark)}/waves")
+    dealt = export_lines.withColumn("wave", F.pmod(F.xxhash64("file_name"), waves))
+    restore_exports(dealt, str(waiting), within=["wave"])
+    for wave in sorted(name for name in waiting.names() if name.startswith("wave=")):
+        (waiting / wave).move_to(Location(spark, f"{inbox}/{wave}"))
+        yield wave
 
 
 def replay_table(

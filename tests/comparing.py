@@ -19,12 +19,6 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return list(result.columns), result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    columns, expected = run_sql(statement, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
-
-
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows in any order; doubles may differ in their last digits."""
     pairs = zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key))

@@ -4,13 +4,14 @@ from dataclasses import replace
 
 import pytest
 
-from curbstar.jobs.dashboard import audit_relationships, load_model, publish_model, publish_pages
+from curbstar.jobs.dashboard import load_model, publish_model, publish_pages
 from curbstar.models.classes import CLASSIFICATIONS
 from curbstar.models.facts import report_facts
 from curbstar.models.slicers import slice_facts
 from curbstar.plans import inputs
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.imputation import impute_geography, impute_zip, index_layer
+from curbstar.quality.relationships import audit_model
 from curbstar.reports import category, executive, geographic, temporal
 from curbstar.sources.scratch import stage
 from tests.builders import write_messy_tables
@@ -68,7 +69,7 @@ def test_the_audit_notices_lost_and_repeated_members(model):
     statuses = model.dimensions["dim_status_class"]
     broken = statuses.where("status_key > 1").union(statuses.where("status_key = 2"))
     damaged = replace(model, dimensions={**model.dimensions, "dim_status_class": broken})
-    audit = audit_relationships(damaged).where("table_name = 'dim_status_class'")
+    audit = audit_model(damaged).where("table_name = 'dim_status_class'")
     lost = model.fact.where("status_key = 1").count()
     assert rows(audit, "repeated_keys", "unmatched_facts") == [(1, lost)]
 

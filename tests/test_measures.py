@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbstar.models.calendar import calendar_dimension
-from curbstar.models.classes import MATERIALS, STATUSES
+from curbstar.models.classes import CHANNELS, MATERIALS, STATUSES
 from curbstar.models.measures import BULK_REQUESTS, TOTAL_REQUESTS, evaluate, year_measures
 from curbstar.models.slicers import slice_facts
 from curbstar.models.time_intelligence import (
@@ -14,6 +14,7 @@ from curbstar.models.time_intelligence import (
     same_period_last_year,
     year_to_date,
 )
+from curbstar.reports.category import channel_shift
 from curbstar.reports.executive import executive_summary
 from curbstar.reports.geographic import distinct_zips, zip_change_rank
 from curbstar.reports.temporal import time_window_requests
@@ -119,6 +120,17 @@ def test_quarters_are_compared_across_a_missing_year(spark):
     ]
 
 
+def test_channel_shares_can_be_compared_by_quarter(spark):
+    phone = {"method_received": "Call Center"}
+    changes = [on("2022-01-01"), on("2022-02-01", **phone), on("2023-03-01"), on("2023-04-01")]
+    assert rows(channel_shift(facts(spark, changes, CHANNELS), ["quarter"])) == [
+        (2022, 1, "Digital", 1, 0.5, None),
+        (2022, 1, "Phone", 1, 0.5, None),
+        (2023, 1, "Digital", 1, 1.0, 0.5),
+        (2023, 2, "Digital", 1, 1.0, None),
+    ]
+
+
 def test_the_patrol_window_includes_both_end_hours(spark):
     times = ["3/5/2022 21:59", "3/5/2022 22:00", "3/5/2022 23:59", "3/6/2022 22:00", None]
     reports = facts(spark, [{"created_date": time} for time in times])

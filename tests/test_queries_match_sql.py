@@ -1,27 +1,48 @@
 """Every query that SQL can state returns what its plain statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbstar.plans.catalog import all_queries
 from curbstar.plans.plain_sql import plain_sql
 from tests.builders import write_messy_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_rows, run_sql
 
 STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
 
 @pytest.fixture(scope="module")
-def messy_dir(spark, tmp_path_factory):
-    return write_messy_tables(tmp_path_factory.mktemp("messy"))
+def sources(spark, data_dir, tmp_path_factory):
+    """A session and a data folder for each set of tables."""
+    # The few messy rows stay spread over several tasks, as many rows would be.
+    spread = spark.newSession()
+    spread.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return {
+        "sample": (spark, data_dir("sf0.01")),
+        "messy": (spread, write_messy_tables(tmp_path_factory.mktemp("messy"))),
+    }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_dir, name):
-    query, folder = STATED[name], data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), plain_sql(query), folder)
+@pytest.fixture(scope="module")
+def results(request, sources):
+    """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
+
+    def run(name, tables):
+        result = STATED[name](*sources[tables])
+        return result.columns, result.collect()
+
+    cases = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case.name: pool.submit(run, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables_spread_over_many_tasks(spark, messy_dir, many_partitions, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, messy_dir), plain_sql(query), messy_dir)
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+def test_query_matches_its_statement(request, sources, results, name, tables):
+    _, folder = sources[tables]
+    expected_columns, expected_rows = run_sql(plain_sql(STATED[name]), folder)
+    columns, rows = results.pop(request.node.name).result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

@@ -1,8 +1,11 @@
 """Gates, export, reload and quarantine of the natural-key star. The odd addresses are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from curbstar.jobs.star_export import (
+    ExportStyle,
     build_star_export,
     export_star,
     load_star,
@@ -12,6 +15,7 @@ from curbstar.models.star import build_star, describe_requests
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.keying import with_keys
 from curbstar.quality.gates import GateFailure, check_star
+from curbstar.quality.relationships import audit_star
 from curbstar.sources.releases import IncompleteRelease, ReleaseFolder
 from curbstar.sources.scratch import stage
 from tests.builders import at, csv_text, raw, source_fields
@@ -41,8 +45,8 @@ def test_gates_count_violations_and_name_the_first(spark, changes, failures):
     assert gates.first_failure == next(iter(failures), None)
 
 
-@pytest.mark.parametrize("file_format", ["csv", "parquet"])
-def test_no_value_changes_on_the_way_out_and_back(spark, tmp_path, file_format):
+@pytest.mark.parametrize("style", [ExportStyle("csv"), ExportStyle("parquet", display_names=True)])
+def test_no_value_changes_on_the_way_out_and_back(spark, tmp_path, style):
     texts = ['"a", b', 'c\\"', "d\\", "e\nf\r\ng\rh", "#i", " NA", '""', '"', "路 😀", "j\0k"]
     changes = [at(n, location=t, status=t, request_id=t) for n, t in enumerate(texts)]
     changes += [
@@ -51,13 +55,37 @@ def test_no_value_changes_on_the_way_out_and_back(spark, tmp_path, file_format):
         {"created_date": "10/10/1582 0:00"},
     ]
     star = star_of(spark, *changes)
-    export_star(star, str(tmp_path), file_format)
+    export_star(star, str(tmp_path), style)
     loaded = load_star(spark, str(tmp_path))
     for name, table in star.tables().items():
         assert loaded.tables()[name].dtypes == table.dtypes
         assert rows(loaded.tables()[name]) == rows(table)
 
 
+def test_csv_files_have_a_header_plain_dates_and_empty_nulls(spark, tmp_path):
+    star = star_of(spark, {"zip_code": None}, {"created_date": "1/1/2021 0:00"})
+    export_star(star, str(tmp_path), ExportStyle(display_names=True))
+
+    def lines(table):
+        parts = sorted(tmp_path.glob(f"release-000001/{table}/*.csv"))
+        return "".join(part.read_text() for part in parts).splitlines()
+
+    assert lines("dim_date") == [
+        "Date,Year,MonthNumber,MonthName,DayOfWeekNumber,DayOfWeekName,WeekOfYear",
+        "2021-01-01,2021,1,January,4,Friday,53",
+        "2022-03-04,2022,3,March,4,Friday,9",
+    ]
+    fact = "22-00000001,2022-03-04 09:30:00,2022-03-04,Mobile App,Open,NORTH,3,,Sidewalk,Garbage"
+    assert f'{fact},"40.5,-131.5",SIDEWALK|GARBAGE' in lines("fact")
+
+
+def test_facts_whose_dimension_row_is_gone_are_counted(spark):
+    star = star_of(spark, {}, {"status": "New"}, {"status": "New", "created_date": None})
+    damaged = replace(star, dim_status=star.dim_status.where("status = 'Open'"))
+    unmatched = audit_star(damaged).where("unmatched_facts > 0")
+    assert rows(unmatched, "table_name", "unmatched_facts") == [("dim_date", 1), ("dim_status", 2)]
+
+
 def test_a_failed_gate_writes_nothing_and_a_rerun_replaces_the_export(spark, tmp_path):
     export_star(star_of(spark, {}), str(tmp_path))
     before = sorted(tmp_path.rglob("*"))
