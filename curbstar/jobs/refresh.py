@@ -7,10 +7,12 @@ day that has grown since the last run is simply applied once more.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbstar.concurrency import run_together
 from curbstar.functions.dates import month_start
 from curbstar.functions.text import standardize_text
 from curbstar.models.classes import STATUSES
@@ -117,7 +119,10 @@ class CurrentRequests(Refresh):
         draft.write_all({self.table.name: fact, "quarantined_reports": _unidentified(reports)})
 
     def _merge(self, draft: Draft, updates: DataFrame) -> None:
-        self._quarantine(draft, updates)
+        steps = {"upsert": self._upsert, "quarantine": self._quarantine}
+        run_together(draft.spark, {name: partial(steps[name], draft, updates) for name in steps})
+
+    def _upsert(self, draft: Draft, updates: DataFrame) -> None:
         states = _identified(updates, *CHANGE_ORDER)
         incoming = stage(last_per_key(states, ["request_id"], CHANGE_ORDER))
         stored = self.table.rows_matching(draft, incoming)
@@ -195,7 +200,8 @@ class Locations(Refresh):
         offered = first_per_key(sightings, ["location_key"], order).select(
             *LOCATION_COLUMNS, F.col("update_id").alias("added_by_update")
         )
-        draft.append(self.name, unseen_rows(offered, draft.read(self.name), ("location_key",)))
+        stored = draft.read(self.name)
+        draft.append(self.name, unseen_rows(stage(offered), stored, ["location_key"]))
 
 
 class Geography(Refresh):
@@ -213,8 +219,8 @@ class Geography(Refresh):
         draft.write(GEOGRAPHY.name, members.withColumn("key_before", F.col(GEOGRAPHY.key)))
 
     def _merge(self, draft: Draft, updates: DataFrame) -> None:
-        stored = draft.read(GEOGRAPHY.name)
-        unseen = unseen_rows(self._members(updates).distinct(), stored, GEOGRAPHY.natural_key)
+        stored, offered = draft.read(GEOGRAPHY.name), stage(self._members(updates).distinct())
+        unseen = unseen_rows(offered, stored, GEOGRAPHY.natural_key)
         added = build_dimension(GEOGRAPHY, unseen, area=self.area).withColumns(
             {
                 GEOGRAPHY.key: F.col(GEOGRAPHY.key) + stored.count(),

@@ -168,7 +168,7 @@ def publish_with_quarantine(
     Reports without an id, repeats of an earlier id and reports without a location key go to the
     table ``quarantine`` with their raw fields. Spellings of one category are merged.
     """
-    judged = _with_outcome(stage(with_keys(clean_reports(raw)).select("row_no", *STAR_COLUMNS)))
+    judged = stage(_with_outcome(with_keys(clean_reports(raw)).select("row_no", *STAR_COLUMNS)))
     is_published = F.col("outcome") == "published"
 
     published = judged.where(is_published)
@@ -205,7 +205,7 @@ def _export_records(
 
 
 def _with_outcome(keyed: DataFrame) -> DataFrame:
-    """Only ids that do repeat are joined back, so the reports themselves are rarely shuffled."""
+    """Add ``outcome``. Only the ids that do repeat are joined back, which keeps that side small."""
     repeated_ids = (
         keyed.groupBy("request_id")
         .agg(F.min("row_no").alias("first_row"), F.count("*").alias("uses"))

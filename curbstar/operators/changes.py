@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.operators.lookup import broadcast_if_small, join_null_safe
-from curbstar.sources.scratch import stage
 
 REPLACES = "replaces"
 
@@ -14,9 +13,8 @@ REPLACES = "replaces"
 def unseen_rows(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``offered`` rows, one per key, whose key is not ``stored`` yet; nulls match each other.
 
-    A small batch probes the stored keys where they lie, without shuffling them.
+    ``offered`` should be staged: if small, it probes the stored keys without shuffling them.
     """
-    offered = stage(offered)
     probe = broadcast_if_small(offered.select(*keys))
     known = join_null_safe(stored.select(*keys), probe, keys, "left_semi")
     return join_null_safe(offered, known, keys, "left_anti")

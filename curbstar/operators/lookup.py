@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.sources.filesystem import Location
-from curbstar.sources.scratch import stage
+from curbstar.sources.scratch import checkpoint, stage
 
 # Measured on compressed files; the table built in memory is several times larger.
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
@@ -46,9 +46,8 @@ def lookup(
     """Add the columns of ``table``, which has one row per key, to every row of ``facts``.
 
     ``table`` is measured by the files it is read from, so stage a derived one first. A small
-    table is broadcast. Otherwise only the rows of the busiest keys are, and the remaining facts,
-    among which no key is heavy, go through a shuffle join. A stream, whose keys cannot be counted
-    beforehand, shuffles each micro-batch whole. Null keys match each other.
+    table is broadcast, and a large one is shuffled with the hot keys spread out. A stream, whose
+    keys cannot be counted beforehand, shuffles each micro-batch as it is. Null keys match.
     """
     if not table.inputFiles():
         table = stage(table)
@@ -56,13 +55,32 @@ def lookup(
         return join_null_safe(facts, F.broadcast(table), keys, "left")
     if facts.isStreaming:
         return join_null_safe(facts, table, keys, "left")
+    return _salted_lookup(facts, table, keys, hot_keys)
 
-    facts = stage(facts)
-    busiest = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(hot_keys)
-    hot = F.broadcast(stage(busiest.select(*keys)))
-    hot_facts = join_null_safe(facts, hot, keys, "left_semi")
-    hot_rows = F.broadcast(join_null_safe(table, hot, keys, "left_semi"))
-    other_facts = join_null_safe(facts, hot, keys, "left_anti")
-    return join_null_safe(hot_facts, hot_rows, keys, "left").unionByName(
-        join_null_safe(other_facts, table, keys, "left")
+
+def _salted_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], hot_keys: int
+) -> DataFrame:
+    """Serve the busiest keys from a broadcast of just their rows, and the rest by a shuffle.
+
+    Facts that are already served need no partner in the shuffle, so they are salted to scatter
+    over its tasks and no row of ``table`` has to be copied.
+    """
+    values = [name for name in table.columns if name not in keys]
+    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    busiest = checkpoint(counts.orderBy(F.desc("_rows"), *keys).limit(hot_keys).drop("_rows"))
+    listed = join_null_safe(table, F.broadcast(busiest), keys, "left_semi")
+    hot_rows = checkpoint(
+        join_null_safe(busiest, listed, keys, "left").select(*keys, F.struct(values).alias("_hot"))
+    )
+
+    is_hot = F.isnotnull("_hot")
+    typed_keys = [F.col(key).try_cast(table.schema[key].dataType) for key in keys]
+    # A hash skips nulls, so without a salt a fact takes the same route as its row of the table.
+    salted = join_null_safe(facts, F.broadcast(hot_rows), keys, "left").withColumn(
+        "_route", F.xxhash64(*typed_keys, F.when(is_hot, F.spark_partition_id()))
     )
+    routed = table.withColumn("_route", F.xxhash64(*keys))
+    served = {name: F.when(is_hot, F.col("_hot")[name]).otherwise(F.col(name)) for name in values}
+    joined = join_null_safe(salted, routed, ["_route", *keys], "left")
+    return joined.withColumns(served).drop("_hot", "_route")

@@ -30,6 +30,10 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 # A chunk is the stretch of an export that one task reads in one go.
 _CHUNK = ["export", "part", "offset"]
+
+# Room for about a million chunks, so that even the largest loads need not shuffle their lines.
+_CHUNK_BROADCAST_BYTES = 32 * 1024 * 1024
+
 _FILE_REPORT = [
     "file_name",
     "accepted",
@@ -96,7 +100,7 @@ def parse_exports(lines: DataFrame, headers: Mapping[str, str] = SOURCE_HEADERS)
         .when(F.size("fields") > F.col("width"), "surplus_fields")
     )
     judged = (
-        lookup(counted, layouts, _CHUNK)
+        lookup(counted, layouts, _CHUNK, _CHUNK_BROADCAST_BYTES)
         .withColumn("record_no", F.col("counter") - F.col("counter_base"))
         .where("record_no > 0")
         .withColumn("fields", _split_fields(text))

@@ -46,9 +46,11 @@ class CleanUpdates(StreamJob):
         return keyed.select("update_id", "updated_at", *FACT_COLUMNS, "latitude", "longitude")
 
     def _merge(self, draft: Draft, batch: DataFrame) -> None:
-        fresh = batch.dropDuplicates(["update_id"])
+        fresh = stage(batch.dropDuplicates(["update_id"]))
         if "updates" in draft.tables:
-            fresh = unseen_rows(fresh, draft.read("updates"), ["update_id"])
+            # Ids mostly rise, so this bound lets Parquet skip nearly all of the history.
+            recent = F.col("update_id") >= fresh.select(F.min("update_id")).first()[0]
+            fresh = unseen_rows(fresh, draft.read("updates").where(recent), ["update_id"])
         draft.append("updates", impute_zip(fresh, self.zips))
 
 

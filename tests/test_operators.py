@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbstar.operators.components import connected_components
 from curbstar.operators.lookup import is_stored_within, lookup
@@ -28,6 +29,18 @@ def test_lookup_keeps_every_fact_once(spark, configure, limit):
     assert rows(joined) == [(number, key, values.get(key)) for number, key in enumerate(keys)]
 
 
+def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    facts = spark.range(30_000, numPartitions=40).selectExpr("int(if(id % 3 = 0, 0, id)) AS key")
+    table = spark.range(30_000).selectExpr("id AS key", "id + 1 AS value")
+    joined = lookup(facts, table, ["key"], broadcast_limit=0, hot_keys=1)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("value = key + 1")))
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 6_000
+
+
 def test_only_measured_tables_count_as_small(spark, tmp_path):
     path = str(tmp_path / "a b%20")
     spark.range(1_000).write.parquet(path)
