@@ -19,12 +19,12 @@ from curbstar.models.star import (
     merged_category_dimension,
 )
 from curbstar.operators.lookup import broadcast_if_small, lookup
-from curbstar.preparation.cleaning import clean_reports
+from curbstar.preparation.cleaning import MissingColumns, clean_reports
 from curbstar.preparation.keying import with_keys
 from curbstar.quality.gates import GateResults, check_star
 from curbstar.quality.profile import data_quality_report
 from curbstar.schema import CLEANED_COLUMNS, SOURCE_HEADERS
-from curbstar.sources.csv_exports import ParsedExports, read_exports
+from curbstar.sources.csv_exports import read_exports
 from curbstar.sources.quoted_csv import read_multiline_export
 from curbstar.sources.releases import Release, ReleaseFolder
 from curbstar.sources.scratch import checkpoint, stage
@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_EXPORT_DIR = "exports"
 
+_RECORD_ORDER = ("file_name", "record_no")
+
 # The small dimensions that people read as lists are exported in key order.
 _SORTED_TABLES = ("dim_date", "dim_intake", "dim_status")
 
@@ -76,10 +78,13 @@ def build_star_export(
     """Read, clean, profile, model, check and export the CSV files at ``input_path``.
 
     Refused files, rejected lines and the profile are logged, and are published beside the star.
+    With ``strict`` on, input without one usable file is an error rather than an empty star.
     """
     exports = read_exports(spark, input_path, headers)
-    exports = replace(exports, quarantine=checkpoint(exports.quarantine))
-    log_rejections(exports)
+    if strict:
+        _require_usable_file(exports.files, input_path)
+    exports = replace(exports, lines=_stage_keyed(exports.lines, "reason", "line_text"))
+    log_rejections(exports.files, exports.quarantine)
     findings = {"files": exports.files, "quarantine": exports.quarantine}
     return _export_records(exports.records, export_dir, style, strict, findings)
 
@@ -93,7 +98,7 @@ def export_multiline(
     strict: bool = True,
 ) -> ExportOutcome:
     """As :func:`build_star_export`, for well-formed files whose fields contain line breaks."""
-    records = read_multiline_export(spark, input_path, headers)
+    records = _stage_keyed(read_multiline_export(spark, input_path, headers))
     return _export_records(records, export_dir, style, strict, {})
 
 
@@ -101,20 +106,22 @@ def ingest_exports(
     spark: SparkSession, input_path: str, folder: str, headers: Mapping[str, str] = SOURCE_HEADERS
 ) -> Release:
     """Store CSV exports as the raw tables ``records``, ``quarantine`` and ``files``."""
+    exports = read_exports(spark, input_path, headers)
     with ReleaseFolder(spark, folder).publish() as draft:
-        tables = vars(read_exports(spark, input_path, headers))
-        draft.write_all(tables)
-    log_rejections(ParsedExports(**{name: draft.read(name) for name in tables}))
+        draft.write_all(
+            {"records": exports.records, "quarantine": exports.quarantine, "files": exports.files}
+        )
+    log_rejections(draft.read("files"), draft.read("quarantine"))
     return draft
 
 
-def log_rejections(exports: ParsedExports) -> None:
+def log_rejections(files: DataFrame, quarantine: DataFrame) -> None:
     """Log one line per set of missing columns and one per reason for rejecting lines."""
-    refused = exports.files.where("NOT accepted").groupBy("missing_required")
-    for missing, files, example in refused.agg(F.count("*"), F.min("file_name")).collect():
-        log.warning("refused %d file(s), such as %s, for lack of %s", files, example, missing)
-    for reason, lines in exports.quarantine.groupBy("reason").count().collect():
-        log.warning("quarantined %d line(s): %s", lines, reason)
+    refused = files.where("NOT accepted").groupBy("missing_required")
+    for missing, count, example in refused.agg(F.count("*"), F.min("file_name")).collect():
+        log.warning("refused %d file(s), such as %s, for lack of %s", count, example, missing)
+    for reason, count in quarantine.groupBy("reason").count().collect():
+        log.warning("quarantined %d line(s): %s", count, reason)
 
 
 def export_star(
@@ -187,21 +194,32 @@ def publish_with_quarantine(
     )
 
 
+def _require_usable_file(files: DataFrame, input_path: str) -> None:
+    best = files.orderBy(F.desc("accepted"), "file_name").first()
+    if best is None:
+        raise MissingColumns(f"{input_path} holds no export")
+    if not best.accepted:
+        raise MissingColumns(f"no export is usable; {best.file_name} lacks {best.missing_required}")
+
+
+def _stage_keyed(records: DataFrame, *also: str) -> DataFrame:
+    """Parse and clean once, for the profile, the gates and all six tables."""
+    columns = dict.fromkeys([*_RECORD_ORDER, *CLEANED_COLUMNS, *STAR_COLUMNS, *also])
+    return stage(with_keys(clean_reports(records)).select(*columns))
+
+
 def _export_records(
-    records: DataFrame,
+    keyed: DataFrame,
     export_dir: str,
     style: ExportStyle,
     strict: bool,
     findings: Mapping[str, DataFrame],
 ) -> ExportOutcome:
-    order = ("file_name", "record_no")
-    columns = dict.fromkeys([*order, *CLEANED_COLUMNS, *STAR_COLUMNS])
-    keyed = stage(with_keys(clean_reports(records)).select(*columns))
     profile = checkpoint(data_quality_report(keyed.select(*CLEANED_COLUMNS)))
     for row in profile.collect():
         log.info("profile: %s", row.asDict())
     findings = {**findings, "profile": profile}
-    return export_star(build_star(keyed, order), export_dir, style, strict, findings)
+    return export_star(build_star(keyed, _RECORD_ORDER), export_dir, style, strict, findings)
 
 
 def _with_outcome(keyed: DataFrame) -> DataFrame:

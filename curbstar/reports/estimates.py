@@ -46,7 +46,7 @@ def approx_frequent_locations(facts: DataFrame, share: float = 0.001) -> DataFra
     """
     counters = math.ceil(8 * 3.5 / share)
     most = math.ceil(2 / share)
-    # Sketches skip nulls. The blank row gives them something to merge when there are no reports.
+    # Merging no sketches at all is an error, so one blank row is added and dropped again.
     blank = facts.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
     return (
         at_places(facts)
@@ -63,6 +63,7 @@ def approx_frequent_locations(facts: DataFrame, share: float = 0.001) -> DataFra
         )
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_requests")
         .toDF("location_key", "approx_requests", "total_requests")
+        .where(F.isnotnull("location_key"))
         .where(F.col("approx_requests") >= 0.75 * share * F.col("total_requests"))
     )
 

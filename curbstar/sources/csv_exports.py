@@ -18,7 +18,7 @@ from curbstar.functions.codegen import compiled_apart
 from curbstar.functions.ratios import or_zero
 from curbstar.functions.text import without_null_tokens
 from curbstar.operators.filtering import derived_once
-from curbstar.operators.lookup import lookup
+from curbstar.operators.lookup import broadcast_if_small, lookup
 from curbstar.schema import OPTIONAL_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS, SOURCE_HEADERS
 from curbstar.sources.scratch import stage
 
@@ -29,7 +29,7 @@ _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 _BYTE_ORDER_MARK = "\ufeff"
 
 # A chunk is the stretch of an export that one task reads in one go.
-_CHUNK = ["export", "part", "offset"]
+_CHUNK = ["path", "offset"]
 
 # Room for about a million chunks, so that even the largest loads need not shuffle their lines.
 _CHUNK_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -48,15 +48,24 @@ _FILE_REPORT = [
 class ParsedExports:
     """What became of a set of export files.
 
-    ``records`` has ``file_name``, ``record_no`` and the source fields as untrimmed text.
-    ``quarantine`` has every other data line with its ``reason``. ``files`` has one row per file,
-    as :func:`check_headers` returns it.
+    ``lines`` has every data line under its ``file_name`` and ``record_no``. ``files`` has one row
+    per file, as :func:`check_headers` returns it.
     """
 
-    records: DataFrame
-    quarantine: DataFrame
+    lines: DataFrame
     files: DataFrame
 
+    @property
+    def records(self) -> DataFrame:
+        """The well-formed lines of accepted files, with the source fields as untrimmed text."""
+        return self.lines.where("reason IS NULL").drop("reason", "line_text")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """Every other data line, with the ``reason`` it was left out."""
+        rejected = self.lines.where("reason IS NOT NULL")
+        return rejected.select("file_name", "record_no", "reason", "line_text")
+
 
 def read_exports(
     spark: SparkSession, path: str, headers: Mapping[str, str] = SOURCE_HEADERS
@@ -67,13 +76,9 @@ def read_exports(
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag each line of a text scan, batch or streaming, with the chunk it comes from."""
-    path = F.col("_metadata.file_path")
-    is_part = F.substring_index(path, "/", -2).startswith("file_name=")
-    part = F.when(is_part, F.substring_index(path, "/", -1)).otherwise("")
     line = F.col("value")
     return text.select(
-        F.left(path, F.length(path) - F.length(part)).alias("export"),
-        part.alias("part"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
         .otherwise(line)
@@ -87,6 +92,7 @@ def parse_exports(lines: DataFrame, headers: Mapping[str, str] = SOURCE_HEADERS)
     Lines are counted within their chunk during the scan. Only one summary row per chunk is
     shuffled to find headers and record numbers, so no file has to pass through a single task.
     """
+    # The id advances only when it is evaluated, so empty lines leave no gaps in the count.
     counter = F.when(F.col("line_text") != "", F.monotonically_increasing_id())
     counted = stage(lines.withColumn("counter", counter))
     chunks = stage(_describe_chunks(counted, headers))
@@ -106,14 +112,12 @@ def parse_exports(lines: DataFrame, headers: Mapping[str, str] = SOURCE_HEADERS)
         .withColumn("fields", _split_fields(text))
         .transform(derived_once, "fields")
         .withColumn("reason", reason)
+        .withColumn("line_text", F.when(F.isnotnull("reason"), text))
+        .withColumns(_picked_fields())
+        .withColumns(_without_null_tokens())
+        .select("file_name", "record_no", *SOURCE_FIELDS, "reason", "line_text")
     )
-    return ParsedExports(
-        records=judged.where("reason IS NULL").select("file_name", "record_no", *_bound_fields()),
-        quarantine=judged.where("reason IS NOT NULL").select(
-            "file_name", "record_no", "reason", "line_text"
-        ),
-        files=chunks.where("is_first_chunk").select(_FILE_REPORT),
-    )
+    return ParsedExports(judged, files=chunks.where("is_first_chunk").select(_FILE_REPORT))
 
 
 def check_headers(
@@ -134,12 +138,18 @@ def check_headers(
 
 def _describe_chunks(counted: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per chunk, with its file's layout and what turns its counters into record numbers."""
-    chunks = counted.groupBy(_CHUNK).agg(
-        F.count("counter").alias("lines"),
-        F.min("counter").alias("first_counter"),
-        F.min_by("line_text", "counter").alias("first_line"),
+    sizes = stage(
+        counted.groupBy(_CHUNK).agg(
+            F.count("counter").alias("lines"), F.min("counter").alias("first_counter")
+        )
+    )
+    first_lines = counted.select(F.col("counter").alias("first_counter"), "line_text").join(
+        broadcast_if_small(sizes.select("first_counter")), "first_counter", "left_semi"
+    )
+    chunks = sizes.join(first_lines, "first_counter", "left").withColumn(
+        "export", F.regexp_replace("path", "(/file_name=[^/]*/)[^/]*$", "$1")
     )
-    in_file = Window.partitionBy("export").orderBy(F.length("part"), "part", "offset")
+    in_file = Window.partitionBy("export").orderBy(F.length("path"), "path", "offset")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_lines = F.sum("lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
     described = chunks.select(
@@ -147,7 +157,7 @@ def _describe_chunks(counted: DataFrame, headers: Mapping[str, str]) -> DataFram
         _export_name(F.col("export")).alias("file_name"),
         (F.row_number().over(in_file) == 1).alias("is_first_chunk"),
         (F.col("first_counter") - or_zero(earlier_lines)).alias("counter_base"),
-        F.first("first_line", ignorenulls=True).over(whole_file).alias("header"),
+        F.first("line_text", ignorenulls=True).over(whole_file).alias("header"),
         F.sum("lines").over(whole_file).alias("file_lines"),
     )
     return _with_layout(described, headers)
@@ -180,13 +190,17 @@ def _with_layout(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 @cache
-def _bound_fields() -> tuple[Column, ...]:
-    """Each source field, picked from a line's ``fields`` by its file's ``positions``."""
-    picked = (F.get("fields", F.col("positions")[i] - 1) for i in range(len(SOURCE_FIELDS)))
-    return tuple(
-        compiled_apart(without_null_tokens(_unquote(text))).alias(field)
-        for field, text in zip(SOURCE_FIELDS, picked)
-    )
+def _picked_fields() -> dict[str, Column]:
+    """Each source field, taken from a line's ``fields`` by its file's ``positions``."""
+    return {
+        field: compiled_apart(_unquote(F.get("fields", F.col("positions")[index] - 1)))
+        for index, field in enumerate(SOURCE_FIELDS)
+    }
+
+
+@cache
+def _without_null_tokens() -> dict[str, Column]:
+    return {field: compiled_apart(without_null_tokens(F.col(field))) for field in SOURCE_FIELDS}
 
 
 def _split_fields(line: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from curbstar.session import build_session
+from tests.builders import write_messy_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,10 +24,10 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Callable[[str], str]:
-    """Maps a scale such as ``sf0.01`` to its folder of input tables."""
-    root = os.environ["TEST_DATA_DIR"]
-    return lambda scale: f"{root}/{scale}"
+def data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
+    """Maps a scale such as ``sf0.01``, or ``messy`` for small odd tables, to its data folder."""
+    root, messy = os.environ["TEST_DATA_DIR"], write_messy_tables(tmp_path_factory.mktemp("messy"))
+    return lambda tables: messy if tables == "messy" else f"{root}/{tables}"
 
 
 @pytest.fixture

@@ -19,11 +19,20 @@ def test_export_accepts_another_portals_headers(spark, tmp_path, flags):
     assert rows(load_star(spark, out).fact, "zip_code") == [("00401",)]
 
 
-def test_a_failed_gate_ends_with_an_error_status(spark, tmp_path, caplog):
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        (csv_text([source_fields(1)] * 2), "fact_grain failed with 1"),
+        (csv_text([source_fields(1)]).replace("ZIP Code", "Postcode"), "raw.csv lacks zip_code"),
+        ("", "holds no export"),
+    ],
+    ids=["failed gate", "missing column", "empty file"],
+)
+def test_refused_input_ends_with_an_error_status(spark, tmp_path, caplog, text, complaint):
     source, out = tmp_path / "raw.csv", tmp_path / "out"
-    source.write_text(csv_text([source_fields(1)] * 2))
+    source.write_text(text)
     assert main(["export", "--input", str(source), "--export-dir", str(out)]) == 1
-    assert "fact_grain failed with 1" in caplog.text
+    assert complaint in caplog.text
     assert not out.exists()
 
 

@@ -14,13 +14,12 @@ from curbstar.preparation.imputation import impute_geography, impute_zip, index_
 from curbstar.quality.relationships import audit_model
 from curbstar.reports import category, executive, geographic, temporal
 from curbstar.sources.scratch import stage
-from tests.builders import write_messy_tables
 from tests.comparing import assert_same_rows, column, plan_of, rows
 
 
 @pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
-    source = (spark, write_messy_tables(tmp_path_factory.mktemp("messy")))
+def tables(spark, data_dir):
+    source = (spark, data_dir("messy"))
     return inputs.reports(*source), inputs.boundaries(*source), inputs.class_tables(*source)
 
 

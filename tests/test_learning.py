@@ -15,11 +15,13 @@ from curbstar.learning.recurrence import recurrence_risk
 from curbstar.learning.siting import bulk_dropoff_centres
 from curbstar.models.classes import MATERIALS, STATUSES
 from curbstar.plans import inputs
+from curbstar.plans.learning import queries
+from curbstar.plans.plain_sql import with_steps
 from curbstar.settings import ServiceArea
 from curbstar.sources.scratch import stage
 from curbstar.sources.tables import small_frame
 from tests.builders import at, facts
-from tests.comparing import rows
+from tests.comparing import assert_same_rows, rows, run_sql
 
 FIRST_WEEK = date(2025, 6, 30)
 REGIONS = ServiceArea().regions
@@ -86,6 +88,28 @@ def test_duplicates_are_predicted_from_the_past_alone(sample):
     assert blind and set(blind) <= set(zip(scores.row_no, scores.duplicate_score))
 
 
+@pytest.mark.parametrize(
+    ("query", "known_part"),
+    [
+        (
+            queries.location_recurrence_risk,
+            """SELECT location_key, count(*) FILTER (year < 2025) AS past, bool_or(year = 2025)
+            FROM keyed_reports WHERE location_key <> 'UNKNOWN' GROUP BY 1 HAVING past > 0""",
+        ),
+        (
+            queries.predict_duplicate_reports,
+            "SELECT row_no, status_category = 'Duplicate' FROM classed_reports WHERE year = 2025",
+        ),
+    ],
+    ids=["recurrence", "duplicates"],
+)
+def test_every_messy_case_gets_one_valid_score(spark, data_dir, query, known_part):
+    scored = query(spark, data_dir("messy")).collect()
+    _, expected = run_sql(with_steps(known_part), data_dir("messy"))
+    assert_same_rows([row[:-1] for row in scored], expected)
+    assert all(0 <= row[-1] <= 1 for row in scored)
+
+
 @pytest.mark.parametrize("examples", [[], [(1, True), (2, True)]], ids=["none", "one class"])
 def test_a_model_is_defined_even_without_examples_of_both_classes(spark, examples):
     model = LogisticModel.fit(small_frame(spark, examples, "x int, y boolean"), ["x"], "y")

@@ -81,8 +81,9 @@ def exact(statement, folder):
     return run_sql(with_steps(statement), folder)[1]
 
 
-def test_distinct_places_are_estimated_within_five_percent(spark, data_dir):
-    folder = data_dir("sf0.1")
+@pytest.mark.parametrize("tables", ["messy", "sf0.1"])
+def test_distinct_places_are_estimated_within_five_percent(spark, data_dir, tables):
+    folder = data_dir(tables)
     truth = exact(
         """
         SELECT
@@ -97,9 +98,9 @@ def test_distinct_places_are_estimated_within_five_percent(spark, data_dir):
     assert all(abs(estimates[row[:4]] - row[4]) <= max(2, 0.05 * row[4]) for row in truth)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_frequent_places_are_found_within_the_stated_error(spark, data_dir, scale):
-    folder = data_dir(scale)
+@pytest.mark.parametrize("tables", ["messy", "sf0.001", "sf0.1"])
+def test_frequent_places_are_found_within_the_stated_error(spark, data_dir, tables):
+    folder = data_dir(tables)
     counting = "SELECT location_key, count(*) FROM keyed_reports WHERE location_key <> 'UNKNOWN'"
     truth = dict(exact(f"{counting} GROUP BY location_key", folder))
     total = sum(truth.values())
@@ -110,8 +111,9 @@ def test_frequent_places_are_found_within_the_stated_error(spark, data_dir, scal
         assert truth[key] >= 0.0005 * total >= abs(estimate - truth[key])
 
 
-def test_backlog_ages_are_real_ages_near_their_rank(spark, data_dir):
-    folder, now = data_dir("sf0.1"), datetime(2026, 1, 1)
+@pytest.mark.parametrize("tables", ["messy", "sf0.1"])
+def test_backlog_ages_are_real_ages_near_their_rank(spark, data_dir, tables):
+    folder, now = data_dir(tables), datetime(2026, 1, 1)
     ages = defaultdict(list)
     still_open = "SELECT region, created_ts FROM classed_reports WHERE status_category = 'Open'"
     for region, created in exact(f"{still_open} AND year < 2026", folder):

@@ -6,22 +6,18 @@ import pytest
 
 from curbstar.plans.catalog import all_queries
 from curbstar.plans.plain_sql import plain_sql
-from tests.builders import write_messy_tables
 from tests.comparing import assert_same_rows, run_sql
 
 STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
 
 @pytest.fixture(scope="module")
-def sources(spark, data_dir, tmp_path_factory):
+def sources(spark, data_dir):
     """A session and a data folder for each set of tables."""
     # The few messy rows stay spread over several tasks, as many rows would be.
     spread = spark.newSession()
     spread.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    return {
-        "sample": (spark, data_dir("sf0.01")),
-        "messy": (spread, write_messy_tables(tmp_path_factory.mktemp("messy"))),
-    }
+    return {"sample": (spark, data_dir("sf0.01")), "messy": (spread, data_dir("messy"))}
 
 
 @pytest.fixture(scope="module")

@@ -81,8 +81,9 @@ def test_a_replayed_batch_adds_no_geography(spark, tmp_path):
     assert rows(job.read(), "geography_key", "zip_code") == [(1, "00401"), (2, None)]
 
 
-def test_old_members_keep_their_keys_and_new_ones_follow_without_gaps(spark, data_dir):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("tables", ["messy", "sf0.01"])
+def test_old_members_keep_their_keys_and_new_ones_follow_without_gaps(spark, data_dir, tables):
+    folder = data_dir(tables)
     members = "SELECT DISTINCT region, council_district, zip_code FROM {} ORDER BY ALL"
     old, offered = (
         run_sql(with_steps(members.format(step)), folder)[1]
