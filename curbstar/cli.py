@@ -6,14 +6,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbstar.jobs import dashboard, refresh, star_export
+from curbstar.jobs import dashboard, onboarding, refresh, star_export
+from curbstar.models.dashboard import DIMENSIONS
 from curbstar.plans import inputs
 from curbstar.plans.catalog import all_queries
-from curbstar.preparation.cleaning import MissingColumns
 from curbstar.quality.gates import GateFailure
-from curbstar.schema import SOURCE_HEADERS
+from curbstar.schema import SOURCE_HEADERS, MissingColumns
 from curbstar.session import build_session
 from curbstar.settings import Calendar, Comparison, ServiceArea
+from curbstar.sources.geojson import read_boundaries
 from curbstar.sources.releases import FORMAT_OPTIONS, IncompleteRelease, ReleaseFolder
 from curbstar.sources.tables import TABLE_SCHEMAS, read_table
 from curbstar.streaming.change_feed import CleanUpdates, OpenBacklog
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+_DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if the data was refused, and 0 otherwise."""
@@ -32,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.run(options)
-    except (GateFailure, IncompleteRelease, MissingColumns) as refusal:
+    except (FileExistsError, GateFailure, IncompleteRelease, MissingColumns) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -46,6 +49,14 @@ def _export(options: Options) -> None:
     _show(job(spark, options.input, options.export_dir, headers, _style(options)).to_frame(spark))
 
 
+def _import(options: Options) -> None:
+    """Set up a data folder from CSV exports and GeoJSON maps."""
+    spark = build_session(options.master)
+    layers = [read_boundaries(spark, path, name, key) for name, path, key in options.layer]
+    headers = {**SOURCE_HEADERS, **dict(options.header)}
+    onboarding.create_data_folder(spark, options.input, options.data_dir, layers, headers)
+
+
 def _publish(options: Options) -> None:
     """Publish a star from the reports table, quarantining rows that would fail a gate."""
     reports = inputs.reports(build_session(options.master), options.data_dir)
@@ -79,11 +90,12 @@ def _refresh(options: Options) -> None:
             job = refresh.CurrentRequests(spark, output)
         case "locations":
             job = refresh.Locations(spark, output)
-        case "geography":
-            job = refresh.Geography(spark, output)
-        case _:
+        case "monthly-totals":
             statuses = read_table(spark, data_dir, "status_classes")
             job = refresh.MonthlyTotals(spark, output, statuses)
+        case name:
+            classes = inputs.class_tables(spark, data_dir)
+            job = refresh.KeyedDimension(spark, output, _DIMENSIONS[name], classes)
     reports, updates = inputs.reports(spark, data_dir), inputs.updates(spark, data_dir)
     log.info("%s has %d rows", options.table, job.run(reports, updates, options.batches).count())
 
@@ -167,16 +179,17 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     export = command("export", _export)
-    export.add_argument("--input", required=True, help="a CSV export or a folder of them")
     export.add_argument("--export-dir", default=star_export.DEFAULT_EXPORT_DIR)
     export.add_argument("--multiline", action="store_true", help="fields contain line breaks")
-    export.add_argument(
-        "--header",
+
+    setup = command("import", _import)
+    setup.add_argument(
+        "--layer",
         action="append",
         default=[],
-        type=_field_and_header,
-        metavar="FIELD=HEADER",
-        help="this portal's header for a field; may be repeated",
+        nargs=3,
+        metavar=("LAYER", "GEOJSON", "PROPERTY"),
+        help="a map layer, its file and the property that names a zone; may be repeated",
     )
 
     publish = command("publish", _publish)
@@ -191,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     pages.add_argument("--min-baseline", type=int, default=Comparison.min_baseline)
 
     update = command("refresh", _refresh)
-    update.add_argument("table", choices=["requests", "locations", "geography", "monthly-totals"])
+    update.add_argument("table", choices=["requests", "locations", "monthly-totals", *_DIMENSIONS])
     update.add_argument("--batches", type=int, default=1, help="steps in which to catch up")
 
     stream = command("stream", _stream)
@@ -207,7 +220,17 @@ def _parser() -> argparse.ArgumentParser:
     expired = command("expired", _expired)
     command("list", _list)
 
-    for each in (publish, model, pages, update, stream, query):
+    for each in (export, setup):
+        each.add_argument("--input", required=True, help="a CSV export or a folder of them")
+        each.add_argument(
+            "--header",
+            action="append",
+            default=[],
+            type=_field_and_header,
+            metavar="FIELD=HEADER",
+            help="this portal's header for a field; may be repeated",
+        )
+    for each in (setup, publish, model, pages, update, stream, query):
         each.add_argument("--data-dir", default=".", help="the folder of the Parquet input tables")
     for each in (publish, model, pages, update, stream, expired):
         each.add_argument("--output", required=True, help="the folder of this job's releases")

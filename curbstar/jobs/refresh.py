@@ -16,7 +16,7 @@ from curbstar.concurrency import run_together
 from curbstar.functions.dates import month_start
 from curbstar.functions.text import standardize_text
 from curbstar.models.classes import STATUSES
-from curbstar.models.dashboard import GEOGRAPHY, build_dimension
+from curbstar.models.dashboard import Dimension, build_dimension
 from curbstar.models.facts import MODEL_NAMES
 from curbstar.models.measures import OPEN_BACKLOG
 from curbstar.models.slicers import passes
@@ -204,34 +204,42 @@ class Locations(Refresh):
         draft.append(self.name, unseen_rows(stage(offered), stored, ["location_key"]))
 
 
-class Geography(Refresh):
-    """The geography dimension. New members get the next free keys, so stored facts stay valid."""
+class KeyedDimension(Refresh):
+    """A dimension of the dashboard's model that grows without invalidating stored facts.
 
-    def __init__(self, spark: SparkSession, folder: str, area: ServiceArea = ServiceArea()):
+    New members get the next free keys. Their ``key_before`` is null.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        dimension: Dimension,
+        class_tables: Mapping[str, DataFrame] | None = None,
+        area: ServiceArea = ServiceArea(),
+    ):
         super().__init__(spark, folder)
-        self.area = area
+        self.dimension = dimension
+        self._build = partial(build_dimension, dimension, class_tables=class_tables, area=area)
 
     def read(self) -> DataFrame:
-        return self.folder.current().read(GEOGRAPHY.name)
+        return self.folder.current().read(self.dimension.name)
 
     def _write_start(self, draft: Draft, reports: DataFrame) -> None:
-        members = build_dimension(GEOGRAPHY, self._members(reports), area=self.area)
-        draft.write(GEOGRAPHY.name, members.withColumn("key_before", F.col(GEOGRAPHY.key)))
+        members, key = self._build(self._members(reports)), F.col(self.dimension.key)
+        draft.write(self.dimension.name, members.withColumn("key_before", key))
 
     def _merge(self, draft: Draft, updates: DataFrame) -> None:
-        stored, offered = draft.read(GEOGRAPHY.name), stage(self._members(updates).distinct())
-        unseen = unseen_rows(offered, stored, GEOGRAPHY.natural_key)
-        added = build_dimension(GEOGRAPHY, unseen, area=self.area).withColumns(
-            {
-                GEOGRAPHY.key: F.col(GEOGRAPHY.key) + stored.count(),
-                "key_before": F.lit(None).cast("long"),
-            }
+        stored, key = draft.read(self.dimension.name), self.dimension.key
+        unseen = unseen_rows(stage(self._members(updates)), stored, self.dimension.natural_key)
+        added = self._build(unseen).withColumns(
+            {key: F.col(key) + stored.count(), "key_before": F.lit(None).cast("long")}
         )
-        draft.append(GEOGRAPHY.name, added)
+        draft.append(self.dimension.name, added)
 
-    @staticmethod
-    def _members(raw: DataFrame) -> DataFrame:
-        return clean_reports(raw).withColumnsRenamed(MODEL_NAMES).select(*GEOGRAPHY.natural_key)
+    def _members(self, raw: DataFrame) -> DataFrame:
+        named = clean_reports(raw).withColumnsRenamed(MODEL_NAMES)
+        return named.select(*self.dimension.natural_key).distinct()
 
 
 def _identified(raw: DataFrame, *order: str) -> DataFrame:

@@ -19,7 +19,7 @@ from curbstar.models.star import (
     merged_category_dimension,
 )
 from curbstar.operators.lookup import broadcast_if_small, lookup
-from curbstar.preparation.cleaning import MissingColumns, clean_reports
+from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.keying import with_keys
 from curbstar.quality.gates import GateResults, check_star
 from curbstar.quality.profile import data_quality_report
@@ -82,7 +82,7 @@ def build_star_export(
     """
     exports = read_exports(spark, input_path, headers)
     if strict:
-        _require_usable_file(exports.files, input_path)
+        exports.require_usable_file()
     exports = replace(exports, lines=_stage_keyed(exports.lines, "reason", "line_text"))
     log_rejections(exports.files, exports.quarantine)
     findings = {"files": exports.files, "quarantine": exports.quarantine}
@@ -194,14 +194,6 @@ def publish_with_quarantine(
     )
 
 
-def _require_usable_file(files: DataFrame, input_path: str) -> None:
-    best = files.orderBy(F.desc("accepted"), "file_name").first()
-    if best is None:
-        raise MissingColumns(f"{input_path} holds no export")
-    if not best.accepted:
-        raise MissingColumns(f"no export is usable; {best.file_name} lacks {best.missing_required}")
-
-
 def _stage_keyed(records: DataFrame, *also: str) -> DataFrame:
     """Parse and clean once, for the profile, the gates and all six tables."""
     columns = dict.fromkeys([*_RECORD_ORDER, *CLEANED_COLUMNS, *STAR_COLUMNS, *also])

@@ -56,7 +56,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each field were missing, padded or had to be discarded."""
-    return diagnostics.cleaning_audit(inputs.reports(spark, data_dir))
+    return profile.cleaning_audit(inputs.reports(spark, data_dir))
 
 
 def repeated_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def incremental_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_geography_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geography dimension after the feed: old members under their old keys, then new ones."""
-    members = _run(refresh.Geography(spark, scratch_folder(spark)), spark, data_dir)
+    members = _run(refresh.KeyedDimension(spark, scratch_folder(spark), GEOGRAPHY), spark, data_dir)
     is_new = F.isnull("key_before").alias("is_new")
     return members.select(*GEOGRAPHY.natural_key, is_new, "key_before", GEOGRAPHY.key)
 

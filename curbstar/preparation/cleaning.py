@@ -10,7 +10,14 @@ from curbstar.functions.codegen import compiled_apart
 from curbstar.functions.dates import parse_wall_clock, weekday_name
 from curbstar.functions.numbers import mask_zero_coordinates, parse_number, parse_whole_number
 from curbstar.functions.text import extract_zip5, standardize_text
-from curbstar.schema import LABEL_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS, SOURCE_HEADERS, UNKNOWN
+from curbstar.schema import (
+    LABEL_FIELDS,
+    REQUIRED_FIELDS,
+    SOURCE_FIELDS,
+    SOURCE_HEADERS,
+    UNKNOWN,
+    MissingColumns,
+)
 
 # Fields that are not listed here are plain text.
 _PARSERS = {
@@ -27,10 +34,6 @@ _PARSERS = {
 SPARSE_FIELDS = ("community_area",)
 
 
-class MissingColumns(ValueError):
-    """A table lacks fields without which no valid model can be built."""
-
-
 def conform_columns(table: DataFrame, headers: Mapping[str, str] = SOURCE_HEADERS) -> DataFrame:
     """Give a table from any source the sixteen source fields, as text.
 

@@ -1,55 +1,17 @@
-"""What is wrong in the raw data, in enough detail to have it fixed at the source."""
+"""Why a gate failed, in enough detail to have the data fixed at its source."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstar.functions.codegen import compiled_apart
 from curbstar.functions.keys import category_key
-from curbstar.functions.ratios import sum_where
-from curbstar.functions.text import standardize_text
 from curbstar.models.star import CATEGORY_LABELS
 from curbstar.operators.filtering import derived_once
 from curbstar.operators.lookup import broadcast_if_small
 from curbstar.operators.ranking import most_frequent
-from curbstar.preparation.cleaning import SPARSE_FIELDS, clean_reports, cleaned_name
-from curbstar.schema import CLEANED_COLUMNS, SOURCE_FIELDS
+from curbstar.schema import CLEANED_COLUMNS
 from curbstar.sources.scratch import checkpoint, stage
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """How many values of each field cleaning found ``missing``, ``discarded`` or ``padded``.
-
-    A discarded value was present but unusable: an impossible date, a fractional district, the
-    position (0, 0). ``discarded_example`` is the least of them as text.
-    """
-    fields = [field for field in SOURCE_FIELDS if field not in SPARSE_FIELDS]
-    originals = {f"raw_{field}": F.col(field) for field in fields}
-    texts = {f"text_{field}": compiled_apart(standardize_text(F.col(field))) for field in fields}
-    cleaned = clean_reports(raw.withColumns({**originals, **texts}))
-    fates = [
-        F.struct(
-            F.isnull(f"text_{field}").alias("missing"),
-            (F.col(f"text_{field}") != F.col(f"raw_{field}")).alias("padded"),
-            F.when(F.isnull(cleaned_name(field)), F.col(f"text_{field}")).alias("discarded"),
-        ).alias(field)
-        for field in fields
-    ]
-    return (
-        cleaned.select(fates)
-        .unpivot([], fields, "column_name", "fate")
-        .groupBy("column_name", "fate.missing", "fate.padded", "fate.discarded")
-        .count()
-        .groupBy("column_name")
-        .agg(
-            F.sum("count").alias("total_rows"),
-            sum_where("count", F.col("missing")).alias("missing"),
-            sum_where("count", F.col("padded")).alias("padded"),
-            sum_where("count", F.isnotnull("discarded")).alias("discarded"),
-            F.min("discarded").alias("discarded_example"),
-        )
-    )
-
-
 def repeated_request_ids(keyed: DataFrame) -> DataFrame:
     """Each id that breaks the fact's grain, with the ``cause`` that decides how to repair it.
 

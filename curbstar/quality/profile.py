@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbstar.functions.codegen import compiled_apart
 from curbstar.functions.ratios import fraction, or_zero, rounded_percent
 from curbstar.functions.text import standardize_text, without_null_tokens
 from curbstar.operators.ranking import top_rows
@@ -53,9 +54,8 @@ def column_sparsity(
     raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS, threshold: float = 0.75
 ) -> DataFrame:
     """How often each raw text field is missing, and whether that is more than ``threshold``."""
-    counts = raw.agg(
-        F.count("*").alias("rows"), _by_name({field: _missing_values(field) for field in fields})
-    )
+    missing = {field: F.count_if(_standardized(field).isNull()) for field in fields}
+    counts = raw.agg(F.count("*").alias("rows"), _by_name(missing))
     share = fraction("missing_rows", "rows")
     return _one_row_per_name(counts, "missing_rows").select(
         "column_name",
@@ -97,6 +97,32 @@ def completeness_change(raw: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_audit(raw: DataFrame) -> DataFrame:
+    """How many values of each field cleaning found ``missing``, ``padded`` or ``discarded``.
+
+    A discarded value was present but unusable: an impossible date, a fractional district, the
+    position (0, 0). ``discarded_example`` is the least of them as text.
+    """
+    fields = [field for field in SOURCE_FIELDS if field not in SPARSE_FIELDS]
+    originals = {f"raw_{field}": F.col(field) for field in fields}
+    texts = {f"text_{field}": _standardized(field) for field in fields}
+
+    def fates(field: str) -> Column:
+        text = F.col(f"text_{field}")
+        discarded = F.when(F.isnull(cleaned_name(field)), text)
+        return F.struct(
+            F.count_if(text.isNull()).alias("missing"),
+            F.count_if(text != F.col(f"raw_{field}")).alias("padded"),
+            F.count(discarded).alias("discarded"),
+            F.min(discarded).alias("discarded_example"),
+        )
+
+    totals = clean_reports(raw.withColumns({**originals, **texts})).agg(
+        F.count("*").alias("total_rows"), _by_name({field: fates(field) for field in fields})
+    )
+    return _one_row_per_name(totals, "fates").select("column_name", "total_rows", "fates.*")
+
+
 def quality_scorecard(cleaned: DataFrame, area: ServiceArea = ServiceArea()) -> DataFrame:
     """One row that scores cleaned reports from 0 to 1 in four respects, with their latest date.
 
@@ -126,8 +152,8 @@ def quality_scorecard(cleaned: DataFrame, area: ServiceArea = ServiceArea()) ->
 
 
 @cache
-def _missing_values(field: str) -> Column:
-    return F.count_if(standardize_text(F.col(field)).isNull())
+def _standardized(field: str) -> Column:
+    return compiled_apart(standardize_text(F.col(field)))
 
 
 @cache

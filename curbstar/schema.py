@@ -125,3 +125,7 @@ DISPLAY_NAMES = {
     "latitude": "Latitude",
     "longitude": "Longitude",
 }
+
+
+class MissingColumns(ValueError):
+    """The input lacks fields without which no valid model can be built."""

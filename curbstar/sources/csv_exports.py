@@ -5,6 +5,7 @@ So exports are scanned as text, which keeps large files splittable, and every li
 the header of its own file.
 
 An export is one file, or a folder ``file_name=<name>`` whose parts, in name order, form one.
+Exports that have the same name in different folders go by their full paths.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,7 +20,13 @@ from curbstar.functions.ratios import or_zero
 from curbstar.functions.text import without_null_tokens
 from curbstar.operators.filtering import derived_once
 from curbstar.operators.lookup import broadcast_if_small, lookup
-from curbstar.schema import OPTIONAL_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS, SOURCE_HEADERS
+from curbstar.schema import (
+    OPTIONAL_FIELDS,
+    REQUIRED_FIELDS,
+    SOURCE_FIELDS,
+    SOURCE_HEADERS,
+    MissingColumns,
+)
 from curbstar.sources.scratch import stage
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -66,6 +73,14 @@ class ParsedExports:
         rejected = self.lines.where("reason IS NOT NULL")
         return rejected.select("file_name", "record_no", "reason", "line_text")
 
+    def require_usable_file(self) -> None:
+        """Raise :class:`MissingColumns` unless at least one file was accepted."""
+        best = self.files.orderBy(F.desc("accepted"), "file_name").first()
+        if best is None:
+            raise MissingColumns("no export was found")
+        if not best.accepted:
+            raise MissingColumns(f"all refused: {best.file_name} lacks {best.missing_required}")
+
 
 def read_exports(
     spark: SparkSession, path: str, headers: Mapping[str, str] = SOURCE_HEADERS
@@ -152,9 +167,11 @@ def _describe_chunks(counted: DataFrame, headers: Mapping[str, str]) -> DataFram
     in_file = Window.partitionBy("export").orderBy(F.length("path"), "path", "offset")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_lines = F.sum("lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    described = chunks.select(
+    namesakes = Window.partitionBy("name")
+    is_unique = F.min("export").over(namesakes) == F.max("export").over(namesakes)
+    described = chunks.withColumn("name", _export_name(F.col("export"))).select(
         *_CHUNK,
-        _export_name(F.col("export")).alias("file_name"),
+        F.when(is_unique, F.col("name")).otherwise(F.col("export")).alias("file_name"),
         (F.row_number().over(in_file) == 1).alias("is_first_chunk"),
         (F.col("first_counter") - or_zero(earlier_lines)).alias("counter_base"),
         F.first("line_text", ignorenulls=True).over(whole_file).alias("header"),

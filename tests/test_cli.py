@@ -24,7 +24,7 @@ def test_export_accepts_another_portals_headers(spark, tmp_path, flags):
     [
         (csv_text([source_fields(1)] * 2), "fact_grain failed with 1"),
         (csv_text([source_fields(1)]).replace("ZIP Code", "Postcode"), "raw.csv lacks zip_code"),
-        ("", "holds no export"),
+        ("", "no export was found"),
     ],
     ids=["failed gate", "missing column", "empty file"],
 )

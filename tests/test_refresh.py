@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from curbstar.jobs.refresh import CurrentRequests, Geography, Locations, MonthlyTotals
+from curbstar.jobs.refresh import CurrentRequests, KeyedDimension, Locations, MonthlyTotals
+from curbstar.models.dashboard import DUMP_TYPE, GEOGRAPHY
 from curbstar.plans.plain_sql import with_steps
 from curbstar.plans.refresh.queries import extend_geography_keys
 from tests.builders import at, class_tables, frame, raw, update
@@ -74,13 +75,22 @@ def test_a_day_that_has_grown_is_applied_again_without_repeating_places(spark, t
 
 
 def test_a_replayed_batch_adds_no_geography(spark, tmp_path):
-    job = Geography(spark, str(tmp_path))
+    job = KeyedDimension(spark, str(tmp_path), GEOGRAPHY)
     job.start(raw(spark, {}))
     for _ in range(2):
         job.apply(feed(spark, update(1, 1), update(2, 1, zip_code=None, council_district=None)))
     assert rows(job.read(), "geography_key", "zip_code") == [(1, "00401"), (2, None)]
 
 
+def test_a_new_material_is_classed_and_keyed_after_the_old_ones(spark, tmp_path):
+    job = KeyedDimension(spark, str(tmp_path), DUMP_TYPE, class_tables(spark))
+    materials = job.run(raw(spark, {}), feed(spark, update(1, 1, dumping_description="Furniture")))
+    assert rows(materials) == [
+        (1, "Garbage", "General", "General", 1),
+        (2, "Furniture", "Bulk Items", "Bulk", None),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["messy", "sf0.01"])
 def test_old_members_keep_their_keys_and_new_ones_follow_without_gaps(spark, data_dir, tables):
     folder = data_dir(tables)
