@@ -7,6 +7,7 @@ from curbstar.functions.dates import month_start
 from curbstar.functions.ratios import sum_where
 from curbstar.learning.logistic import LogisticModel
 from curbstar.models.measures import REQUESTS
+from curbstar.operators.filtering import filter_derived
 from curbstar.reports.places import dated_at_places
 from curbstar.sources.scratch import checkpoint
 
@@ -41,7 +42,7 @@ def _histories(facts: DataFrame, years: range) -> DataFrame:
         .groupBy("location_key", month_start(F.col("created_date")).alias("month"))
         .agg(REQUESTS.total())
         .withColumn("as_of", F.explode(F.lit(list(years))))
-        .where(reported <= as_of)
+        .transform(filter_derived, reported <= as_of)
         .groupBy("location_key", "as_of")
         .agg(
             sum_where("requests", reported < as_of).alias("past_requests"),

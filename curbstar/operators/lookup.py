@@ -1,13 +1,11 @@
 """Many-to-one joins from a large, skewed table to a stored one of any size."""
 
 from collections.abc import Sequence
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstar.sources.filesystem import Location
+from curbstar.sources.filesystem import stored_bytes
 from curbstar.sources.scratch import checkpoint, stage
 
 # Measured on compressed files; the table built in memory is several times larger.
@@ -19,9 +17,8 @@ HOT_KEYS = 10_000
 
 def is_stored_within(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether ``table`` is read from files that take at most ``limit_bytes`` together."""
-    files = table.inputFiles()
-    sizes = (Location(table.sparkSession, unquote(file)).size() for file in files)
-    return bool(files) and all(total <= limit_bytes for total in accumulate(sizes))
+    size = stored_bytes(table)
+    return size is not None and size <= limit_bytes
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -49,7 +46,7 @@ def lookup(
     table is broadcast, and a large one is shuffled with the hot keys spread out. A stream, whose
     keys cannot be counted beforehand, shuffles each micro-batch as it is. Null keys match.
     """
-    if not table.inputFiles():
+    if stored_bytes(table) is None:
         table = stage(table)
     if is_stored_within(table, broadcast_limit):
         return join_null_safe(facts, F.broadcast(table), keys, "left")

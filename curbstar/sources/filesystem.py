@@ -2,7 +2,26 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_STORED_RELATIONS = ("LogicalRelation", "DataSourceV2Relation")
+
+
+def stored_bytes(table: DataFrame) -> int | None:
+    """The size of all files that ``table`` is read from; None if it has any other source.
+
+    Spark noted the sizes when it listed the files, so this asks the file system nothing.
+    """
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(index) for index in range(leaves.size())]
+    if any(source.nodeName() not in _STORED_RELATIONS for source in sources):
+        return None
+    return sum(int(str(source.stats().sizeInBytes())) for source in sources)
+
+
+def file_count(table: DataFrame) -> int:
+    """The number of files that ``table`` is read from, without fetching their names one by one."""
+    return len(table._jdf.inputFiles())
 
 
 class Location:

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbstar.sources.filesystem import Location
+from curbstar.sources.filesystem import Location, file_count
 from curbstar.sources.scratch import scratch_folder
 from curbstar.sources.tables import read_table, table_path
 
@@ -45,12 +45,12 @@ def replay_table(
     A table of many files is streamed where it lies. One of too few is first split by ``arrival``.
     """
     table = read_table(spark, data_dir, name)
-    path, files = table_path(data_dir, name), len(table.inputFiles())
+    path, files = table_path(data_dir, name), file_count(table)
     if files < max(batches, 2):
         path = f"{scratch_folder(spark)}/{name}"
         files = batches * spark.sparkContext.defaultParallelism
         table.repartitionByRange(files, arrival).write.parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+        files = file_count(spark.read.schema(table.schema).parquet(path))
     per_batch = max(1, math.ceil(files / batches))
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)

@@ -46,7 +46,7 @@ def test_only_measured_tables_count_as_small(spark, tmp_path):
     spark.range(1_000).write.parquet(path)
     assert is_stored_within(spark.read.parquet(path))
     assert not is_stored_within(stage(spark.range(1_000)), limit_bytes=100)
-    assert not is_stored_within(spark.range(1))
+    assert not is_stored_within(spark.read.parquet(path).union(spark.range(1)))
 
 
 def test_numbering_is_gap_free_and_in_code_point_order(spark, many_partitions):
