@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstar.jobs import dashboard, onboarding, refresh, star_export
-from curbstar.models.dashboard import DIMENSIONS
+from curbstar.models.dashboard import DIMENSIONS, FACT_TABLE
 from curbstar.plans import inputs
 from curbstar.plans.catalog import all_queries
 from curbstar.quality.gates import GateFailure
+from curbstar.quality.relationships import audit_model, audit_star
 from curbstar.schema import SOURCE_HEADERS, MissingColumns
 from curbstar.session import build_session
 from curbstar.settings import Calendar, Comparison, ServiceArea
@@ -136,6 +137,15 @@ def _query(options: Options) -> None:
     log.info("stored in %s", draft.path)
 
 
+def _audit(options: Options) -> None:
+    """Check that the fact and the dimensions of a stored star or model match."""
+    spark = build_session(options.master)
+    if FACT_TABLE in ReleaseFolder(spark, options.output).current().tables:
+        _show(audit_model(dashboard.load_model(spark, options.output)))
+    else:
+        _show(audit_star(star_export.load_star(spark, options.output)))
+
+
 def _expired(options: Options) -> None:
     """Print the old releases of a job that no current table uses."""
     for path in ReleaseFolder(build_session(options.master), options.output).expired():
@@ -217,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--output", help="store the whole result in this folder")
 
+    audit = command("audit", _audit)
     expired = command("expired", _expired)
     command("list", _list)
 
@@ -232,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     for each in (setup, publish, model, pages, update, stream, query):
         each.add_argument("--data-dir", default=".", help="the folder of the Parquet input tables")
-    for each in (publish, model, pages, update, stream, expired):
+    for each in (publish, model, pages, update, stream, audit, expired):
         each.add_argument("--output", required=True, help="the folder of this job's releases")
     for each in (export, publish, query):
         each.add_argument("--format", choices=FORMAT_OPTIONS, default="csv")

@@ -66,10 +66,10 @@ def create_data_folder(
     layers: Sequence[DataFrame] = (),
     headers: Mapping[str, str] = SOURCE_HEADERS,
 ) -> None:
-    """Write the tables that the model, the pages and the queries on reports read.
+    """Write the tables that the model, the pages and the refreshes read.
 
-    ``layers`` are boundary tables; without any, no geography is imputed. Boundary and class tables
-    that the folder already has are kept. It must not have reports yet.
+    ``layers`` are boundary tables; without any, no geography is imputed. The change feed starts
+    empty. The folder must not have reports yet, and any other table that it has is kept.
     """
     reports_path = table_path(data_dir, "dumping_reports")
     if Location(spark, reports_path).exists():
@@ -83,6 +83,7 @@ def create_data_folder(
 
     tables = {
         "dumping_reports": _numbered_reports(exports),
+        "report_updates": table("report_updates"),
         "boundaries": reduce(lambda a, b: a.unionByName(b), layers, table("boundaries")),
         **{name: table(name, rows).coalesce(1) for name, rows in STARTER_CLASSES.items()},
     }

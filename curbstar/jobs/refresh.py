@@ -103,6 +103,9 @@ class CurrentRequests(Refresh):
 
     table = KeyedTable("fact", ("request_id",))
 
+    # A batch reads only these columns of the stored table.
+    _recalled = ("request_id", *CHANGE_ORDER, "origin")
+
     def read(self) -> DataFrame:
         current = self.table.read(self.folder.current())
         return current.withColumnRenamed("update_id", "last_update_id")
@@ -125,7 +128,7 @@ class CurrentRequests(Refresh):
     def _upsert(self, draft: Draft, updates: DataFrame) -> None:
         states = _identified(updates, *CHANGE_ORDER)
         incoming = stage(last_per_key(states, ["request_id"], CHANGE_ORDER))
-        stored = self.table.rows_matching(draft, incoming)
+        stored = self.table.rows_matching(draft, incoming).select(*self._recalled)
         was_exported = F.col(REPLACES)["origin"].isin("export", "updated")
         newer = stage(
             newer_states(incoming, stored, "request_id", CHANGE_ORDER).withColumn(
@@ -153,6 +156,7 @@ class MonthlyTotals(CurrentRequests):
     name = "monthly_totals"
     _by = ("zip_code", "month_start")
     _inputs = ("zip_code", "created_date", "status")
+    _recalled = CurrentRequests._recalled + _inputs
 
     def __init__(self, spark: SparkSession, folder: str, status_classes: DataFrame):
         super().__init__(spark, folder)

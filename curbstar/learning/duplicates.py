@@ -20,14 +20,12 @@ def duplicate_scores(facts: DataFrame, year: int, neighbourhood_ticks: int = 6)
     is reported all the time this means little, so the model also sees how busy the place has
     been. Only reports filed before the scored one are used, and none of their statuses.
     """
-    square = [F.floor(F.col(tick) / neighbourhood_ticks) for tick in ("lat_tick", "lon_tick")]
+    y, x = (F.floor(F.col(tick) / neighbourhood_ticks) for tick in ("lat_tick", "lon_tick"))
     reports = stage(
         filter_derived(facts, F.year("created_date") <= year).select(
             "row_no",
             "dump_type",
-            F.coalesce(F.concat(square[0], F.lit(","), square[1]), "address_key").alias(
-                "neighbourhood"
-            ),
+            F.coalesce(F.concat(y, F.lit(","), x), "location_key").alias("neighbourhood"),
             wall_clock_seconds(F.col("created_ts")).alias("second"),
             (F.year("created_date") == year).alias("is_scored"),
             (F.col("status_category") == "Duplicate").alias("is_duplicate"),

@@ -53,6 +53,16 @@ def test_commands_store_their_tables(spark, tmp_path, command, table, count):
     assert ReleaseFolder(spark, out).current().read(table).count() == count
 
 
+@pytest.mark.parametrize(("job", "table"), [("publish", "dim_intake"), ("model", "dim_geography")])
+def test_audit_recognises_either_model(spark, tmp_path, capsys, job, table):
+    data_dir, out = write_tables(tmp_path, dumping_reports=reports({})), str(tmp_path / "out")
+    assert main(["audit", "--output", out]) == 1
+    main([job, "--data-dir", data_dir, "--output", out])
+    capsys.readouterr()
+    assert main(["audit", "--output", out]) == 0
+    assert table in capsys.readouterr().out
+
+
 def test_stream_loads_what_has_landed_and_stops(spark, tmp_path):
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()

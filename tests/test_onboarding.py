@@ -9,6 +9,7 @@ from curbstar.jobs.onboarding import create_data_folder
 from curbstar.plans import inputs
 from curbstar.plans.measures.queries import category_measures
 from curbstar.plans.preparation.queries import impute_zip
+from curbstar.plans.refresh.queries import daily_refresh_upsert
 from tests.builders import box, csv_text, frame, source_fields
 from tests.comparing import column, rows
 
@@ -39,6 +40,7 @@ def test_imported_exports_and_maps_can_be_queried(spark, tmp_path, exports):
     assert ids == [f"22-{n:08d}" for n in (2, 1, 3)]
     assert column(impute_zip(spark, data_dir), "zip_code") == ["00401", "00401", "00009"]
     assert rows(category_measures(spark, data_dir), "bulk_requests") == [(None,), (1,)]
+    assert rows(daily_refresh_upsert(spark, data_dir), "origin") == [("export",)] * 3
 
 
 def test_existing_tables_are_never_overwritten(spark, tmp_path, exports):

@@ -78,6 +78,21 @@ def test_each_export_is_loaded_once(spark, inbox, output):
     assert (release.read("records").count(), release.read("quarantine").count()) == (2, 2)
 
 
+def test_a_running_loader_picks_up_new_files(spark, tmp_path, inbox, output):
+    loader = ExportLoader(spark, str(output))
+    assert loader.read().isEmpty()
+    query = loader.start(watch_exports(spark, str(inbox)), every="100 milliseconds")
+    try:
+        for name in ("a.csv", "b.csv"):
+            (tmp_path / name).write_text(csv_text([source_fields(1)]))
+            (tmp_path / name).rename(inbox / name)
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(loader.read(), "file_name", "loaded_records") == [("a.csv", 1), ("b.csv", 1)]
+
+
 def test_a_change_delivered_again_in_a_later_run_is_dropped(spark, output, deliver):
     zips = frame(spark, "boundaries", [polygon(1, "00009", box(-132, 40, -131, 41))])
     first, second = update(1, 1, zip_code=None), update(2, 400, request_id=None)
