@@ -47,6 +47,8 @@ def pending_batches(
 
     Yields each batch's updates and its number of rows per day.
     """
+    if batches < 1:
+        raise ValueError("at least one batch is needed")
     published = F.col("published_at")
     days = updates.groupBy(published.cast("date").cast("string")).count().collect()
     pending = sorted((day, rows) for day, rows in days if applied.get(day) != rows)

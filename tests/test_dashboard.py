@@ -11,8 +11,10 @@ from curbstar.models.slicers import slice_facts
 from curbstar.plans import inputs
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.imputation import impute_geography, impute_zip, index_layer
+from curbstar.quality.gates import GateFailure
 from curbstar.quality.relationships import audit_model
 from curbstar.reports import category, executive, geographic, temporal
+from curbstar.sources.releases import ReleaseFolder
 from curbstar.sources.scratch import stage
 from tests.comparing import assert_same_rows, column, plan_of, rows
 
@@ -83,3 +85,15 @@ def test_pages_built_from_totals_equal_pages_built_from_single_reports(tables, t
     assert len(pages) == 10
     for name in pages:
         assert_same_rows(release.read(name).collect(), functions[name](facts).collect())
+
+
+@pytest.mark.parametrize(
+    ("publish", "gate"), [(publish_model, "dim_dump_type_unique"), (publish_pages, "pages_agree")]
+)
+def test_a_label_that_is_listed_twice_stops_the_release(spark, tables, tmp_path, publish, gate):
+    reports, boundaries, class_tables = tables
+    materials = class_tables["material_classes"]
+    doubled = {**class_tables, "material_classes": materials.union(materials)}
+    with pytest.raises(GateFailure, match=gate):
+        publish(reports, boundaries, doubled, str(tmp_path))
+    assert ReleaseFolder(spark, str(tmp_path)).latest() is None
