@@ -15,6 +15,14 @@ BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 HOT_KEYS = 10_000
 
 
+def unused_name(frame: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with no column of ``frame``."""
+    taken = {name.lower() for name in frame.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def is_stored_within(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether ``table`` is read from files that take at most ``limit_bytes`` together."""
     size = stored_bytes(table)
@@ -28,7 +36,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti equi-join in which null keys match each other."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: unused_name(left, f"_right_{key}") for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
@@ -64,20 +72,21 @@ def _salted_lookup(
     over its tasks and no row of ``table`` has to be copied.
     """
     values = [name for name in table.columns if name not in keys]
+    hot, route = unused_name(facts, "_hot"), unused_name(facts, "_route")
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
     busiest = checkpoint(counts.orderBy(F.desc("_rows"), *keys).limit(hot_keys).drop("_rows"))
     listed = join_null_safe(table, F.broadcast(busiest), keys, "left_semi")
     hot_rows = checkpoint(
-        join_null_safe(busiest, listed, keys, "left").select(*keys, F.struct(values).alias("_hot"))
+        join_null_safe(busiest, listed, keys, "left").select(*keys, F.struct(values).alias(hot))
     )
 
-    is_hot = F.isnotnull("_hot")
+    is_hot = F.isnotnull(hot)
     typed_keys = [F.col(key).try_cast(table.schema[key].dataType) for key in keys]
     # A hash skips nulls, so without a salt a fact takes the same route as its row of the table.
     salted = join_null_safe(facts, F.broadcast(hot_rows), keys, "left").withColumn(
-        "_route", F.xxhash64(*typed_keys, F.when(is_hot, F.spark_partition_id()))
+        route, F.xxhash64(*typed_keys, F.when(is_hot, F.spark_partition_id()))
     )
-    routed = table.withColumn("_route", F.xxhash64(*keys))
-    served = {name: F.when(is_hot, F.col("_hot")[name]).otherwise(F.col(name)) for name in values}
-    joined = join_null_safe(salted, routed, ["_route", *keys], "left")
-    return joined.withColumns(served).drop("_hot", "_route")
+    routed = table.withColumn(route, F.xxhash64(*keys))
+    served = {name: F.when(is_hot, F.col(hot)[name]).otherwise(F.col(name)) for name in values}
+    joined = join_null_safe(salted, routed, [route, *keys], "left")
+    return joined.withColumns(served).drop(hot, route)

@@ -5,9 +5,11 @@ rather than scale, over views named after the input tables. It may use the commo
 ``steps`` folder as if they were views too.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 from string import Template
 
 # The three raw inputs share one cleaning step. Each has its source and its other columns here.
@@ -20,7 +22,7 @@ _KEYED_STEPS = {
 
 def plain_sql(query: Callable) -> str | None:
     """The complete statement for a query function; None if SQL cannot state its result."""
-    statement = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return with_steps(statement.read_text("utf-8")) if statement.is_file() else None
 
 
