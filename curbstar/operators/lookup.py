@@ -14,6 +14,9 @@ BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 # No key outside the busiest this many can hold more than a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 
+# A stream's keys cannot be counted beforehand, so each is spread over this many tasks.
+STREAM_SALTS = 16
+
 
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with no column of ``frame``."""
@@ -51,34 +54,43 @@ def lookup(
     """Add the columns of ``table``, which has one row per key, to every row of ``facts``.
 
     ``table`` is measured by the files it is read from, so stage a derived one first. A small
-    table is broadcast, and a large one is shuffled with the hot keys spread out. A stream, whose
-    keys cannot be counted beforehand, shuffles each micro-batch as it is. Null keys match.
+    table is broadcast, and a large one is shuffled with the hot keys spread out. Null keys match.
     """
     if stored_bytes(table) is None:
         table = stage(table)
     if is_stored_within(table, broadcast_limit):
         return join_null_safe(facts, F.broadcast(table), keys, "left")
     if facts.isStreaming:
-        return join_null_safe(facts, table, keys, "left")
+        return _salt_every_key(facts, table, keys)
     return _salted_lookup(facts, table, keys, hot_keys)
 
 
+def _salt_every_key(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salt = unused_name(facts, "_salt")
+    salted = facts.withColumn(salt, F.spark_partition_id() % STREAM_SALTS)
+    copies = table.withColumn(salt, F.explode(F.lit(list(range(STREAM_SALTS)))))
+    return join_null_safe(salted, copies, [salt, *keys], "left").drop(salt)
+
+
 def _salted_lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], hot_keys: int
 ) -> DataFrame:
     """Serve the busiest keys from a broadcast of just their rows, and the rest by a shuffle.
 
     Facts that are already served need no partner in the shuffle, so they are salted to scatter
-    over its tasks and no row of ``table`` has to be copied.
+    over its tasks and no row of ``table`` has to be copied. If those rows are too wide for the
+    broadcast limit, fewer keys are served that way.
     """
     values = [name for name in table.columns if name not in keys]
     hot, route = unused_name(facts, "_hot"), unused_name(facts, "_route")
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
     busiest = checkpoint(counts.orderBy(F.desc("_rows"), *keys).limit(hot_keys).drop("_rows"))
     listed = join_null_safe(table, F.broadcast(busiest), keys, "left_semi")
-    hot_rows = checkpoint(
+    hot_rows = stage(
         join_null_safe(busiest, listed, keys, "left").select(*keys, F.struct(values).alias(hot))
     )
+    if hot_keys > 1 and not is_stored_within(hot_rows):
+        return _salted_lookup(facts, table, keys, max(hot_keys // 8, 1))
 
     is_hot = F.isnotnull(hot)
     typed_keys = [F.col(key).try_cast(table.schema[key].dataType) for key in keys]

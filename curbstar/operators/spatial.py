@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstar.operators.lookup import BROADCAST_LIMIT_BYTES, lookup
+from curbstar.operators.filtering import filter_derived
+from curbstar.operators.lookup import BROADCAST_LIMIT_BYTES, is_stored_within, lookup
 from curbstar.sources.scratch import stage
 
 _CELL = ["_cell_row", "_cell_column"]
@@ -66,11 +67,15 @@ class ZoneIndex:
             }
         )
         containing = F.filter("_polygons", lambda polygon: _contains(polygon["rings"], x, y))
-        return (
-            lookup(celled, self.cells, _CELL, broadcast_limit)
-            .withColumn(name, F.coalesce(containing["zone_id"], F.array()))
-            .drop("_polygons", *_CELL)
-        )
+        if is_stored_within(self.cells, broadcast_limit):
+            joined = lookup(celled, self.cells, _CELL, broadcast_limit)
+        else:
+            # An index too large to broadcast is joined by a shuffle, which most rows can skip.
+            has_cell = F.isnotnull("_cell_row")
+            joined = lookup(filter_derived(celled, has_cell), self.cells, _CELL, broadcast_limit)
+            joined = joined.unionByName(filter_derived(celled, ~has_cell), allowMissingColumns=True)
+        zones = F.coalesce(containing["zone_id"], F.array())
+        return joined.withColumn(name, zones).drop("_polygons", *_CELL)
 
 
 def _cell(coordinate: Column, size: float) -> Column:
