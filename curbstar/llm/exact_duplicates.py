@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.llm import golomb
-from curbstar.llm.frames import BROADCAST_LIMIT_BYTES, Sieve
+from curbstar.llm.frames import BROADCAST_LIMIT_BYTES
 from curbstar.llm.words import without_whitespace
 from curbstar.operators.lookup import lookup
+from curbstar.operators.sieve import Sieve
 from curbstar.sources.scratch import stage
 
 # The share of unique texts that a fingerprint collision makes suspect.

@@ -1,60 +1,14 @@
-"""Ways to single out rows of a wide table without moving the rest of it."""
-
-from functools import reduce
-from operator import and_
+"""Joins and samples that move only the rows they need."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.operators.lookup import is_stored_within, lookup, unused_name
+from curbstar.operators.sieve import Sieve
 
 # Tables of hashes do not compress, so they are broadcast only up to this size of their files.
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 
-# A block takes 64 bytes, so a sieve never holds more than 32 MB of bits.
-MAX_SIEVE_BLOCKS = 2**19
-_KEYS_PER_BLOCK = 32
-_WORDS_PER_BLOCK = 8
-
-
-class Sieve:
-    """A blocked Bloom filter of bounded size over the single column of a stored table.
-
-    Every row with one of the keys is a hit, and so is about one other row in a thousand. Beyond
-    sixteen million keys that share rises, which costs time in the exact step that follows but
-    never changes its result.
-    """
-
-    def __init__(self, keys: DataFrame):
-        self._blocks = min(MAX_SIEVE_BLOCKS, keys.count() // _KEYS_PER_BLOCK + 1)
-        block, positions = self._address(F.col("key"))
-        one = F.lit(1).cast("long")
-        words = [F.bit_or(F.call_function("shiftleft", one, position)) for position in positions]
-        self._bits = keys.toDF("key").groupBy(block).agg(F.array(words))
-
-    def hits(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows that may have one of the keys."""
-        return self._sift(rows, key, "left_semi")
-
-    def misses(self, rows: DataFrame, key: Column) -> DataFrame:
-        """All other rows, which certainly have none."""
-        return self._sift(rows, key, "left_anti")
-
-    def _sift(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        number, words = unused_name(rows, "_block"), unused_name(rows, "_words")
-        block, positions = self._address(key)
-        are_set = [F.getbit(F.col(words)[index], bit) == 1 for index, bit in enumerate(positions)]
-        condition = reduce(and_, are_set, F.col(number) == block)
-        return rows.join(F.broadcast(self._bits.toDF(number, words)), condition, how)
-
-    def _address(self, key: Column) -> tuple[Column, list[Column]]:
-        bits = F.xxhash64(F.lit("bits"), key)
-        positions = [
-            F.shiftright(bits, 6 * word).bitwiseAND(63).cast("int")
-            for word in range(_WORDS_PER_BLOCK)
-        ]
-        return F.pmod(F.xxhash64(key), F.lit(self._blocks)), positions
-
 
 def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a stored table with one row per key. Rows without a partner are not shuffled."""

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.llm import hyperminhash
-from curbstar.llm.frames import BROADCAST_LIMIT_BYTES, Sieve, attach, match
+from curbstar.llm.frames import BROADCAST_LIMIT_BYTES, attach, match
 from curbstar.llm.words import slices
 from curbstar.operators.components import connected_components
 from curbstar.operators.lookup import lookup, unused_name
+from curbstar.operators.sieve import Sieve
 from curbstar.sources.scratch import stage
 
 # A task searches two blocks of about this many documents; fewer, if the documents are long.

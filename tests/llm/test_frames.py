@@ -1,4 +1,4 @@
-"""Singling out rows without moving the others."""
+"""Joins and samples that move only the rows they need."""
 
 from pyspark.sql import functions as F
 
@@ -7,20 +7,6 @@ from curbstar.sources.scratch import stage
 from tests.comparing import rows
 
 
-def test_a_sieve_passes_every_key_and_few_others(spark):
-    sieve = frames.Sieve(stage(spark.range(0, 100_000, 10)))
-    hits = sieve.hits(spark.range(100_000), F.col("id"))
-    assert hits.where("id % 10 = 0").count() == 10_000
-    assert hits.count() < 10_300
-    assert hits.count() + sieve.misses(spark.range(100_000), F.col("id")).count() == 100_000
-
-
-def test_a_full_sieve_still_passes_every_key(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_SIEVE_BLOCKS", 2)
-    keys = stage(spark.range(5_000).select(F.nullif("id", F.lit(7)).alias("id")))
-    assert frames.Sieve(keys).hits(keys, F.col("id")).count() == 5_000
-
-
 def test_attach_gives_the_same_rows_with_or_without_a_broadcast(spark, monkeypatch):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 1, F.col("id")).alias("key")
     facts = spark.range(300).select("id", key)
