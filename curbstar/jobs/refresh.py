@@ -29,6 +29,7 @@ from curbstar.operators.changes import (
     unseen_rows,
 )
 from curbstar.operators.filtering import filter_derived
+from curbstar.operators.lookup import join_null_safe
 from curbstar.operators.ranking import first_per_key, last_per_key
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.keying import with_keys
@@ -113,7 +114,8 @@ class CurrentRequests(Refresh):
         return current.withColumnRenamed("update_id", "last_update_id")
 
     def _write_start(self, draft: Draft, reports: DataFrame) -> None:
-        first = first_per_key(_identified(reports, "row_no"), ["request_id"], ["row_no"])
+        states = _identified(self._clean(reports), "row_no")
+        first = first_per_key(states, ["request_id"], ["row_no"])
         fact = first.drop("row_no").withColumns(
             {
                 "updated_at": F.lit(None).cast("timestamp_ntz"),
@@ -121,14 +123,18 @@ class CurrentRequests(Refresh):
                 "origin": F.lit("export"),
             }
         )
-        draft.write_all({self.table.name: fact, "quarantined_reports": _unidentified(reports)})
+        writes = {
+            "fact": partial(self.table.replace, draft, stage(fact)),
+            "quarantine": partial(draft.write, "quarantined_reports", _unidentified(reports)),
+        }
+        run_together(draft.spark, writes)
 
     def _merge(self, draft: Draft, updates: DataFrame) -> None:
         steps = {"upsert": self._upsert, "quarantine": self._quarantine}
         run_together(draft.spark, {name: partial(steps[name], draft, updates) for name in steps})
 
     def _upsert(self, draft: Draft, updates: DataFrame) -> None:
-        states = _identified(updates, *CHANGE_ORDER)
+        states = _identified(self._clean(updates), *CHANGE_ORDER)
         incoming = stage(last_per_key(states, ["request_id"], CHANGE_ORDER))
         stored = self.table.rows_matching(draft, incoming).select(*self._recalled)
         was_exported = F.col(REPLACES)["origin"].isin("export", "updated")
@@ -141,6 +147,9 @@ class CurrentRequests(Refresh):
         GateResults({"fact_grain": surplus_rows(rewritten, ["request_id"])}).enforce()
         self._follow(draft, newer)
 
+    def _clean(self, raw: DataFrame) -> DataFrame:
+        return clean_reports(raw)
+
     def _follow(self, draft: Draft, newer: DataFrame) -> None:
         """Lets a subclass update, in the same release, tables that derive from the fact."""
 
@@ -191,14 +200,15 @@ class Locations(Refresh):
     A new place is described by its first published update, so apply batches in that order.
     """
 
-    name = "dim_location"
+    table = KeyedTable("dim_location", ("location_key",))
 
     def read(self) -> DataFrame:
-        return self.folder.current().read(self.name)
+        return self.table.read(self.folder.current())
 
     def _write_start(self, draft: Draft, reports: DataFrame) -> None:
         places = location_dimension(with_keys(clean_reports(reports)))
-        draft.write(self.name, places.withColumn("added_by_update", F.lit(None).cast("long")))
+        places = places.withColumn("added_by_update", F.lit(None).cast("long"))
+        self.table.replace(draft, stage(places))
 
     def _merge(self, draft: Draft, updates: DataFrame) -> None:
         order = ["published_at", "update_id"]
@@ -206,8 +216,10 @@ class Locations(Refresh):
         offered = first_per_key(sightings, ["location_key"], order).select(
             *LOCATION_COLUMNS, F.col("update_id").alias("added_by_update")
         )
-        stored = draft.read(self.name)
-        draft.append(self.name, unseen_rows(stage(offered), stored, ["location_key"]))
+        offered = stage(offered)
+        known = self.table.rows_matching(draft, offered).select(*self.table.keys)
+        unseen = join_null_safe(offered, known, self.table.keys, "left_anti")
+        self.table.replace(draft, stage(unseen))
 
 
 class KeyedDimension(Refresh):
@@ -225,31 +237,43 @@ class KeyedDimension(Refresh):
         area: ServiceArea = ServiceArea(),
     ):
         super().__init__(spark, folder)
-        self.dimension = dimension
-        self._build = partial(build_dimension, dimension, class_tables=class_tables, area=area)
+        self.dimension, self.class_tables, self.area = dimension, class_tables, area
 
     def read(self) -> DataFrame:
         return self.folder.current().read(self.dimension.name)
 
     def _write_start(self, draft: Draft, reports: DataFrame) -> None:
-        members, key = self._build(self._members(reports)), F.col(self.dimension.key)
-        draft.write(self.dimension.name, members.withColumn("key_before", key))
+        members = build_dimension(self.dimension, _named(reports), self.class_tables, self.area)
+        members = members.withColumn("key_before", F.col(self.dimension.key))
+        draft.write(self.dimension.name, members)
 
     def _merge(self, draft: Draft, updates: DataFrame) -> None:
-        stored, key = draft.read(self.dimension.name), self.dimension.key
-        unseen = unseen_rows(stage(self._members(updates)), stored, self.dimension.natural_key)
-        added = self._build(unseen).withColumns(
-            {key: F.col(key) + stored.count(), "key_before": F.lit(None).cast("long")}
-        )
-        draft.append(self.dimension.name, added)
+        extend_dimension(draft, self.dimension, _named(updates), self.class_tables, self.area)
+
+
+def extend_dimension(
+    draft: Draft,
+    dimension: Dimension,
+    facts: DataFrame,
+    class_tables: Mapping[str, DataFrame] | None,
+    area: ServiceArea,
+) -> None:
+    """Append the members of ``facts`` that a stored dimension lacks, under the next free keys."""
+    stored, key = draft.read(dimension.name), dimension.key
+    members = stage(facts.select(*dimension.natural_key).distinct())
+    unseen = stage(unseen_rows(members, stored, dimension.natural_key))
+    if not unseen.isEmpty():
+        added = build_dimension(dimension, unseen, class_tables, area)
+        added = added.withColumn(key, F.col(key) + stored.count())
+        draft.append(dimension.name, stored.limit(0).unionByName(added, allowMissingColumns=True))
+
 
-    def _members(self, raw: DataFrame) -> DataFrame:
-        named = clean_reports(raw).withColumnsRenamed(MODEL_NAMES)
-        return named.select(*self.dimension.natural_key).distinct()
+def _named(raw: DataFrame) -> DataFrame:
+    return clean_reports(raw).withColumnsRenamed(MODEL_NAMES)
 
 
-def _identified(raw: DataFrame, *order: str) -> DataFrame:
-    facts = with_keys(clean_reports(raw)).select(*FACT_COLUMNS, *order)
+def _identified(cleaned: DataFrame, *order: str) -> DataFrame:
+    facts = with_keys(cleaned).select(*FACT_COLUMNS, *order)
     return filter_derived(facts, F.isnotnull("request_id"))
 
 

@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system Spark can read."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,12 +43,27 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths at any depth below the folder whose last name matches a glob ``pattern``."""
+
+        def matches(glob: str) -> Sequence:
+            return self._fs.globStatus((self / glob)._path) or []
+
+        found, above = [], ""
+        while matches(f"{above}*"):
+            found += [status.getPath().toString() for status in matches(above + pattern)]
+            above += "*/"
+        return [path.removeprefix(f"{self}/") for path in found]
+
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -59,14 +75,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a new file that readers see either whole or not at all."""
-        unfinished = Location(self._spark, f"{self}.unfinished")
-        stream = self._fs.create(unfinished._path, False)
+    def write_text(self, text: str) -> None:
+        """Write the file in place; a reader may catch it half written."""
+        stream = self._fs.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a new file that readers see either whole or not at all."""
+        unfinished = Location(self._spark, f"{self}.unfinished")
+        unfinished.write_text(text)
         unfinished.move_to(self)
 
     def move_to(self, target: "Location") -> None:
@@ -74,6 +94,10 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete with all contents. Only for what the caller has made in the same run."""
+        self._fs.delete(self._path, True)
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder, removed when the Spark application ends if not before."""
@@ -86,5 +110,5 @@ class TemporaryFolder(Location):
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

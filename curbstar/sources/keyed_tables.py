@@ -1,61 +1,100 @@
-"""Stored tables whose rows are replaced by key, at a cost that follows the size of the change."""
+"""Stored tables whose rows are replaced by key, without shuffling or rewriting all the others."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from curbstar.operators.lookup import broadcast_if_small, join_null_safe
+from curbstar.operators.lookup import broadcast_if_small
+from curbstar.sources.buckets import KEY, bucket_of
+from curbstar.sources.filesystem import stored_bytes
 from curbstar.sources.releases import Draft, Release
+from curbstar.sources.scratch import stage
+
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A large, settled table and a small table of recent rows that overrule it key by key.
+    """A stack of layers, in which the newest one that has a key holds all its current rows.
 
-    A change rewrites only the recent rows. Once they exceed ``fold_at`` of the settled table's
-    size, the next change folds the two into one.
+    A change is written as a new layer. It absorbs the layer below only while it has more than
+    ``fold_at`` of that layer's size, so layers shrink geometrically: there are few of them, and a
+    row is rewritten a logarithmic number of times in its life. Each layer is stored in hash buckets
+    of about ``bucket_bytes``. A batch reads only the buckets of its keys, and goes to them.
     """
 
     name: str
     keys: tuple[str, ...]
     fold_at: float = 0.25
-
-    @property
-    def recent(self) -> str:
-        return f"{self.name}_recent"
+    bucket_bytes: int = 128 * 1024 * 1024
 
     def read(self, release: Release) -> DataFrame:
         """The table's current rows."""
-        return reduce(self._overrule, self._parts(release))
+        layers = [release.read(name) for name in self._layers(release) or [self.name]]
+        return _overlay(layers).drop(KEY)
 
     def rows_matching(self, release: Release, staged: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``staged``; none before the first write."""
-        if self.name not in release.tables:
+        layers = {name: release.tables[name].buckets for name in self._layers(release)}
+        if not layers:
             return staged.limit(0)
-        parts = [self._filter(part, staged, "left_semi") for part in self._parts(release)]
-        return reduce(self._overrule, parts)
+        probe = self._keyed(staged).select(KEY)
+        touched = _buckets_of(probe, max(layers.values()))
+        parts = [
+            release.read(name)
+            .where(F.col(_BUCKET).isin({bucket % buckets for bucket in touched}))
+            .join(broadcast_if_small(probe), KEY, "left_semi")
+            .withColumn("_layer", F.lit(level))
+            for level, (name, buckets) in enumerate(layers.items())
+        ]
+        newest = F.max("_layer").over(Window.partitionBy(*self.keys))
+        found = _union(parts).withColumn("_is_current", F.col("_layer") == newest)
+        return found.where("_is_current").drop(KEY, _BUCKET, "_layer", "_is_current")
 
     def replace(self, draft: Draft, staged: DataFrame) -> DataFrame:
-        """Make ``staged`` the only rows of its keys, and return the part that was rewritten."""
-        if self.name not in draft.tables:
-            target, rows = self.name, staged
-        elif self.recent not in draft.tables:
-            target, rows = self.recent, staged
-        elif draft.size(self.recent) <= self.fold_at * draft.size(self.name):
-            target, rows = self.recent, self._overrule(draft.read(self.recent), staged)
-        else:
-            target, rows = self.name, self._overrule(self.read(draft), staged)
-            del draft.tables[self.recent]
-        draft.write(target, rows)
-        return draft.read(target)
-
-    def _parts(self, release: Release) -> list[DataFrame]:
-        recent = [release.read(self.recent)] if self.recent in release.tables else []
-        return [release.read(self.name), *recent]
-
-    def _overrule(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return self._filter(older, newer, "left_anti").unionByName(newer)
-
-    def _filter(self, rows: DataFrame, by: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(rows, broadcast_if_small(by.select(*self.keys)), self.keys, how)
+        """Make ``staged`` the only rows of its keys, and return the layer that was written."""
+        staged = stage(staged) if stored_bytes(staged) is None else staged
+        names, size, folded = self._layers(draft), stored_bytes(staged), [self._keyed(staged)]
+        while names and size > self.fold_at * (below := draft.size(names[-1])):
+            size += below
+            folded.insert(0, draft.read(names[-1]))
+            del draft.tables[names.pop()]
+        # Powers of two, so that a key's bucket in a large layer tells its bucket in a small one.
+        buckets = 2 ** math.ceil(math.log2(max(size / self.bucket_bytes, 1)))
+        name = self._layer_name(len(names))
+        draft.write_buckets(name, _overlay(folded).withColumn(_BUCKET, bucket_of(buckets)), buckets)
+        return draft.read(name).drop(KEY, _BUCKET)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """One struct, in which nulls match each other, serves as the key of buckets and joins."""
+        return rows.withColumn(KEY, F.struct(*self.keys))
+
+    def _layers(self, release: Release) -> list[str]:
+        return list(takewhile(release.tables.__contains__, map(self._layer_name, count())))
+
+    def _layer_name(self, level: int) -> str:
+        return f"{self.name}_delta_{level}" if level else self.name
+
+
+def _buckets_of(keys: DataFrame, buckets: int) -> list[int]:
+    if buckets == 1:
+        return [0]
+    return [bucket for (bucket,) in keys.select(bucket_of(buckets)).distinct().collect()]
+
+
+def _overlay(layers: list[DataFrame]) -> DataFrame:
+    """The rows of layers, given oldest first, whose key no newer layer has."""
+    parts = []
+    for level, layer in enumerate(layers):
+        if newer := [above.select(KEY) for above in layers[level + 1 :]]:
+            layer = layer.join(broadcast_if_small(_union(newer)), KEY, "left_anti")
+        parts.append(layer.drop(_BUCKET))
+    return _union(parts)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda earlier, later: earlier.unionByName(later), parts)

@@ -7,23 +7,30 @@ for them, and a finished run replaces the earlier tables without deleting a file
     exports/release-000001/fact/part-00000-....csv
     exports/release-000001/_manifest.json
 
+A small pointer file names the newest number, so finding it costs the same after years of runs. It
+is only a hint: if it is behind, ahead, damaged or gone, the right release is still found.
+
 One job writes to a folder at a time.
 """
 
 import json
 import re
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbstar.concurrency import run_together
+from curbstar.sources.buckets import read_buckets, write_buckets
 from curbstar.sources.filesystem import Location
 
 MANIFEST = "_manifest.json"
+POINTER = "_newest"
 _RELEASE_NAME = re.compile(r"release-(\d+)")
 
 # Keeps a table that is appended to for years cheap to open.
@@ -42,6 +49,8 @@ FORMAT_OPTIONS = {
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
         "enforceSchema": "false",
         "mode": "FAILFAST",
+        # A part whose records may span lines is read by one task, so it must not grow without end.
+        "maxRecordsPerFile": "1000000",
     },
 }
 
@@ -52,11 +61,12 @@ class IncompleteRelease(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """How to read a table: its format, its schema and its folders below the root."""
+    """How to read a table: its format, schema, folders below the root and hash buckets, if any."""
 
     file_format: str
     schema: dict
     folders: list[str]
+    buckets: int | None = None
 
 
 @dataclass
@@ -67,7 +77,7 @@ class Release:
     root: Location
     name: str
     tables: dict[str, StoredTable] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
+    progress: dict[str, int | str] = field(default_factory=dict)
 
     @property
     def path(self) -> str:
@@ -87,13 +97,18 @@ class Release:
         """The bytes that a table's files take."""
         return sum((self.root / folder).size() for folder in self.tables[name].folders)
 
+    def releases_used(self) -> set[str]:
+        """The names of this release and of the earlier ones that hold parts of its tables."""
+        folders = (folder for table in self.tables.values() for folder in table.folders)
+        return {self.name, *(folder.split("/")[0] for folder in folders)}
+
     def _load(self, table: StoredTable) -> DataFrame:
-        return self.spark.read.load(
-            [f"{self.root}/{folder}" for folder in table.folders],
-            format=table.file_format,
-            schema=StructType.fromJson(table.schema),
-            **FORMAT_OPTIONS[table.file_format],
-        )
+        paths = [f"{self.root}/{folder}" for folder in table.folders]
+        schema = StructType.fromJson(table.schema)
+        if table.buckets:
+            return read_buckets(self.spark, *paths, schema, table.buckets)
+        options = FORMAT_OPTIONS[table.file_format]
+        return self.spark.read.load(paths, table.file_format, schema, **options)
 
 
 class Draft(Release):
@@ -109,6 +124,12 @@ class Draft(Release):
         """Make ``frame`` the whole content of a table."""
         self.tables[name] = self._save(name, frame, file_format, partition_by)
 
+    def write_buckets(self, name: str, frame: DataFrame, buckets: int) -> None:
+        """As :meth:`write`, in the layout of :mod:`curbstar.sources.buckets`."""
+        write_buckets(frame, f"{self.path}/{name}", buckets)
+        folders = [f"{self.name}/{name}"]
+        self.tables[name] = StoredTable("parquet", frame.schema.jsonValue(), folders, buckets)
+
     def write_all(self, frames: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Write independent tables at the same time."""
         writes = {name: partial(self.write, name, frames[name], file_format) for name in frames}
@@ -140,15 +161,23 @@ class Draft(Release):
 
 
 class ReleaseFolder:
-    """The folder that holds a job's successive releases."""
+    """The folder that holds a job's successive releases.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``keep``, a release that this very object published is removed once the last ``keep``
+    releases do without it. Those of earlier runs are never removed; see :meth:`expired`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("at least the current release must be kept")
         self.spark = spark
         self.root = Location(spark, path)
+        self._own: set[str] = set()
+        self._recently_used: deque[set[str]] = deque(maxlen=keep)
 
     def latest(self) -> Release | None:
         """The newest finished release, if there is one."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in range(self._highest_number(), 0, -1):
             name = _release_name(number)
             manifest = self.root / f"{name}/{MANIFEST}"
             if manifest.exists():
@@ -164,7 +193,7 @@ class ReleaseFolder:
             raise IncompleteRelease(f"{self.root} holds no finished release")
         return release
 
-    def progress(self) -> dict[str, int]:
+    def progress(self) -> dict[str, int | str]:
         """The input markers of the published tables, from which a stopped job resumes."""
         release = self.latest()
         return {} if release is None else release.progress
@@ -172,7 +201,7 @@ class ReleaseFolder:
     def expired(self) -> list[str]:
         """Older release folders that the current tables do not use, for a retention job."""
         release = self.current()
-        used = {path.split("/")[0] for table in release.tables.values() for path in table.folders}
+        used = release.releases_used()
         names = [_release_name(number) for number in sorted(self._numbers())]
         older = names[: names.index(release.name)]
         return [f"{self.root}/{name}" for name in older if name not in used]
@@ -180,16 +209,20 @@ class ReleaseFolder:
     @contextmanager
     def publish(self) -> Iterator[Draft]:
         """Draft a release from nothing; it goes live if the block ends without an error."""
-        draft = Draft(self.spark, self.root, _release_name(max(self._numbers(), default=0) + 1))
+        number = self._highest_number() + 1
+        draft = Draft(self.spark, self.root, _release_name(number))
         yield draft
         content = {
             "tables": {name: asdict(draft.tables[name]) for name in sorted(draft.tables)},
             "progress": draft.progress,
         }
+        (self.root / POINTER).write_text(str(number))
         (self.root / f"{draft.name}/{MANIFEST}").create_text(json.dumps(content, indent=1))
+        if self._recently_used.maxlen:
+            self._retire_own_releases(draft)
 
     @contextmanager
-    def amend(self, progress: Mapping[str, int]) -> Iterator[Draft]:
+    def amend(self, progress: Mapping[str, int | str]) -> Iterator[Draft]:
         """Draft a release from the current tables; its changes and ``progress`` go live as one."""
         previous = self.latest()
         with self.publish() as draft:
@@ -198,6 +231,29 @@ class ReleaseFolder:
             draft.progress.update(progress)
             yield draft
 
+    def _retire_own_releases(self, published: Release) -> None:
+        self._own.add(published.name)
+        self._recently_used.append(published.releases_used())
+        for name in self._own.difference(*self._recently_used):
+            (self.root / name).remove()
+            self._own.remove(name)
+
+    def _highest_number(self) -> int:
+        """The number of the last release that was begun, finished or not."""
+        number = self._pointer()
+        if not (self.root / _release_name(number)).exists():
+            return max(self._numbers(), default=0)
+        while (self.root / _release_name(number + 1)).exists():
+            number += 1
+        return number
+
+    def _pointer(self) -> int:
+        pointer = self.root / POINTER
+        try:
+            return int(pointer.read_text()) if pointer.exists() else 0
+        except (Py4JJavaError, ValueError):
+            return 0
+
     def _numbers(self) -> list[int]:
         matches = map(_RELEASE_NAME.fullmatch, self.root.names())
         return [int(match[1]) for match in matches if match]

@@ -17,14 +17,15 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which goes
+    when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        folder = tempfile.mkdtemp(prefix="curbstar-")
+        folder = str(TemporaryFolder(spark, f"file:{tempfile.gettempdir()}"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -52,8 +53,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into Parquet. Later reads prune columns and know its real size."""
-    path = f"{scratch_folder(frame.sparkSession)}/table"
+def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``frame`` once into Parquet. Later reads prune columns and know its real size.
+
+    Give a new ``path`` if the result has to outlive the current :func:`scratch_scope`.
+    """
+    path = path or f"{scratch_folder(frame.sparkSession)}/table"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

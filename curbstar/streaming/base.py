@@ -1,5 +1,6 @@
 """Exactly-once delivery from a stream into a set of tables."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +10,30 @@ from curbstar.sources.releases import Draft, ReleaseFolder
 from curbstar.sources.scratch import scratch_scope
 
 _LAST_BATCH = "micro_batch"
+_STREAM = "stream_id"
+_CHECKPOINT = "_checkpoint"
+
+
+class CheckpointMismatch(RuntimeError):
+    """Spark's checkpoint and the published tables do not stem from the same history."""
 
 
 class StreamJob(ABC):
     """A stream whose micro-batches each become one release of the tables in ``folder``.
 
-    A release records its batch number. If the job stops after publishing but before Spark has
-    noted the batch as done, the repeated batch is recognised and changes nothing. Spark's own
-    checkpoint lies in the same folder, so the two are kept or lost together.
+    A release records the stream's id and its batch number. If the job stops after publishing but
+    before Spark has noted the batch as done, the repeated batch is recognised and changes nothing.
+    Spark's own checkpoint lies in the same folder. If either is reset or restored without the
+    other, the job stops with :class:`CheckpointMismatch` rather than lose or repeat rows.
+
+    With ``keep``, the job removes the releases of its own run that the last ``keep`` do without.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
         self.spark = spark
-        self.folder = ReleaseFolder(spark, folder)
+        self.folder = ReleaseFolder(spark, folder, keep)
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``source`` at an interval such as ``"1 minute"``, or just catch up with it."""
@@ -31,7 +41,7 @@ class StreamJob(ABC):
         return (
             self._prepare(source)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", str(self.folder.root / "_checkpoint"))
+            .option("checkpointLocation", str(self.folder.root / _CHECKPOINT))
             .foreachBatch(self.commit)
             .trigger(**trigger)
             .start()
@@ -47,11 +57,19 @@ class StreamJob(ABC):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Publish a micro-batch unless it has been published already."""
-        if batch_id <= self.folder.progress().get(_LAST_BATCH, -1):
+        stream = json.loads((self.folder.root / f"{_CHECKPOINT}/metadata").read_text())["id"]
+        progress = self.folder.progress()
+        published, last = progress.get(_STREAM, stream), progress.get(_LAST_BATCH, -1)
+        if published != stream or batch_id not in (last, last + 1):
+            raise CheckpointMismatch(
+                f"{self.folder.root} ends with batch {last} of stream {published},"
+                f" but its checkpoint offers batch {batch_id} of stream {stream}"
+            )
+        if batch_id == last:
             # The stream's state only advances when its output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(), self.folder.amend({_LAST_BATCH: batch_id}) as draft:
+        with scratch_scope(), self.folder.amend({_STREAM: stream, _LAST_BATCH: batch_id}) as draft:
             self._merge(draft, batch)
 
     @abstractmethod

@@ -34,8 +34,10 @@ class CleanUpdates(StreamJob):
     remembers them instead, and copies within a batch are combined before they are shuffled.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, boundaries: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, boundaries: DataFrame, keep: int | None = None
+    ):
+        super().__init__(spark, folder, keep)
         self.zips = index_layer(boundaries, "zip")
 
     def read(self) -> DataFrame:
@@ -63,8 +65,10 @@ class OpenBacklog(StreamJob):
 
     states = KeyedTable("request_states", ("request_id",))
 
-    def __init__(self, spark: SparkSession, folder: str, status_classes: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, status_classes: DataFrame, keep: int | None = None
+    ):
+        super().__init__(spark, folder, keep)
         self.status_classes = status_classes
 
     def read(self) -> DataFrame:

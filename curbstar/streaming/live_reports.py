@@ -25,8 +25,10 @@ class DailyZipCounts(StreamJob):
     output_mode = "update"
     counts = KeyedTable("daily_zip_counts", ("created_date", "zip_code"))
 
-    def __init__(self, spark: SparkSession, folder: str, material_classes: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, material_classes: DataFrame, keep: int | None = None
+    ):
+        super().__init__(spark, folder, keep)
         self.material_classes = material_classes
 
     def read(self) -> DataFrame:
@@ -50,8 +52,14 @@ class LocationEpisodes(StreamJob):
 
     episodes = KeyedTable("episodes", ("location_key",))
 
-    def __init__(self, spark: SparkSession, folder: str, gap_hours: int = EPISODE_GAP_HOURS):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap_hours: int = EPISODE_GAP_HOURS,
+        keep: int | None = None,
+    ):
+        super().__init__(spark, folder, keep)
         self.gap_hours = gap_hours
 
     def read(self) -> DataFrame:

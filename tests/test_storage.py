@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from curbstar.concurrency import run_together
-from curbstar.sources.filesystem import Location
+from curbstar.sources.filesystem import Location, stored_bytes
 from curbstar.sources.keyed_tables import KeyedTable
-from curbstar.sources.releases import IncompleteRelease, ReleaseFolder, publish_table
+from curbstar.sources.releases import POINTER, IncompleteRelease, ReleaseFolder, publish_table
 from curbstar.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from curbstar.sources.tables import small_frame
 from tests.comparing import assert_same_rows, rows
@@ -51,6 +51,49 @@ def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
     assert rows(folder.current().read("log")) == rows(spark.range(7))
 
 
+def test_a_commit_does_not_list_ten_thousand_earlier_releases(spark, tmp_path, monkeypatch):
+    for number in range(1, 10_001):
+        (tmp_path / f"release-{number:06d}").mkdir()
+    publish_table(spark.range(1), str(tmp_path), "kept")
+    monkeypatch.delattr(Location, "names")
+    folder = ReleaseFolder(spark, str(tmp_path))
+    with folder.amend({"batch": 1}):
+        assert folder.progress() == {}
+    assert (folder.current().name, folder.progress()) == ("release-010002", {"batch": 1})
+
+
+@pytest.mark.parametrize("pointer", ["1", "4", "", "torn"])
+def test_a_stop_between_pointer_and_manifest_loses_no_release(spark, tmp_path, pointer):
+    folder = ReleaseFolder(spark, str(tmp_path))
+    for number in (1, 2, 3):
+        with folder.amend({"batch": number}):
+            pass
+    (tmp_path / "release-000004").mkdir()
+    (folder.root / POINTER).write_text(pointer)
+    assert folder.progress() == {"batch": 3}
+    with folder.amend({"batch": 4}):
+        pass
+    assert folder.current().name == "release-000005"
+
+
+def test_retention_removes_only_unused_releases_of_the_same_run(spark, tmp_path):
+    publish_table(spark.range(1), str(tmp_path), "total")
+    folder = ReleaseFolder(spark, str(tmp_path), keep=2)
+    for name in ("settled", "total", "total", "total", "total"):
+        with folder.amend({}) as draft:
+            draft.write(name, spark.range(1))
+    assert sorted(int(path.name[-1]) for path in tmp_path.glob("release-*")) == [1, 2, 5, 6]
+    assert rows(folder.current().read("settled")) == [(0,)]
+
+
+def test_only_tables_read_from_files_have_a_stored_size(spark, tmp_path):
+    spark.range(1_000).write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    on_disk = sum(file.stat().st_size for file in tmp_path.glob("table/*.parquet"))
+    assert stored_bytes(table.where("id > 3")) == on_disk
+    assert stored_bytes(table.union(spark.range(1))) is None
+
+
 def test_publishing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for _ in range(2):
