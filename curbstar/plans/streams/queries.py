@@ -7,15 +7,15 @@ from curbstar.sources.replay import land_exports, replay_table
 from curbstar.sources.scratch import scratch_folder
 from curbstar.sources.tables import read_table
 from curbstar.streaming.change_feed import CleanUpdates, OpenBacklog
-from curbstar.streaming.export_files import ExportLoader, watch_exports
+from curbstar.streaming.export_files import ExportLoader
 from curbstar.streaming.live_reports import DailyZipCounts, LocationEpisodes
 
 
 def stream_export_files(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """The load log after the exports have landed in waves, the loader restarting for each."""
-    inbox, loader = scratch_folder(spark), ExportLoader(spark, scratch_folder(spark))
-    for _ in land_exports(read_table(spark, data_dir, "export_lines"), inbox, waves):
-        loader.catch_up(watch_exports(spark, inbox))
+    loader = ExportLoader(spark, scratch_folder(spark), inbox=scratch_folder(spark))
+    for _ in land_exports(read_table(spark, data_dir, "export_lines"), loader.inbox, waves):
+        loader.catch_up(loader.watch())
     return loader.read().drop("missing_required")
 
 

@@ -5,9 +5,11 @@ So exports are scanned as text, which keeps large files splittable, and every li
 the header of its own file.
 
 An export is one file, or a folder ``file_name=<name>`` whose parts, in name order, form one.
-Exports that have the same name in different folders go by their full paths.
+Exports that have the same name in different folders go by their full paths. Spark cannot open a
+file whose name starts with ``_`` or ``.`` or ends in ``._COPYING_``; such files count as refused.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -19,7 +21,7 @@ from curbstar.functions.codegen import compiled_apart
 from curbstar.functions.ratios import or_zero
 from curbstar.functions.text import without_null_tokens
 from curbstar.operators.filtering import derived_once
-from curbstar.operators.lookup import broadcast_if_small, lookup
+from curbstar.operators.lookup import lookup
 from curbstar.schema import (
     OPTIONAL_FIELDS,
     REQUIRED_FIELDS,
@@ -27,10 +29,22 @@ from curbstar.schema import (
     SOURCE_HEADERS,
     MissingColumns,
 )
+from curbstar.sources.filesystem import Location
 from curbstar.sources.scratch import stage
+from curbstar.sources.tables import small_frame
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# An optional table in an export folder that gives the ``real_name`` for an export's ``name``.
+REAL_NAMES = "_real_names"
+
+# What the file report says that a hidden file is missing.
+VISIBLE_NAME = "a visible name"
+_HIDDEN_NAME = re.compile(r"_[^=]*|\..*(?<!\.crc)|.*\._COPYING_")
+
+# Hidden entries that tools leave behind and that hold no records.
+_BOOKKEEPING = {"_SUCCESS", "_spark_metadata", ".DS_Store", REAL_NAMES}
+
 # One field and the comma after it. Possessive loops keep long fields off the regex stack.
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 _BYTE_ORDER_MARK = "\ufeff"
@@ -56,11 +70,12 @@ class ParsedExports:
     """What became of a set of export files.
 
     ``lines`` has every data line under its ``file_name`` and ``record_no``. ``files`` has one row
-    per file, as :func:`check_headers` returns it.
+    per file, as :func:`check_headers` returns it; the ``hidden`` ones have no number of lines.
     """
 
     lines: DataFrame
     files: DataFrame
+    hidden: Sequence[str] = ()
 
     @property
     def records(self) -> DataFrame:
@@ -86,7 +101,16 @@ def read_exports(
     spark: SparkSession, path: str, headers: Mapping[str, str] = SOURCE_HEADERS
 ) -> ParsedExports:
     """Read an export file or a folder of them. ``headers`` maps each field to its CSV header."""
-    return parse_exports(locate_lines(spark.read.options(**TEXT_OPTIONS).text(path)), headers)
+    return parse_exports(locate_lines(spark.read.options(**TEXT_OPTIONS).text(path)), path, headers)
+
+
+def hidden_exports(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders at ``path`` that a scan passes over because of their names."""
+    location = Location(spark, path)
+    is_file = location.is_file()
+    found = [str(location).rpartition("/")[2]] if is_file else location.find("{_*,.*,*._COPYING_}")
+    wanted = [name for name in found if _BOOKKEEPING.isdisjoint(name.split("/"))]
+    return [name for name in wanted if _HIDDEN_NAME.fullmatch(name.rpartition("/")[2])]
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -101,8 +125,10 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_exports(lines: DataFrame, headers: Mapping[str, str] = SOURCE_HEADERS) -> ParsedExports:
-    """Split located lines, still in scan order, into records and rejects.
+def parse_exports(
+    lines: DataFrame, path: str, headers: Mapping[str, str] = SOURCE_HEADERS
+) -> ParsedExports:
+    """Split lines located under ``path``, still in scan order, into records and rejects.
 
     Lines are counted within their chunk during the scan. Only one summary row per chunk is
     shuffled to find headers and record numbers, so no file has to pass through a single task.
@@ -110,7 +136,7 @@ def parse_exports(lines: DataFrame, headers: Mapping[str, str] = SOURCE_HEADERS)
     # The id advances only when it is evaluated, so empty lines leave no gaps in the count.
     counter = F.when(F.col("line_text") != "", F.monotonically_increasing_id())
     counted = stage(lines.withColumn("counter", counter))
-    chunks = stage(_describe_chunks(counted, headers))
+    chunks = stage(_describe_chunks(counted, path, headers))
     layouts = chunks.select(*_CHUNK, "file_name", "accepted", "positions", "width", "counter_base")
 
     text = F.col("line_text")
@@ -132,7 +158,11 @@ def parse_exports(lines: DataFrame, headers: Mapping[str, str] = SOURCE_HEADERS)
         .withColumns(_without_null_tokens())
         .select("file_name", "record_no", *SOURCE_FIELDS, "reason", "line_text")
     )
-    return ParsedExports(judged, files=chunks.where("is_first_chunk").select(_FILE_REPORT))
+    files = chunks.where("is_first_chunk").select(_FILE_REPORT)
+    if hidden := hidden_exports(lines.sparkSession, path):
+        rows = [(name, False, VISIBLE_NAME, "", "", None) for name in hidden]
+        files = files.union(small_frame(lines.sparkSession, rows, files.schema.toDDL()))
+    return ParsedExports(judged, files, hidden)
 
 
 def check_headers(
@@ -151,25 +181,22 @@ def check_headers(
     return _with_layout(files, headers).select(_FILE_REPORT)
 
 
-def _describe_chunks(counted: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def _describe_chunks(counted: DataFrame, path: str, headers: Mapping[str, str]) -> DataFrame:
     """One row per chunk, with its file's layout and what turns its counters into record numbers."""
-    sizes = stage(
-        counted.groupBy(_CHUNK).agg(
-            F.count("counter").alias("lines"), F.min("counter").alias("first_counter")
-        )
-    )
-    first_lines = counted.select(F.col("counter").alias("first_counter"), "line_text").join(
-        broadcast_if_small(sizes.select("first_counter")), "first_counter", "left_semi"
-    )
-    chunks = sizes.join(first_lines, "first_counter", "left").withColumn(
-        "export", F.regexp_replace("path", "(/file_name=[^/]*/)[^/]*$", "$1")
+    # With a set among the aggregates, Spark finds the first lines by hashing instead of sorting.
+    own_path = F.collect_set("path")[0]
+    chunks = counted.groupBy(_CHUNK).agg(
+        F.count("counter").alias("lines"),
+        F.min("counter").alias("first_counter"),
+        F.min_by("line_text", "counter").alias("line_text"),
+        F.regexp_replace(own_path, "(/file_name=[^/]*/)[^/]*$", "$1").alias("export"),
     )
     in_file = Window.partitionBy("export").orderBy(F.length("path"), "path", "offset")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_lines = F.sum("lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
     namesakes = Window.partitionBy("name")
     is_unique = F.min("export").over(namesakes) == F.max("export").over(namesakes)
-    described = chunks.withColumn("name", _export_name(F.col("export"))).select(
+    described = _with_names(chunks, path).select(
         *_CHUNK,
         F.when(is_unique, F.col("name")).otherwise(F.col("export")).alias("file_name"),
         (F.row_number().over(in_file) == 1).alias("is_first_chunk"),
@@ -180,6 +207,14 @@ def _describe_chunks(counted: DataFrame, headers: Mapping[str, str]) -> DataFram
     return _with_layout(described, headers)
 
 
+def _with_names(chunks: DataFrame, path: str) -> DataFrame:
+    spark, named = chunks.sparkSession, chunks.withColumn("name", _export_name(F.col("export")))
+    if not Location(spark, f"{path}/{REAL_NAMES}").exists():
+        return named
+    real_names = spark.read.schema("name string, real_name string").parquet(f"{path}/{REAL_NAMES}")
+    return lookup(named, real_names, ["name"]).withColumn("name", F.coalesce("real_name", "name"))
+
+
 def _with_layout(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Turn ``header`` into the position of each source field and the verdict on the file."""
     header = F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", "")

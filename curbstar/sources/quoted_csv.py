@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstar.preparation.cleaning import conform_columns
-from curbstar.schema import SOURCE_FIELDS, SOURCE_HEADERS
+from curbstar.schema import SOURCE_FIELDS, SOURCE_HEADERS, MissingColumns
+from curbstar.sources.csv_exports import VISIBLE_NAME, hidden_exports
 
 
 def read_multiline_export(
@@ -18,6 +19,8 @@ def read_multiline_export(
     cannot be split and a broken line cannot be told from a long record. So each file takes one
     task and a malformed record is an error; prefer :func:`.csv_exports.read_exports` if possible.
     """
+    if hidden := hidden_exports(spark, path):
+        raise MissingColumns(f"{hidden[0]} lacks {VISIBLE_NAME}")
     table = spark.read.csv(
         path, header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST"
     )

@@ -3,27 +3,24 @@
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbstar.sources.csv_exports import REAL_NAMES
 from curbstar.sources.filesystem import Location, file_count
 from curbstar.sources.scratch import scratch_folder
 from curbstar.sources.tables import read_table, table_path
 
 
-def restore_exports(export_lines: DataFrame, folder: str, within: Sequence[str] = ()) -> None:
+def restore_exports(export_lines: DataFrame, folder: str) -> None:
     """Write archived lines back as CSV exports into ``folder``, which must not exist yet.
 
     Each export becomes a folder of ordered parts, so a very large one is written by many tasks.
-    The columns ``within`` sort whole exports into subfolders.
+    That folder goes by a digest of the export's name, which may be empty, overlong or of a kind
+    that Spark overlooks. The real names are stored beside the exports, where readers find them.
     """
-    (
-        export_lines.repartitionByRange("file_name", "line_no")
-        .sortWithinPartitions(*within, "file_name", "line_no")
-        .select(*within, "file_name", "line_text")
-        .write.partitionBy(*within, "file_name")
-        .text(folder, lineSep="\r\n")
-    )
+    _write_parts(export_lines, folder)
+    _write_names(export_lines, folder)
 
 
 def land_exports(export_lines: DataFrame, inbox: str, waves: int) -> Iterator[str]:
@@ -31,7 +28,8 @@ def land_exports(export_lines: DataFrame, inbox: str, waves: int) -> Iterator[st
     spark = export_lines.sparkSession
     waiting = Location(spark, f"{scratch_folder(spark)}/waves")
     dealt = export_lines.withColumn("wave", F.pmod(F.xxhash64("file_name"), waves))
-    restore_exports(dealt, str(waiting), within=["wave"])
+    _write_parts(dealt, str(waiting), within=["wave"])
+    _write_names(export_lines, inbox)
     for wave in sorted(name for name in waiting.names() if name.startswith("wave=")):
         (waiting / wave).move_to(Location(spark, f"{inbox}/{wave}"))
         yield wave
@@ -54,3 +52,24 @@ def replay_table(
     per_batch = max(1, math.ceil(files / batches))
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
+
+
+def _write_parts(export_lines: DataFrame, folder: str, within: Sequence[str] = ()) -> None:
+    """The columns ``within`` sort whole exports into subfolders."""
+    (
+        export_lines.repartitionByRange("file_name", "line_no")
+        .withColumn("file_name", _stand_in())
+        .sortWithinPartitions(*within, "file_name", "line_no")
+        .select(*within, "file_name", "line_text")
+        .write.partitionBy(*within, "file_name")
+        .text(folder, lineSep="\r\n")
+    )
+
+
+def _write_names(export_lines: DataFrame, folder: str) -> None:
+    names = export_lines.select("file_name").distinct().select(_stand_in(), "file_name")
+    names.toDF("name", "real_name").write.parquet(f"{folder}/{REAL_NAMES}")
+
+
+def _stand_in() -> Column:
+    return F.sha2("file_name", 256)

@@ -1,6 +1,8 @@
 """Loading CSV exports as they land in a folder."""
 
+import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,20 @@ from pyspark.sql import functions as F
 from curbstar.functions.ratios import or_zero
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.schema import SOURCE_HEADERS
-from curbstar.sources.csv_exports import TEXT_OPTIONS, locate_lines, parse_exports
+from curbstar.sources.csv_exports import (
+    TEXT_OPTIONS,
+    VISIBLE_NAME,
+    hidden_exports,
+    locate_lines,
+    parse_exports,
+)
 from curbstar.sources.releases import Draft
+from curbstar.sources.scratch import stage
 from curbstar.sources.tables import small_frame
 from curbstar.streaming.base import StreamJob
 
+log = logging.getLogger(__name__)
+
 _LOG_SCHEMA = (
     "file_name string, accepted boolean, loaded_records bigint, rejected_lines bigint,"
     " undated_records bigint, first_created timestamp_ntz, last_created timestamp_ntz,"
@@ -20,20 +31,31 @@ _LOG_SCHEMA = (
 )
 
 
-def watch_exports(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of the files in ``inbox`` as a stream. Exports must be moved in whole."""
-    return spark.readStream.options(**TEXT_OPTIONS).text(inbox)
-
-
 class ExportLoader(StreamJob):
-    """Appends each new file's cleaned ``records``, its ``quarantine`` and a ``load_log`` row."""
+    """Appends each new file's cleaned ``records``, its ``quarantine`` and a ``load_log`` row.
+
+    Exports must be moved into ``inbox`` whole. One whose name hides it from Spark is warned of at
+    every start and enters the log as refused with the next batch.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, headers: Mapping[str, str] = SOURCE_HEADERS
+        self,
+        spark: SparkSession,
+        folder: str,
+        inbox: str,
+        headers: Mapping[str, str] = SOURCE_HEADERS,
+        keep: int | None = None,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, keep)
+        self.inbox = inbox
         self.headers = headers
 
+    def watch(self) -> DataFrame:
+        """The lines of the files in the inbox as a stream."""
+        for name in hidden_exports(self.spark, self.inbox):
+            log.warning("%s cannot be loaded for lack of %s", name, VISIBLE_NAME)
+        return self.spark.readStream.options(**TEXT_OPTIONS).text(self.inbox)
+
     def read(self) -> DataFrame:
         release = self.folder.latest()
         return release.read("load_log") if release else small_frame(self.spark, [], _LOG_SCHEMA)
@@ -42,10 +64,14 @@ class ExportLoader(StreamJob):
         return locate_lines(source)
 
     def _merge(self, draft: Draft, batch: DataFrame) -> None:
-        exports = parse_exports(batch, self.headers)
+        exports = parse_exports(batch, self.inbox, self.headers)
+        exports = replace(exports, lines=stage(exports.lines))
         draft.append("quarantine", exports.quarantine)
         records = draft.append("records", clean_reports(exports.records))
-        draft.append("load_log", _load_log(exports.files, records))
+        entries = _load_log(exports.files, records)
+        if exports.hidden:
+            entries = entries.exceptAll(self.read().where(F.isnull("rejected_lines")))
+        draft.append("load_log", entries)
 
 
 def _load_log(files: DataFrame, records: DataFrame) -> DataFrame:

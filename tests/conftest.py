@@ -2,12 +2,15 @@
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from curbstar.plans.catalog import all_queries
 from curbstar.session import build_session
-from tests.builders import write_messy_tables
+from tests.builders import reports, write_messy_tables, write_tables
+from tests.comparing import rows
 
 
 @pytest.fixture(scope="session")
@@ -26,10 +29,23 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
     """Maps a scale such as ``sf0.01``, or ``messy`` for small odd tables, to its data folder."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     root, messy = os.environ["TEST_DATA_DIR"], write_messy_tables(tmp_path_factory.mktemp("messy"))
     return lambda tables: messy if tables == "messy" else f"{root}/{tables}"
 
 
+@pytest.fixture
+def query(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Runs a ready-made query on one report per set of changes, and on any other given tables."""
+
+    def run(name: str, changes: list[dict], **tables: list) -> list[tuple]:
+        folder = write_tables(tmp_path, dumping_reports=reports(*changes), **tables)
+        return rows(all_queries()[name](spark, folder))
+
+    return run
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes session settings for one test."""

@@ -4,11 +4,15 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from curbstar.operators.lookup import lookup
 from curbstar.sources.replay import replay_table
+from curbstar.sources.scratch import stage
 from curbstar.sources.tables import TABLE_SCHEMAS
+from curbstar.streaming.base import CheckpointMismatch
 from curbstar.streaming.change_feed import CleanUpdates, OpenBacklog
-from curbstar.streaming.export_files import ExportLoader, watch_exports
+from curbstar.streaming.export_files import ExportLoader
 from curbstar.streaming.live_reports import DailyZipCounts, LocationEpisodes
 from tests.builders import (
     arrow_table,
@@ -66,22 +70,43 @@ def test_each_export_is_loaded_once(spark, inbox, output):
         "b.csv": csv_text([source_fields(1), source_fields(2, created_date="?")]) + '"open\n',
         "a.csv": "Status\nOpen\n",
     }
-    loader = ExportLoader(spark, str(output))
+    loader = ExportLoader(spark, str(output), str(inbox))
     for name, text in files.items():
         (inbox / name).write_text(text)
-        loader.catch_up(watch_exports(spark, str(inbox)))
+        loader.catch_up(loader.watch())
         forget_last_commit(output)
-        loader.catch_up(watch_exports(spark, str(inbox)))
+        loader.catch_up(loader.watch())
     log = [row[:5] for row in rows(loader.read())]
     assert log == [("a.csv", False, 0, 1, 0), ("b.csv", True, 2, 1, 1)]
     release = loader.folder.current()
     assert (release.read("records").count(), release.read("quarantine").count()) == (2, 2)
 
 
+def test_a_reset_checkpoint_is_an_error_and_not_a_silent_loss(spark, tmp_path, output, deliver):
+    job = LocationEpisodes(spark, str(output))
+    deliver(job, "dumping_reports", reports(at()))
+    with pytest.raises(CheckpointMismatch, match="offers batch 2"):
+        job.commit(spark.range(0), 2)
+    (output / "_checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="CheckpointMismatch"):
+        deliver(job, "dumping_reports", reports(at(1)))
+    assert rows(job.read(), "location_key") == [("40.5,-131.5",)]
+
+
+def test_a_stream_finds_its_partners_in_a_table_too_large_to_broadcast(spark, inbox):
+    spark.range(0, 90, 1, 5).write.mode("append").parquet(str(inbox))
+    keyed = spark.readStream.schema("id long").parquet(str(inbox)).selectExpr("id % 3 AS key")
+    table = stage(spark.range(2).selectExpr("id AS key", "id + 10 AS value"))
+    writer = lookup(keyed, table, ["key"], broadcast_limit=0).writeStream.format("memory")
+    writer.queryName("looked_up").trigger(availableNow=True).start().awaitTermination()
+    found = spark.table("looked_up").groupBy("key", "value").count()
+    assert rows(found) == [(0, 10, 30), (1, 11, 30), (2, None, 30)]
+
+
 def test_a_running_loader_picks_up_new_files(spark, tmp_path, inbox, output):
-    loader = ExportLoader(spark, str(output))
+    loader = ExportLoader(spark, str(output), str(inbox))
     assert loader.read().isEmpty()
-    query = loader.start(watch_exports(spark, str(inbox)), every="100 milliseconds")
+    query = loader.start(loader.watch(), every="100 milliseconds")
     try:
         for name in ("a.csv", "b.csv"):
             (tmp_path / name).write_text(csv_text([source_fields(1)]))
