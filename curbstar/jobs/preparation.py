@@ -13,11 +13,12 @@ log = logging.getLogger(__name__)
 
 
 def publish_zip_codes(raw: DataFrame, boundaries: DataFrame, folder: str) -> Release:
-    """Store each report's reported or imputed ZIP as ``zip_codes`` and log what that gained."""
+    """Store reported and imputed ZIPs as ``zip_codes``, with their ``completeness``."""
     imputed = impute_zip(clean_reports(raw), index_layer(boundaries, "zip"))
     with ReleaseFolder(raw.sparkSession, folder).publish() as draft:
         draft.write("zip_codes", imputed.select("row_no", "request_id", "zip_code", "zip_source"))
-    log.info("ZIP completeness: %s", zip_completeness(draft.read("zip_codes")).first().asDict())
+        draft.write("completeness", zip_completeness(draft.read("zip_codes")))
+    log.info("ZIP completeness: %s", draft.read("completeness").first().asDict())
     return draft
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstar.functions.dates import DAY_SECONDS, HOUR_SECONDS, wall_clock_seconds
+from curbstar.functions.keys import is_place
 from curbstar.functions.ratios import or_zero
 from curbstar.learning.logistic import LogisticModel
 from curbstar.operators.filtering import filter_derived
@@ -18,7 +19,8 @@ def duplicate_scores(facts: DataFrame, year: int, neighbourhood_ticks: int = 6)
 
     A duplicate usually follows a report of the same material nearby within days. At a place that
     is reported all the time this means little, so the model also sees how busy the place has
-    been. Only reports filed before the scored one are used, and none of their statuses.
+    been. Only reports filed before the scored one are used, and none of their statuses. A report
+    without a place has no precedent.
     """
     y, x = (F.floor(F.col(tick) / neighbourhood_ticks) for tick in ("lat_tick", "lon_tick"))
     reports = stage(
@@ -59,7 +61,8 @@ def _with_precedents(reports: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(_SAME_HEAP).orderBy("hour_no")
     earlier = F.sum("reports").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     hours = (
-        hourly.groupBy(*_SAME_HEAP, "hour_no")
+        hourly.where(is_place(F.col("neighbourhood")))
+        .groupBy(*_SAME_HEAP, "hour_no")
         .agg(
             F.count("*").alias("reports"),
             F.min(F.struct("second", "row_no")).alias("opener"),
@@ -70,11 +73,11 @@ def _with_precedents(reports: DataFrame) -> DataFrame:
             "hour_no",
             "opener",
             F.lag("last_second").over(in_order).alias("previous_second"),
-            or_zero(earlier).alias("earlier_reports"),
+            earlier.alias("earlier_reports"),
         )
     )
     opens_hour = F.col("row_no") == F.col("opener.row_no")
     precedent = F.when(opens_hour, F.col("previous_second")).otherwise(F.col("opener.second"))
-    return lookup(hourly, stage(hours), [*_SAME_HEAP, "hour_no"]).withColumn(
-        "gap", F.col("second") - precedent
+    return lookup(hourly, stage(hours), [*_SAME_HEAP, "hour_no"]).withColumns(
+        {"gap": F.col("second") - precedent, "earlier_reports": or_zero("earlier_reports")}
     )

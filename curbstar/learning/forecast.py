@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.functions.ratios import fraction, or_zero
 from curbstar.models.measures import REQUESTS
 from curbstar.operators.filtering import filter_derived
 from curbstar.sources.scratch import checkpoint
+from curbstar.sources.tables import small_frame
 
 _WEEKS_PER_YEAR = 52
-
-# A year with fewer weeks of data would have a mean that is itself seasonal.
-_MIN_WEEKS_OF_DATA = 48
 _SMOOTHING_WEEKS = 2
+_FITTING_PASSES = 50
 
 
 def forecast_weekly_requests(
@@ -86,17 +86,25 @@ def _season_week(day: Column) -> Column:
 
 
 def _seasonal_index(history: DataFrame) -> DataFrame:
-    """For each of the 52 weeks, its volume and its neighbours' relative to their years' mean."""
-    year = Window.partitionBy(F.year("week_start"))
-    shifts = list(range(-_SMOOTHING_WEEKS, _SMOOTHING_WEEKS + 1))
-    return (
-        history.withColumns(
-            {"year_mean": F.avg("requests").over(year), "weeks": F.count("*").over(year)}
-        )
-        .where(F.col("weeks") >= _MIN_WEEKS_OF_DATA)
-        .withColumn("shift", F.explode(F.lit(shifts)))
-        .groupBy(
-            F.pmod(F.col("season_week") + F.col("shift"), _WEEKS_PER_YEAR).alias("season_week")
-        )
-        .agg(fraction(F.sum("requests"), F.sum("year_mean")).alias("seasonal_index"))
-    )
+    """For each of the 52 weeks, its volume and its neighbours' relative to their years' level.
+
+    Levels and weeks are fitted in turn, so a year with few weeks of data counts for just those and
+    its level is not mistaken for a season. The fit runs on 52 totals per year of the calendar.
+    """
+    totals = history.groupBy(F.year("week_start"), "season_week")
+    cells = totals.agg(F.sum("requests"), F.count("*")).collect()
+    years = sorted({cell[0] for cell in cells})
+    requests, weeks = np.zeros((2, len(years), _WEEKS_PER_YEAR))
+    for year, week, total, count in cells:
+        requests[years.index(year), week], weeks[years.index(year), week] = total, count
+
+    def smooth(values: np.ndarray) -> np.ndarray:
+        shifts = range(-_SMOOTHING_WEEKS, _SMOOTHING_WEEKS + 1)
+        return sum(np.roll(values, shift) for shift in shifts)
+
+    index, seen = np.ones(_WEEKS_PER_YEAR), smooth(requests.sum(axis=0))
+    for _ in range(_FITTING_PASSES):
+        levels = requests.sum(axis=1) / (weeks @ index)
+        np.divide(seen, smooth(levels @ weeks), out=index, where=seen > 0)
+    rows = list(enumerate(index.tolist()))
+    return small_frame(history.sparkSession, rows, "season_week long, seasonal_index double")

@@ -9,28 +9,27 @@ from curbstar.functions.dates import day_of_week, week_start
 from curbstar.models.measures import REQUESTS
 from curbstar.operators.filtering import filter_derived
 from curbstar.operators.lookup import lookup
-from curbstar.operators.ranking import grand_total, top_rows
+from curbstar.operators.numbering import number_in_order
+from curbstar.operators.ranking import grand_total
 from curbstar.sources.scratch import stage
 
 ATTRIBUTES = ("zip_code", "week_start", "hour_of_week", "dump_type", "source_name")
 
 
 def unusual_patterns(
-    facts: DataFrame,
-    k: int = 100,
-    max_attributes: int = 3,
-    min_reports: int = 5,
-    min_surprise: float = 5.0,
+    facts: DataFrame, min_surprise: float = 5.0, min_lift: float = 1.1, min_excess: float = 4.0
 ) -> DataFrame:
-    """The ``k`` most surprising combinations of up to ``max_attributes`` attribute values.
+    """Every combination of attribute values that is significant and sizeable, ranked by surprise.
 
     The normal mix is learned as the frequency of every smaller combination. A pattern is expected
     as often as if one of its values were independent of the rest, taking the value that explains
     it best, so a known pair does not come back with every third value. ``surprise`` is the excess
-    in standard deviations: the root of the Poisson deviance. Undated reports are left out, and
-    hour 0 of the week starts on Monday at midnight.
+    in standard deviations: the root of the Poisson deviance. Among many reports even a trifle is
+    significant, so a pattern must also be ``min_lift`` times as frequent as expected and exceed
+    that by ``min_excess`` reports. Undated reports are left out, and hour 0 of the week starts on
+    Monday at midnight.
     """
-    counts = stage(_combination_counts(facts, max_attributes, min_reports))
+    counts = stage(_combination_counts(facts, min_excess))
     frequencies = counts.select("items", "requests")
     everything = grand_total(counts.where(F.size("items") == 0), "requests")
     splits = (
@@ -46,20 +45,20 @@ def unusual_patterns(
         splits.groupBy(F.array_join("items", ", ").alias("pattern"), *ATTRIBUTES, "requests")
         .agg(F.max(F.col("one_requests").cast("double") * F.col("rest_requests")).alias("expected"))
         .withColumn("expected", expected / everything)
-        .where(seen > expected)
+        .where((seen - expected > min_excess) & (seen >= min_lift * expected))
         .withColumn("lift", seen / expected)
         .withColumn("surprise", F.sqrt(2 * F.abs(seen * F.log("lift") - seen + expected)))
         .where(F.col("surprise") >= min_surprise)
     )
-    return top_rows(scored, [F.desc("surprise"), "pattern"], k, "pattern_rank")
+    ordered = scored.withColumn("order", -F.col("surprise"))
+    return number_in_order(ordered, ["order", "pattern", *ATTRIBUTES], "pattern_rank").drop("order")
 
 
-def _combination_counts(facts: DataFrame, max_attributes: int, min_reports: int) -> DataFrame:
-    """Count every combination in one pass. The parts of a frequent one are frequent themselves."""
+def _combination_counts(facts: DataFrame, min_excess: float) -> DataFrame:
+    """Count every combination in one pass, and keep those that a pattern could be or contain."""
     day = F.col("created_date")
-    subsets = [
-        subset for size in range(max_attributes + 1) for subset in combinations(ATTRIBUTES, size)
-    ]
+    sizes = range(len(ATTRIBUTES) + 1)
+    subsets = [subset for size in sizes for subset in combinations(ATTRIBUTES, size)]
     items = [
         F.when(F.grouping(name) == 0, F.concat_ws("", F.lit(f"{name}="), name))
         for name in ATTRIBUTES
@@ -70,6 +69,6 @@ def _combination_counts(facts: DataFrame, max_attributes: int, min_reports: int)
         .withColumn("hour_of_week", (day_of_week(day) - 1) * 24 + F.col("hour"))
         .groupingSets(subsets, *ATTRIBUTES)
         .agg(REQUESTS.total(), F.array(*items).alias("items"))
-        .where(F.col("requests") >= min_reports)
+        .where(F.col("requests") > min_excess)
         .withColumn("items", F.array_compact("items"))
     )

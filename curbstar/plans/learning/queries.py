@@ -1,47 +1,40 @@
-"""Queries that train on earlier reports and log how well they do on the later ones."""
+"""Queries that train on earlier reports and record how well they do on the later ones."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbstar.learning import duplicates, forecast, patterns, recurrence, siting
-from curbstar.learning.logistic import score_quality
+from curbstar.jobs import predictions
+from curbstar.learning import patterns, siting
 from curbstar.models.classes import MATERIALS, STATUSES
 from curbstar.plans import inputs
 from curbstar.settings import ServiceArea
-from curbstar.sources.scratch import checkpoint
-
-log = logging.getLogger(__name__)
+from curbstar.sources.scratch import scratch_folder
 
 
 def forecast_weekly_requests(
     spark: SparkSession, data_dir: str, first_week: date = date(2025, 6, 30)
 ) -> DataFrame:
     """Each region's forecast for half a year of weeks, beside what was really reported."""
-    facts = inputs.facts(spark, data_dir)
-    weeks = checkpoint(forecast.forecast_weekly_requests(facts, ServiceArea().regions, first_week))
-    log.info("held-back weeks: %s", forecast.forecast_error(weeks).first().asDict())
-    return weeks.drop("naive_requests")
+    facts, folder = inputs.facts(spark, data_dir), scratch_folder(spark)
+    release = predictions.publish_forecast(facts, ServiceArea().regions, first_week, folder)
+    return release.read("predictions").drop("naive_requests")
 
 
 def location_recurrence_risk(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Each known place's chance of being reported in ``year``, beside whether it was."""
-    scored = recurrence.recurrence_risk(inputs.facts(spark, data_dir), year)
-    log.info("risks for %d: %s", year, score_quality(scored, "risk", "recurred").first().asDict())
-    return scored
+    facts, folder = inputs.facts(spark, data_dir), scratch_folder(spark)
+    return predictions.publish_recurrence_risks(facts, year, folder).read("predictions")
 
 
 def predict_duplicate_reports(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """The chance that each report of ``year`` is marked a duplicate, beside whether it was."""
-    scored = checkpoint(duplicates.duplicate_scores(inputs.facts(spark, data_dir, STATUSES), year))
-    quality = score_quality(scored, "duplicate_score", "is_duplicate")
-    log.info("duplicate scores for %d: %s", year, quality.first().asDict())
-    return scored
+    facts, folder = inputs.facts(spark, data_dir, STATUSES), scratch_folder(spark)
+    return predictions.publish_duplicate_scores(facts, year, folder).read("predictions")
 
 
 def learn_unusual_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of ZIP, week, hour, material and channel that most exceed the normal mix."""
+    """The combinations of ZIP, week, hour, material and channel that exceed the normal mix."""
     return patterns.unusual_patterns(inputs.facts(spark, data_dir))
 
 

@@ -1,12 +1,14 @@
 """Accuracy on held-back data, and that nothing from the future reaches a prediction."""
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from curbstar.jobs import predictions
 from curbstar.learning.duplicates import duplicate_scores
 from curbstar.learning.forecast import forecast_weekly_requests
 from curbstar.learning.logistic import LogisticModel, score_quality
@@ -21,7 +23,7 @@ from curbstar.settings import ServiceArea
 from curbstar.sources.scratch import stage
 from curbstar.sources.tables import small_frame
 from tests.builders import at, facts
-from tests.comparing import assert_same_rows, rows, run_sql
+from tests.comparing import assert_same_rows, column, rows, run_sql
 
 FIRST_WEEK = date(2025, 6, 30)
 REGIONS = ServiceArea().regions
@@ -52,6 +54,36 @@ def test_the_forecast_beats_last_years_mean(spark, data_dir):
     assert error <= 0.6 * (naive - weeks.actual_requests).abs().sum()
 
 
+def test_eighteen_months_with_a_gap_give_a_seasonal_forecast(spark, data_dir, tmp_path):
+    recent = inputs.facts(spark, data_dir("sf0.1")).where("created_date >= DATE '2024-01-01'")
+    release = predictions.publish_forecast(recent, REGIONS, FIRST_WEEK, str(tmp_path))
+    north = release.read("predictions").where("region = 'NORTH'")
+    weeks = [forecast for _, forecast in rows(north, "week_start", "forecast_requests")]
+    assert max(weeks[:8]) > 1.2 * max(weeks[-4:])
+    [(model_error, naive_error)] = rows(release.read("accuracy"))
+    assert model_error <= 0.7 * naive_error
+
+
+@pytest.mark.parametrize(
+    "publish", [predictions.publish_recurrence_risks, predictions.publish_duplicate_scores]
+)
+def test_scores_are_stored_with_their_accuracy(sample, tmp_path, publish):
+    release = publish(sample, 2025, str(tmp_path))
+    scored = release.read("predictions").toPandas()
+    scores, labels = (scored.select_dtypes(kind).iloc[:, -1] for kind in (float, bool))
+    [figures] = rows(release.read("accuracy"))
+    assert pytest.approx(area_under_roc(scores, labels), abs=0.01) in figures
+
+
+def test_reports_without_a_place_are_not_repeats_of_each_other(spark):
+    pairs = [(at(9 * n), at(9 * n, hours=2, status="Duplicate (Open)")) for n in range(30)]
+    nowhere = {"latitude": None, "location": None}
+    later = [at(hours=9_000, **nowhere), at(hours=9_002, **nowhere), at(5_000, hours=9_000)]
+    reports = facts(spark, [*later, at(5_000, hours=9_002), *sum(pairs, ())], STATUSES)
+    *alone, repeat = column(duplicate_scores(reports, 2023), "duplicate_score")
+    assert len(set(alone)) == 1 and repeat > alone[0]
+
+
 def test_the_forecast_ignores_the_weeks_it_predicts(sample):
     past = sample.where(F.col("created_date") < FIRST_WEEK)
     names = ("region", "week_start", "forecast_requests")
@@ -132,12 +164,30 @@ def test_a_planted_pattern_is_found_and_an_even_mix_has_none(spark):
     ]
     planted = [at(hours=h, zip_code="00003", dumping_description="Paint") for h in hours]
     assert unusual_patterns(facts(spark, even)).where("dump_type IS NOT NULL").isEmpty()
-    top = unusual_patterns(facts(spark, even + planted), k=1)
+    top = unusual_patterns(facts(spark, even + planted)).where("pattern_rank = 1")
     assert rows(top, "pattern", "requests", "lift") == [
         ("zip_code=00003, dump_type=Paint", 80, 4.0)
     ]
 
 
+def test_all_of_more_than_a_hundred_planted_patterns_are_found(spark):
+    pairs = [(f"{number:05d}", f"Material {number}") for number in range(150)]
+    planted = [{"zip_code": code, "dumping_description": material} for code, material in pairs]
+    found = unusual_patterns(facts(spark, planted * 6))
+    assert rows(found, "zip_code", "dump_type") == pairs
+    assert column(found, "pattern_rank", "pattern") == list(range(1, 151))
+
+
+def test_a_pattern_that_needs_place_time_material_and_channel_is_found(spark):
+    changes = [
+        at(hours=b, zip_code=f"0000{a}", dumping_description=f"{c}", method_received=f"{a ^ b ^ c}")
+        for a, b, c in product((0, 1), repeat=3)
+    ]
+    found = unusual_patterns(facts(spark, changes * 80))
+    assert rows(found, "requests", "lift") == [(80, 2.0)] * 8
+    assert all(pattern.count("=") == 4 for (pattern,) in rows(found, "pattern"))
+
+
 def check_centres(reports):
     """Recompute everything that is claimed about the centres from the raw points."""
     in_box = "latitude BETWEEN 39.9 AND 41.3 AND longitude BETWEEN -132.1 AND -130.9"
