@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from curbstar.models.star import (
 )
 from curbstar.operators.lookup import broadcast_if_small, lookup
 from curbstar.preparation.cleaning import clean_reports
+from curbstar.preparation.imputation import impute_geography
 from curbstar.preparation.keying import with_keys
 from curbstar.quality.gates import GateResults, check_star
 from curbstar.quality.profile import data_quality_report
@@ -27,7 +28,8 @@ from curbstar.schema import CLEANED_COLUMNS, SOURCE_HEADERS
 from curbstar.sources.csv_exports import read_exports
 from curbstar.sources.quoted_csv import read_multiline_export
 from curbstar.sources.releases import Release, ReleaseFolder
-from curbstar.sources.scratch import checkpoint, stage
+from curbstar.sources.scratch import checkpoint, scratch_folder, scratch_scope, stage
+from curbstar.sources.stable_folder import copy_to_stable_folder
 from curbstar.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
@@ -38,25 +40,35 @@ _RECORD_ORDER = ("file_name", "record_no")
 
 # The small dimensions that people read as lists are exported in key order.
 _SORTED_TABLES = ("dim_date", "dim_intake", "dim_status")
+_CHECKED_DIMENSIONS = ("dim_location", "dim_category")
 
 
 @dataclass(frozen=True)
 class ExportStyle:
-    """How the six tables are written: as ``csv`` or ``parquet``, and under which column names."""
+    """How tables are written: as ``csv`` or ``parquet``, and under which column names.
+
+    With ``stable``, they are also written to a folder whose path never changes.
+    """
 
     file_format: str = "csv"
     display_names: bool = False
+    stable: bool = False
 
 
 @dataclass(frozen=True)
 class ExportOutcome:
-    """A star, how its gates went, its tables' sizes, and the release if one was published."""
+    """A star, how its gates went, and the release if one was published."""
 
     star: Star
     gates: GateResults
-    row_counts: dict[str, int]
     release: Release | None
 
+    @cached_property
+    def row_counts(self) -> dict[str, int]:
+        """The size of each table; only the three that no gate has counted need a query."""
+        lists = dict(_stacked_lists(self.star).groupBy("table").count().collect())
+        return dict.fromkeys(STAR_TABLES, 0) | self.gates.row_counts | lists
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
             (table, count, self.release is not None, self.gates.first_failure)
@@ -74,16 +86,22 @@ def build_star_export(
     headers: Mapping[str, str] = SOURCE_HEADERS,
     style: ExportStyle = ExportStyle(),
     strict: bool = True,
+    boundaries: DataFrame | None = None,
 ) -> ExportOutcome:
     """Read, clean, profile, model, check and export the CSV files at ``input_path``.
 
     Refused files, rejected lines and the profile are logged, and are published beside the star.
-    With ``strict`` on, input without one usable file is an error rather than an empty star.
+    With ``strict`` on, input without one usable file is an error rather than an empty star. With
+    ``boundaries``, missing ZIP codes, districts and precincts are filled from the map.
     """
-    exports = read_exports(spark, input_path, headers)
-    if strict:
-        exports.require_usable_file()
-    exports = replace(exports, lines=_stage_keyed(exports.lines, "reason", "line_text"))
+    kept = scratch_folder(spark)
+    # The scope frees the copy of the raw lines as soon as they are parsed.
+    with scratch_scope():
+        exports = read_exports(spark, input_path, headers)
+        if strict:
+            exports.require_usable_file()
+        lines = stage(_keyed(exports.lines, boundaries, "reason", "line_text"), f"{kept}/lines")
+        exports = replace(exports, lines=lines, files=stage(exports.files, f"{kept}/files"))
     log_rejections(exports.files, exports.quarantine)
     findings = {"files": exports.files, "quarantine": exports.quarantine}
     return _export_records(exports.records, export_dir, style, strict, findings)
@@ -96,9 +114,10 @@ def export_multiline(
     headers: Mapping[str, str] = SOURCE_HEADERS,
     style: ExportStyle = ExportStyle(),
     strict: bool = True,
+    boundaries: DataFrame | None = None,
 ) -> ExportOutcome:
     """As :func:`build_star_export`, for well-formed files whose fields contain line breaks."""
-    records = _stage_keyed(read_multiline_export(spark, input_path, headers))
+    records = stage(_keyed(read_multiline_export(spark, input_path, headers), boundaries))
     return _export_records(records, export_dir, style, strict, {})
 
 
@@ -106,8 +125,9 @@ def ingest_exports(
     spark: SparkSession, input_path: str, folder: str, headers: Mapping[str, str] = SOURCE_HEADERS
 ) -> Release:
     """Store CSV exports as the raw tables ``records``, ``quarantine`` and ``files``."""
-    exports = read_exports(spark, input_path, headers)
-    with ReleaseFolder(spark, folder).publish() as draft:
+    with scratch_scope(), ReleaseFolder(spark, folder).publish() as draft:
+        exports = read_exports(spark, input_path, headers)
+        exports = replace(exports, lines=stage(exports.lines))
         draft.write_all(
             {"records": exports.records, "quarantine": exports.quarantine, "files": exports.files}
         )
@@ -117,11 +137,14 @@ def ingest_exports(
 
 def log_rejections(files: DataFrame, quarantine: DataFrame) -> None:
     """Log one line per set of missing columns and one per reason for rejecting lines."""
-    refused = files.where("NOT accepted").groupBy("missing_required")
-    for missing, count, example in refused.agg(F.count("*"), F.min("file_name")).collect():
-        log.warning("refused %d file(s), such as %s, for lack of %s", count, example, missing)
-    for reason, count in quarantine.groupBy("reason").count().collect():
-        log.warning("quarantined %d line(s): %s", count, reason)
+    refused = files.where("NOT accepted").select("file_name", "missing_required")
+    causes = refused.unionByName(quarantine.select("file_name", "reason"), allowMissingColumns=True)
+    totals = causes.groupBy("missing_required", "reason").agg(F.count("*"), F.min("file_name"))
+    for missing, reason, count, example in totals.collect():
+        if reason is None:
+            log.warning("refused %d file(s), such as %s, for lack of %s", count, example, missing)
+        else:
+            log.warning("quarantined %d line(s): %s", count, reason)
 
 
 def export_star(
@@ -137,28 +160,25 @@ def export_star(
     written and the earlier export stays current.
     """
     spark = star.fact.sparkSession
-    dimensions = {name: table for name, table in star.tables().items() if name != "fact"}
-    computed = {name: partial(checkpoint, table) for name, table in dimensions.items()}
+    computed = {name: partial(checkpoint, star.tables()[name]) for name in _CHECKED_DIMENSIONS}
     star = replace(star, **run_together(spark, computed))
 
     gates = check_star(star)
-    row_counts = run_together(spark, {name: table.count for name, table in star.tables().items()})
-    log.info("rows: %s", row_counts)
     if strict:
         gates.enforce()
     if failed := gates.first_failure:
         log.error("export refused: gate %s has %d violation(s)", failed, gates.violations[failed])
-        return ExportOutcome(star, gates, row_counts, None)
+        return ExportOutcome(star, gates, None)
 
-    lists = {name: star.tables()[name].orderBy(DIMENSION_KEYS[name]) for name in _SORTED_TABLES}
-    written = replace(star, **lists)
-    if style.display_names:
-        written = written.with_display_names()
+    star = _with_sorted_lists(star)
+    tables = (star.with_display_names() if style.display_names else star).tables()
     with ReleaseFolder(spark, export_dir).publish() as draft:
-        draft.write_all(written.tables(), style.file_format)
+        draft.write_all(tables, style.file_format)
         draft.write_all(findings or {})
     log.info("exported to %s", draft.path)
-    return ExportOutcome(star, gates, row_counts, draft)
+    if style.stable:
+        copy_to_stable_folder(draft, tables, style.file_format)
+    return ExportOutcome(star, gates, draft)
 
 
 def load_star(spark: SparkSession, export_dir: str = DEFAULT_EXPORT_DIR) -> Star:
@@ -194,10 +214,28 @@ def publish_with_quarantine(
     )
 
 
-def _stage_keyed(records: DataFrame, *also: str) -> DataFrame:
-    """Parse and clean once, for the profile, the gates and all six tables."""
+def _keyed(records: DataFrame, boundaries: DataFrame | None, *also: str) -> DataFrame:
+    """All that the profile, the gates and the six tables need of the records."""
+    cleaned = clean_reports(records)
+    filled = cleaned if boundaries is None else impute_geography(cleaned, boundaries)
     columns = dict.fromkeys([*_RECORD_ORDER, *CLEANED_COLUMNS, *STAR_COLUMNS, *also])
-    return stage(with_keys(clean_reports(records)).select(*columns))
+    return with_keys(filled).select(*columns)
+
+
+def _stacked_lists(star: Star) -> DataFrame:
+    lists = [star.tables()[name].withColumn("table", F.lit(name)) for name in _SORTED_TABLES]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), lists)
+
+
+def _with_sorted_lists(star: Star) -> Star:
+    """Compute and sort the three lists together."""
+    keys = [DIMENSION_KEYS[name] for name in _SORTED_TABLES]
+    stacked = checkpoint(_stacked_lists(star).orderBy("table", *keys))
+    lists = {
+        name: stacked.where(F.col("table") == name).select(star.tables()[name].columns)
+        for name in _SORTED_TABLES
+    }
+    return replace(star, **lists)
 
 
 def _export_records(
@@ -207,10 +245,10 @@ def _export_records(
     strict: bool,
     findings: Mapping[str, DataFrame],
 ) -> ExportOutcome:
-    profile = checkpoint(data_quality_report(keyed.select(*CLEANED_COLUMNS)))
-    for row in profile.collect():
-        log.info("profile: %s", row.asDict())
-    findings = {**findings, "profile": profile}
+    profile = data_quality_report(keyed.select(*CLEANED_COLUMNS)).toArrow()
+    for row in profile.to_pylist():
+        log.info("profile: %s", row)
+    findings = {**findings, "profile": keyed.sparkSession.createDataFrame(profile).coalesce(1)}
     return export_star(build_star(keyed, _RECORD_ORDER), export_dir, style, strict, findings)
 
 

@@ -1,13 +1,12 @@
 """Checks that a model must pass before it is published."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbstar.concurrency import run_together
 from curbstar.models.star import Star
 from curbstar.sources.tables import small_frame
 
@@ -23,9 +22,13 @@ class GateFailure(ValueError):
 
 @dataclass(frozen=True)
 class GateResults:
-    """The number of violations of each gate, in the order in which the gates apply."""
+    """The number of violations of each gate, in the order in which the gates apply.
+
+    ``row_counts`` has the sizes of the tables that were checked, where they are known.
+    """
 
     violations: dict[str, int]
+    row_counts: dict[str, int] = field(default_factory=dict)
 
     @property
     def first_failure(self) -> str | None:
@@ -57,22 +60,30 @@ def surplus_rows(table: DataFrame, keys: Sequence[str]) -> int:
 def check_star(star: Star) -> GateResults:
     """Check the fact's grain, its join keys and the keys of the two composite dimensions.
 
-    The other three dimensions are distinct values of their own key and cannot repeat it.
+    The other three dimensions are distinct values of their own key and cannot repeat it. One query
+    covers all gates, and counts the rows of the three tables on the way.
     """
-    fact = star.fact.select(
-        _surplus(["request_id"]).alias("fact_grain"),
-        F.count_if(F.isnull("location_key")).alias("null_location_key"),
-        F.count_if(F.isnull("category_key")).alias("null_category_key"),
-    )
-    counts = run_together(
-        star.fact.sparkSession,
-        {
-            "fact": fact.first,
-            "dim_location_unique": partial(surplus_rows, star.dim_location, ["location_key"]),
-            "dim_category_unique": partial(surplus_rows, star.dim_category, ["category_key"]),
-        },
+    keys = {"fact": "request_id", "dim_location": "location_key", "dim_category": "category_key"}
+    null_keys = {"null_location_key": "location_key", "null_category_key": "category_key"}
+
+    def entries(name: str) -> DataFrame:
+        flags = [F.isnull(key) if name == "fact" else F.lit(False) for key in null_keys.values()]
+        table = star.tables()[name].select(F.lit(name), keys[name], *flags)
+        return table.toDF("table", "key", *null_keys)
+
+    figures = (
+        reduce(lambda a, b: a.union(b), map(entries, keys))
+        .groupBy("table")
+        .agg(F.count("*"), _surplus(["key"]), *map(F.count_if, null_keys))
     )
-    return GateResults({**counts.pop("fact").asDict(), **counts})
+    found = dict.fromkeys(keys, (0, 0, 0, 0)) | {row.table: row[1:] for row in figures.collect()}
+    violations = {
+        "fact_grain": found["fact"][1],
+        **dict(zip(null_keys, found["fact"][2:])),
+        "dim_location_unique": found["dim_location"][1],
+        "dim_category_unique": found["dim_category"][1],
+    }
+    return GateResults(violations, {name: found[name][0] for name in keys})
 
 
 def _surplus(keys: Sequence[str]) -> Column:

@@ -1,4 +1,4 @@
-"""How complete a table is. Each function reads its input once, whatever the number of columns."""
+"""How complete a table is. The number of passes does not depend on the number of columns."""
 
 from collections.abc import Mapping, Sequence
 from functools import cache
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from curbstar.functions.codegen import compiled_apart
 from curbstar.functions.ratios import fraction, or_zero, rounded_percent
 from curbstar.functions.text import standardize_text, without_null_tokens
+from curbstar.operators.filtering import derived_once
 from curbstar.operators.ranking import top_rows
+from curbstar.operators.sieve import narrow_to
 from curbstar.preparation.cleaning import SPARSE_FIELDS, clean_reports, cleaned_name
 from curbstar.preparation.imputation import impute_geography
 from curbstar.schema import CLEANED_COLUMNS, SOURCE_FIELDS, UNKNOWN
 from curbstar.settings import ServiceArea
+from curbstar.sources.scratch import stage
 
 _REQUEST_ID_FORMAT = r"\A[0-9]{2}-[0-9]{8}\z"
 
@@ -22,23 +25,21 @@ def data_quality_report(table: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` emptiest columns of any table, each row repeating the table-wide figures.
 
     Those are its size, the percentage of rows with a null, and the rows that repeat an earlier
-    one. Leave out row numbers, or no row is ever a repeat.
+    one. Leave out row numbers, or no row is ever a repeat. Only a hash of each row is shuffled;
+    the rows whose hash repeats are then read again and compared in full.
     """
     names = table.columns
     positional = [f"column_{index}" for index in range(len(names))]
-    copies = F.col("count")
-    nulls = [F.isnull(column) for column in positional]
-    figures = (
-        table.toDF(*positional)
-        .groupBy(positional)
-        .count()
-        .agg(
-            or_zero(F.sum(copies)).alias("total_rows"),
-            or_zero(F.sum(copies - 1)).alias("duplicate_rows"),
-            F.sum(F.when(F.array_contains(F.array(nulls), True), copies)).alias("rows_with_nulls"),
-            _by_name({name: F.sum(F.when(null, copies)) for name, null in zip(names, nulls)}),
-        )
-    )
+    hashed = table.toDF(*positional).withColumn("row_hash", _row_hash(positional))
+    marks = stage(hashed.withColumns({column: F.isnull(column) for column in positional}))
+    repeated = stage(marks.groupBy("row_hash").count().where("count > 1").drop("count"))
+    suspects = narrow_to(derived_once(hashed, "row_hash"), repeated, "row_hash")
+    repeats = suspects.groupBy(positional).count().select(F.sum(F.col("count") - 1))
+    figures = marks.agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(F.array_contains(F.array(positional), True)).alias("rows_with_nulls"),
+        _by_name({name: F.count_if(column) for name, column in zip(names, positional)}),
+    ).withColumn("duplicate_rows", or_zero(repeats.scalar()))
     columns = _one_row_per_name(figures, "nulls").select(
         "column_name",
         rounded_percent("nulls", "total_rows").alias("missing_pct"),
@@ -170,3 +171,7 @@ def _by_name(aggregates: Mapping[str, Column]) -> Column:
 
 def _one_row_per_name(figures: DataFrame, value: str) -> DataFrame:
     return figures.select("*", F.explode("by_name").alias("column_name", value))
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*columns)

@@ -1,6 +1,8 @@
 """Profiles and audits on hand-checked rows."""
 
-from curbstar.jobs.preparation import publish_without_sparse_columns
+from pyspark.sql import functions as F
+
+from curbstar.jobs.preparation import publish_without_sparse_columns, publish_zip_codes
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.keying import with_keys
 from curbstar.quality.audits import temporal_coverage
@@ -8,7 +10,7 @@ from curbstar.quality.diagnostics import repeated_request_ids
 from curbstar.quality.profile import data_quality_report
 from curbstar.settings import Calendar, Comparison
 from curbstar.sources.tables import small_frame
-from tests.builders import at, facts, raw
+from tests.builders import at, box, facts, frame, polygon, raw
 from tests.comparing import rows
 
 
@@ -21,6 +23,20 @@ def test_the_profile_rounds_halves_to_even_and_treats_nulls_as_equal(spark):
     ]
 
 
+def test_duplicate_rows_stay_exact_when_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr("curbstar.quality.profile._row_hash", lambda columns: F.hash(*columns) % 2)
+    values = [(None, 1), (1, None), (1, 1), (1, 1), (1, 1), (2, 1), (None, 1)]
+    report = data_quality_report(small_frame(spark, values, "a int, b int"))
+    assert rows(report, "duplicate_rows") == [(3,), (3,)]
+
+
+def test_zip_completeness_is_stored_with_the_zips(spark, tmp_path):
+    reports = raw(spark, {}, {"zip_code": None}, {"zip_code": None}, at(9_000, zip_code=None))
+    zips = frame(spark, "boundaries", [polygon(1, "00009", box(-132, 40, -131, 41))])
+    release = publish_zip_codes(reports, zips, str(tmp_path))
+    assert rows(release.read("completeness")) == [(4, 0.25, 0.75)]
+
+
 def test_only_columns_over_the_threshold_are_dropped(spark, tmp_path):
     blank = {"status": " ", "x_value": "N/A"}
     reports = raw(spark, blank, blank, blank, {"status": None})
