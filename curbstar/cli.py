@@ -3,23 +3,25 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstar.jobs import dashboard, onboarding, refresh, star_export
+from curbstar.jobs.model_refresh import CurrentModel
 from curbstar.models.dashboard import DIMENSIONS, FACT_TABLE
 from curbstar.plans import inputs
 from curbstar.plans.catalog import all_queries
 from curbstar.quality.gates import GateFailure
 from curbstar.quality.relationships import audit_model, audit_star
-from curbstar.schema import SOURCE_HEADERS, MissingColumns
+from curbstar.schema import LONG_HEADERS, SOURCE_HEADERS, MissingColumns
 from curbstar.session import build_session
 from curbstar.settings import Calendar, Comparison, ServiceArea
 from curbstar.sources.geojson import read_boundaries
 from curbstar.sources.releases import FORMAT_OPTIONS, IncompleteRelease, ReleaseFolder
 from curbstar.sources.tables import TABLE_SCHEMAS, read_table
 from curbstar.streaming.change_feed import CleanUpdates, OpenBacklog
-from curbstar.streaming.export_files import ExportLoader, watch_exports
+from curbstar.streaming.export_files import ExportLoader
 from curbstar.streaming.live_reports import DailyZipCounts, LocationEpisodes
 
 log = logging.getLogger(__name__)
@@ -45,17 +47,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _export(options: Options) -> None:
     """Turn CSV exports into a validated star schema."""
     spark = build_session(options.master)
-    headers = {**SOURCE_HEADERS, **dict(options.header)}
+    layers = _layers(spark, options)
+    boundaries = reduce(lambda a, b: a.unionByName(b), layers) if layers else None
     job = star_export.export_multiline if options.multiline else star_export.build_star_export
-    _show(job(spark, options.input, options.export_dir, headers, _style(options)).to_frame(spark))
+    settings = options.export_dir, _headers(options), _style(options)
+    _show(job(spark, options.input, *settings, boundaries=boundaries).to_frame(spark))
 
 
 def _import(options: Options) -> None:
     """Set up a data folder from CSV exports and GeoJSON maps."""
     spark = build_session(options.master)
-    layers = [read_boundaries(spark, path, name, key) for name, path, key in options.layer]
-    headers = {**SOURCE_HEADERS, **dict(options.header)}
-    onboarding.create_data_folder(spark, options.input, options.data_dir, layers, headers)
+    settings = _layers(spark, options), _headers(options), options.multiline
+    onboarding.create_data_folder(spark, options.input, options.data_dir, *settings)
 
 
 def _publish(options: Options) -> None:
@@ -66,10 +69,15 @@ def _publish(options: Options) -> None:
 
 
 def _model(options: Options) -> None:
-    """Build and store the dashboard's model."""
+    """Build and store the dashboard's model, and export it as CSV if asked to."""
+    if options.export_dir == options.output:
+        raise SystemExit("the CSV export needs a folder of its own")
     area = ServiceArea(city=options.city, state=options.state)
     calendar = Calendar(*options.calendar)
     _show(dashboard.publish_model(*_dashboard_inputs(options), options.output, calendar, area))
+    if options.export_dir:
+        model = dashboard.load_model(build_session(options.master), options.output)
+        dashboard.export_model(model, options.export_dir, options.stable)
 
 
 def _pages(options: Options) -> None:
@@ -91,6 +99,9 @@ def _refresh(options: Options) -> None:
             job = refresh.CurrentRequests(spark, output)
         case "locations":
             job = refresh.Locations(spark, output)
+        case "model":
+            tables = inputs.boundaries(spark, data_dir), inputs.class_tables(spark, data_dir)
+            job = CurrentModel(spark, output, *tables)
         case "monthly-totals":
             statuses = read_table(spark, data_dir, "status_classes")
             job = refresh.MonthlyTotals(spark, output, statuses)
@@ -108,20 +119,25 @@ def _stream(options: Options) -> None:
     def arriving(table: str) -> DataFrame:
         return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(options.inbox)
 
+    def classes(table: str) -> DataFrame:
+        return read_table(spark, data_dir, table)
+
     match options.table:
         case "exports":
-            job, source = ExportLoader(spark, output), watch_exports(spark, options.inbox)
+            job = ExportLoader(spark, output, options.inbox, _headers(options), options.keep)
+            source = job.watch()
         case "updates":
-            job = CleanUpdates(spark, output, inputs.boundaries(spark, data_dir))
+            job = CleanUpdates(spark, output, inputs.boundaries(spark, data_dir), options.keep)
             source = arriving("report_updates")
         case "backlog":
-            job = OpenBacklog(spark, output, read_table(spark, data_dir, "status_classes"))
+            job = OpenBacklog(spark, output, classes("status_classes"), options.keep)
             source = arriving("report_updates")
         case "daily-counts":
-            job = DailyZipCounts(spark, output, read_table(spark, data_dir, "material_classes"))
+            job = DailyZipCounts(spark, output, classes("material_classes"), options.keep)
             source = arriving("dumping_reports")
         case _:
-            job, source = LocationEpisodes(spark, output), arriving("dumping_reports")
+            job = LocationEpisodes(spark, output, keep=options.keep)
+            source = arriving("dumping_reports")
     job.start(source, options.every).awaitTermination()
 
 
@@ -164,7 +180,15 @@ def _dashboard_inputs(options: Options) -> tuple[DataFrame, DataFrame, dict[str,
 
 
 def _style(options: Options) -> star_export.ExportStyle:
-    return star_export.ExportStyle(options.format, options.display_names)
+    return star_export.ExportStyle(options.format, options.display_names, options.stable)
+
+
+def _headers(options: Options) -> dict[str, str]:
+    return (LONG_HEADERS if options.long_headers else SOURCE_HEADERS) | dict(options.header)
+
+
+def _layers(spark: SparkSession, options: Options) -> list[DataFrame]:
+    return [read_boundaries(spark, path, name, key) for name, path, key in options.layer]
 
 
 def _show(frame: DataFrame) -> None:
@@ -190,23 +214,14 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command("export", _export)
     export.add_argument("--export-dir", default=star_export.DEFAULT_EXPORT_DIR)
-    export.add_argument("--multiline", action="store_true", help="fields contain line breaks")
 
     setup = command("import", _import)
-    setup.add_argument(
-        "--layer",
-        action="append",
-        default=[],
-        nargs=3,
-        metavar=("LAYER", "GEOJSON", "PROPERTY"),
-        help="a map layer, its file and the property that names a zone; may be repeated",
-    )
-
     publish = command("publish", _publish)
 
     model = command("model", _model)
     model.add_argument("--city", default=ServiceArea.city)
     model.add_argument("--state", default=ServiceArea.state)
+    model.add_argument("--export-dir", help="also write CSV tables for a dashboard file here")
 
     pages = command("pages", _pages)
     compared = (Comparison.baseline_year, Comparison.comparison_year)
@@ -214,7 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     pages.add_argument("--min-baseline", type=int, default=Comparison.min_baseline)
 
     update = command("refresh", _refresh)
-    update.add_argument("table", choices=["requests", "locations", "monthly-totals", *_DIMENSIONS])
+    stored_tables = ["requests", "locations", "monthly-totals", "model", *_DIMENSIONS]
+    update.add_argument("table", choices=stored_tables)
     update.add_argument("--batches", type=int, default=1, help="steps in which to catch up")
 
     stream = command("stream", _stream)
@@ -222,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=live_tables)
     stream.add_argument("--inbox", required=True, help="the folder in which files land")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    stream.add_argument("--keep", type=int, help="of this run's releases, keep just the last KEEP")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -233,6 +250,21 @@ def _parser() -> argparse.ArgumentParser:
 
     for each in (export, setup):
         each.add_argument("--input", required=True, help="a CSV export or a folder of them")
+        each.add_argument("--multiline", action="store_true", help="fields contain line breaks")
+        each.add_argument(
+            "--layer",
+            action="append",
+            default=[],
+            nargs=3,
+            metavar=("LAYER", "GEOJSON", "PROPERTY"),
+            help="a map layer, its file and the property that names a zone; may be repeated",
+        )
+    for each in (export, setup, stream):
+        each.add_argument(
+            "--long-headers",
+            action="store_true",
+            help='the site and material headers say "Illegal Dumping" in full',
+        )
         each.add_argument(
             "--header",
             action="append",
@@ -249,6 +281,8 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--format", choices=FORMAT_OPTIONS, default="csv")
     for each in (export, publish):
         each.add_argument("--display-names", action="store_true", help="ZIPCode, not zip_code")
+    for each in (export, publish, model):
+        each.add_argument("--stable", action="store_true", help="also export to the folder current")
     for each in (model, pages):
         years = (Calendar.first_year, Calendar.last_year)
         each.add_argument("--calendar", nargs=2, type=int, default=years, metavar=("FIRST", "LAST"))

@@ -28,10 +28,15 @@ from curbstar.quality.gates import GateResults
 from curbstar.quality.relationships import audit_model
 from curbstar.reports import category, executive, geographic, temporal
 from curbstar.settings import Calendar, Comparison, ServiceArea
+from curbstar.sources.keyed_tables import KeyedTable
 from curbstar.sources.releases import Release, ReleaseFolder
 from curbstar.sources.scratch import checkpoint, stage
+from curbstar.sources.stable_folder import copy_to_stable_folder
 from curbstar.sources.tables import small_frame
 
+# How the fact is stored in a model that follows the change feed.
+KEYED_FACT = KeyedTable(FACT_TABLE, ("request_id",))
+
 # The attributes that each page's tables need. Pages are computed from totals at this grain.
 _PAGE_GRAINS = {
     "executive": ("year", "month", "status"),
@@ -81,10 +86,23 @@ def publish_model(
 
 
 def load_model(spark: SparkSession, folder: str) -> DashboardModel:
-    """The model that :func:`publish_model` last stored."""
+    """The model that :func:`publish_model`, or a refresh of the model, last stored."""
     return _read_model(ReleaseFolder(spark, folder).current())
 
 
+def export_model(model: DashboardModel, export_dir: str, stable: bool = False) -> Release:
+    """Publish a model as seven CSV tables under the names that dashboard files import.
+
+    With ``stable``, they are also written to a folder whose path never changes.
+    """
+    tables = model.display_tables()
+    with ReleaseFolder(model.fact.sparkSession, export_dir).publish() as draft:
+        draft.write_all(tables, "csv")
+    if stable:
+        copy_to_stable_folder(draft, tables, "csv")
+    return draft
+
+
 def publish_pages(
     raw: DataFrame,
     boundaries: DataFrame,
@@ -162,4 +180,6 @@ def _page_totals(facts: DataFrame) -> dict[str, DataFrame]:
 
 def _read_model(release: Release) -> DashboardModel:
     dimensions = {dimension.name: release.read(dimension.name) for dimension in DIMENSIONS}
-    return DashboardModel(release.read(FACT_TABLE), release.read(CALENDAR_TABLE), dimensions)
+    is_refreshed = FACT_TABLE in release.tables and release.tables[FACT_TABLE].buckets
+    fact = KEYED_FACT.read(release) if is_refreshed else release.read(FACT_TABLE)
+    return DashboardModel(fact, release.read(CALENDAR_TABLE), dimensions)

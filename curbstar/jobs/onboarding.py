@@ -1,6 +1,7 @@
 """Setting up a data folder from what a portal publishes: CSV exports and GeoJSON maps."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from curbstar.jobs.star_export import log_rejections
 from curbstar.operators.lookup import lookup
 from curbstar.operators.numbering import number_in_order
 from curbstar.schema import SOURCE_FIELDS, SOURCE_HEADERS
-from curbstar.sources.csv_exports import ParsedExports, read_exports
+from curbstar.sources.csv_exports import read_exports
 from curbstar.sources.filesystem import Location
+from curbstar.sources.quoted_csv import read_multiline_export
 from curbstar.sources.scratch import stage
 from curbstar.sources.tables import TABLE_SCHEMAS, small_frame, table_path
 
@@ -65,24 +67,25 @@ def create_data_folder(
     data_dir: str,
     layers: Sequence[DataFrame] = (),
     headers: Mapping[str, str] = SOURCE_HEADERS,
+    multiline: bool = False,
 ) -> None:
     """Write the tables that the model, the pages and the refreshes read.
 
     ``layers`` are boundary tables; without any, no geography is imputed. The change feed starts
-    empty. The folder must not have reports yet, and any other table that it has is kept.
+    empty. The folder must not have reports yet, and any other table that it has is kept. Set
+    ``multiline`` for well-formed files whose fields contain line breaks.
     """
     reports_path = table_path(data_dir, "dumping_reports")
     if Location(spark, reports_path).exists():
         raise FileExistsError(f"{reports_path} exists already")
-    exports = read_exports(spark, input_path, headers)
-    exports.require_usable_file()
-    log_rejections(exports.files, exports.quarantine)
+    read_records = read_multiline_export if multiline else _usable_records
+    records = read_records(spark, input_path, headers)
 
     def table(name: str, rows: Sequence[tuple] = ()) -> DataFrame:
         return small_frame(spark, rows, TABLE_SCHEMAS[name])
 
     tables = {
-        "dumping_reports": _numbered_reports(exports),
+        "dumping_reports": _numbered_reports(records),
         "report_updates": table("report_updates"),
         "boundaries": reduce(lambda a, b: a.unionByName(b), layers, table("boundaries")),
         **{name: table(name, rows).coalesce(1) for name, rows in STARTER_CLASSES.items()},
@@ -92,9 +95,17 @@ def create_data_folder(
     run_together(spark, {name: partial(tables[name].write.parquet, paths[name]) for name in absent})
 
 
-def _numbered_reports(exports: ParsedExports) -> DataFrame:
+def _usable_records(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
+    exports = read_exports(spark, path, headers)
+    exports.require_usable_file()
+    exports = replace(exports, lines=stage(exports.lines))
+    log_rejections(exports.files, exports.quarantine)
+    return exports.records
+
+
+def _numbered_reports(records: DataFrame) -> DataFrame:
     """The records with a ``row_no`` that follows file name and record number, with gaps."""
-    files = number_in_order(exports.files.select("file_name"), ["file_name"], "file_no")
+    files = number_in_order(records.select("file_name").distinct(), ["file_name"], "file_no")
     row_no = F.shiftleft(F.col("file_no") - 1, _RECORD_BITS) + F.col("record_no")
-    numbered = lookup(exports.records, stage(files), ["file_name"])
+    numbered = lookup(records, stage(files), ["file_name"])
     return numbered.select(row_no.alias("row_no"), *SOURCE_FIELDS)

@@ -2,17 +2,23 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstar.concurrency import run_together
 from curbstar.models.calendar import calendar_attributes, calendar_dimension
-from curbstar.models.classes import CHANNELS, MATERIALS, SITES, STATUSES, Classification
+from curbstar.models.classes import (
+    CHANNELS,
+    CLASSIFICATIONS,
+    MATERIALS,
+    SITES,
+    STATUSES,
+    Classification,
+)
 from curbstar.models.slicers import Slicers, passes, split_slicers
 from curbstar.operators.lookup import broadcast_if_small, lookup
 from curbstar.operators.numbering import number_in_order
+from curbstar.schema import MODEL_COLUMN_NAMES, MODEL_TABLE_NAMES
 from curbstar.settings import Calendar, ServiceArea
 from curbstar.sources.scratch import stage
 
@@ -99,6 +105,20 @@ class DashboardModel:
             raise ValueError(f"the model has no attribute {', '.join(unknown)}")
         return flat
 
+    def display_tables(self) -> dict[str, DataFrame]:
+        """The seven tables under the table and column names that dashboard files import."""
+        tables = {
+            FACT_TABLE: self.fact.drop("row_no", YEAR_PARTITION),
+            CALENDAR_TABLE: self.calendar.select(*calendar_attributes()),
+            **self.dimensions,
+        }
+        shown = {}
+        for name, table in tables.items():
+            titles = {column: column.title().replace("_", "") for column in table.columns}
+            titles |= MODEL_COLUMN_NAMES.get(name, {})
+            shown[MODEL_TABLE_NAMES[name]] = table.toDF(*titles.values())
+        return shown
+
 
 def build_dimension(
     dimension: Dimension,
@@ -130,16 +150,39 @@ def build_model(
     Keys change when members are added, so a fact is only valid with the dimensions it was built
     with. :mod:`curbstar.jobs.refresh` extends a dimension without renumbering it.
     """
-    spark = facts.sparkSession
-
-    def staged(dimension: Dimension) -> DataFrame:
-        return stage(build_dimension(dimension, facts, class_tables, area))
+    dimensions = _build_dimensions(facts, class_tables, area)
+    days = calendar_dimension(facts.sparkSession, calendar)
+    return DashboardModel(key_facts(facts, dimensions), days, dimensions)
 
-    dimensions = run_together(spark, {each.name: partial(staged, each) for each in DIMENSIONS})
 
+def key_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The model's fact: each report with the keys of its rows in the stored ``dimensions``."""
     fact = facts.select(*MODEL_INPUTS)
     for dimension in DIMENSIONS:
         keys = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
         fact = lookup(fact, keys, dimension.natural_key)
-    fact = fact.select(*_FACT_ATTRIBUTES, *(each.key for each in DIMENSIONS), "request_count")
-    return DashboardModel(fact, calendar_dimension(spark, calendar), dimensions)
+    return fact.select(*_FACT_ATTRIBUTES, *(each.key for each in DIMENSIONS), "request_count")
+
+
+def _build_dimensions(
+    facts: DataFrame, class_tables: Mapping[str, DataFrame], area: ServiceArea
+) -> dict[str, DataFrame]:
+    """As :func:`build_dimension` for all five, in one pass over the facts and one sort."""
+    attributes = [name for each in DIMENSIONS for name in each.natural_key]
+    owners = [F.when(F.grouping(each.natural_key[0]) == 0, each.name) for each in DIMENSIONS]
+    grouped = facts.groupingSets([each.natural_key for each in DIMENSIONS], *attributes)
+    members = grouped.agg(F.coalesce(*owners).alias("dimension"))
+    members = with_area(number_in_order(members, ["dimension", *attributes], "number"), area)
+    for classification in CLASSIFICATIONS:
+        members = classification.attach(members, class_tables[classification.table])
+    members = stage(members)
+    first_numbers = dict(members.groupBy("dimension").min("number").collect())
+
+    def table(dimension: Dimension) -> DataFrame:
+        key = F.col("number") - first_numbers.get(dimension.name, 0) + 1
+        classification = dimension.classification
+        described = classification.unlisted if classification else ("city", "state")
+        own = members.where(F.col("dimension") == dimension.name)
+        return own.select(key.alias(dimension.key), *dimension.natural_key, *described)
+
+    return {each.name: table(each) for each in DIMENSIONS}

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstar.jobs import refresh
+from curbstar.jobs.dashboard import load_model
+from curbstar.jobs.model_refresh import CurrentModel
 from curbstar.models.classes import STATUSES
-from curbstar.models.dashboard import GEOGRAPHY
+from curbstar.models.dashboard import DIMENSIONS, GEOGRAPHY
 from curbstar.models.facts import report_facts
 from curbstar.plans import inputs
 from curbstar.preparation.cleaning import clean_reports
@@ -50,6 +52,16 @@ def incremental_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(refresh.MonthlyTotals(spark, scratch_folder(spark), statuses), spark, data_dir)
 
 
+def incremental_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request as the dashboard's model shows it once that has followed the feed."""
+    folder = scratch_folder(spark)
+    tables = inputs.boundaries(spark, data_dir), inputs.class_tables(spark, data_dir)
+    _run(CurrentModel(spark, folder, *tables), spark, data_dir)
+    shown = [name for dimension in DIMENSIONS for name in dimension.natural_key]
+    shown += ["type_category", "status_category"]
+    return load_model(spark, folder).flatten(shown).select("request_id", "created_date", *shown)
+
+
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which status each request had from when to when."""
     history = lifecycle.status_history(clean_reports(inputs.updates(spark, data_dir)))

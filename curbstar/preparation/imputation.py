@@ -1,5 +1,6 @@
 """Filling missing geography from the map and from other reports of the same address."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from curbstar.operators.spatial import ZoneIndex
 from curbstar.schema import UNKNOWN
 from curbstar.sources.scratch import stage
 
+GEOGRAPHY_LAYERS = ("zip", "district", "precinct")
+
 
 def index_layer(boundaries: DataFrame, layer: str) -> ZoneIndex:
     """Index the ``zip``, ``district``, ``precinct`` or ``city`` layer of a boundary table.
@@ -52,7 +55,11 @@ def impute_precinct(cleaned: DataFrame, precincts: ZoneIndex) -> DataFrame:
 
 def impute_geography(cleaned: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Fill ZIP codes, council districts and precincts in one pass over the reports."""
-    layers = index_layers(boundaries, "zip", "district", "precinct")
+    return fill_from_layers(cleaned, index_layers(boundaries, *GEOGRAPHY_LAYERS))
+
+
+def fill_from_layers(cleaned: DataFrame, layers: Mapping[str, ZoneIndex]) -> DataFrame:
+    """As :func:`impute_geography`, for a job that indexes :data:`GEOGRAPHY_LAYERS` only once."""
     return (
         cleaned.transform(impute_zip, layers["zip"])
         .transform(impute_district, layers["district"])

@@ -21,6 +21,13 @@ SOURCE_HEADERS = {
 }
 SOURCE_FIELDS = tuple(SOURCE_HEADERS)
 
+# Some portals word the two questions of their form at greater length.
+LONG_HEADERS = {
+    **SOURCE_HEADERS,
+    "violation_located_at": "Where is the Illegal Dumping Violation located?",
+    "dumping_description": "Choose a description of the Illegal Dumping",
+}
+
 # Fields without which no valid star can be built.
 REQUIRED_FIELDS = (
     "request_id",
@@ -126,6 +133,27 @@ DISPLAY_NAMES = {
     "longitude": "Longitude",
 }
 
+# The dashboard model's tables as dashboard files import them.
+MODEL_TABLE_NAMES = {
+    "fact_keyed": "Fact_IllegalDumping",
+    "dim_calendar": "Dim_Date",
+    "dim_geography": "Dim_Geography",
+    "dim_dump_type": "Dim_DumpType",
+    "dim_dump_location": "Dim_DumpLocation",
+    "dim_status_class": "Dim_Status",
+    "dim_request_source": "Dim_RequestSource",
+}
+
+# Its columns are imported under their own names in title case, except for these.
+MODEL_COLUMN_NAMES = {
+    "fact_keyed": {"request_id": "ServiceRequestID", "created_date": "CreatedDateOnly"},
+    "dim_calendar": {"calendar_date": "Date"},
+    "dim_geography": {"zip_code": "ZIPCode"},
+    "dim_dump_type": {"dump_type_key": "CategoryKey"},
+    "dim_dump_location": {"dump_location_key": "CategoryKey"},
+    "dim_request_source": {"source_name": "Source"},
+}
+
 
 class MissingColumns(ValueError):
     """The input lacks fields without which no valid model can be built."""

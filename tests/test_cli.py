@@ -1,12 +1,15 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from curbstar.cli import main
 from curbstar.jobs.star_export import load_star
 from curbstar.plans.catalog import all_queries
+from curbstar.schema import LONG_HEADERS
 from curbstar.sources.releases import ReleaseFolder
-from tests.builders import csv_text, reports, source_fields, update, write_tables
+from tests.builders import box, csv_text, reports, source_fields, update, write_tables
 from tests.comparing import rows
 
 
@@ -71,6 +74,67 @@ def test_stream_loads_what_has_landed_and_stops(spark, tmp_path):
     assert ReleaseFolder(spark, out).current().read("records").count() == 1
 
 
+def with_long_headers(*records):
+    _, _, body = csv_text(list(records)).partition("\n")
+    return ",".join(LONG_HEADERS.values()) + "\n" + body
+
+
+def lines_of(folder):
+    return [line for part in sorted(folder.glob("*.csv")) for line in part.read_text().splitlines()]
+
+
+def test_one_command_fills_zips_and_exports_to_a_stable_path(spark, tmp_path):
+    ring = box(-132, 40, -131, 41)
+    shape = {"type": "Polygon", "coordinates": [[*ring, ring[0]]]}
+    zone = {"type": "Feature", "properties": {"code": "00009"}, "geometry": shape}
+    source, zips, out = tmp_path / "raw.csv", tmp_path / "zips.json", tmp_path / "out"
+    zips.write_text(json.dumps({"type": "FeatureCollection", "features": [zone]}))
+    command = ["export", "--input", str(source), "--export-dir", str(out), "--long-headers"]
+    for number in (1, 2):
+        source.write_text(with_long_headers(source_fields(number, zip_code=None)))
+        assert main([*command, "--stable", "--layer", "zip", str(zips), "code"]) == 0
+        _, record = lines_of(out / "current/fact")
+        assert record.startswith(f"22-0000000{number},") and ",00009," in record
+    assert rows(load_star(spark, str(out)).dim_location, "zip_code") == [("00009",)]
+
+
+def test_a_foreign_folder_is_not_taken_for_the_stable_path(spark, tmp_path):
+    data_dir, out = write_tables(tmp_path, dumping_reports=reports({})), tmp_path / "out"
+    (out / "current").mkdir(parents=True)
+    (out / "current/notes.txt").write_text("mine")
+    assert main(["publish", "--data-dir", data_dir, "--output", str(out), "--stable"]) == 1
+    assert (out / "current/notes.txt").read_text() == "mine"
+
+
+def test_the_model_is_exported_under_its_display_names(spark, tmp_path):
+    data_dir, export = write_tables(tmp_path, dumping_reports=reports({})), tmp_path / "csv"
+    folders = ["--output", f"{tmp_path}/out", "--export-dir", str(export)]
+    assert main(["model", "--data-dir", data_dir, *folders, "--stable"]) == 0
+    assert lines_of(export / "current/Fact_IllegalDumping") == [
+        "ServiceRequestID,CreatedDateOnly,Hour,GeographyKey,DumpTypeKey,DumpLocationKey,StatusKey,"
+        "IntakeKey,RequestCount",
+        "22-00000001,2022-03-04,9,1,1,1,1,1,1",
+    ]
+    headers = {table.name: lines_of(table)[0] for table in export.glob("current/Dim_*")}
+    assert headers["Dim_DumpType"] == "CategoryKey,DumpType,ViolationType,TypeCategory"
+    assert headers["Dim_RequestSource"] == "IntakeKey,Source,SourceCategory"
+    assert len(headers) == 6 and headers["Dim_Date"].startswith("Date,Year,Quarter,Month,MonthName")
+
+
+def test_stream_takes_other_headers_and_import_takes_line_breaks(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(with_long_headers(source_fields(1)).replace("ZIP Code", "Post"))
+    flags = ["--long-headers", "--header", "zip_code=Post", "--keep", "1"]
+    assert main(["stream", "exports", "--inbox", str(inbox), "--output", out, *flags]) == 0
+    assert rows(ReleaseFolder(spark, out).current().read("records"), "zip_code") == [("00401",)]
+
+    address = "5 Elm St\nbehind shed\nby the gate"
+    (tmp_path / "raw.csv").write_text(csv_text([source_fields(1, location=address)]))
+    assert main(["import", "--input", f"{tmp_path}/raw.csv", "--data-dir", out, "--multiline"]) == 0
+    assert rows(spark.read.parquet(f"{out}/dumping_reports.parquet"), "location") == [(address,)]
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

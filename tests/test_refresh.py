@@ -4,12 +4,18 @@ from datetime import date
 
 import pytest
 
+from curbstar.jobs.dashboard import load_model
+from curbstar.jobs.model_refresh import CurrentModel
 from curbstar.jobs.refresh import CurrentRequests, KeyedDimension, Locations, MonthlyTotals
 from curbstar.models.dashboard import DUMP_TYPE, GEOGRAPHY
+from curbstar.models.facts import report_facts
+from curbstar.plans import inputs
 from curbstar.plans.plain_sql import with_steps
-from curbstar.plans.refresh.queries import extend_geography_keys
-from tests.builders import at, class_tables, frame, raw, update
-from tests.comparing import rows, run_sql
+from curbstar.plans.refresh.queries import extend_geography_keys, incremental_dashboard_model
+from curbstar.preparation.cleaning import clean_reports
+from curbstar.preparation.imputation import impute_geography
+from tests.builders import at, box, class_tables, frame, polygon, raw, update
+from tests.comparing import assert_same_rows, rows, run_sql
 
 
 def feed(spark, *updates):
@@ -91,6 +97,34 @@ def test_a_new_material_is_classed_and_keyed_after_the_old_ones(spark, tmp_path)
     ]
 
 
+def test_the_model_follows_the_feed_without_changing_a_key(spark, tmp_path):
+    zips = frame(spark, "boundaries", [polygon(1, "00009", box(-132, 40, -131, 41))])
+    job = CurrentModel(spark, str(tmp_path), zips, class_tables(spark))
+    job.start(raw(spark, {"request_id": "a"}, {"request_id": "b"}))
+    closed = update(1, 5, request_id="b", status="Closed", zip_code=None)
+    job.apply(feed(spark, closed, update(2, 5, request_id="c", dumping_description="Furniture")))
+    job.apply(feed(spark, closed, update(3, 1, request_id="b", status="Outdated")))
+
+    model = load_model(spark, str(tmp_path))
+    columns = "request_id", "status_key", "is_closed", "zip_code", "dump_type_key", "type_category"
+    assert rows(model.flatten(columns), *columns) == [
+        ("a", 1, False, "00401", 1, "General"),
+        ("b", 2, True, "00009", 1, "General"),
+        ("c", 1, False, "00401", 2, "Bulk"),
+    ]
+    assert model.dimensions["dim_status_class"].count() == 2
+
+
+def test_the_refreshed_model_shows_what_a_rebuild_from_the_newest_states_would(spark, data_dir):
+    folder = data_dir("messy")
+    states = inputs.reports(spark, folder).unionByName(inputs.updates(spark, folder), True)
+    filled = report_facts(impute_geography(clean_reports(states), inputs.boundaries(spark, folder)))
+    found = incremental_dashboard_model(spark, folder).drop("type_category", "status_category")
+    in_order = filled.orderBy("updated_at", "update_id", -filled.row_no).select(found.columns)
+    newest = {row.request_id: row for row in in_order.collect() if row.request_id is not None}
+    assert_same_rows(found.collect(), list(newest.values()))
+
+
 @pytest.mark.parametrize("tables", ["messy", "sf0.01"])
 def test_old_members_keep_their_keys_and_new_ones_follow_without_gaps(spark, data_dir, tables):
     folder = data_dir(tables)
