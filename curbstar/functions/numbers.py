@@ -25,11 +25,14 @@ def parse_whole_number(text: Column) -> Column:
     """A decimal number without a fraction, such as ``3`` or ``3.0``, as an exact bigint."""
     magnitude = F.abs(_any_number(text))
     exact = strip(text).try_cast("decimal(38,19)")
-    # The range test keeps absurd exponents away from the arbitrary-precision cast.
+    digits = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
+    # A bigint has at most 19 digits, so the cast above never rounds one. The range test keeps
+    # absurd exponents away from it.
+    fits = (digits <= 19) & magnitude.between(1, 1e19)
     return (
         F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long"))
-        .when(magnitude == 0, 0)
-        .when(magnitude.between(1, 1e19), F.when(exact % 1 == 0, exact.try_cast("long")))
+        .when((magnitude == 0) & (digits == 0), 0)
+        .when(fits, F.when(exact % 1 == 0, exact.try_cast("long")))
     )
 
 

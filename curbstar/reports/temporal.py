@@ -20,8 +20,9 @@ _A_SUNDAY = "DATE '2023-01-01'"
 
 def in_patrol_window(window: PatrolWindow = PatrolWindow()) -> Column:
     """Whether a fact was filed inside the weekly window."""
-    on_the_day = day_of_week(F.col("created_date")) == window.day_of_week
-    return on_the_day & F.col("hour").between(window.first_hour, window.last_hour)
+    days_later = day_of_week(F.col("created_date")) - window.day_of_week
+    hours_later = F.pmod(24 * days_later + F.col("hour") - window.first_hour, F.lit(7 * 24))
+    return hours_later <= (window.last_hour - window.first_hour) % 24
 
 
 def day_hour_heatmap(facts: DataFrame) -> DataFrame:

@@ -55,8 +55,16 @@ class ServiceArea:
 
 @dataclass(frozen=True)
 class PatrolWindow:
-    """A weekly range of whole hours, both ends included. Monday is day 1."""
+    """A weekly range of whole hours, both ends included. Monday is day 1.
+
+    A last hour before the first one lies on the next day, as in Friday from 22 to 4.
+    """
 
     day_of_week: int = 5
     first_hour: int = 0
     last_hour: int = 4
+
+    def __post_init__(self) -> None:
+        hours = {self.first_hour, self.last_hour}
+        if self.day_of_week not in range(1, 8) or not hours <= set(range(24)):
+            raise ValueError("days run from 1 to 7 and hours from 0 to 23")

@@ -101,3 +101,9 @@ def test_tables_named_by_header_are_conformed(spark):
 def test_all_missing_required_columns_are_named_at_once(spark):
     with pytest.raises(MissingColumns, match="latitude, zip_code$"):
         conform_columns(raw(spark, {}).drop("zip_code", "latitude", "status"))
+
+
+def test_a_district_must_be_whole_as_written_and_not_just_as_a_double(spark):
+    texts = ["1e-400", "0." + "9" * 23, "3." + "0" * 22 + "1", "3." + "0" * 40, "0e-400", "30e-1"]
+    cleaned = clean_reports(raw(spark, *({"council_district": text} for text in texts)))
+    assert column(cleaned, "council_district") == [None, None, None, 3, 0, 3]
