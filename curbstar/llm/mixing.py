@@ -4,7 +4,7 @@ A source's target is met by as many complete epochs as fit into it. The rest is
 Efraimidis and Spirakis (Weighted random sampling with a reservoir, 2006): every document gets an
 exponential key divided by its quality, and the documents are taken in the order of their keys until
 their sizes add up to the rest. That comes down to one last key per source, so texts are never
-sorted. No Python runs on executors.
+sorted. All of it is DataFrame code.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,7 +18,6 @@ from curbstar.llm.words import word_count
 from curbstar.operators.lookup import lookup, unused_name
 from curbstar.operators.numbering import number_in_order
 from curbstar.sources.scratch import stage
-from curbstar.sources.tables import small_frame
 
 # Qualities are held within these bounds, so that every document can be drawn.
 LEAST_QUALITY = 1e-6
@@ -43,10 +42,8 @@ class Mix:
 
 def listed_weights(weights: Mapping[str | None, float]) -> Weigher:
     """Weigh sources by name. A source that is not listed is left out of the mix."""
-    rows = [(source, float(weight)) for source, weight in weights.items()]
-    return lambda sources: lookup(
-        sources, small_frame(sources.sparkSession, rows, "source string, weight double"), ["source"]
-    )
+    listed = [F.when(F.col("source").eqNullSafe(name), float(weights[name])) for name in weights]
+    return lambda sources: sources.withColumn("weight", F.coalesce(*listed, F.lit(0.0)))
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weigher:
@@ -79,8 +76,8 @@ def mix_sources(
     A null source is a source. A null or empty text has size 0, and a source with nothing else gives
     no rows. A null, NaN or non-positive quality is drawn last. Keys depend on ``doc_id``, ``text``
     and the seed alone, so reruns agree under any partitioning, null ids are harmless, and repeated
-    rows are drawn together as if they were one document. An empty table gives an empty mix. Other
-    columns pass through whatever their names.
+    rows are drawn together as if they were one document. A long text is taken whole or not at all.
+    An empty table gives an empty mix. Other columns pass through whatever their names.
     """
     if max_epochs < 1 or (budget is not None and budget < 0):
         raise ValueError("max_epochs must be positive and the budget must not be negative")

@@ -4,17 +4,16 @@ The method is Gustedt's (Randomized permutations in a coarse grained parallel en
 Under a uniform permutation, the numbers of rows that go from each partition to each shard follow a
 multivariate hypergeometric law. So that small matrix is drawn first. Every partition then permutes
 its rows and cuts them by its line of the matrix, the rows are exchanged once, and every shard
-permutes what it received. No Python runs on executors.
+permutes what it received. All of it is DataFrame code.
 """
 
 import math
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbstar.llm.hypergeometric import communication_matrix
 from curbstar.sources.scratch import stage
-from curbstar.sources.tables import small_frame
 
 # The two tables that are broadcast never exceed these sizes, however large the input is.
 MAX_MATRIX_CELLS = 2**21
@@ -40,40 +39,22 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     carried = [f"column_{index}" for index in range(len(rows.columns))]
     blocks = _permute_locally(rows.toDF(*carried).coalesce(MAX_MATRIX_CELLS // shards), seed)
 
-    sizes = dict(sorted(blocks.groupBy("block").count().collect()))
-    matrix = communication_matrix(list(sizes.values()), shards, seed)
-    lines = list(zip(sizes, matrix.cumsum(axis=1).tolist()))
-    cuts = small_frame(rows.sparkSession, lines, "block int, ends array<long>")
-    shard = F.size(F.filter("ends", lambda end: end <= F.col("position")))
+    sizes = stage(blocks.groupBy("block").count())
+    matrix = communication_matrix(sizes, shards, seed)
+    cuts = stage(matrix.select("block", _running_totals(F.col("places")).alias("starts")))
+    shard = F.size(F.filter("starts", lambda start: start <= F.col("position"))) - 1
     addressed = blocks.join(F.broadcast(cuts), "block").withColumn("shard", shard)
 
-    wanted = math.ceil(sum(sizes.values()) / shards / _LEAST_SEGMENT_ROWS)
+    wanted = math.ceil((sizes.agg(F.sum("count")).first()[0] or 0) / shards / _LEAST_SEGMENT_ROWS)
     placed = _permute_shards(addressed, max(1, min(wanted, MAX_SEGMENTS // shards)), seed)
     return placed.select(*carried, "shard", "slot").toDF(*rows.columns, "shard", "slot")
 
 
-def communication_matrix(block_sizes: list[int], shards: int, seed: int) -> np.ndarray:
-    """How many rows each block sends to each of ``shards`` near-equal shards."""
-    random = np.random.default_rng(seed)
-    share, larger = divmod(sum(block_sizes), shards)
-    free = share + (np.arange(shards) < larger)
-    matrix = np.zeros((len(block_sizes), shards), np.int64)
-    for line, size in zip(matrix, block_sizes):
-        line[:] = _draw_slots(random, free, size)
-        free -= line
-    return matrix
+def _running_totals(counts: Column) -> Column:
+    def extend(totals: Column, count: Column) -> Column:
+        return F.array_append(totals, F.element_at(totals, -1) + count)
 
-
-def _draw_slots(random: np.random.Generator, free: np.ndarray, count: int) -> np.ndarray:
-    """Draw ``count`` of the free slots without replacement, and tell how many each shard gave.
-
-    NumPy's sampler refuses a billion slots or more, so each slot first enters a pool by its own
-    coin. A uniform subset of that pool is still a uniform subset of all slots.
-    """
-    rate = min(1.0, (2 * count + 64) / max(free.sum(), 1))
-    while (pool := random.binomial(free, rate)).sum() < count:
-        continue
-    return random.multivariate_hypergeometric(pool, count)
+    return F.aggregate(counts, F.array(F.lit(0).cast("long")), extend)
 
 
 def _permute_locally(rows: DataFrame, seed: int) -> DataFrame:

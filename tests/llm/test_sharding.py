@@ -1,27 +1,46 @@
 """The uniform shuffle into shards of exact sizes."""
 
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbstar.llm.sharding import communication_matrix, shuffle_into_shards
+from curbstar.llm.hypergeometric import communication_matrix, draw_places
+from curbstar.llm.sharding import shuffle_into_shards
+from curbstar.sources.scratch import stage
+from curbstar.sources.tables import small_frame
 from tests.comparing import plan_of, rows
 from tests.llm.samples import assert_clashing_columns_survive, documents, with_clashing_columns
 
 
-def test_the_matrix_has_exact_margins_even_for_billions_of_rows():
-    sizes = [0, 1, 7, *[200_000_000] * 150]
-    matrix = communication_matrix(sizes, 3, seed=1)
+def matrix_of(spark, sizes, shards):
+    blocks = small_frame(spark, list(enumerate(sizes)), "block int, count long")
+    return np.array([places for _, places in rows(stage(communication_matrix(blocks, shards, 1)))])
+
+
+def test_the_matrix_has_exact_margins_even_for_billions_of_rows(spark):
+    sizes = [0, 1, 7, *[10_000_000_000] * 3]
+    matrix = matrix_of(spark, sizes, 3)
     assert matrix.sum(axis=1).tolist() == sizes
     assert matrix.sum(axis=0).tolist() == [10_000_000_003, 10_000_000_003, 10_000_000_002]
 
 
-def test_the_matrix_follows_the_hypergeometric_law():
-    draws = np.array([communication_matrix([100, 900], 2, seed)[0, 0] for seed in range(6_000)])
-    assert draws.mean() == pytest.approx(50, abs=0.25)
-    assert draws.var() == pytest.approx(100 * 0.25 * 900 / 999, rel=0.06)
+def test_the_cells_of_a_large_matrix_vary_as_under_a_uniform_shuffle(spark):
+    matrix = matrix_of(spark, [100] * 3_000, 4)
+    assert set(matrix.sum(axis=1)) == {100} and set(matrix.sum(axis=0)) == {75_000}
+    assert matrix.var() == pytest.approx(100 * 0.25 * 0.75, rel=0.05)
+
+
+def test_draws_follow_the_multivariate_hypergeometric_law(spark):
+    places, trials = (3, 4, 2), 30_000
+    drawn = draw_places(F.lit([*places]).cast("array<long>"), F.lit(5).cast("long"), F.col("id"))
+    seen = spark.range(trials).select(drawn.alias("drawn")).groupBy("drawn").count().collect()
+    assert len(seen) == 11
+    for counts, times in seen:
+        chance = math.prod(map(math.comb, places, counts)) / math.comb(9, 5)
+        assert times == pytest.approx(trials * chance, abs=4 * math.sqrt(trials * chance))
 
 
 def test_odd_and_repeated_rows_each_get_one_gapless_slot(spark):
