@@ -8,8 +8,9 @@ It reports only enough links to connect what is similar.
 
 An anchor with too many members for one task is split into blocks. At first each block is searched
 with the anchor alone, which unites a large group of copies in linear time. If a bucket then still
-holds several groups, every block outside its largest group meets every other block, so no
-candidate is given up.
+holds several groups, counting shingles proves most of its members unable to link, such as pages
+that have only a template in common. Of the rest, every block outside the largest group meets every
+other block, so no candidate is given up.
 """
 
 from collections.abc import Callable, Iterator
@@ -34,6 +35,7 @@ BLOCK_DOCUMENTS = 1024
 _SHINGLES_PER_DOCUMENT = 1024
 
 _SKETCHES = "doc_id long, node long, n_shingles long, registers binary"
+_HOLDINGS = "component long, shingle long"
 _CANDIDATES = "tile long, node long, component long, n_shingles long, registers binary, root long"
 
 
@@ -69,7 +71,7 @@ def find_near_duplicates(
     labels = _smallest_ids(links)
     if not split.isEmpty():
         undecided = _undecided(match(buckets, split, "anchor"), labels)
-        further, _ = search.run(undecided, all_blocks_meet=True)
+        further, _ = search.run(search.within_reach(undecided), all_blocks_meet=True)
         if not further.isEmpty():
             labels = _smallest_ids(links.union(further))
 
@@ -131,12 +133,12 @@ def _undecided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     largest = F.max_by("component", F.struct("count", "component"))
     mixed = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("n_shingles").alias("fewest"))
         .groupBy("bucket")
-        .agg(largest.alias("anchor"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
+        .agg(largest.alias("anchor"), F.count("*").alias("groups"), F.min("fewest").alias("fewest"))
+        .where(F.col("groups") > 1)
     )
-    return match(members, stage(mixed.drop("components")), "bucket")
+    return stage(match(members, stage(mixed.drop("groups")), "bucket"))
 
 
 def _smallest_ids(links: DataFrame) -> DataFrame:
@@ -174,13 +176,36 @@ class _Search:
         )
         return links, blocks.where(F.col("outer") > 1).select("anchor")
 
+    def within_reach(self, members: DataFrame) -> DataFrame:
+        """The stored members that may have enough in common with another component to link.
+
+        A member can share only those of its component's shingles that some other component has
+        too, and its partner has at least the ``fewest`` shingles in their bucket.
+        """
+        nodes = members.select("node", "component").distinct()
+        holdings = stage(
+            nodes.join(_rows_of(self.texts, members), "node")
+            .mapInArrow(partial(_list_shingles, shingle_words=self.shingle_words), _HOLDINGS)
+            .distinct()
+        )
+        holders = holdings.groupBy("shingle").agg(
+            F.min("component").alias("component"), F.count("*").alias("holders")
+        )
+        private = holders.where(F.col("holders") == 1).select("component", F.lit(-1).alias("one"))
+        entries = private.union(holdings.select("component", F.lit(1)))
+        common = stage(entries.groupBy("component").agg(F.sum("one").alias("common")))
+        overlap = F.least("common", "n_shingles")
+        union = F.col("n_shingles") + F.greatest("fewest", overlap) - overlap
+        bounded = lookup(members, common, ["component"], BROADCAST_LIMIT_BYTES)
+        return bounded.where(overlap / union >= self.threshold)
+
     def _count_blocks(self, members: DataFrame) -> DataFrame:
         """How many blocks the anchor's own component needs, and how many all others need."""
         inside = F.col("component") == F.col("anchor")
         load = F.greatest("n_shingles", F.lit(_SHINGLES_PER_DOCUMENT))
         limit = self.block_documents * _SHINGLES_PER_DOCUMENT
         return members.groupBy("anchor").agg(
-            F.ceil(F.sum(F.when(inside, load).otherwise(0)) / limit).alias("inner"),
+            F.coalesce(F.ceil(F.sum(F.when(inside, load)) / limit), F.lit(1)).alias("inner"),
             F.ceil(F.sum(F.when(inside, 0).otherwise(load)) / limit).alias("outer"),
         )
 
@@ -223,6 +248,18 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[p
         yield pa.record_batch(columns)
 
 
+def _list_shingles(
+    batches: Iterator[pa.RecordBatch], shingle_words: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        components = batch["component"].to_numpy()
+        for texts in slices(batch["text"]):
+            sets = hyperminhash.shingle_sets(texts, shingle_words)
+            own, components = np.split(components, [len(sets)])
+            holders = own.repeat([len(hashes) for hashes in sets])
+            yield pa.record_batch({"component": holders, "shingle": np.hstack(sets).view(np.int64)})
+
+
 def _screen(tile: pa.Table, threshold: float) -> pa.Table:
     """The members with a plausible partner, grouped under a ``root`` by what they could reach."""
     partners = partial(_sketches_of(tile).plausible, threshold=threshold)

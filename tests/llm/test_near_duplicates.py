@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from curbstar.llm import hyperminhash
+from curbstar.llm import hyperminhash, near_duplicates
 from curbstar.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.comparing import rows
 from tests.llm import brute_force
@@ -89,5 +89,20 @@ def test_crowds_and_chains_match_brute_force(spark, block_documents):
     assert rows(found) == brute_force.near_duplicates(docs, 2)
 
 
+def test_pages_of_one_template_are_cleared_without_meeting_each_other(spark, monkeypatch):
+    pages = [f"{prose(7, 150)} {prose(1_000 + n, 45)}" for n in range(400)]
+    docs = list(enumerate([*pages, *(edited(page, 1, 3) for page in pages[:40])]))
+    search, met = near_duplicates._Search.run, []
+
+    def counting(self, members, all_blocks_meet):
+        met.append(members.select("node").distinct().count())
+        return search(self, members, all_blocks_meet)
+
+    monkeypatch.setattr(near_duplicates._Search, "run", counting)
+    found = find_near_duplicates(documents(spark, docs), 2, block_documents=16)
+    assert rows(found) == brute_force.near_duplicates(docs, 2)
+    assert met[0] > 400 and met[1] < 10
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
