@@ -26,7 +26,11 @@ class QualityClassifier:
     model: AdditiveModel
 
     def score(self, text: Column | str) -> Column:
-        """The chance from 0 to 1 that a text is good; a null text scores as the empty one does."""
+        """The chance from 0 to 1 that a text is good.
+
+        Texts of any length are measured whole. A null text scores as the empty one does, whose
+        measurements are all zero.
+        """
         model = self.model
 
         @F.arrow_udf("double")
@@ -38,7 +42,8 @@ class QualityClassifier:
     def keep_good(self, docs: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
         """The rows whose ``text`` reaches the mark, with all their columns unchanged.
 
-        Each row is judged by its text alone, so repeated rows stay or go together.
+        Each row is judged by its text alone, so repeated rows stay or go together, and a score
+        right at the mark stays. An empty table stays empty.
         """
         return docs.where(self.score("text") >= pass_mark)
 
