@@ -34,7 +34,7 @@ _BYTES_PER_PIECE = 128
 # Maps the bytes of words to 1 and white space to 0.
 _IN_WORD = bytes(chr(byte) not in WHITESPACE for byte in range(256))
 
-_PIECES = "pool long, doc_id long, start long, length int, text string"
+_PIECES = "pool int, doc_id long, start long, length int, text string"
 _SEQUENCES = (
     "sequence_id long, capacity int, tokens int, doc_ids array<long>, starts array<long>,"
     " lengths array<int>, texts array<string>"
@@ -97,7 +97,9 @@ def pack_documents(
     size = docs.agg(F.sum(F.octet_length("text").cast("long") + _BYTES_PER_PIECE)).first()[0]
     pools = math.ceil((size or 1) / pool_bytes)
     cut = partial(_cut, token_starts=token_starts, longest=max(costs), pools=pools)
-    pieces = texts.mapInArrow(cut, _PIECES)
+    # Pools are equally large, so dealing them to tasks in turn is more even than hashing them.
+    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pieces = texts.mapInArrow(cut, _PIECES).repartitionById(tasks, F.col("pool"))
     return pieces.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, costs), _SEQUENCES)
 
 
@@ -137,7 +139,7 @@ def _cut(
     is run again on the same rows in another order still sends the same pieces to the same pools.
     """
     partition, dealt = TaskContext.get().partitionId(), Counter()
-    fields = {"pool": "int64", "doc_id": "int64", "start": "int64", "length": "int32"}
+    fields = {"pool": "int32", "doc_id": "int64", "start": "int64", "length": "int32"}
     piece_type = pa.struct({**fields, "text": "string"})
     for batch in batches:
         ids = iter(batch["doc_id"].to_pylist())
