@@ -1,6 +1,6 @@
 """Joins and samples that move only the rows they need."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstar.operators.lookup import is_stored_within, lookup, unused_name
@@ -25,6 +25,11 @@ def match(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return attach(rows, table.withColumn(found, F.lit(True)), key).where(found).drop(found)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session considers right for a shuffle of its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number in (0, 1) that looks random but depends on ``keys`` alone."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2**52

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from curbstar.llm.frames import shuffle_partitions
 from curbstar.llm.words import WHITESPACE, slices
 
 SEQUENCE_LENGTHS = 512, 1024, 2048, 4096, 8192
@@ -98,7 +99,7 @@ def pack_documents(
     pools = math.ceil((size or 1) / pool_bytes)
     cut = partial(_cut, token_starts=token_starts, longest=max(costs), pools=pools)
     # Pools are equally large, so dealing them to tasks in turn is more even than hashing them.
-    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(pools, shuffle_partitions(docs.sparkSession))
     pieces = texts.mapInArrow(cut, _PIECES).repartitionById(tasks, F.col("pool"))
     return pieces.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, costs), _SEQUENCES)
 

@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstar.llm.frames import BROADCAST_LIMIT_BYTES, attach, match
+from curbstar.llm.frames import attach, shuffle_partitions
 from curbstar.operators.lookup import lookup
-from curbstar.sources.scratch import stage
+from curbstar.sources.buckets import KEY, read_buckets, write_buckets
+from curbstar.sources.scratch import scratch_folder, stage
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -26,6 +27,9 @@ SUSPECT_WORDS = (
     "spam", "viagra", "xxx",
 )
 
+# A host with more neighbours than this is a hub, and its list is split among tasks.
+LIST_HOSTS = 4096
+
 _URL = r"://([^/?#]*)([^?#]*)"
 
 # The host of an absolute link that the page vouches for, which one marked nofollow is not.
@@ -171,23 +175,49 @@ def _propagate(links: DataFrame, starts: DataFrame, propagation: Propagation) ->
     A state is a host in one of the two walks, so both advance in the same jobs. Every step is
     stored, which keeps plans short and lets a lost executor cost one step at most.
     """
-    moves = links.select(_state(F.lit(ALLOW), "source"), F.col("target").alias("next")).union(
-        links.select(_state(F.lit(BLOCK), "target"), F.col("source").alias("next"))
-    )
-    degrees = stage(moves.groupBy("state").agg(F.count("*").alias("degree")))
+    hubs, lists = _neighbour_lists(links)
     step = starts.select(_state(F.col("walk"), "host"), F.lit(1.0).alias("score"))
     steps = [step.withColumn("is_seed", F.lit(True))]
     share = (propagation.damping * F.col("score") / F.col("degree")).alias("share")
     while not step.where(F.col("score") >= propagation.tolerance).isEmpty():
-        leaving = lookup(step, degrees, ["state"], BROADCAST_LIMIT_BYTES).select("state", share)
-        arriving = match(moves, stage(leaving.dropna()), "state").select(
-            _state(F.col("state.walk"), "next"), "share"
+        step = stage(
+            lookup(step, hubs, ["state"])
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+            .select(F.struct("state", "part").alias(KEY), "score")
+            .join(lists, KEY)
+            .select(F.col(KEY).state.walk.alias("walk"), share, F.explode("hosts").alias("next"))
+            .groupBy(_state(F.col("walk"), "next"))
+            .agg(F.sum("share").alias("score"))
         )
-        step = stage(arriving.groupBy("state").agg(F.sum("share").alias("score")))
         steps.append(step.withColumn("is_seed", F.lit(False)))
     return reduce(lambda earlier, later: earlier.union(later), steps)
 
 
+def _neighbour_lists(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hubs with their numbers of ``parts``, and the next ``hosts`` per state and part.
+
+    The lists are stored in buckets, so that a step moves the scores to them and never the edges.
+    """
+    spark = links.sparkSession
+    moves = links.select(_state(F.lit(ALLOW), "source"), F.col("target").alias("next")).union(
+        links.select(_state(F.lit(BLOCK), "target"), F.col("source").alias("next"))
+    )
+    sized = moves.groupBy("state").count().withColumn("parts", F.ceil(F.col("count") / LIST_HOSTS))
+    hubs = stage(sized.where(F.col("parts") > 1))
+    lists = (
+        lookup(moves, hubs, ["state"])
+        .withColumn("part", F.pmod(F.xxhash64("next"), F.coalesce("parts", F.lit(1))))
+        .groupBy(F.struct("state", "part").alias(KEY))
+        .agg(
+            F.collect_list("next").alias("hosts"),
+            F.coalesce(F.max("count"), F.count("*")).alias("degree"),
+        )
+    )
+    path, buckets = f"{scratch_folder(spark)}/lists", shuffle_partitions(spark)
+    write_buckets(lists, path, buckets)
+    return hubs.drop("count"), read_buckets(spark, path, lists.schema, buckets)
+
+
 def _state(walk: Column, host: str) -> Column:
     return F.struct(walk.alias("walk"), F.col(host).alias("host")).alias("state")
 

@@ -68,7 +68,8 @@ def test_distrust_flows_against_links_and_trust_outweighs_it(spark):
     assert rows(blocked, "host") == [("casino.test",), ("farm.test",), ("feeder.test",)]
 
 
-def test_scores_solve_the_pagerank_equations_on_a_graph_with_a_hub(spark):
+def test_scores_solve_the_pagerank_equations_on_a_graph_with_a_hub(spark, monkeypatch):
+    monkeypatch.setattr("curbstar.llm.url_filter.LIST_HOSTS", 4)
     edges = np.random.default_rng(0).random((40, 40)) < 0.06
     edges[1:, 0], edges[np.diag_indices(40)] = True, False
     pairs = [(f"h{a:02}", f"h{b:02}") for a, b in zip(*edges.nonzero())]
