@@ -14,7 +14,7 @@ from curbstar.plans import inputs
 from curbstar.plans.catalog import all_queries
 from curbstar.quality.gates import GateFailure
 from curbstar.quality.relationships import audit_model, audit_star
-from curbstar.schema import LONG_HEADERS, SOURCE_HEADERS, MissingColumns
+from curbstar.schema import SOURCE_HEADERS, MissingColumns
 from curbstar.session import build_session
 from curbstar.settings import Calendar, Comparison, ServiceArea
 from curbstar.sources.geojson import read_boundaries
@@ -184,7 +184,7 @@ def _style(options: Options) -> star_export.ExportStyle:
 
 
 def _headers(options: Options) -> dict[str, str]:
-    return (LONG_HEADERS if options.long_headers else SOURCE_HEADERS) | dict(options.header)
+    return SOURCE_HEADERS | dict(options.header)
 
 
 def _layers(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -260,11 +260,6 @@ def _parser() -> argparse.ArgumentParser:
             help="a map layer, its file and the property that names a zone; may be repeated",
         )
     for each in (export, setup, stream):
-        each.add_argument(
-            "--long-headers",
-            action="store_true",
-            help='the site and material headers say "Illegal Dumping" in full',
-        )
         each.add_argument(
             "--header",
             action="append",

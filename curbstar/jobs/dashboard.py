@@ -27,6 +27,7 @@ from curbstar.preparation.imputation import impute_geography, impute_zip, index_
 from curbstar.quality.gates import GateResults
 from curbstar.quality.relationships import audit_model
 from curbstar.reports import category, executive, geographic, temporal
+from curbstar.schema import MODEL_TABLE_NAMES
 from curbstar.settings import Calendar, Comparison, ServiceArea
 from curbstar.sources.keyed_tables import KeyedTable
 from curbstar.sources.releases import Release, ReleaseFolder
@@ -90,12 +91,17 @@ def load_model(spark: SparkSession, folder: str) -> DashboardModel:
     return _read_model(ReleaseFolder(spark, folder).current())
 
 
-def export_model(model: DashboardModel, export_dir: str, stable: bool = False) -> Release:
+def export_model(
+    model: DashboardModel,
+    export_dir: str,
+    stable: bool = False,
+    table_names: Mapping[str, str] = MODEL_TABLE_NAMES,
+) -> Release:
     """Publish a model as seven CSV tables under the names that dashboard files import.
 
     With ``stable``, they are also written to a folder whose path never changes.
     """
-    tables = model.display_tables()
+    tables = model.display_tables(table_names)
     with ReleaseFolder(model.fact.sparkSession, export_dir).publish() as draft:
         draft.write_all(tables, "csv")
     if stable:

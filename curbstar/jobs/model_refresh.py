@@ -12,16 +12,20 @@ from curbstar.jobs.refresh import CurrentRequests, extend_dimension
 from curbstar.models.dashboard import CALENDAR_TABLE, DIMENSIONS, build_model, key_facts
 from curbstar.models.facts import MODEL_NAMES
 from curbstar.preparation.imputation import GEOGRAPHY_LAYERS, fill_from_layers, index_layers
+from curbstar.quality.gates import GateResults, surplus_rows
 from curbstar.settings import Calendar, ServiceArea
 from curbstar.sources.releases import Draft
 from curbstar.sources.scratch import stage
 
+_LINEAGE = ("origin", "last_update_id")
+
 
 class CurrentModel(CurrentRequests):
     """The model with one fact per request in its newest state, its geography filled from the map.
 
     A batch adds its new members to the dimensions and replaces the facts of just its requests, all
-    in one release. No key ever changes, so the other facts stay valid. Read the model with
+    in one release. No key ever changes, so the other facts stay valid, and ``geography_key_before``
+    still tells where a request was at the start. Read the model with
     :func:`curbstar.jobs.dashboard.load_model`.
     """
 
@@ -49,7 +53,8 @@ class CurrentModel(CurrentRequests):
         facts = _model_facts(self.table.read(draft))
         model = build_model(facts, self.class_tables, self.calendar, self.area)
         draft.write_all({CALENDAR_TABLE: model.calendar, **model.dimensions})
-        KEYED_FACT.replace(draft, stage(model.fact.drop("row_no")))
+        keyed = key_facts(facts, model.dimensions, *_LINEAGE)
+        _store_checked(draft, keyed.withColumn("geography_key_before", F.col("geography_key")))
 
     def _follow(self, draft: Draft, newer: DataFrame) -> None:
         facts = _model_facts(newer)
@@ -58,14 +63,31 @@ class CurrentModel(CurrentRequests):
             for each in DIMENSIONS
         }
         run_together(draft.spark, extensions)
-        keyed = key_facts(facts, {name: draft.read(name) for name in extensions})
-        KEYED_FACT.replace(draft, stage(keyed.drop("row_no")))
+        keyed = key_facts(facts, {name: draft.read(name) for name in extensions}, *_LINEAGE)
+        before = KEYED_FACT.rows_matching(draft, newer).select("request_id", "geography_key_before")
+        _store_checked(draft, keyed.join(before, "request_id", "left"))
+
+
+def _store_checked(draft: Draft, keyed: DataFrame) -> None:
+    """Keys were just looked up, so a fact without a dimension row has a null one."""
+    written = KEYED_FACT.replace(draft, stage(keyed.drop("row_no")))
+    unmatched = written.where(" OR ".join(f"{each.key} IS NULL" for each in DIMENSIONS))
+    checks = {
+        "fact_grain": partial(surplus_rows, written, ["request_id"]),
+        "dimensions_matched": unmatched.count,
+        **{
+            f"{each.name}_unique": partial(surplus_rows, draft.read(each.name), [each.key])
+            for each in DIMENSIONS
+        },
+    }
+    GateResults(run_together(draft.spark, checks)).enforce()
 
 
 def _model_facts(requests: DataFrame) -> DataFrame:
     """A request's current state has no place in any export, so it has no row number."""
     added = {
         "row_no": F.lit(None).cast("long"),
+        "last_update_id": F.col("update_id"),
         "hour": F.hour("created_ts"),
         "request_count": F.lit(1).cast("long"),
     }

@@ -20,7 +20,7 @@ from curbstar.models.star import (
 )
 from curbstar.operators.lookup import broadcast_if_small, lookup
 from curbstar.preparation.cleaning import clean_reports
-from curbstar.preparation.imputation import impute_geography
+from curbstar.preparation.imputation import impute_geography, zip_completeness
 from curbstar.preparation.keying import with_keys
 from curbstar.quality.gates import GateResults, check_star
 from curbstar.quality.profile import data_quality_report
@@ -217,9 +217,10 @@ def publish_with_quarantine(
 def _keyed(records: DataFrame, boundaries: DataFrame | None, *also: str) -> DataFrame:
     """All that the profile, the gates and the six tables need of the records."""
     cleaned = clean_reports(records)
-    filled = cleaned if boundaries is None else impute_geography(cleaned, boundaries)
+    if boundaries is not None:
+        cleaned, also = impute_geography(cleaned, boundaries), (*also, "zip_source")
     columns = dict.fromkeys([*_RECORD_ORDER, *CLEANED_COLUMNS, *STAR_COLUMNS, *also])
-    return with_keys(filled).select(*columns)
+    return with_keys(cleaned).select(*columns)
 
 
 def _stacked_lists(star: Star) -> DataFrame:
@@ -245,11 +246,21 @@ def _export_records(
     strict: bool,
     findings: Mapping[str, DataFrame],
 ) -> ExportOutcome:
-    profile = data_quality_report(keyed.select(*CLEANED_COLUMNS)).toArrow()
-    for row in profile.to_pylist():
-        log.info("profile: %s", row)
-    findings = {**findings, "profile": keyed.sparkSession.createDataFrame(profile).coalesce(1)}
-    return export_star(build_star(keyed, _RECORD_ORDER), export_dir, style, strict, findings)
+    reports = {"profile": data_quality_report(keyed.select(*CLEANED_COLUMNS))}
+    if "zip_source" in keyed.columns:
+        reports["zip_completeness"] = zip_completeness(keyed)
+    findings = {**findings, **{name: _logged(name, report) for name, report in reports.items()}}
+    outcome = export_star(build_star(keyed, _RECORD_ORDER), export_dir, style, strict, findings)
+    log.info("rows: %s", outcome.row_counts)
+    return outcome
+
+
+def _logged(name: str, report: DataFrame) -> DataFrame:
+    """Log a report of a few rows, and return them so that they need not be computed again."""
+    rows = report.toArrow()
+    for row in rows.to_pylist():
+        log.info("%s: %s", name, row)
+    return report.sparkSession.createDataFrame(rows).coalesce(1)
 
 
 def _with_outcome(keyed: DataFrame) -> DataFrame:

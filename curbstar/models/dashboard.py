@@ -105,8 +105,8 @@ class DashboardModel:
             raise ValueError(f"the model has no attribute {', '.join(unknown)}")
         return flat
 
-    def display_tables(self) -> dict[str, DataFrame]:
-        """The seven tables under the table and column names that dashboard files import."""
+    def display_tables(self, names: Mapping[str, str] = MODEL_TABLE_NAMES) -> dict[str, DataFrame]:
+        """The seven tables with the names and the True and False that dashboard files import."""
         tables = {
             FACT_TABLE: self.fact.drop("row_no", YEAR_PARTITION),
             CALENDAR_TABLE: self.calendar.select(*calendar_attributes()),
@@ -116,7 +116,9 @@ class DashboardModel:
         for name, table in tables.items():
             titles = {column: column.title().replace("_", "") for column in table.columns}
             titles |= MODEL_COLUMN_NAMES.get(name, {})
-            shown[MODEL_TABLE_NAMES[name]] = table.toDF(*titles.values())
+            flags = [column for column, kind in table.dtypes if kind == "boolean"]
+            spelt = {column: F.initcap(F.col(column).cast("string")) for column in flags}
+            shown[names[name]] = table.withColumns(spelt).toDF(*titles.values())
         return shown
 
 
@@ -155,13 +157,14 @@ def build_model(
     return DashboardModel(key_facts(facts, dimensions), days, dimensions)
 
 
-def key_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def key_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame], *also: str) -> DataFrame:
     """The model's fact: each report with the keys of its rows in the stored ``dimensions``."""
-    fact = facts.select(*MODEL_INPUTS)
+    fact = facts.select(*MODEL_INPUTS, *also)
     for dimension in DIMENSIONS:
         keys = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
         fact = lookup(fact, keys, dimension.natural_key)
-    return fact.select(*_FACT_ATTRIBUTES, *(each.key for each in DIMENSIONS), "request_count")
+    references = [each.key for each in DIMENSIONS]
+    return fact.select(*_FACT_ATTRIBUTES, *references, "request_count", *also)
 
 
 def _build_dimensions(

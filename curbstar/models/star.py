@@ -177,3 +177,15 @@ def describe_requests(star: Star) -> DataFrame:
         "method_received",
         "status",
     )
+
+
+def compare_geography(star: Star) -> DataFrame:
+    """Each request's own geography beside that of its place, which the first report there gave."""
+    names = {
+        "zip_code": "location_zip",
+        "council_district": "location_district",
+        "police_precinct": "location_precinct",
+    }
+    requests = star.fact.select("request_id", "created_ts", "location_key", "category_key", *names)
+    places = star.dim_location.select("location_key", *names).withColumnsRenamed(names)
+    return lookup(requests, places, ["location_key"])

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbstar.jobs.dashboard import load_model, publish_model, publish_pages
+from curbstar.jobs.dashboard import export_model, load_model, publish_model, publish_pages
 from curbstar.models import dashboard
 from curbstar.models.classes import CHANNELS, MATERIALS, STATUSES
 from curbstar.models.slicers import Slicers, slice_facts
 from curbstar.models.time_intelligence import daily_requests
 from curbstar.plans import inputs
+from curbstar.quality.written_files import profile_csv_tables
 from curbstar.reports.executive import measure_attributes, measure_table, slicer_cube
 from curbstar.sources.releases import publish_table
 from curbstar.sources.scratch import scratch_folder
+from curbstar.sources.stable_folder import STABLE_FOLDER
 
 # Heavy or dangerous waste on the right of way, reported online on working days.
 CURBSIDE_PICKUPS: Slicers = {
@@ -100,6 +102,15 @@ def build_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_model(reports, boundaries, classes, scratch_folder(spark))
 
 
+def export_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the checked model as CSV to its fixed paths, and profile what the files hold."""
+    reports, boundaries = inputs.reports(spark, data_dir), inputs.boundaries(spark, data_dir)
+    folder, export_dir = scratch_folder(spark), scratch_folder(spark)
+    publish_model(reports, boundaries, inputs.class_tables(spark, data_dir), folder)
+    release = export_model(load_model(spark, folder), export_dir, stable=True)
+    return profile_csv_tables(spark, f"{export_dir}/{STABLE_FOLDER}", list(release.tables))
+
+
 def stored_model_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model, then answer a visual from it alone: right-of-way reports month by month."""
     reports, boundaries = inputs.reports(spark, data_dir), inputs.boundaries(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstar.jobs import star_export
-from curbstar.models.star import STAR_COLUMNS, build_star, describe_requests
+from curbstar.models.star import STAR_COLUMNS, build_star, compare_geography, describe_requests
 from curbstar.plans import inputs
 from curbstar.sources.csv_exports import check_headers, read_exports
 from curbstar.sources.scratch import scratch_folder, stage
@@ -44,6 +44,22 @@ def load_exported_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_requests(star)
 
 
+def export_imputed_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the star with its geography filled, and show each request's beside its place's."""
+    exports, export_dir = inputs.export_folder(spark, data_dir), scratch_folder(spark)
+    outcome = star_export.build_star_export(
+        spark,
+        exports,
+        export_dir,
+        style=star_export.ExportStyle(display_names=True, stable=True),
+        strict=False,
+        boundaries=inputs.boundaries(spark, data_dir),
+    )
+    nothing = outcome.star.transform(lambda table: table.limit(0))
+    star = star_export.load_star(spark, export_dir) if outcome.release else nothing
+    return compare_geography(star)
+
+
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to export the star of all reports, and show each gate's verdict."""
     star = build_star(stage(inputs.keyed(spark, data_dir).select("row_no", *STAR_COLUMNS)))

@@ -7,11 +7,11 @@ from curbstar.jobs import refresh
 from curbstar.jobs.dashboard import load_model
 from curbstar.jobs.model_refresh import CurrentModel
 from curbstar.models.classes import STATUSES
-from curbstar.models.dashboard import DIMENSIONS, GEOGRAPHY
+from curbstar.models.dashboard import GEOGRAPHY
 from curbstar.models.facts import report_facts
 from curbstar.plans import inputs
 from curbstar.preparation.cleaning import clean_reports
-from curbstar.reports import lifecycle
+from curbstar.reports import backlog, lifecycle
 from curbstar.sources.releases import publish_table
 from curbstar.sources.scratch import scratch_folder
 from curbstar.sources.tables import read_table
@@ -57,9 +57,19 @@ def incremental_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame
     folder = scratch_folder(spark)
     tables = inputs.boundaries(spark, data_dir), inputs.class_tables(spark, data_dir)
     _run(CurrentModel(spark, folder, *tables), spark, data_dir)
-    shown = [name for dimension in DIMENSIONS for name in dimension.natural_key]
-    shown += ["type_category", "status_category"]
-    return load_model(spark, folder).flatten(shown).select("request_id", "created_date", *shown)
+    shown = (
+        "request_id origin last_update_id created_date hour year region council_district zip_code"
+        " dump_type type_category location_type location_category status is_closed source_name"
+        " source_category geography_key geography_key_before"
+    ).split()
+    return load_model(spark, folder).flatten(shown).select(shown)
+
+
+def backlog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's open requests at the end of every day of the feed, and who entered and left."""
+    raw = inputs.reports(spark, data_dir).unionByName(inputs.updates(spark, data_dir), True)
+    statuses = read_table(spark, data_dir, STATUSES.table)
+    return backlog.backlog_history(STATUSES.attach(report_facts(clean_reports(raw)), statuses))
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:

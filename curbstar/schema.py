@@ -21,9 +21,8 @@ SOURCE_HEADERS = {
 }
 SOURCE_FIELDS = tuple(SOURCE_HEADERS)
 
-# Some portals word the two questions of their form at greater length.
+# Some portals word the two questions of their form at greater length; both spellings are read.
 LONG_HEADERS = {
-    **SOURCE_HEADERS,
     "violation_located_at": "Where is the Illegal Dumping Violation located?",
     "dumping_description": "Choose a description of the Illegal Dumping",
 }
@@ -135,7 +134,7 @@ DISPLAY_NAMES = {
 
 # The dashboard model's tables as dashboard files import them.
 MODEL_TABLE_NAMES = {
-    "fact_keyed": "Fact_IllegalDumping",
+    "fact_keyed": "Fact",
     "dim_calendar": "Dim_Date",
     "dim_geography": "Dim_Geography",
     "dim_dump_type": "Dim_DumpType",

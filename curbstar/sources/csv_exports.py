@@ -23,6 +23,7 @@ from curbstar.functions.text import without_null_tokens
 from curbstar.operators.filtering import derived_once
 from curbstar.operators.lookup import lookup
 from curbstar.schema import (
+    LONG_HEADERS,
     OPTIONAL_FIELDS,
     REQUIRED_FIELDS,
     SOURCE_FIELDS,
@@ -150,12 +151,11 @@ def parse_exports(
         lookup(counted, layouts, _CHUNK, _CHUNK_BROADCAST_BYTES)
         .withColumn("record_no", F.col("counter") - F.col("counter_base"))
         .where("record_no > 0")
-        .withColumn("fields", _split_fields(text))
+        .withColumn("fields", split_fields(text))
         .transform(derived_once, "fields")
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.isnotnull("reason"), text))
-        .withColumns(_picked_fields())
-        .withColumns(_without_null_tokens())
+        .transform(with_source_fields)
         .select("file_name", "record_no", *SOURCE_FIELDS, "reason", "line_text")
     )
     files = chunks.where("is_first_chunk").select(_FILE_REPORT)
@@ -178,7 +178,7 @@ def check_headers(
         F.min_by("line_text", filled_line).alias("header"),
         F.count(filled_line).alias("file_lines"),
     )
-    return _with_layout(files, headers).select(_FILE_REPORT)
+    return with_layout(files, headers).select(_FILE_REPORT)
 
 
 def _describe_chunks(counted: DataFrame, path: str, headers: Mapping[str, str]) -> DataFrame:
@@ -204,21 +204,23 @@ def _describe_chunks(counted: DataFrame, path: str, headers: Mapping[str, str])
         F.first("line_text", ignorenulls=True).over(whole_file).alias("header"),
         F.sum("lines").over(whole_file).alias("file_lines"),
     )
-    return _with_layout(described, headers)
+    return with_layout(described, headers)
 
 
 def _with_names(chunks: DataFrame, path: str) -> DataFrame:
-    spark, named = chunks.sparkSession, chunks.withColumn("name", _export_name(F.col("export")))
+    spark, named = chunks.sparkSession, chunks.withColumn("name", export_name(F.col("export")))
     if not Location(spark, f"{path}/{REAL_NAMES}").exists():
         return named
     real_names = spark.read.schema("name string, real_name string").parquet(f"{path}/{REAL_NAMES}")
     return lookup(named, real_names, ["name"]).withColumn("name", F.coalesce("real_name", "name"))
 
 
-def _with_layout(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def with_layout(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Turn ``header`` into the position of each source field and the verdict on the file."""
     header = F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", "")
-    names = F.coalesce(F.transform(_split_fields(header), _unquote), F.array())
+    names = F.coalesce(F.transform(split_fields(header), _unquote), F.array())
+    usual = [F.lit(text) for field, long in LONG_HEADERS.items() for text in (long, headers[field])]
+    names = F.transform(names, lambda name: F.coalesce(F.create_map(usual)[name], name))
     known = F.lit([headers[field] for field in SOURCE_FIELDS])
 
     def absent(fields: Sequence[str]) -> Column:
@@ -241,6 +243,11 @@ def _with_layout(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
 
 
+def with_source_fields(split: DataFrame) -> DataFrame:
+    """Add the source fields to rows that have their ``fields`` and their file's ``positions``."""
+    return split.withColumns(_picked_fields()).withColumns(_without_null_tokens())
+
+
 @cache
 def _picked_fields() -> dict[str, Column]:
     """Each source field, taken from a line's ``fields`` by its file's ``positions``."""
@@ -255,7 +262,7 @@ def _without_null_tokens() -> dict[str, Column]:
     return {field: compiled_apart(without_null_tokens(F.col(field))) for field in SOURCE_FIELDS}
 
 
-def _split_fields(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G{_FIELD}"), 1)
 
 
@@ -264,7 +271,7 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _export_name(uri: Column) -> Column:
+def export_name(uri: Column) -> Column:
     """An export's name. Folder names carry Spark's partition escapes beneath the URI's own."""
 
     def unescape(text: Column) -> Column:

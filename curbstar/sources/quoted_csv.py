@@ -1,30 +1,101 @@
-"""Reading an export whose quoted fields contain line breaks."""
+"""Reading exports whose quoted fields contain line breaks, without giving a file to one task.
+
+A line starts a record if an even number of quotes precedes it in its file. Each chunk of the scan
+counts its records for both cases, starting inside quotes or not, and only those counts are put in
+file order to decide which case holds.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbstar.preparation.cleaning import conform_columns
+from curbstar.operators.filtering import derived_once
+from curbstar.operators.lookup import lookup
 from curbstar.schema import SOURCE_FIELDS, SOURCE_HEADERS, MissingColumns
-from curbstar.sources.csv_exports import VISIBLE_NAME, hidden_exports
+from curbstar.sources import csv_exports
+from curbstar.sources.scratch import stage
+
+_CHUNK = ["path", "offset"]
 
 
 def read_multiline_export(
     spark: SparkSession, path: str, headers: Mapping[str, str] = SOURCE_HEADERS
 ) -> DataFrame:
-    """The records of CSV files that share one layout, with ``file_name`` and ``record_no``.
+    """The records of CSV files with their ``file_name``, and a ``record_no`` across all files.
 
-    Record numbers rise through a file but do not start at 1. Where a record may span lines, a file
-    cannot be split and a broken line cannot be told from a long record. So each file takes one
-    task and a malformed record is an error; prefer :func:`.csv_exports.read_exports` if possible.
+    Where a record may span lines, a broken line cannot be told from a long record. So an unclosed
+    quote, a surplus field or a missing column is an error, not a reason for quarantine.
     """
-    if hidden := hidden_exports(spark, path):
-        raise MissingColumns(f"{hidden[0]} lacks {VISIBLE_NAME}")
-    table = spark.read.csv(
-        path, header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST"
+    if hidden := csv_exports.hidden_exports(spark, path):
+        raise MissingColumns(f"{hidden[0]} lacks {csv_exports.VISIBLE_NAME}")
+    records = stage(_whole_records(spark.read.options(**csv_exports.TEXT_OPTIONS).text(path)))
+    first = records.where("is_header").select("path", F.col("text").alias("header"))
+    layouts = stage(csv_exports.with_layout(first.withColumn("file_lines", F.lit(1)), headers))
+    if refused := layouts.where("NOT accepted").first():
+        raise MissingColumns(f"{refused.path} lacks {refused.missing_required}")
+
+    complaint = F.format_string("record %d has surplus fields, in %s", "record_no", "path")
+    checked = F.when(F.size("fields") > F.col("width"), F.raise_error(complaint))
+    return (
+        lookup(records.where("NOT is_header"), layouts, ["path"])
+        .withColumn("fields", csv_exports.split_fields(F.col("text")))
+        .transform(derived_once, "fields")
+        .withColumn("record_no", checked.otherwise(F.col("record_no")))
+        .transform(csv_exports.with_source_fields)
+        .withColumn("file_name", csv_exports.export_name(F.col("path")))
+        .select("file_name", "record_no", *SOURCE_FIELDS)
     )
-    located = table.withColumns(
-        {"file_name": F.col("_metadata.file_name"), "record_no": F.monotonically_increasing_id()}
+
+
+def _whole_records(text: DataFrame) -> DataFrame:
+    """Each record's ``text`` without its line end; a header has the number of the record before."""
+    line, in_chunk = F.col("value"), Window.partitionBy(_CHUNK).orderBy("position")
+    lines = stage(
+        text.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("position"),
+            (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+            line.isin("", "\r").alias("is_empty"),
+            line,
+        )
+    ).withColumn("parity", (F.sum("quotes").over(in_chunk) - F.col("quotes")) % 2)
+    chunks = stage(_place_chunks(lines))
+    if unclosed := chunks.where("is_unclosed").first():
+        raise ValueError(f"{unclosed.path} has a quote that is never closed")
+
+    number = F.col("base") + F.count_if(_starts_record(F.col("opening"))).over(in_chunk)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("position", line)))["value"], "\n")
+    return (
+        lookup(lines, chunks, _CHUNK)
+        .withColumn("record_no", number)
+        .where(~F.col("is_empty") | (F.col("parity") != F.col("opening")))
+        .groupBy("path", "record_no", F.expr("record_no = header_no").alias("is_header"))
+        .agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
     )
-    return conform_columns(located, headers).select("file_name", "record_no", *SOURCE_FIELDS)
+
+
+def _place_chunks(lines: DataFrame) -> DataFrame:
+    """Per chunk, the parity of the quotes before it and what to add to its count of records."""
+    in_file, whole_file = Window.partitionBy("path").orderBy("offset"), Window.partitionBy("path")
+    starts = F.col("starts")
+    has_header = ((starts > 0) & (F.sum(starts).over(in_file) == starts)).cast("int")
+    return (
+        lines.groupBy(_CHUNK)
+        .agg(
+            F.sum("quotes").alias("quotes"),
+            F.array([F.count_if(_starts_record(F.lit(case))) for case in (0, 1)]).alias("starts"),
+        )
+        .withColumn("opening", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2)
+        .withColumn("starts", starts[F.col("opening")])
+        .withColumn("records", starts - has_header)
+        .withColumn("base", F.sum("records").over(Window.orderBy(_CHUNK)) - starts)
+        .withColumn("header_no", F.min(F.col("base") + starts - F.col("records")).over(whole_file))
+        .withColumn("is_unclosed", F.sum("quotes").over(whole_file) % 2 == 1)
+        .select(*_CHUNK, "opening", "base", "header_no", "is_unclosed")
+    )
+
+
+def _starts_record(opening: Column) -> Column:
+    return (F.col("parity") == opening) & ~F.col("is_empty")

@@ -7,7 +7,7 @@ import pytest
 from curbstar.cli import main
 from curbstar.jobs.star_export import load_star
 from curbstar.plans.catalog import all_queries
-from curbstar.schema import LONG_HEADERS
+from curbstar.schema import LONG_HEADERS, SOURCE_HEADERS
 from curbstar.sources.releases import ReleaseFolder
 from tests.builders import box, csv_text, reports, source_fields, update, write_tables
 from tests.comparing import rows
@@ -76,7 +76,7 @@ def test_stream_loads_what_has_landed_and_stops(spark, tmp_path):
 
 def with_long_headers(*records):
     _, _, body = csv_text(list(records)).partition("\n")
-    return ",".join(LONG_HEADERS.values()) + "\n" + body
+    return ",".join((SOURCE_HEADERS | LONG_HEADERS).values()) + "\n" + body
 
 
 def lines_of(folder):
@@ -89,7 +89,7 @@ def test_one_command_fills_zips_and_exports_to_a_stable_path(spark, tmp_path):
     zone = {"type": "Feature", "properties": {"code": "00009"}, "geometry": shape}
     source, zips, out = tmp_path / "raw.csv", tmp_path / "zips.json", tmp_path / "out"
     zips.write_text(json.dumps({"type": "FeatureCollection", "features": [zone]}))
-    command = ["export", "--input", str(source), "--export-dir", str(out), "--long-headers"]
+    command = ["export", "--input", str(source), "--export-dir", str(out)]
     for number in (1, 2):
         source.write_text(with_long_headers(source_fields(number, zip_code=None)))
         assert main([*command, "--stable", "--layer", "zip", str(zips), "code"]) == 0
@@ -110,7 +110,7 @@ def test_the_model_is_exported_under_its_display_names(spark, tmp_path):
     data_dir, export = write_tables(tmp_path, dumping_reports=reports({})), tmp_path / "csv"
     folders = ["--output", f"{tmp_path}/out", "--export-dir", str(export)]
     assert main(["model", "--data-dir", data_dir, *folders, "--stable"]) == 0
-    assert lines_of(export / "current/Fact_IllegalDumping") == [
+    assert lines_of(export / "current/Fact") == [
         "ServiceRequestID,CreatedDateOnly,Hour,GeographyKey,DumpTypeKey,DumpLocationKey,StatusKey,"
         "IntakeKey,RequestCount",
         "22-00000001,2022-03-04,9,1,1,1,1,1,1",
@@ -125,7 +125,7 @@ def test_stream_takes_other_headers_and_import_takes_line_breaks(spark, tmp_path
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
     (inbox / "a.csv").write_text(with_long_headers(source_fields(1)).replace("ZIP Code", "Post"))
-    flags = ["--long-headers", "--header", "zip_code=Post", "--keep", "1"]
+    flags = ["--header", "zip_code=Post", "--keep", "1"]
     assert main(["stream", "exports", "--inbox", str(inbox), "--output", out, *flags]) == 0
     assert rows(ReleaseFolder(spark, out).current().read("records"), "zip_code") == [("00401",)]
 

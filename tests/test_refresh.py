@@ -7,7 +7,7 @@ import pytest
 from curbstar.jobs.dashboard import load_model
 from curbstar.jobs.model_refresh import CurrentModel
 from curbstar.jobs.refresh import CurrentRequests, KeyedDimension, Locations, MonthlyTotals
-from curbstar.models.dashboard import DUMP_TYPE, GEOGRAPHY
+from curbstar.models.dashboard import DUMP_TYPE, GEOGRAPHY, MODEL_INPUTS
 from curbstar.models.facts import report_facts
 from curbstar.plans import inputs
 from curbstar.plans.plain_sql import with_steps
@@ -112,6 +112,8 @@ def test_the_model_follows_the_feed_without_changing_a_key(spark, tmp_path):
         ("b", 2, True, "00009", 1, "General"),
         ("c", 1, False, "00401", 2, "Bulk"),
     ]
+    lineage = rows(model.fact, "origin", "last_update_id", "geography_key", "geography_key_before")
+    assert lineage == [("export", None, 1, 1), ("inserted", 2, 1, None), ("updated", 1, 2, 1)]
     assert model.dimensions["dim_status_class"].count() == 2
 
 
@@ -119,7 +121,7 @@ def test_the_refreshed_model_shows_what_a_rebuild_from_the_newest_states_would(s
     folder = data_dir("messy")
     states = inputs.reports(spark, folder).unionByName(inputs.updates(spark, folder), True)
     filled = report_facts(impute_geography(clean_reports(states), inputs.boundaries(spark, folder)))
-    found = incremental_dashboard_model(spark, folder).drop("type_category", "status_category")
+    found = incremental_dashboard_model(spark, folder).select(*MODEL_INPUTS[1:-1])
     in_order = filled.orderBy("updated_at", "update_id", -filled.row_no).select(found.columns)
     newest = {row.request_id: row for row in in_order.collect() if row.request_id is not None}
     assert_same_rows(found.collect(), list(newest.values()))
