@@ -21,7 +21,16 @@ WITH known (field, header, required) AS (
 headers AS (
     SELECT
         file_name,
-        coalesce(arg_min(fields, record_no), []) AS names,
+        [
+            CASE name
+                WHEN 'Where is the Illegal Dumping Violation located?'
+                    THEN 'Where is the Violation located?'
+                WHEN 'Choose a description of the Illegal Dumping'
+                    THEN 'Choose a description of the Dumping'
+                ELSE name
+            END
+            FOR name IN coalesce(arg_min(fields, record_no), [])
+        ] AS names,
         coalesce(max(record_no), 0) AS data_lines
     FROM (SELECT DISTINCT file_name FROM export_lines)
     LEFT JOIN csv_lines USING (file_name)

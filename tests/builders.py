@@ -191,6 +191,7 @@ def write_messy_tables(folder: Path) -> str:
         + csv_text(records[30:60], ("Extra", *SOURCE_FIELDS[::-1]), quoting=csv.QUOTE_ALL),
         "refused.csv": csv_text(records[60:], SOURCE_FIELDS[2:]),
         "header_only.csv": csv_text([]),
+        "long_header.csv": csv_text(records[60:63]).replace("the Dumping", "the Illegal Dumping"),
         "2021": "\n\n",
     }
     lines = [(name, line) for name, text in files.items() for line in text.split("\n")]
