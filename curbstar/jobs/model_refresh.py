@@ -75,10 +75,6 @@ def _store_checked(draft: Draft, keyed: DataFrame) -> None:
     checks = {
         "fact_grain": partial(surplus_rows, written, ["request_id"]),
         "dimensions_matched": unmatched.count,
-        **{
-            f"{each.name}_unique": partial(surplus_rows, draft.read(each.name), [each.key])
-            for each in DIMENSIONS
-        },
     }
     GateResults(run_together(draft.spark, checks)).enforce()
 

@@ -21,15 +21,9 @@ from curbstar.models.facts import MODEL_NAMES
 from curbstar.models.measures import OPEN_BACKLOG
 from curbstar.models.slicers import passes
 from curbstar.models.star import FACT_COLUMNS, LOCATION_COLUMNS, location_dimension
-from curbstar.operators.changes import (
-    REPLACES,
-    adjust_totals,
-    newer_states,
-    signed_rows,
-    unseen_rows,
-)
+from curbstar.operators.changes import REPLACES, adjust_totals, newer_states, signed_rows
 from curbstar.operators.filtering import filter_derived
-from curbstar.operators.lookup import join_null_safe
+from curbstar.operators.lookup import broadcast_if_small, join_null_safe
 from curbstar.operators.ranking import first_per_key, last_per_key
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.keying import with_keys
@@ -260,12 +254,15 @@ def extend_dimension(
 ) -> None:
     """Append the members of ``facts`` that a stored dimension lacks, under the next free keys."""
     stored, key = draft.read(dimension.name), dimension.key
-    members = stage(facts.select(*dimension.natural_key).distinct())
-    unseen = stage(unseen_rows(members, stored, dimension.natural_key))
+    members = facts.select(*dimension.natural_key).distinct()
+    known = broadcast_if_small(stored.select(*dimension.natural_key))
+    unseen = stage(join_null_safe(members, known, dimension.natural_key, "left_anti"))
     if not unseen.isEmpty():
         added = build_dimension(dimension, unseen, class_tables, area)
         added = added.withColumn(key, F.col(key) + stored.count())
         draft.append(dimension.name, stored.limit(0).unionByName(added, allowMissingColumns=True))
+        repeated = surplus_rows(draft.read(dimension.name), [key])
+        GateResults({f"{dimension.name}_unique": repeated}).enforce()
 
 
 def _named(raw: DataFrame) -> DataFrame:
