@@ -1,16 +1,22 @@
 """The bytes of WARC records: reading headers first, and passing over blocks that nobody wants."""
 
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_START_OF_RECORD = b"WARC/"
 _END_OF_RECORD = b"\r\n\r\n"
 _READ_BYTES = 2**16
 _MAX_HEADER_BYTES = 2**24
 
+# Deflate stores fewer bytes than this verbatim in one block. So an archive that is itself the
+# payload of a record never shows a run of intact gzip members this long.
+_PROOF_BYTES = 2**16
+
 # A gzip header whose one extra field, "sl", holds the member's packed and unpacked sizes. Crawlers
 # write it so that readers can jump to the next record.
 _SIZED_HEAD = "<4s6s6sII"
@@ -35,13 +41,13 @@ class PlainStream:
 
 
 class GzipStream:
-    """A series of gzip members, inflated only as far as they are read."""
+    """The gzip members that start before ``end``, inflated only as far as they are read."""
 
     # Enough for the headers of most records.
     _STEP = 1024
 
-    def __init__(self, file: BinaryIO):
-        self._file = file
+    def __init__(self, file: BinaryIO, end: int):
+        self._file, self._end = file, end
         self._inflater = None
         self._input = self._output = b""
         self._member_end = self._uninflated = 0
@@ -93,7 +99,7 @@ class GzipStream:
 
     def _open_member(self) -> bool:
         start = self._file.tell()
-        self._input = self._file.read(4 * self._STEP)
+        self._input = self._file.read(4 * self._STEP) if start < self._end else b""
         head = self._input[: _SIZED_HEAD_BYTES].ljust(_SIZED_HEAD_BYTES)
         flags, _, field, packed, self._uninflated = struct.unpack(_SIZED_HEAD, head)
         is_sized = (flags, field) == (_WITH_EXTRA_FIELD, _SKIP_LENGTHS) and packed > len(head)
@@ -122,15 +128,61 @@ class Block:
         return data
 
 
-def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], Block]]:
-    """Each record's headers by lower-case name, and its block, valid until the next record."""
-    is_compressed = file.read(2) == _GZIP_MAGIC
+Record = tuple[dict[str, str], Block]
+
+
+def read_records(file: BinaryIO, start: int = 0, stop: int | None = None) -> Iterator[Record]:
+    """Each record's headers by lower-case name, and its block, valid until the next record.
+
+    Of adjoining byte ranges, exactly one gives each record, because both ends of a range move on
+    to the next gzip member that opens a record. A file that is plain or a single member has no
+    such place, and belongs whole to the range that starts at 0.
+    """
+    size = file.seek(0, io.SEEK_END)
+    stop = size if stop is None else min(stop, size)
     file.seek(0)
-    stream = GzipStream(file) if is_compressed else PlainStream(file)
+    if file.read(len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        if start == 0:
+            file.seek(0)
+            yield from _parse(PlainStream(file))
+        return
+    first = _next_cut(file, start, stop) if start else 0
+    if first < stop:
+        end = _next_cut(file, stop, size)
+        file.seek(first)
+        yield from _parse(GzipStream(file, end))
+        if file.tell() != end:
+            raise ValueError(f"a gzip member holds another at byte {end}")
+
+
+def _next_cut(file: BinaryIO, start: int, stop: int) -> int:
+    """The first place in the range where a gzip member opens a record, or else ``stop``."""
+    for offset in range(start, stop, _READ_BYTES):
+        file.seek(offset)
+        window = file.read(min(_READ_BYTES, stop - offset) + len(_GZIP_MAGIC) - 1)
+        for found in re.finditer(_GZIP_MAGIC, window):
+            if _opens_record(file, offset + found.start()):
+                return offset + found.start()
+    return stop
+
+
+def _opens_record(file: BinaryIO, offset: int) -> bool:
+    file.seek(offset)
+    stream = GzipStream(file, offset + _PROOF_BYTES)
+    try:
+        is_record = stream.read(len(_START_OF_RECORD)) == _START_OF_RECORD
+        while is_record and stream.read(_READ_BYTES):
+            pass
+    except (ValueError, zlib.error):
+        return False
+    return is_record
+
+
+def _parse(stream: PlainStream | GzipStream) -> Iterator[Record]:
     while line := stream.readline(_MAX_HEADER_BYTES):
         if line.isspace():
             continue
-        if not line.startswith(b"WARC/"):
+        if not line.startswith(_START_OF_RECORD):
             raise ValueError(f"a record starts with {line[:40]!r}")
         headers = _read_fields(stream)
         if not headers.get("content-length", "").isdecimal():

@@ -1,11 +1,13 @@
 """The ``warc`` data source.
 
-Whole files are packed into partitions of similar size. A task parses each record's headers, tests
-the predicates that Spark pushed down, and reads the block only if the record passes and a column
-needs it. Paths must be on a file system that Arrow can reach from every executor.
+Large compressed files are cut into byte ranges, which are packed with the small files into
+partitions of similar size. A task parses each record's headers, tests the predicates that Spark
+pushed down, and reads the block only if the record passes and a column needs it. Paths must be on a
+file system that Arrow can reach from every executor.
 """
 
 import io
+import math
 import operator
 import re
 import uuid
@@ -13,7 +15,7 @@ import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyarrow import fs
@@ -50,6 +52,7 @@ FILE_BYTES = 128 * 2**20
 
 _BLOCK_COLUMNS = {"http_status", "http_headers", "payload"}
 _OTHER_COLUMNS = {"file", "headers", *_BLOCK_COLUMNS}
+_LEAST_CUT_FILE_BYTES = 8 * 2**20
 _BATCH_BYTES = 8 * 2**20
 _BYTES_PER_ROW = 1024
 
@@ -67,7 +70,11 @@ _COMPARISONS = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, schema: str = SCHEMA, where: Column | str = "true"
+    spark: SparkSession,
+    path: str,
+    schema: str = SCHEMA,
+    where: Column | str = "true",
+    partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
     """One row per record of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
@@ -78,7 +85,7 @@ def read_warc(
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    reader = spark.read.format("warc").schema(schema)
+    reader = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes)
     loaded = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
     # Spark 4.1 keeps the filters last pushed into a loaded Python source, and applies them to later
     # queries that push none. No filter moves past this one, so all queries push the same.
@@ -115,6 +122,17 @@ class WarcDataSource(datasource.DataSource):
         return WarcWriter(self.options["path"], int(level), int(file_bytes))
 
 
+@dataclass(frozen=True, order=True)
+class FileRange:
+    path: str
+    start: int
+    stop: int
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
+
+
 class WarcReader(datasource.DataSourceReader):
     def __init__(self, path: str, schema: StructType, partition_bytes: int, min_partitions: int):
         self._path, self._schema = path, schema
@@ -132,21 +150,23 @@ class WarcReader(datasource.DataSourceReader):
         return [one for one in filters if not self._can_apply(one)]
 
     def partitions(self) -> Sequence[datasource.InputPartition]:
-        files = sorted(_archives(self._path), key=lambda file: (-file.size, file.path))
+        files = _archives(self._path)
         limit = min(self._partition_bytes, sum(file.size for file in files) / self._min_partitions)
+        longest = min(self._partition_bytes, max(limit, _LEAST_CUT_FILE_BYTES))
+        parts = [part for file in files for part in _ranges(file, longest)]
         groups, size = [[]], 0
-        for file in files:
-            if groups[-1] and size + file.size > limit:
+        for part in sorted(parts, key=lambda part: (-part.size, part)):
+            if groups[-1] and size + part.size > limit:
                 groups.append([])
                 size = 0
-            groups[-1].append(file.path)
-            size += file.size
+            groups[-1].append(part)
+            size += part.size
         return [datasource.InputPartition(group) for group in groups]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         system, _ = _locate(self._path)
         schema, rows, size = to_arrow_schema(self._schema), [], 0
-        for row in chain.from_iterable(self._rows(system, path) for path in partition.value):
+        for row in chain.from_iterable(self._rows(system, part) for part in partition.value):
             rows.append(row)
             size += _BYTES_PER_ROW + len(row.get("payload", b""))
             if size >= _BATCH_BYTES:
@@ -155,16 +175,16 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, system: fs.FileSystem, path: str) -> Iterator[dict]:
+    def _rows(self, system: fs.FileSystem, part: FileRange) -> Iterator[dict]:
         try:
-            with io.BufferedReader(system.open_input_file(path), 2**18) as file:
-                for headers, block in records.read_records(file):
+            with io.BufferedReader(system.open_input_file(part.path), 2**18) as file:
+                for headers, block in records.read_records(file, part.start, part.stop):
                     row = {name: value_of(headers) for name, value_of in self._headers.items()}
                     if all(_holds(one, row) for one in self._filters):
                         content = self._content(headers, block) if self._needs_block else {}
-                        yield {**row, **content, "file": path, "headers": headers}
+                        yield {**row, **content, "file": part.path, "headers": headers}
         except (ValueError, zlib.error) as error:
-            raise ValueError(f"{path} is not a sound web archive: {error}") from error
+            raise ValueError(f"{part.path} is not a sound web archive: {error}") from error
 
     def _content(self, headers: dict[str, str], block: records.Block) -> dict:
         is_http = headers.get("content-type", "").lower().startswith("application/http")
@@ -260,6 +280,13 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
+def _ranges(file: fs.FileInfo, longest: float) -> list[FileRange]:
+    """Equal ranges of a compressed file. In a plain one a payload can look just like a record."""
+    count = max(math.ceil(file.size / longest), 1) if file.path.endswith(".gz") else 1
+    bounds = [file.size * index // count for index in range(count + 1)]
+    return [FileRange(file.path, start, stop) for start, stop in pairwise(bounds)]
+
+
 def _archives(path: str) -> list[fs.FileInfo]:
     system, root = _locate(path)
     if (found := system.get_file_info(root)).is_file:

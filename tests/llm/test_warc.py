@@ -3,7 +3,10 @@
 import gzip
 import io
 import os
+import random
+import zlib
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
@@ -47,6 +50,57 @@ def test_a_cut_off_file_is_an_error_even_if_the_block_is_skipped(layout):
         list(records.read_records(io.BytesIO(archive[:-1_000])))
 
 
+def read_in_ranges(archive: bytes, step: int, skip_blocks: bool = False) -> list[list[tuple]]:
+    return [
+        [
+            (int(headers["n"]), None if skip_blocks else block.read())
+            for headers, block in records.read_records(io.BytesIO(archive), start, stop)
+        ]
+        for start, stop in pairwise([*range(0, len(archive), step), len(archive)])
+    ]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("step", [1, 2, 3, 50, 10_000])
+def test_a_cut_at_any_byte_gives_each_record_once(layout, step):
+    blocks = list(enumerate([b"", b"\x1f\x8b\x08", b"WARC/1.1\r\n", b"x" * 500]))
+    archive = LAYOUTS[layout]([records.format_record({"N": n}, block) for n, block in blocks])
+    assert sum(read_in_ranges(archive, step), []) == blocks
+
+
+@pytest.mark.parametrize("level", [0, 4])
+@pytest.mark.parametrize("pack", [records.gzip_member, gzip.compress])
+def test_an_archive_inside_a_payload_is_not_taken_for_records(pack, level):
+    noise = random.Random(0).randbytes
+    inner = [gzip.compress(records.format_record({"N": -1}, noise(3_000))) for _ in range(60)]
+    blocks = list(enumerate([b"".join(inner), noise(70_000), b"".join(inner), b"", inner[0]]))
+    archive = b"".join(pack(records.format_record({"N": n}, block), level) for n, block in blocks)
+    assert level or inner[1] in archive
+    ranges = read_in_ranges(archive, 20_011)
+    assert sum(ranges, []) == blocks and sum(map(bool, ranges)) >= 4
+    assert sum(read_in_ranges(archive, 20_011, True), []) == [(n, None) for n, _ in blocks]
+
+
+def test_damage_at_a_cut_is_still_an_error():
+    noise = random.Random(0).randbytes
+    members = [gzip.compress(records.format_record({"N": n}, noise(9_000))) for n in range(30)]
+    # Corrupted on purpose, right where the second range begins.
+    damaged = bytearray(b"".join(members))
+    damaged[140_000:150_000] = bytes(10_000)
+    with pytest.raises((ValueError, zlib.error)):
+        read_in_ranges(bytes(damaged), 140_000)
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    block = F.sha2(F.col("id").cast("string"), 512).cast("binary")
+    table = spark.range(6_000).select(F.col("id").alias("page_id"), block.alias("block"))
+    write_warc(table.coalesce(1), str(tmp_path))
+    found = read_warc(spark, str(tmp_path), "page_id long, payload binary", partition_bytes=2**18)
+    found = rows(found.withColumn("task", F.spark_partition_id()))
+    assert len(os.listdir(tmp_path)) == 1 and len({task for *_, task in found}) >= 5
+    assert [row[:2] for row in found] == rows(table)
+
+
 def test_another_crawlers_records_are_decoded(spark, tmp_path):
     body = gzip.compress(b"<p>hello</p>")
     http = (
