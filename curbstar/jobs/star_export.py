@@ -23,7 +23,7 @@ from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.imputation import impute_geography, zip_completeness
 from curbstar.preparation.keying import with_keys
 from curbstar.quality.gates import GateResults, check_star
-from curbstar.quality.profile import data_quality_report
+from curbstar.quality.profile import cleaned_quality_report
 from curbstar.schema import CLEANED_COLUMNS, SOURCE_HEADERS
 from curbstar.sources.csv_exports import read_exports
 from curbstar.sources.quoted_csv import read_multiline_export
@@ -246,7 +246,7 @@ def _export_records(
     strict: bool,
     findings: Mapping[str, DataFrame],
 ) -> ExportOutcome:
-    reports = {"profile": data_quality_report(keyed.select(*CLEANED_COLUMNS))}
+    reports = {"profile": cleaned_quality_report(keyed)}
     if "zip_source" in keyed.columns:
         reports["zip_completeness"] = zip_completeness(keyed)
     findings = {**findings, **{name: _logged(name, report) for name, report in reports.items()}}

@@ -37,6 +37,12 @@ class Sieve:
         """All other rows, which certainly have none."""
         return self._sift(rows, key, "left_anti")
 
+    def mark(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """All rows in one pass, with the flag ``name`` set for the hits."""
+        joined = self._sift(rows, key, "left")
+        number, words = joined.columns[-2:]
+        return joined.withColumn(name, F.isnotnull(number)).drop(number, words)
+
     def _sift(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
         number, words = unused_name(rows, "_block"), unused_name(rows, "_words")
         block, positions = self._address(key)
@@ -53,8 +59,12 @@ class Sieve:
         return F.pmod(F.xxhash64(key), F.lit(self._blocks)), positions
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose non-null ``key`` is among the stored ``keys``, and perhaps a few others."""
-    if is_stored_within(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    return Sieve(keys.select(key)).hits(rows, F.col(key))
+def mark_keys(rows: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
+    """Flag the rows whose non-null ``key`` is among the stored, distinct ``keys``.
+
+    No row is shuffled. If there are too many keys to broadcast, a few other rows are flagged too.
+    """
+    if not is_stored_within(keys):
+        return Sieve(keys.select(key)).mark(rows, F.col(key), name)
+    listed = F.broadcast(keys.select(F.col(key).alias(name)))
+    return rows.join(listed, F.col(key) == F.col(name), "left").withColumn(name, F.isnotnull(name))

@@ -11,7 +11,7 @@ from curbstar.quality import audits, diagnostics, profile
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table's size, nulls and repeats, and its five emptiest columns."""
-    return profile.data_quality_report(inputs.cleaned(spark, data_dir).drop("row_no"))
+    return profile.cleaned_quality_report(inputs.cleaned(spark, data_dir))
 
 
 def completeness_change(spark: SparkSession, data_dir: str) -> DataFrame:

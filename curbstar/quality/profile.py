@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from curbstar.functions.codegen import compiled_apart
 from curbstar.functions.ratios import fraction, or_zero, rounded_percent
 from curbstar.functions.text import standardize_text, without_null_tokens
-from curbstar.operators.filtering import derived_once
 from curbstar.operators.ranking import top_rows
-from curbstar.operators.sieve import narrow_to
+from curbstar.operators.sieve import mark_keys
 from curbstar.preparation.cleaning import SPARSE_FIELDS, clean_reports, cleaned_name
 from curbstar.preparation.imputation import impute_geography
 from curbstar.schema import CLEANED_COLUMNS, SOURCE_FIELDS, UNKNOWN
@@ -20,26 +19,43 @@ from curbstar.sources.scratch import stage
 
 _REQUEST_ID_FORMAT = r"\A[0-9]{2}-[0-9]{8}\z"
 
+# Reports whose id is missing or reused still differ in their address, with few exceptions.
+_TELLING_COLUMNS = "request_id", "location"
 
-def data_quality_report(table: DataFrame, top: int = 5) -> DataFrame:
+
+def data_quality_report(table: DataFrame, top: int = 5, telling: Sequence[str] = ()) -> DataFrame:
     """The ``top`` emptiest columns of any table, each row repeating the table-wide figures.
 
     Those are its size, the percentage of rows with a null, and the rows that repeat an earlier
-    one. Leave out row numbers, or no row is ever a repeat. Only a hash of each row is shuffled;
-    the rows whose hash repeats are then read again and compared in full.
+    one. Leave out row numbers, or no row is ever a repeat.
+
+    A first pass shuffles only a hash of each row's ``telling`` columns, by default all. Any choice
+    gives the same result; a few that nearly tell rows apart give it soonest. In the second pass the
+    rows whose hash repeats are compared in full, and all others are counted where they lie.
     """
     names = table.columns
     positional = [f"column_{index}" for index in range(len(names))]
-    hashed = table.toDF(*positional).withColumn("row_hash", _row_hash(positional))
-    marks = stage(hashed.withColumns({column: F.isnull(column) for column in positional}))
-    repeated = stage(marks.groupBy("row_hash").count().where("count > 1").drop("count"))
-    suspects = narrow_to(derived_once(hashed, "row_hash"), repeated, "row_hash")
-    repeats = suspects.groupBy(positional).count().select(F.sum(F.col("count") - 1))
-    figures = marks.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.array_contains(F.array(positional), True)).alias("rows_with_nulls"),
-        _by_name({name: F.count_if(column) for name, column in zip(names, positional)}),
-    ).withColumn("duplicate_rows", or_zero(repeats.scalar()))
+    row_hash = _row_hash([positional[names.index(name)] for name in telling] or positional)
+    hashed = table.toDF(*positional).withColumn("row_hash", row_hash)
+    repeated = stage(hashed.groupBy("row_hash").count().where("count > 1").drop("count"))
+    kinds = (
+        mark_keys(hashed, repeated, "row_hash", "is_suspect")
+        .groupBy(
+            F.when(F.col("is_suspect"), F.struct(positional)).alias("suspect"),
+            F.array([F.isnull(column) for column in positional]).alias("is_null"),
+        )
+        .count()
+    )
+
+    def rows_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("count"))))
+
+    figures = kinds.agg(
+        or_zero(F.sum("count")).alias("total_rows"),
+        rows_where(F.array_contains("is_null", True)).alias("rows_with_nulls"),
+        or_zero(F.sum(F.when(F.isnotnull("suspect"), F.col("count") - 1))).alias("duplicate_rows"),
+        _by_name({name: rows_where(F.col("is_null")[index]) for index, name in enumerate(names)}),
+    )
     columns = _one_row_per_name(figures, "nulls").select(
         "column_name",
         rounded_percent("nulls", "total_rows").alias("missing_pct"),
@@ -51,6 +67,11 @@ def data_quality_report(table: DataFrame, top: int = 5) -> DataFrame:
     return top_rows(columns, [F.desc("missing_pct"), "column_name"], top, "missing_rank")
 
 
+def cleaned_quality_report(reports: DataFrame, top: int = 5) -> DataFrame:
+    """The :func:`data_quality_report` of the columns that cleaning gives a report."""
+    return data_quality_report(reports.select(*CLEANED_COLUMNS), top, _TELLING_COLUMNS)
+
+
 def column_sparsity(
     raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS, threshold: float = 0.75
 ) -> DataFrame:

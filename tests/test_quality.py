@@ -7,8 +7,9 @@ from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.keying import with_keys
 from curbstar.quality.audits import temporal_coverage
 from curbstar.quality.diagnostics import repeated_request_ids
-from curbstar.quality.profile import data_quality_report
+from curbstar.quality.profile import cleaned_quality_report, data_quality_report
 from curbstar.settings import Calendar, Comparison
+from curbstar.sources.scratch import stage
 from curbstar.sources.tables import small_frame
 from tests.builders import at, box, facts, frame, polygon, raw
 from tests.comparing import rows
@@ -30,6 +31,31 @@ def test_duplicate_rows_stay_exact_when_hashes_collide(spark, monkeypatch):
     assert rows(report, "duplicate_rows") == [(3,), (3,)]
 
 
+def test_columns_that_do_not_tell_rows_apart_are_derived_once_and_still_compared(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        calls.add(1)
+        return value % 997
+
+    table = stage(spark.range(1_000)).select(counted("id"), (F.col("id") % 997 % 900).alias("key"))
+    assert rows(data_quality_report(table, telling=["key"]), "duplicate_rows") == [(3,), (3,)]
+    assert calls.value == 1_000
+
+
+def test_reports_that_differ_only_before_cleaning_are_repeats(spark):
+    ids = "25-00000001", " 25-00000001\t", "25-00000002", None, "N/A", " "
+    reports = clean_reports(raw(spark, *({"request_id": request_id} for request_id in ids)))
+    report = cleaned_quality_report(reports, top=1)
+    assert rows(report, "total_rows", "total_columns", "duplicate_rows") == [(6, 20, 3)]
+
+
+def test_the_profile_of_an_empty_table_has_no_percentages(spark):
+    report = data_quality_report(small_frame(spark, [], "a int"))
+    assert rows(report) == [(1, "a", None, 0, 1, None, 0)]
+
+
 def test_zip_completeness_is_stored_with_the_zips(spark, tmp_path):
     reports = raw(spark, {}, {"zip_code": None}, {"zip_code": None}, at(9_000, zip_code=None))
     zips = frame(spark, "boundaries", [polygon(1, "00009", box(-132, 40, -131, 41))])

@@ -1,5 +1,6 @@
 """Singling out rows without moving the others."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbstar.operators import sieve as sieves
@@ -18,3 +19,13 @@ def test_a_full_sieve_still_passes_every_key(spark, monkeypatch):
     monkeypatch.setattr(sieves, "MAX_SIEVE_BLOCKS", 2)
     keys = stage(spark.range(5_000).select(F.nullif("id", F.lit(7)).alias("id")))
     assert sieves.Sieve(keys).hits(keys, F.col("id")).count() == 5_000
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_marking_keeps_every_row_and_flags_every_key(spark, monkeypatch, is_small):
+    monkeypatch.setattr(sieves, "is_stored_within", lambda keys: is_small)
+    marked = sieves.mark_keys(spark.range(10_000), stage(spark.range(0, 10_000, 10)), "id", "hit")
+    is_key = F.expr("hit AND id % 10 = 0")
+    total, keys, hits = marked.agg(F.count("hit"), F.count_if(is_key), F.count_if("hit")).first()
+    assert marked.columns == ["id", "hit"]
+    assert (total, keys) == (10_000, 1_000) and hits < 1_040
