@@ -5,6 +5,9 @@ Under a uniform permutation, the numbers of rows that go from each partition to
 multivariate hypergeometric law. So that small matrix is drawn first. Every partition then permutes
 its rows and cuts them by its line of the matrix, the rows are exchanged once, and every shard
 permutes what it received. All of it is DataFrame code.
+
+A matrix for thousands of shards would be too large to broadcast. It is then drawn for fewer
+receivers, and their shuffled rows are dealt to the shards in turn, which is just as uniform.
 """
 
 import math
@@ -19,6 +22,10 @@ from curbstar.sources.scratch import stage
 MAX_MATRIX_CELLS = 2**21
 MAX_SEGMENTS = 2**18
 
+# The matrix has a line per sending task, and each row searches its line for its receiver.
+MAX_SENDERS = 2**18
+MAX_RECEIVERS = 256
+
 _LEAST_SEGMENT_ROWS = 32
 
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
@@ -33,21 +40,25 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     are therefore rows like any other, and no value can overload a task. An empty table stays empty.
     Input columns named ``shard`` or ``slot`` are replaced.
     """
-    if not 1 <= shards <= MAX_SEGMENTS:
-        raise ValueError(f"shards must be between 1 and {MAX_SEGMENTS}")
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
     rows = rows.drop("shard", "slot")
     carried = [f"column_{index}" for index in range(len(rows.columns))]
-    blocks = _permute_locally(rows.toDF(*carried).coalesce(MAX_MATRIX_CELLS // shards), seed)
+    blocks = _permute_locally(rows.toDF(*carried).coalesce(MAX_SENDERS), seed)
 
     sizes = stage(blocks.groupBy("block").count())
-    matrix = communication_matrix(sizes, shards, seed)
+    senders, total = sizes.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    receivers = min(shards, MAX_RECEIVERS, MAX_MATRIX_CELLS // max(senders, 1))
+    matrix = communication_matrix(sizes, receivers, seed)
     cuts = stage(matrix.select("block", _running_totals(F.col("places")).alias("starts")))
     shard = F.size(F.filter("starts", lambda start: start <= F.col("position"))) - 1
     addressed = blocks.join(F.broadcast(cuts), "block").withColumn("shard", shard)
 
-    wanted = math.ceil((sizes.agg(F.sum("count")).first()[0] or 0) / shards / _LEAST_SEGMENT_ROWS)
-    placed = _permute_shards(addressed, max(1, min(wanted, MAX_SEGMENTS // shards)), seed)
-    return placed.select(*carried, "shard", "slot").toDF(*rows.columns, "shard", "slot")
+    wanted = math.ceil(total / receivers / _LEAST_SEGMENT_ROWS)
+    placed = _permute_shards(addressed, max(1, min(wanted, MAX_SEGMENTS // receivers)), seed)
+    turn = F.col("slot") * receivers + F.col("shard")
+    place = (turn % shards).cast("int"), F.call_function("div", turn, F.lit(shards))
+    return placed.select(*carried, *place).toDF(*rows.columns, "shard", "slot")
 
 
 def _running_totals(counts: Column) -> Column:

@@ -74,3 +74,20 @@ def test_the_seed_decides_and_the_rows_are_exchanged_once_without_python(spark):
 def test_tables_with_fewer_rows_than_shards(spark):
     assert shuffle_into_shards(documents(spark, []), 8).count() == 0
     assert rows(shuffle_into_shards(spark.range(2), 8), "shard", "slot") == [(0, 0), (1, 0)]
+
+
+@pytest.mark.parametrize("shards", [7, 300, 1_000_000])
+def test_many_shards_keep_all_senders_and_exact_sizes(spark, monkeypatch, shards):
+    shapes = []
+
+    def recorded(sizes, receivers, seed):
+        shapes.append((sizes.count(), receivers))
+        return communication_matrix(sizes, receivers, seed)
+
+    monkeypatch.setattr("curbstar.llm.sharding.MAX_MATRIX_CELLS", 16)
+    monkeypatch.setattr("curbstar.llm.sharding.communication_matrix", recorded)
+    placed = rows(shuffle_into_shards(spark.range(0, 1_000, 1, 5), shards), "shard", "slot", "id")
+    assert [row[:2] for row in placed] == sorted((n % shards, n // shards) for n in range(1_000))
+    ids = [row[2] for row in placed]
+    assert sorted(ids) == list(range(1_000)) and abs(np.corrcoef(ids, range(1_000))[0, 1]) < 0.12
+    assert shapes == [(5, 3)]
