@@ -90,9 +90,7 @@ def mix_sources(
     keyed = stage(measured).withColumn("key", F.col("draw") / F.col("quality"))
 
     sources = keyed.groupBy("source").agg(
-        F.sum("size").alias("source_size"),
-        F.ceil(F.sqrt(F.count("*"))).alias("slices"),
-        F.avg("quality").alias("rate"),
+        F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
     targets = stage(_targets(stage(weigh(sources)), budget, max_epochs))
     plan = stage(lookup(targets, _last_keys(keyed, targets), ["source"]))
@@ -110,6 +108,15 @@ def mix_sources(
     return Mix(mixed.drop(name), shares.select(*columns))
 
 
+def key_slice(key: Column, documents: Column) -> Column:
+    """The number of a key's range, of which none is expected to hold more than √``documents``.
+
+    The logarithm of an exponential draw has a density of at most 1/e, and a quality only shifts
+    it. So that bound holds whatever the qualities are.
+    """
+    return F.floor(F.log(key) * F.sqrt(documents) / F.e())
+
+
 def _bounded(quality: Column) -> Column:
     known = F.nanvl(quality.cast("double"), F.lit(0.0))
     return F.least(F.greatest(known, F.lit(LEAST_QUALITY)), F.lit(GREATEST_QUALITY))
@@ -140,13 +147,11 @@ def _targets(sources: DataFrame, budget: float | None, max_epochs: int) -> DataF
 def _last_keys(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, the greatest key that its fractional epoch takes.
 
-    The keys of a source with n documents are cut into about √n ranges of similar size. Summing
-    over the ranges finds the one in which the budget runs out, and only that one is sorted by key.
-    Neither window sees much more than √n rows, however large a source is.
+    Summing over the ranges of keys finds the one in which the budget runs out, and only that one
+    is sorted by key. For a source of n documents, neither window sees more than about 25√n rows.
     """
-    quantile = -F.expm1(-F.col("key") * F.col("rate"))
     sliced = lookup(keyed, targets, ["source"]).select(
-        "source", "key", "size", "rest", F.floor(quantile * F.col("slices")).alias("slice")
+        "source", "key", "size", "rest", key_slice(F.col("key"), F.col("documents")).alias("slice")
     )
     ranges = sliced.groupBy("source", "rest", "slice").agg(
         F.sum("size").alias("size"), F.max("key").alias("key")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbstar.llm.frames import uniform
-from curbstar.llm.mixing import cyclic_weights, listed_weights, mix_sources
+from curbstar.llm.mixing import cyclic_weights, key_slice, listed_weights, mix_sources
 from tests.comparing import plan_of, rows
 from tests.llm.samples import assert_clashing_columns_survive, documents, with_clashing_columns
 
@@ -40,6 +40,14 @@ def test_the_selection_is_that_of_one_sort_by_key_per_source(spark, many_partiti
     assert "hashpartitioning" not in plan_of(mix.documents)
 
 
+@pytest.mark.parametrize("qualities", [[1.0], [1.0, 1.0, 1e-6], [1e-6, 1e-3, 1.0, 1e3, 1e6]])
+def test_no_range_of_keys_is_crowded_whatever_the_qualities(spark, qualities):
+    key = -F.log(uniform("id")) / F.lit(qualities)[F.col("id") % len(qualities)]
+    ranges = spark.range(250_000).groupBy(key_slice(key, F.lit(250_000))).count()
+    largest, number = ranges.agg(F.max("count"), F.count("*")).first()
+    assert largest < 1.2 * 500 and number < 25 * 500
+
+
 def test_better_documents_are_drawn_more_often(spark):
     # The symbols make every other text junk on purpose.
     texts = [(n, "abcd" if n % 2 else "a###", "web") for n in range(6_000)]
