@@ -134,8 +134,10 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """Texts drawn by their hash within each language's quota, with their ``turn`` in the draw."""
     size = F.octet_length("text")
+    # Copies count once, or a large group of them would thin out the rest of its language.
+    texts = labelled.select("lang", F.xxhash64("text"), size.alias("size")).distinct()
     totals = stage(
-        labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.sum(size).alias("bytes"))
+        texts.groupBy("lang").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
     )
     languages = max(totals.count(), 1)
     row_quota, byte_quota = max_rows // languages, max_bytes // languages

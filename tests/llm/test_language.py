@@ -89,3 +89,12 @@ def test_training_on_no_language_or_on_one(spark):
     only = train_language_identifier(labelled(spark, [("minu", "aa")] * 3))
     assert rows(nothing.predict(docs), "lang_pred", "score") == [("und", 0.0)]
     assert rows(only.predict(docs), "lang_pred", "score") == [("aa", 1.0)]
+
+
+def test_a_huge_group_of_copies_does_not_crowd_out_its_language(spark, training):
+    text, lang = training[-1]
+    copies = spark.range(100_000).select(F.lit(text), F.lit(lang))
+    flooded = labelled(spark, training).union(copies)
+    identifier = train_language_identifier(flooded, max_training_rows=120)
+    assert identifier.languages == ("aa", "bb", "cc")
+    assert rows(identifier.predict(documents(spark, [(1, "Жико вану")])), "lang_pred") == [("cc",)]
