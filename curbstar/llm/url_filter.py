@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstar.llm.frames import attach, shuffle_partitions
+from curbstar.llm.frames import attach, match, shuffle_partitions
 from curbstar.operators.lookup import lookup
 from curbstar.sources.buckets import KEY, read_buckets, write_buckets
 from curbstar.sources.scratch import scratch_folder, stage
@@ -93,18 +93,21 @@ def filter_urls(
     """Add ``host``, ``path``, ``rule``, ``trust``, ``distrust`` and ``verdict`` to every page.
 
     The longest rule that fits the ``url`` decides, and among equally long ones the first. Without
-    one, the host's place among the links of all ``html`` does. ``seeds`` has a ``host`` and its
-    ``verdict`` per row, and defaults to :func:`seed_hosts`.
+    one, the host's place among the links of all ``html`` does. ``seeds`` is a list of any size for
+    :func:`listed_hosts`; without it, :func:`seed_hosts` chooses. A host that is only linked to
+    can be a seed too, since crawlers rarely fetch the blocked ones.
 
     A null or malformed URL has an empty host and path, fits no rule and is allowed, like any host
     that no score reaches. Null or empty HTML has no links; long pages are searched whole. Repeated
     pages are each judged, but their links count once. An empty table stays empty. Input columns
     with the six names above are replaced.
     """
-    seeds = seed_hosts(pages, rules) if seeds is None else seeds
-    hosts = stage(rank_hosts(host_links(pages), seeds, propagation))
     parts = {"host": url_host(F.col("url")), "path": url_path(F.col("url"))}
-    placed = attach(pages.drop("trust", "distrust", "verdict").withColumns(parts), hosts, "host")
+    pages = pages.drop("trust", "distrust", "verdict").withColumns(parts)
+    links = stage(host_links(pages))
+    urls = pages.select("host", "path").union(links.select("target", F.lit("/")))
+    seeds = seed_hosts(urls, rules) if seeds is None else listed_hosts(urls, seeds)
+    placed = attach(pages, stage(rank_hosts(links, seeds, propagation)), "host")
     ruling = _ruling(rules, F.col("host"), F.col("path"))
     return placed.withColumns(
         {
@@ -125,15 +128,14 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def seed_hosts(
-    pages: DataFrame, rules: Sequence[Rule], suspect_words: Sequence[str] = SUSPECT_WORDS
+    urls: DataFrame, rules: Sequence[Rule], suspect_words: Sequence[str] = SUSPECT_WORDS
 ) -> DataFrame:
-    """The hosts that can be judged without the graph, each with its ``verdict``.
+    """Of pairs of ``host`` and ``path``, the hosts that get a ``verdict`` without the graph.
 
     A host is blocked if a word of its name is suspect or a rule blocks its home page. Otherwise it
     is trusted if a rule allows any of its pages.
     """
     host = F.col("host")
-    urls = pages.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     is_allowed = _ruling(rules, host, F.col("path"))["verdict"] == ALLOW
     hosts = urls.where(host != "").groupBy("host").agg(F.bool_or(is_allowed).alias("allowed"))
     is_suspect = F.exists(F.split(host, "[^a-z]+"), lambda word: word.isin(*suspect_words))
@@ -142,17 +144,37 @@ def seed_hosts(
     return hosts.select("host", verdict.alias("verdict")).dropna()
 
 
+def listed_hosts(urls: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each ``host`` of ``urls`` that a list of ``host`` and ``verdict`` covers, with its verdict.
+
+    An entry covers its subdomains, and the most specific one decides. A host that is listed with
+    both verdicts is blocked, and entries without a host or a known verdict are ignored.
+    """
+    host = F.col("host")
+    depth = F.size(F.split(host, r"\."))
+    usable = listing.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK))
+    entries = stage(usable.groupBy(_lower(host).alias("domain")).agg(_strictest().alias("verdict")))
+    deepest = usable.agg(F.max(depth)).first()[0] or 1
+    domains = F.transform(
+        F.sequence(F.lit(1), F.least(depth, F.lit(deepest))),
+        lambda labels: F.call_function("substring_index", host, F.lit("."), -labels),
+    )
+    parents = urls.select("host").distinct().withColumn("domain", F.explode(domains))
+    verdict = F.max_by("verdict", F.length("domain")).alias("verdict")
+    return match(parents, entries, "domain").groupBy("host").agg(verdict)
+
+
 def rank_hosts(
     links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()
 ) -> DataFrame:
     """``trust``, ``distrust`` and ``verdict`` of every ``host`` that a seed reaches.
 
-    A seed keeps its own verdict; one listed with both is blocked.
+    ``links`` is read several times, so stage a derived table first. A seed keeps its own verdict;
+    one listed with both is blocked.
     """
     judged = seeds.where(F.isnotnull("host") & F.col("verdict").isin(ALLOW, BLOCK))
-    walk = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW).alias("walk")
-    starts = stage(judged.groupBy("host").agg(walk))
-    scores = _propagate(stage(links), starts, propagation)
+    starts = stage(judged.groupBy("host").agg(_strictest().alias("walk")))
+    scores = _propagate(links, starts, propagation)
 
     def total(walk: str) -> Column:
         return F.sum(F.when(F.col("state.walk") == walk, F.col("score")).otherwise(0.0))
@@ -218,6 +240,10 @@ def _neighbour_lists(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return hubs.drop("count"), read_buckets(spark, path, lists.schema, buckets)
 
 
+def _strictest() -> Column:
+    return F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
+
+
 def _state(walk: Column, host: str) -> Column:
     return F.struct(walk.alias("walk"), F.col(host).alias("host")).alias("state")
 

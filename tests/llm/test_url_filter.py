@@ -68,6 +68,32 @@ def test_distrust_flows_against_links_and_trust_outweighs_it(spark):
     assert rows(blocked, "host") == [("casino.test",), ("farm.test",), ("feeder.test",)]
 
 
+def test_linking_to_a_blocked_host_counts_even_if_it_was_never_fetched(spark):
+    links = {"farm.test": "casino.test", "shop.test": "ruled.net", "blog.test": "news.test"}
+    table = pages(spark, [(f"http://{host}/", linking(to)) for host, to in links.items()])
+    blocked = filter_urls(table, URL_RULES).where("verdict = 'block'")
+    assert rows(blocked, "host") == [("farm.test",), ("shop.test",)]
+
+
+def test_a_seed_list_covers_subdomains_and_its_most_specific_entry_decides(spark):
+    listing = [
+        ("BAD.test", "block"), ("bad.test", "allow"), ("help.bad.test", "allow"),
+        ("", "block"), (None, "block"), ("test", None), ("test", "maybe"),
+    ]
+    expected = {
+        "bad.test": "block",
+        f"{'x.' * 50_000}bad.test": "block",
+        "www.help.bad.test": "allow",
+        "notbad.test": "allow",
+        "farm.test": "block",
+        "": "allow",
+    }
+    html = {"farm.test": linking("unfetched.bad.test")}
+    table = pages(spark, [(f"http://{host}/", html.get(host)) for host in expected])
+    judged = filter_urls(table, seeds=small_frame(spark, listing, "host string, verdict string"))
+    assert dict(rows(judged, "host", "verdict")) == expected
+
+
 def test_scores_solve_the_pagerank_equations_on_a_graph_with_a_hub(spark, monkeypatch):
     monkeypatch.setattr("curbstar.llm.url_filter.LIST_HOSTS", 4)
     edges = np.random.default_rng(0).random((40, 40)) < 0.06
