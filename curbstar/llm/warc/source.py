@@ -2,8 +2,9 @@
 
 Large compressed files are cut into byte ranges, which are packed with the small files into
 partitions of similar size. A task parses each record's headers, tests the predicates that Spark
-pushed down, and reads the block only if the record passes and a column needs it. Paths must be on a
-file system that Arrow can reach from every executor.
+pushed down, and reads the block only if the record passes and a column needs it. Predicates on the
+HTTP status are tested next, before the body is read. Paths must be on a file system that Arrow can
+reach from every executor.
 """
 
 import io
@@ -137,7 +138,8 @@ class WarcReader(datasource.DataSourceReader):
     def __init__(self, path: str, schema: StructType, partition_bytes: int, min_partitions: int):
         self._path, self._schema = path, schema
         self._partition_bytes, self._min_partitions = partition_bytes, min_partitions
-        self._filters: list[datasource.Filter] = []
+        self._header_filters: list[datasource.Filter] = []
+        self._status_filters: list[datasource.Filter] = []
         self._needs_block = not _BLOCK_COLUMNS.isdisjoint(schema.names)
         self._headers = {
             field.name: _header_reader(field.name, field.dataType)
@@ -146,8 +148,9 @@ class WarcReader(datasource.DataSourceReader):
         }
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
-        self._filters = [one for one in filters if self._can_apply(one)]
-        return [one for one in filters if not self._can_apply(one)]
+        self._header_filters = [one for one in filters if _tested(one) in self._headers]
+        self._status_filters = [one for one in filters if _tested(one) == "http_status"]
+        return [one for one in filters if _tested(one) not in {*self._headers, "http_status"}]
 
     def partitions(self) -> Sequence[datasource.InputPartition]:
         files = _archives(self._path)
@@ -179,26 +182,26 @@ class WarcReader(datasource.DataSourceReader):
         try:
             with io.BufferedReader(system.open_input_file(part.path), 2**18) as file:
                 for headers, block in records.read_records(file, part.start, part.stop):
-                    row = {name: value_of(headers) for name, value_of in self._headers.items()}
-                    if all(_holds(one, row) for one in self._filters):
-                        content = self._content(headers, block) if self._needs_block else {}
-                        yield {**row, **content, "file": part.path, "headers": headers}
+                    if (row := self._wanted_row(headers, block)) is not None:
+                        yield {**row, "file": part.path, "headers": headers}
         except (ValueError, zlib.error) as error:
             raise ValueError(f"{part.path} is not a sound web archive: {error}") from error
 
-    def _content(self, headers: dict[str, str], block: records.Block) -> dict:
+    def _wanted_row(self, headers: dict[str, str], block: records.Block) -> dict | None:
+        """Read a record only as far as the first predicate that it fails."""
+        row = {name: value_of(headers) for name, value_of in self._headers.items()}
+        if not all(_holds(one, row) for one in self._header_filters):
+            return None
+        if not self._needs_block:
+            return row
         is_http = headers.get("content-type", "").lower().startswith("application/http")
         status, http_headers = records.read_http_head(block) if is_http else (None, None)
-        content = {"http_status": status, "http_headers": http_headers}
+        row |= {"http_status": status, "http_headers": http_headers}
+        if not all(_holds(one, row) for one in self._status_filters):
+            return None
         if "payload" in self._schema.names:
-            content["payload"] = records.decode_body(block.read(), http_headers or {})
-        return content
-
-    def _can_apply(self, condition: datasource.Filter) -> bool:
-        if isinstance(condition, datasource.Not):
-            return self._can_apply(condition.child)
-        is_known = isinstance(condition, (datasource.IsNull, datasource.IsNotNull, *_COMPARISONS))
-        return is_known and condition.attribute[0] in self._headers
+            row["payload"] = records.decode_body(block.read(), http_headers or {})
+        return row
 
 
 @dataclass
@@ -262,6 +265,14 @@ def _whole_number(text: str) -> int | None:
     return int(text) if is_long else None
 
 
+def _tested(condition: datasource.Filter) -> str | None:
+    """The column that a condition tests; None if :func:`_holds` cannot evaluate it."""
+    if isinstance(condition, datasource.Not):
+        return _tested(condition.child)
+    is_known = isinstance(condition, (datasource.IsNull, datasource.IsNotNull, *_COMPARISONS))
+    return condition.attribute[0] if is_known else None
+
+
 def _holds(condition: datasource.Filter, row: dict) -> bool | None:
     """The condition in SQL's logic of three values."""
     if isinstance(condition, datasource.Not):

@@ -120,6 +120,23 @@ def test_another_crawlers_records_are_decoded(spark, tmp_path):
     ]
 
 
+def test_a_body_with_an_unwanted_status_is_never_inflated(spark, tmp_path):
+    def response(status: int, body: bytes) -> bytes:
+        block = b"HTTP/1.1 %d Status\r\n\r\n%b" % (status, body)
+        record = records.format_record({"Content-Type": "application/http"}, block)
+        return records.gzip_member(record, 4)
+
+    # Corrupted on purpose, well behind the HTTP headers.
+    missing = bytearray(response(404, random.Random(0).randbytes(300_000)))
+    missing[-2_000:-1_000] = bytes(1_000)
+    note = records.gzip_member(records.format_record({}, b"no status"), 4)
+    (tmp_path / "crawl.warc.gz").write_bytes(missing + response(200, b"page") + note)
+    read = partial(read_warc, spark, str(tmp_path), "http_status int, payload binary")
+    assert rows(read("http_status NOT IN (404, 410)")) == [(200, b"page")]
+    with pytest.raises(Exception, match="not a sound web archive"):
+        rows(read("http_status >= 400"))
+
+
 def test_a_payload_that_is_filtered_out_is_never_inflated(spark, tmp_path):
     media = records.format_record({"WARC-Type": "resource"}, os.urandom(90_000))
     # Corrupted on purpose, well behind the headers.
