@@ -7,12 +7,15 @@ operator does; the docstrings below sum that up. An empty input gives an empty o
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbstar.llm.corpus import SOURCE_WEIGHTS, corpus_quality_classifier, read_corpus_table
+from curbstar.llm.cli import job_parser
+from curbstar.llm.corpus import SOURCE_WEIGHTS, corpus_quality_classifier
 from curbstar.llm.exact_duplicates import drop_exact_duplicates
 from curbstar.llm.mixing import cyclic_weights, mix_sources
 from curbstar.llm.near_duplicates import drop_near_duplicates
 from curbstar.llm.packing import pack_documents
-from curbstar.sources.scratch import scratch_folder, scratch_scope
+from curbstar.llm.stages import run_stages
+from curbstar.session import build_session
+from curbstar.sources.scratch import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +57,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    folder = scratch_folder(spark)
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
-        with scratch_scope():
-            result = apply_stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    *_, sequences = run_stages(spark, STAGES, sf_dir, scratch_folder(spark)).values()
+    return sequences
+
+
+def main() -> None:
+    """Keep each stage's result in the output folder, resuming a stopped run, and count its rows."""
+    options = job_parser(main.__doc__).parse_args()
+    results = run_stages(build_session(options.master), STAGES, options.data_dir, options.output)
+    for name, result in results.items():
+        print(f"{name}: {result.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
