@@ -24,8 +24,9 @@ from curbstar.models.measures import (
 from curbstar.models.slicers import Slicers
 from curbstar.models.time_intelligence import year_to_date
 from curbstar.operators.filtering import derived_once
+from curbstar.operators.lookup import lookup
 from curbstar.settings import Calendar, Comparison
-from curbstar.sources.scratch import checkpoint
+from curbstar.sources.scratch import checkpoint, stage
 
 MAIN_SLICERS = ("year", "region", "type_category", "source_category")
 
@@ -112,26 +113,46 @@ def slicer_cube(facts: DataFrame, slicers: Sequence[str] = MAIN_SLICERS) -> Data
 
     ``totalled`` has a bit set for each slicer that a row sums over, the first being the highest.
 
-    ``cube`` with a distinct count would shuffle every place once per subset. Here a place's
-    pre-aggregated rows are brought together first and multiplied inside their task.
+    ``cube`` with a distinct count would hold and shuffle every place once per subset. Here the
+    cube's cells are numbered first, and then each place in turn lists the cells that it counts in.
+    That list is bounded by the size of the cube, however many reports the place has.
     """
+    cell = ["totalled", *slicers]
     counts = [F.sum(name).alias(name) for name in ("total_requests", "closed_requests")]
     kept = {
         name: F.when(F.getbit("totalled", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(slicers))
     }
-    return (
-        facts.groupBy("location_key", *slicers)
-        .agg(TOTAL_REQUESTS.total(), CLOSED_REQUESTS.total())
-        .repartition("location_key")
+    by_place = stage(
+        facts.groupBy("location_key", *slicers).agg(TOTAL_REQUESTS.total(), CLOSED_REQUESTS.total())
+    ).withColumn("totalled", F.lit(0))
+    rolled_up = (
+        by_place.groupBy(cell)
+        .agg(*counts)
+        .withColumn("finest", F.struct(cell))
         .withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(slicers) - 1))))
         .withColumns(kept)
-        .groupBy("location_key", "totalled", *slicers)
-        .agg(*counts)
-        .groupBy("totalled", *slicers)
-        .agg(
-            F.sum("total_requests").alias("total_requests"),
-            fraction(F.sum("closed_requests"), F.sum("total_requests")).alias("closure_rate"),
-            F.count_if(is_place(F.col("location_key"))).alias("distinct_locations"),
-        )
+    )
+    totals = rolled_up.groupBy(cell).agg(*counts)
+    cube = stage(totals.withColumn("cell_id", F.monotonically_increasing_id()))
+    enclosing = stage(
+        lookup(rolled_up, cube.select(*cell, "cell_id"), cell)
+        .groupBy("finest")
+        .agg(F.collect_list("cell_id").alias("cell_ids"))
+        .select("finest.*", "cell_ids")
+    )
+    places = by_place.where(is_place(F.col("location_key"))).repartition("location_key")
+    places_per_cell = (
+        lookup(places, enclosing, cell)
+        .groupBy("location_key")
+        .agg(F.array_distinct(F.flatten(F.collect_list("cell_ids"))).alias("cell_ids"))
+        .select(F.explode("cell_ids").alias("cell_id"))
+        .groupBy("cell_id")
+        .agg(F.count("*").alias("distinct_locations"))
+    )
+    return cube.join(places_per_cell, "cell_id", "left").select(
+        *cell,
+        "total_requests",
+        fraction("closed_requests", "total_requests").alias("closure_rate"),
+        or_zero("distinct_locations").alias("distinct_locations"),
     )
