@@ -1,20 +1,24 @@
 """Finding combinations of place, time, material and channel that occur far more than expected."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.functions.dates import day_of_week, week_start
 from curbstar.models.measures import REQUESTS
 from curbstar.operators.filtering import filter_derived
-from curbstar.operators.lookup import lookup
+from curbstar.operators.lookup import join_null_safe, lookup
 from curbstar.operators.numbering import number_in_order
 from curbstar.operators.ranking import grand_total
 from curbstar.sources.scratch import stage
 
 ATTRIBUTES = ("zip_code", "week_start", "hour_of_week", "dump_type", "source_name")
 
+# Summing over the attributes with the most values first leaves the least for later sums to read.
+_MOST_VALUES_FIRST = ("week_start", "hour_of_week", "zip_code", "dump_type", "source_name")
+
+# ``totalled`` has a bit set for each attribute that is no part of the combination.
+_COMBINATION = ("totalled", *ATTRIBUTES)
+
 
 def unusual_patterns(
     facts: DataFrame, min_surprise: float = 5.0, min_lift: float = 1.1, min_excess: float = 4.0
@@ -30,45 +34,87 @@ def unusual_patterns(
     Monday at midnight.
     """
     counts = stage(_combination_counts(facts, min_excess))
-    frequencies = counts.select("items", "requests")
-    everything = grand_total(counts.where(F.size("items") == 0), "requests")
-    splits = (
-        counts.where(F.size("items") > 1)
-        .withColumn("item", F.explode("items"))
-        .withColumns({"one": F.array("item"), "rest": F.array_remove("items", F.col("item"))})
-    )
-    for part in ("one", "rest"):
-        splits = lookup(splits, frequencies.toDF(part, f"{part}_requests"), [part])
+    size = len(ATTRIBUTES) - F.bit_count("totalled")
+    everything = grand_total(counts.where(size == 0), "requests")
+    singles = stage(counts.where(size == 1).withColumn("everything", everything))
 
     seen, expected = F.col("requests"), F.col("expected")
-    scored = (
-        splits.groupBy(F.array_join("items", ", ").alias("pattern"), *ATTRIBUTES, "requests")
-        .agg(F.max(F.col("one_requests").cast("double") * F.col("rest_requests")).alias("expected"))
-        .withColumn("expected", expected / everything)
-        .where((seen - expected > min_excess) & (seen >= min_lift * expected))
-        .withColumn("lift", seen / expected)
-        .withColumn("surprise", F.sqrt(2 * F.abs(seen * F.log("lift") - seen + expected)))
-        .where(F.col("surprise") >= min_surprise)
+    surprise = F.sqrt(2 * F.abs(seen * F.log(seen / expected) - seen + expected))
+    is_sizeable = (seen - expected > min_excess) & (seen >= min_lift * expected)
+    one, rest = F.col("one_requests").cast("double"), F.col("rest_requests")
+    if_independent = one * rest / F.col("everything")
+    patterns = counts.where(size > 1).withColumn("expected", F.lit(None).cast("double"))
+    for name in reversed(_MOST_VALUES_FIRST):
+        # A further value can only raise the expectation, so an explained pattern leaves at once.
+        patterns = (
+            _with_part_counts(patterns, name, singles, counts)
+            .withColumn("expected", F.greatest(expected, F.when(_has(name), if_independent)))
+            .select(*_COMBINATION, seen, expected)
+            .where(expected.isNull() | (is_sizeable & (surprise >= min_surprise)))
+        )
+
+    items = [F.when(_has(name), F.concat_ws("", F.lit(f"{name}="), name)) for name in ATTRIBUTES]
+    scored = patterns.select(
+        F.concat_ws(", ", *items).alias("pattern"),
+        *ATTRIBUTES,
+        seen,
+        expected,
+        (seen / expected).alias("lift"),
+        surprise.alias("surprise"),
     )
     ordered = scored.withColumn("order", -F.col("surprise"))
     return number_in_order(ordered, ["order", "pattern", *ATTRIBUTES], "pattern_rank").drop("order")
 
 
 def _combination_counts(facts: DataFrame, min_excess: float) -> DataFrame:
-    """Count every combination in one pass, and keep those that a pattern could be or contain."""
+    """Count every combination, and keep those that a pattern could be or contain.
+
+    Reports are counted once, by all attributes. Each attribute in turn is then summed out of the
+    counts so far, so no task holds more groups than it has read rows.
+    """
     day = F.col("created_date")
-    sizes = range(len(ATTRIBUTES) + 1)
-    subsets = [subset for size in sizes for subset in combinations(ATTRIBUTES, size)]
-    items = [
-        F.when(F.grouping(name) == 0, F.concat_ws("", F.lit(f"{name}="), name))
-        for name in ATTRIBUTES
-    ]
-    return (
+    counts = stage(
         filter_derived(facts, day.isNotNull())
         .withColumn("week_start", week_start(day))
         .withColumn("hour_of_week", (day_of_week(day) - 1) * 24 + F.col("hour"))
-        .groupingSets(subsets, *ATTRIBUTES)
-        .agg(REQUESTS.total(), F.array(*items).alias("items"))
-        .where(F.col("requests") > min_excess)
-        .withColumn("items", F.array_compact("items"))
+        .groupBy(*ATTRIBUTES)
+        .agg(REQUESTS.total())
+        .withColumn("totalled", F.lit(0))
     )
+    for name in _MOST_VALUES_FIRST:
+        rest = counts.withColumn("totalled", F.col("totalled") + _bit(name)).groupBy(_without(name))
+        summed = rest.agg(F.sum("requests").alias("requests"))
+        if name != _MOST_VALUES_FIRST[-1]:
+            summed = stage(summed)
+        counts = counts.unionByName(summed, allowMissingColumns=True)
+    return counts.where(F.col("requests") > min_excess)
+
+
+def _with_part_counts(
+    patterns: DataFrame, name: str, singles: DataFrame, counts: DataFrame
+) -> DataFrame:
+    """Add how often a pattern's value of ``name`` occurs, and how often its other values do.
+
+    No more patterns share their other values than ``name`` has values, so no join key is hot.
+    """
+    ones = singles.where(_has(name)).withColumnRenamed("requests", "one_requests")
+    rests = (
+        counts.where(~_has(name))
+        .withColumn("totalled", F.col("totalled") - _bit(name))
+        .select(*_without(name), F.col("requests").alias("rest_requests"))
+    )
+    # Counts compress so well that their files say little about the size of a broadcast.
+    joined = join_null_safe(patterns, rests.hint("merge"), _without(name), "left")
+    return lookup(joined, ones.select(name, "one_requests", "everything"), [name])
+
+
+def _bit(name: str) -> int:
+    return 1 << ATTRIBUTES.index(name)
+
+
+def _has(name: str) -> Column:
+    return F.col("totalled").bitwiseAND(_bit(name)) == 0
+
+
+def _without(name: str) -> list[str]:
+    return [other for other in _COMBINATION if other != name]
