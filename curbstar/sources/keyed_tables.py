@@ -16,6 +16,9 @@ from curbstar.sources.scratch import stage
 
 _BUCKET = "_bucket"
 
+# The largest power of two that Spark accepts by default. Beyond it, buckets grow instead.
+_MAX_BUCKETS = 2**16
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -25,12 +28,15 @@ class KeyedTable:
     ``fold_at`` of that layer's size, so layers shrink geometrically: there are few of them, and a
     row is rewritten a logarithmic number of times in its life. Each layer is stored in hash buckets
     of about ``bucket_bytes``. A batch reads only the buckets of its keys, and goes to them.
+
+    One task sorts and writes a bucket, and one reads it in a join. ``bucket_bytes`` measures
+    compressed files, whose rows take ten to twenty times as much in that task's memory.
     """
 
     name: str
     keys: tuple[str, ...]
     fold_at: float = 0.25
-    bucket_bytes: int = 128 * 1024 * 1024
+    bucket_bytes: int = 8 * 1024 * 1024
 
     def read(self, release: Release) -> DataFrame:
         """The table's current rows."""
@@ -45,8 +51,7 @@ class KeyedTable:
         probe = self._keyed(staged).select(KEY)
         touched = _buckets_of(probe, max(layers.values()))
         parts = [
-            release.read(name)
-            .where(F.col(_BUCKET).isin({bucket % buckets for bucket in touched}))
+            _within(release.read(name), buckets, touched)
             .join(broadcast_if_small(probe), KEY, "left_semi")
             .withColumn("_layer", F.lit(level))
             for level, (name, buckets) in enumerate(layers.items())
@@ -64,7 +69,7 @@ class KeyedTable:
             folded.insert(0, draft.read(names[-1]))
             del draft.tables[names.pop()]
         # Powers of two, so that a key's bucket in a large layer tells its bucket in a small one.
-        buckets = 2 ** math.ceil(math.log2(max(size / self.bucket_bytes, 1)))
+        buckets = min(2 ** math.ceil(math.log2(max(size / self.bucket_bytes, 1))), _MAX_BUCKETS)
         name = self._layer_name(len(names))
         draft.write_buckets(name, _overlay(folded).withColumn(_BUCKET, bucket_of(buckets)), buckets)
         return draft.read(name).drop(KEY, _BUCKET)
@@ -86,6 +91,12 @@ def _buckets_of(keys: DataFrame, buckets: int) -> list[int]:
     return [bucket for (bucket,) in keys.select(bucket_of(buckets)).distinct().collect()]
 
 
+def _within(layer: DataFrame, buckets: int, touched: list[int]) -> DataFrame:
+    """The part of a layer of ``buckets`` that holds the ``touched`` buckets of the largest one."""
+    own = {bucket % buckets for bucket in touched}
+    return layer if len(own) == buckets else layer.where(F.col(_BUCKET).isin(own))
+
+
 def _overlay(layers: list[DataFrame]) -> DataFrame:
     """The rows of layers, given oldest first, whose key no newer layer has."""
     parts = []

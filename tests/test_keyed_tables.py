@@ -69,3 +69,10 @@ def test_small_layers_fold_into_each_other_and_leave_the_large_ones_alone(spark,
     assert len(release.tables) <= 4 and all(release.tables[name] == before[name] for name in before)
     found = rows(TABLE.read(release).where("id IN (0, 3, 5, 6)"), "id", "value")
     assert found == [(0, "step 0"), (3, "step 3"), (5, "step 4"), (6, "second")]
+
+
+def test_no_task_sorts_and_writes_the_whole_of_a_layer_of_tens_of_megabytes(spark, tmp_path):
+    with ReleaseFolder(spark, str(tmp_path)).publish() as draft:
+        written = KeyedTable("table", ("key",)).replace(draft, batch(spark, 0, 500_000, "first"))
+    sizes = [size for _, size in written.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 500_000 and max(sizes) < 200_000
