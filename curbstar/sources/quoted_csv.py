@@ -2,7 +2,7 @@
 
 A line starts a record if an even number of quotes precedes it in its file. Each chunk of the scan
 counts its records for both cases, starting inside quotes or not, and only those counts are put in
-file order to decide which case holds.
+file order to decide which case holds. Only the lines of records that span several are shuffled.
 """
 
 from collections.abc import Mapping
@@ -29,7 +29,7 @@ def read_multiline_export(
     """
     if hidden := csv_exports.hidden_exports(spark, path):
         raise MissingColumns(f"{hidden[0]} lacks {csv_exports.VISIBLE_NAME}")
-    records = stage(_whole_records(spark.read.options(**csv_exports.TEXT_OPTIONS).text(path)))
+    records = _whole_records(spark.read.options(**csv_exports.TEXT_OPTIONS).text(path))
     first = records.where("is_header").select("path", F.col("text").alias("header"))
     layouts = stage(csv_exports.with_layout(first.withColumn("file_lines", F.lit(1)), headers))
     if refused := layouts.where("NOT accepted").first():
@@ -50,49 +50,82 @@ def read_multiline_export(
 
 def _whole_records(text: DataFrame) -> DataFrame:
     """Each record's ``text`` without its line end; a header has the number of the record before."""
-    line, in_chunk = F.col("value"), Window.partitionBy(_CHUNK).orderBy("position")
-    lines = stage(
+    # Whole lines get no help from Parquet's dictionaries, so they need the stronger compression.
+    lines = stage(_counted_lines(text), compression="zstd")
+    chunks = stage(_place_chunks(lines))
+    if unclosed := chunks.where("is_unclosed").first():
+        raise ValueError(f"{unclosed.path} has a quote that is never closed")
+
+    opening = F.col("opening")
+    started = F.when(opening == 0, F.col("started_0")).otherwise(F.col("started_1"))
+    numbered = (
+        lookup(lines, chunks, _CHUNK)
+        .where(~F.col("is_empty") | (F.col("parity") != opening))
+        .withColumn("record_no", F.col("base") + started)
+        .withColumn("is_header", F.col("record_no") == F.col("header_no"))
+    )
+    record = ["path", "record_no", "is_header"]
+    is_whole = _starts_record(opening) & ~F.col("is_odd")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "position", "value")))["value"]
+    joined = numbered.where(~is_whole).groupBy(record).agg(F.array_join(in_order, "\n"))
+    records = numbered.where(is_whole).select(*record, "value").union(joined)
+    return records.select(*record, F.regexp_replace("value", r"\r\z", "").alias("text"))
+
+
+def _counted_lines(text: DataFrame) -> DataFrame:
+    """Each line with the ``parity`` of the quotes that its task has read before it.
+
+    ``started_0`` and ``started_1`` count the task's records so far, if they start at that parity.
+    """
+    line, is_odd = F.col("value"), F.col("is_odd")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    started = {f"started_{case}": _running_count(_starts_record(F.lit(case))) for case in (0, 1)}
+    return (
         text.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("position"),
-            (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+            _counter().alias("position"),
+            (quotes % 2 == 1).alias("is_odd"),
             line.isin("", "\r").alias("is_empty"),
             line,
         )
-    ).withColumn("parity", (F.sum("quotes").over(in_chunk) - F.col("quotes")) % 2)
-    chunks = stage(_place_chunks(lines))
-    if unclosed := chunks.where("is_unclosed").first():
-        raise ValueError(f"{unclosed.path} has a quote that is never closed")
-
-    number = F.col("base") + F.count_if(_starts_record(F.col("opening"))).over(in_chunk)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("position", line)))["value"], "\n")
-    return (
-        lookup(lines, chunks, _CHUNK)
-        .withColumn("record_no", number)
-        .where(~F.col("is_empty") | (F.col("parity") != F.col("opening")))
-        .groupBy("path", "record_no", F.expr("record_no = header_no").alias("is_header"))
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
+        .withColumn("parity", (_running_count(is_odd) - is_odd.cast("int")) % 2)
+        .withColumns(started)
     )
 
 
+def _counter() -> Column:
+    """Counts from 1 in each task, and advances only on the rows for which it is evaluated."""
+    return F.monotonically_increasing_id() % 2**33 + 1
+
+
+def _running_count(condition: Column) -> Column:
+    """How many of the task's lines up to this one meet ``condition``; a window would shuffle."""
+    return F.when(condition, _counter()).otherwise(F.col("position") - _counter())
+
+
 def _place_chunks(lines: DataFrame) -> DataFrame:
-    """Per chunk, the parity of the quotes before it and what to add to its count of records."""
+    """Per chunk, the parity at which its records start and what to add to its count of them."""
     in_file, whole_file = Window.partitionBy("path").orderBy("offset"), Window.partitionBy("path")
-    starts = F.col("starts")
+    starts, opening, odd_lines = F.col("starts"), F.col("opening"), F.col("odd_lines")
     has_header = ((starts > 0) & (F.sum(starts).over(in_file) == starts)).cast("int")
+    cases = {f"started_{case}": _starts_record(F.lit(case)) for case in (0, 1)}
+    before_chunk = [F.min(F.col(name) - is_start.cast("int")) for name, is_start in cases.items()]
     return (
         lines.groupBy(_CHUNK)
         .agg(
-            F.sum("quotes").alias("quotes"),
-            F.array([F.count_if(_starts_record(F.lit(case))) for case in (0, 1)]).alias("starts"),
+            F.count_if("is_odd").alias("odd_lines"),
+            F.min_by("parity", "position").alias("parity"),
+            F.array([F.count_if(is_start) for is_start in cases.values()]).alias("starts"),
+            F.array(before_chunk).alias("before_chunk"),
         )
-        .withColumn("opening", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2)
-        .withColumn("starts", starts[F.col("opening")])
+        .withColumn("opening", (F.col("parity") + F.sum(odd_lines).over(in_file) - odd_lines) % 2)
+        .withColumn("starts", starts[opening])
         .withColumn("records", starts - has_header)
         .withColumn("base", F.sum("records").over(Window.orderBy(_CHUNK)) - starts)
         .withColumn("header_no", F.min(F.col("base") + starts - F.col("records")).over(whole_file))
-        .withColumn("is_unclosed", F.sum("quotes").over(whole_file) % 2 == 1)
+        .withColumn("is_unclosed", F.sum(odd_lines).over(whole_file) % 2 == 1)
+        .withColumn("base", F.col("base") - F.col("before_chunk")[opening])
         .select(*_CHUNK, "opening", "base", "header_no", "is_unclosed")
     )
 

@@ -53,11 +53,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
+def stage(frame: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into Parquet. Later reads prune columns and know its real size.
 
-    Give a new ``path`` if the result has to outlive the current :func:`scratch_scope`.
+    Give a new ``path`` if the result has to outlive the current :func:`scratch_scope`, and a
+    ``compression`` if the session's own does not suit it.
     """
     path = path or f"{scratch_folder(frame.sparkSession)}/table"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
