@@ -65,12 +65,12 @@ class CurrentModel(CurrentRequests):
         run_together(draft.spark, extensions)
         keyed = key_facts(facts, {name: draft.read(name) for name in extensions}, *_LINEAGE)
         before = KEYED_FACT.rows_matching(draft, newer).select("request_id", "geography_key_before")
-        _store_checked(draft, keyed.join(before, "request_id", "left"))
+        _store_checked(draft, stage(keyed.join(before, "request_id", "left")))
 
 
 def _store_checked(draft: Draft, keyed: DataFrame) -> None:
     """Keys were just looked up, so a fact without a dimension row has a null one."""
-    written = KEYED_FACT.replace(draft, stage(keyed.drop("row_no")))
+    written = KEYED_FACT.replace(draft, keyed.drop("row_no"))
     unmatched = written.where(" OR ".join(f"{each.key} IS NULL" for each in DIMENSIONS))
     checks = {
         "fact_grain": partial(surplus_rows, written, ["request_id"]),

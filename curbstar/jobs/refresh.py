@@ -25,6 +25,7 @@ from curbstar.operators.changes import REPLACES, adjust_totals, newer_states, si
 from curbstar.operators.filtering import filter_derived
 from curbstar.operators.lookup import broadcast_if_small, join_null_safe
 from curbstar.operators.ranking import first_per_key, last_per_key
+from curbstar.operators.repeats import resolve_repeats
 from curbstar.preparation.cleaning import clean_reports
 from curbstar.preparation.keying import with_keys
 from curbstar.quality.gates import GateResults, surplus_rows
@@ -108,8 +109,8 @@ class CurrentRequests(Refresh):
         return current.withColumnRenamed("update_id", "last_update_id")
 
     def _write_start(self, draft: Draft, reports: DataFrame) -> None:
-        states = _identified(self._clean(reports), "row_no")
-        first = first_per_key(states, ["request_id"], ["row_no"])
+        states = stage(_identified(self._clean(reports), "row_no"))
+        first = resolve_repeats(states, ["request_id"], ["row_no"], first_per_key)
         fact = first.drop("row_no").withColumns(
             {
                 "updated_at": F.lit(None).cast("timestamp_ntz"),
@@ -118,7 +119,7 @@ class CurrentRequests(Refresh):
             }
         )
         writes = {
-            "fact": partial(self.table.replace, draft, stage(fact)),
+            "fact": partial(self.table.replace, draft, fact),
             "quarantine": partial(draft.write, "quarantined_reports", _unidentified(reports)),
         }
         run_together(draft.spark, writes)
