@@ -1,15 +1,19 @@
 """What changed between two full exports, for portals that offer no change feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstar.operators.filtering import filter_derived
+from curbstar.functions.text import standardize_text
+from curbstar.operators.filtering import derived_once, filter_derived
 from curbstar.operators.ranking import first_per_key
-from curbstar.preparation.cleaning import clean_reports
-from curbstar.schema import CLEANED_COLUMNS
+from curbstar.operators.sieve import mark_keys
+from curbstar.preparation.cleaning import SPARSE_FIELDS, clean_reports
+from curbstar.schema import CLEANED_COLUMNS, SOURCE_FIELDS
+from curbstar.sources.scratch import stage
 
 _NOT_COMPARED = {"request_id", "year", "month", "day", "weekday", "hour"}
 _COMPARED = sorted(set(CLEANED_COLUMNS) - _NOT_COMPARED)
+_DIGESTED = [field for field in SOURCE_FIELDS if field not in SPARSE_FIELDS]
 
 
 def changed_requests(older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -17,13 +21,17 @@ def changed_requests(older: DataFrame, newer: DataFrame) -> DataFrame:
 
     Values are compared after cleaning, so padding or another date format is no change. Rows
     without an id are left out, and of a repeated id the first row counts.
+
+    Requests that read the same in both exports are recognised by 120 bits of their SHA-256 digest.
+    Only the others are cleaned, shuffled and compared field by field.
     """
+    suspects = stage(_suspect_ids(older, newer))
     old, new = F.col("old"), F.col("new")
     differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in _COMPARED]
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        _requests(older, "old")
-        .join(_requests(newer, "new"), "request_id", "full")
+        _requests(older, suspects, "old")
+        .join(_requests(newer, suspects, "new"), "request_id", "full")
         .where(~old.eqNullSafe(new))
         .select(
             "request_id",
@@ -35,7 +43,39 @@ def changed_requests(older: DataFrame, newer: DataFrame) -> DataFrame:
     )
 
 
-def _requests(raw: DataFrame, side: str) -> DataFrame:
-    states = clean_reports(raw).select("request_id", "row_no", F.struct(_COMPARED).alias(side))
+def _suspect_ids(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """The hashes of the ids that one export lacks, or whose rows do not all have the same text."""
+    one_sided = F.min("is_new") == F.max("is_new")
+    unequal = (F.min("high") != F.max("high")) | (F.min("low") != F.max("low"))
+    return (
+        _digests(older, is_new=False)
+        .union(_digests(newer, is_new=True))
+        .groupBy("_id_hash")
+        .agg((one_sided | unequal).alias("is_suspect"))
+        .where("is_suspect")
+        .select("_id_hash")
+    )
+
+
+def _digests(raw: DataFrame, is_new: bool) -> DataFrame:
+    # With the lengths in front, no two different rows are spelt alike.
+    lengths = [F.coalesce(F.octet_length(field), F.lit(-1)).cast("string") for field in _DIGESTED]
+    digest = F.sha2(F.concat_ws(",", *lengths, *_DIGESTED), 256).alias("digest")
+    halves = [
+        F.conv(F.substring("digest", start, 15), 16, 10).cast("long").alias(name)
+        for name, start in (("high", 1), ("low", 16))
+    ]
+    digested = derived_once(raw.select(_id_hash(), digest), "digest")
+    return digested.select("_id_hash", F.lit(is_new).alias("is_new"), *halves)
+
+
+def _id_hash() -> Column:
+    return F.xxhash64(standardize_text(F.col("request_id"))).alias("_id_hash")
+
+
+def _requests(raw: DataFrame, suspects: DataFrame, side: str) -> DataFrame:
+    marked = mark_keys(raw.select("*", _id_hash()), suspects, "_id_hash", "_is_suspect")
+    cleaned = clean_reports(marked.where("_is_suspect"))
+    states = cleaned.select("request_id", "row_no", F.struct(_COMPARED).alias(side))
     identified = filter_derived(states, F.isnotnull("request_id"))
     return first_per_key(identified, ["request_id"], ["row_no"]).drop("row_no")
